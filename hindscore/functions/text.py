@@ -5,13 +5,17 @@ from pyspark.sql import functions as F
 
 PADDING = " \t\r\n"
 
-NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-INTEGER = r"\A[+-]?[0-9]++\z"
+# A cast also accepts words, hexadecimal and type suffixes. Each of those has one of these characters.
+NOT_IN_A_NUMBER = r"[^-+.0123456789eE \t\r\n]"
 
 # The inside of a quoted CSV field, where a doubled quote stands for one.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
+def _column(text: Column | str) -> Column:
+    return F.col(text) if isinstance(text, str) else text
+
+
 def trimmed(text: Column | str) -> Column:
     """``text`` without spaces, tabs and line breaks at either end."""
     return F.btrim(text, F.lit(PADDING))
@@ -23,21 +27,19 @@ def null_if_empty(text: Column) -> Column:
 
 
 def number(text: Column | str) -> Column:
-    """A finite decimal number. Markers such as ``M``, ``T`` and ``NaN`` are not numbers."""
-    text = trimmed(text)
-    value = F.when(text.rlike(NUMBER), text).try_cast("double")
-    return F.when(F.abs(value) < float("inf"), value)
+    """A finite decimal number, which may be padded. Markers such as ``M``, ``T`` and ``NaN`` are null."""
+    text = _column(text)
+    value = text.try_cast("double")
+    return F.when(~text.rlike(NOT_IN_A_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
 def whole_number(text: Column | str) -> Column:
     """A number without a fraction that fits 64 bits, so ``24.0`` is 24 and ``7.5`` is null."""
-    text = trimmed(text)
+    text = _column(text)
     exact = text.try_cast("decimal(38, 19)")
     whole = exact.try_cast("bigint")
-    has_no_fraction = (exact == whole) & (text.try_cast("double") == whole)
-    return F.when(text.rlike(INTEGER), text.try_cast("bigint")).when(
-        text.rlike(NUMBER) & has_no_fraction, whole
-    )
+    plain_digits = F.when(text.rlike(r"\A\d++\z"), text.try_cast("bigint"))
+    return plain_digits.when((number(text) == whole) & (exact == whole), whole)
 
 
 def first_line(text: Column | str) -> Column:

@@ -6,18 +6,23 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hindscore.functions.text import trimmed
+from hindscore.functions.text import PADDING, trimmed
 
 MINUTE_S = 60
 HOUR_S = 3600
 DAY_S = 86400
 MICROS = 1_000_000
 
-YEAR = r"(?!0000)[0-9]{4}"
-ISO_DATE = YEAR + r"-[0-9]{2}-[0-9]{2}"
-US_DATE = rf"\A([0-9]{{1,2}})/([0-9]{{1,2}})/({YEAR})\z"
-READING_TIME = rf"\A{ISO_DATE} [0-9]{{2}}:[0-9]{{2}}\z"
-XML_TIME = rf"\A{ISO_DATE}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}(?:Z|[+-][0-9]{{2}}:[0-9]{{2}})\z"
+YEAR = r"(?!0000)\d{4}"
+ISO_DATE = rf"{YEAR}-\d\d-\d\d"
+PADDED_US_DATE = rf"\A[{PADDING}]*+\d\d?/\d\d?/{YEAR}[{PADDING}]*+\z"
+READING_TIME = rf"\A{ISO_DATE} \d\d:\d\d\z"
+XML_TIME = rf"\A{ISO_DATE}T\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
+
+
+def yesterday() -> date:
+    """The last complete UTC date."""
+    return datetime.now(UTC).date() - timedelta(days=1)
 
 
 def date_range(first: date, last: date) -> list[date]:
@@ -96,9 +101,10 @@ def iso_date(text: Column) -> Column:
 
 def vendor_date(text: Column | str) -> Column:
     """The real date written as ``M/d/yyyy`` or ``yyyy-MM-dd``, else null."""
-    text = trimmed(text)
-    year_first = F.regexp_replace(text, US_DATE, "$3-$1-$2")
-    return F.when(text.rlike(US_DATE), year_first.try_cast("date")).otherwise(iso_date(text))
+    bare = trimmed(text)
+    month_day = F.replace(F.substring_index(bare, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = F.concat_ws("-", F.substring_index(bare, "/", -1), month_day)
+    return F.when(F.rlike(text, F.lit(PADDED_US_DATE)), year_first.try_cast("date")).otherwise(iso_date(bare))
 
 
 def reading_time(text: Column | str) -> Column:

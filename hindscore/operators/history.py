@@ -90,8 +90,11 @@ def forecast_drift(history: DataFrame, hour: datetime) -> DataFrame:
 def spaghetti_series(history: DataFrame) -> DataFrame:
     """Every row, numbered by snapshot and by hour so that each snapshot can be drawn as a curve."""
     hours = history.groupBy(*SNAPSHOT_KEY).agg(F.sort_array(F.collect_set("valid_ts_utc")).alias("hours"))
-    newest = newest_snapshots(snapshots(history)).withColumn("is_latest", F.lit(True))
-    curves = hours.join(_numbered_snapshots(history), SNAPSHOT_KEY).join(newest, SNAPSHOT_KEY, "left")
+    numbered = _numbered_snapshots(history)
+    newest = numbered.groupBy("location_name").agg(
+        F.max("snapshot_no").alias("snapshot_no"), F.lit(True).alias("is_latest")
+    )
+    curves = numbered.join(newest, ["location_name", "snapshot_no"], "left").join(hours, SNAPSHOT_KEY)
     return lookup(history, curves, SNAPSHOT_KEY).select(
         "location_name",
         "snapshot_no",
@@ -145,20 +148,21 @@ def zone_list(history: DataFrame) -> DataFrame:
     return history.select("location_name").distinct()
 
 
-def _header_figures(preferred_zone: str | None) -> list[Column]:
-    name = F.col("location_name")
-    return [
-        F.count_distinct("snapshot_ts_utc").alias("n_snapshots_total"),
-        F.count_distinct(name).alias("n_zones"),
-        F.min("snapshot_ts_utc").alias("first_snap"),
-        F.max("snapshot_ts_utc").alias("last_snap"),
-        F.coalesce(F.max(F.when(name == F.lit(preferred_zone), name)), F.min(name)).alias("default_zone"),
-    ]
-
+def global_figures(history: DataFrame, preferred_zone: str | None = None, *more: Column) -> DataFrame:
+    """One row of figures over all locations. The default zone is the preferred one, else the first.
 
-def global_figures(history: DataFrame, preferred_zone: str | None = None) -> DataFrame:
-    """One row of figures over all locations. The default zone is the preferred one, else the first."""
-    return snapshots(history).agg(*_header_figures(preferred_zone))
+    ``more`` are further aggregates over the distinct values of ``location_name``.
+    """
+    name, taken = F.col("location_name"), F.col("snapshot_ts_utc")
+    names_and_times = snapshots(history).groupingSets([[name], [taken]], name, taken).count()
+    return names_and_times.agg(
+        F.count(taken).alias("n_snapshots_total"),
+        F.count(name).alias("n_zones"),
+        F.min(taken).alias("first_snap"),
+        F.max(taken).alias("last_snap"),
+        *more,
+        F.coalesce(F.max(F.when(name == F.lit(preferred_zone), name)), F.min(name)).alias("default_zone"),
+    )
 
 
 def global_metadata(history: DataFrame, preferred_zone: str | None = None) -> DataFrame:
@@ -166,9 +170,8 @@ def global_metadata(history: DataFrame, preferred_zone: str | None = None) -> Da
 
     The array grows with the zones. Where it is too long for one row, use ``zone_list``.
     """
-    *figures, default_zone = _header_figures(preferred_zone)
-    names = F.sort_array(F.collect_set("location_name")).alias("zone_names")
-    return snapshots(history).agg(*figures, names, default_zone)
+    names = F.sort_array(F.collect_list("location_name")).alias("zone_names")
+    return global_figures(history, preferred_zone, names)
 
 
 def history_counts_approx(history: DataFrame) -> DataFrame:

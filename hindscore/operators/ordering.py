@@ -34,10 +34,21 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     return ranged.select(*rows.columns, (F.col("_id") + shift).alias("position"))
 
 
+def _with_day(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """Add the block of each row.
+
+    With nulls ruled out here, the optimizer infers no further filters from the join on the block.
+    Both sides of that join then share one scan of ``rows``.
+    """
+    for name in (*keys, ts):
+        rows = rows.where(F.isnotnull(name))
+    return rows.withColumn("_day", F.coalesce(F.unix_date(utc_date(ts)), F.lit(0)))
+
+
 def with_sequence_number(rows: DataFrame, keys: Sequence[str], ts: str, name: str) -> DataFrame:
     """Number each group's rows from 1 by the instant ``ts``, which is distinct within a group."""
     block = [*keys, "_day"]
-    dated = rows.withColumn("_day", utc_date(ts))
+    dated = _with_day(rows, keys, ts)
     days = Window.partitionBy(*keys).orderBy("_day")
     earlier = (
         dated.groupBy(*block)
@@ -56,7 +67,7 @@ def with_previous(
 ) -> DataFrame:
     """Add the non-null ``value`` of the group's previous row. ``order`` starts with an instant."""
     block = [*keys, "_day"]
-    dated = rows.withColumn("_day", utc_date(order[0]))
+    dated = _with_day(rows, keys, order[0])
     carried = (
         dated.groupBy(*block)
         .agg(F.max_by(value, F.struct(*order)).alias("_last"))

@@ -1,6 +1,6 @@
 """How the predictions of one hour change from snapshot to snapshot.
 
-Windows here cover one location and hour after copies are removed, so they hold at most the
+Windows and sets here cover one location and hour without its copies, so they hold at most the
 snapshots of one forecast horizon, however long the history or however often a row is repeated.
 """
 
@@ -51,13 +51,17 @@ def drift_vs_latest(history: DataFrame) -> DataFrame:
 
 
 def forecast_stability(history: DataFrame) -> DataFrame:
-    """The spread of each hour's predictions, for hours that two or more snapshots cover."""
+    """The spread of each hour's predictions, for hours that two or more snapshots cover.
+
+    Snapshots are counted as a set, which shuffles one row per hour. A distinct count would shuffle
+    every row of the history twice.
+    """
     return (
         history.groupBy(*LOCATION_HOUR)
         .agg(
             *_ranges(),
             F.stddev_samp("temp_f").alias("temp_std"),
-            F.count_distinct("snapshot_ts_utc").alias("n_snaps"),
+            F.size(F.collect_set("snapshot_ts_utc")).cast("bigint").alias("n_snaps"),
         )
         .where(F.col("n_snaps") >= 2)
     )

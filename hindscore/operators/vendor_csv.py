@@ -1,5 +1,8 @@
 """Read the vendor's CSV export into typed lines, and watch its header for changes."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +46,13 @@ def morning_capture_date(file_name: Column) -> Column:
     return F.when(F.substr(file_name, F.lit(11)) == ".csv", iso_date(F.substring(file_name, 1, 10)))
 
 
+def captured_on(split_lines: DataFrame, dates: Collection[date] | None) -> DataFrame:
+    """The lines of the morning captures of ``dates``, picked by file name before any parsing; all if none."""
+    if dates is None:
+        return split_lines
+    return split_lines.where(F.col("file_name").isin([f"{day}.csv" for day in sorted(dates)]))
+
+
 def _absent(wanted: tuple[str, ...]) -> Column:
     return F.array_sort(F.array_except(F.lit(list(wanted)), "names"))
 
@@ -55,18 +65,19 @@ def _with_header(files: DataFrame) -> DataFrame:
     return named.withColumn("usable", F.size(_absent(NEEDED_COLUMNS)) == 0)
 
 
-def _typed(lines: DataFrame, *ids: str) -> DataFrame:
-    """Type the five text fields. A filter on the source code runs before the others are parsed."""
-    coded = select_once(lines, *ids, *LINE_FIELDS[:-1], c_weather_source=whole_number("c_weather_source"))
+def _typed(lines: DataFrame, *keep: str, **more: Column) -> DataFrame:
+    """Type the five text fields. A filter on the source code runs before anything else is parsed."""
+    others = lines.drop("c_weather_source").columns
     return select_once(
-        coded,
-        *ids,
+        select_once(lines, *others, c_weather_source=whole_number("c_weather_source")),
+        *keep,
         "c_weather_source",
         d_temp=vendor_date("d_temp"),
         h_temp=whole_number("h_temp"),
         q_temp=number("q_temp"),
         c_region=whole_number("c_region"),
-    ).select(*ids, *LINE_FIELDS)
+        **more,
+    ).select(*keep, *more, *LINE_FIELDS)
 
 
 def file_lines(files: DataFrame, *keep: str) -> DataFrame:
@@ -93,10 +104,8 @@ def file_lines(files: DataFrame, *keep: str) -> DataFrame:
 
 def morning_lines(split_lines: DataFrame) -> DataFrame:
     """The typed lines of the morning captures in a table whose lines are already split into fields."""
-    dated = select_once(
-        split_lines, "feed_id", *LINE_FIELDS, capture_date=morning_capture_date(F.col("file_name"))
-    )
-    return _typed(dated.where(F.isnotnull("capture_date")), *CAPTURE_KEY)
+    typed = _typed(split_lines, "feed_id", capture_date=morning_capture_date(F.col("file_name")))
+    return typed.where(F.isnotnull("capture_date"))
 
 
 def morning_captures(split_lines: DataFrame) -> DataFrame:

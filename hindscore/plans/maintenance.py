@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hindscore.operators.frames import count_by, distinct_dates, lookup
+from hindscore.operators.history import snapshots
 from hindscore.operators.zones import as_locations, zone_statuses
 from hindscore.schemas import SNAPSHOT_KEY
 from hindscore.session import materialized
+from hindscore.sources.store import Written
 from hindscore.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -23,6 +25,14 @@ def check_zones(lines: DataFrame) -> DataFrame:
     return statuses
 
 
+def import_history(rows: DataFrame, warehouse: Warehouse) -> Written:
+    """Append the snapshots of an existing history that the store does not have yet."""
+    stored = snapshots(warehouse.history.read())
+    written = warehouse.history.append(lookup(rows, stored, SNAPSHOT_KEY, "left_anti"))
+    log.info("imported snapshots of %d dates", len(written.dates))
+    return written
+
+
 def retire_zones(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
     """Take the locations that are no active zone out of the history. Truth and scores stay.
 

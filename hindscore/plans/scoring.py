@@ -6,12 +6,13 @@ Any number of dates is scored in one plan, and gives the same rows as scoring th
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hindscore.config import BUCKET_EDGES
+from hindscore.functions.times import yesterday
 from hindscore.operators import mail, scoring
 from hindscore.operators.frames import distinct_dates, empty_frame
 from hindscore.operators.reports import mae_pivot
@@ -84,11 +85,7 @@ def score_day(
     warehouse: Warehouse, zones: DataFrame, day: date | str | None = None, edges: Sequence[float] = BUCKET_EDGES
 ) -> DayResult:
     """The daily job: score one UTC date, by default yesterday. An invalid date is a ``ValueError``."""
-    if day is None:
-        day = datetime.now(UTC).date() - timedelta(days=1)
-    elif isinstance(day, str):
-        day = date.fromisoformat(day)
-
+    day = date.fromisoformat(day) if isinstance(day, str) else day or yesterday()
     if not warehouse.truth.dates([day]):
         log.error("cannot score %s: there is no truth for that date", day)
         return DayResult(day, MISSING_TRUTH, empty_frame(warehouse.spark, DAILY_SCORES))

@@ -268,7 +268,7 @@ GROUP BY ALL
 def snapshot_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Append a flat history to a store by snapshot date, and list the snapshots as read back."""
     tables = Tables(spark, folder)
-    return history.snapshot_catalog(Warehouse.temporary(tables).history.append(tables.history).rows)
+    return history.snapshot_catalog(maintenance.import_history(tables.history, Warehouse.temporary(tables)).rows)
 
 
 def history_compaction(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,11 +34,10 @@ class Folder:
         """Whether the folder, or ``name`` within it, exists."""
         return self._fs.exists(self._at(name))
 
-    def children(self, name: str = "") -> list[str]:
-        """The sorted names in the folder, or in its subfolder ``name``; none if it is absent."""
-        if not self.exists(name):
-            return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._at(name)))
+    def subfolders(self, name: str = "") -> list[str]:
+        """The sorted names of the folders in this one, or in its subfolder ``name``; none if it is absent."""
+        entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""

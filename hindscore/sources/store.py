@@ -163,17 +163,6 @@ class DatedStore:
                 self.replace_dates(self.read(dates).join(new, key, "left_anti").unionByName(new))
         return dates
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced dates and of unfinished writes, for a retention policy to expire."""
-        current = set(self._folders(self._current()[1]))
-        return [
-            f"{self._folder.path}/{write}/{child}"
-            for write in self._folder.children()
-            if write.startswith("write=")
-            for child in self._folder.children(write)
-            if child != "_SUCCESS" and f"{self._folder.path}/{write}/{child}" not in current
-        ]
-
     def _current(self) -> tuple[int, _Version]:
         number, content = self._versions.latest()
         return number, _Version(**content)
@@ -197,7 +186,7 @@ class DatedStore:
         spread.sortWithinPartitions(*order).write.partitionBy(day).parquet(
             f"{self._folder.path}/write={name}"
         )
-        children = self._folder.children(f"write={name}")
+        children = self._folder.subfolders(f"write={name}")
         return name, [date.fromisoformat(child.split("=")[1]) for child in children if "=" in child]
 
     def _written(self, name: str | None, dates: list[date]) -> Written:
@@ -222,3 +211,20 @@ class DatedStore:
         hidden = {date.fromisoformat(day) for day in version.replaced_dates}
         visible = ~self.layout.on(hidden) if dates is None else self.layout.on(set(dates) - hidden)
         return self.layout.conform(self._adopted.where(visible))
+
+
+def unused_folders(spark: SparkSession, path: str) -> list[str]:
+    """The data folders that no store at or under ``path`` reads: replaced dates and unfinished writes."""
+    folder = Folder(spark, path)
+    children = folder.subfolders()
+    writes = [name for name in children if name.startswith("write=")]
+    if not writes:
+        stores = [name for name in children if not name.startswith("_")]
+        return [unused for name in stores for unused in unused_folders(spark, f"{path}/{name}")]
+    version = _Version(**Versions(spark, path).latest()[1])
+    return [
+        f"{path}/{write}/{child}"
+        for write in writes
+        for child in folder.subfolders(write)
+        if write.removeprefix("write=") not in version.writes.get(child.partition("=")[2], ())
+    ]

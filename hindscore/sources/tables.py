@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hindscore import schemas
 from hindscore.operators import scoring
 from hindscore.operators.frames import empty_frame
-from hindscore.operators.vendor_csv import morning_lines
+from hindscore.operators.vendor_csv import captured_on, morning_lines
 from hindscore.operators.zones import active_zones
 from hindscore.session import apply_defaults
 from hindscore.sources.folder import Folder
@@ -77,7 +77,9 @@ class Tables:
 
     def forecasts(self, dates: Collection[date] | None = None) -> DataFrame:
         """Both sources' forecasts, for all dates or the given ones."""
-        return scoring.all_forecasts(self.history, self.vendor_lines, self.zones, dates)
+        capture_dates = None if dates is None else scoring.capture_dates_for(dates)
+        vendor_lines = morning_lines(captured_on(self.read("vendor_raw"), capture_dates))
+        return scoring.all_forecasts(self.history, vendor_lines, self.zones, dates)
 
     def pairs(self, dates: Collection[date] | None = None) -> DataFrame:
         """Both sources' forecasts matched with truth, for all dates or the given ones."""

@@ -5,15 +5,14 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hindscore import schemas
 from hindscore.operators.frames import empty_frame
-from hindscore.operators.vendor_csv import file_lines, morning_captures, morning_lines
+from hindscore.operators.vendor_csv import captured_on, file_lines, morning_captures, morning_lines
 from hindscore.schemas import BYTES, CAPTURE_KEY, DATE, INSTANT, LONG, TEXT, columns, extended
 from hindscore.session import apply_defaults, scratch_folder
 from hindscore.sources.folder import Folder
-from hindscore.sources.store import DatedStore, Layout
+from hindscore.sources.store import DatedStore, Layout, unused_folders
 from hindscore.sources.tables import Tables, read_table
 
 _VENDOR_FILE = columns(feed_id=LONG, capture_date=DATE, file_name=TEXT, n_bytes=LONG, sha256=TEXT, content=BYTES)
@@ -81,7 +80,7 @@ class Warehouse:
         if unknown:
             raise ValueError(f"only {', '.join(ADOPTABLE)} can be adopted, not {', '.join(unknown)}")
         folder = Folder(spark, root)
-        if folder.children():
+        if folder.subfolders():
             raise FileExistsError(f"{root} is not empty")
         folder.publish_json(ADOPTION_FILE, dict(adopt))
         return cls(spark, root)
@@ -134,12 +133,14 @@ class Warehouse:
         stored = self.captures.read(dates).select(*CAPTURE_KEY)
         return morning_captures(self._split_lines(dates)).unionByName(stored).distinct()
 
+    def unused_folders(self) -> list[str]:
+        """The folders that no store reads any more. They can be expired once no job is running."""
+        return unused_folders(self.spark, self.root)
+
     def _adopted(self, name: str) -> DataFrame | None:
         path = self._adopted_paths.get(name)
         return read_table(self.spark, name, path) if path else None
 
     def _split_lines(self, dates: Collection[date] | None) -> DataFrame:
         lines = self._adopted("vendor_raw")
-        if lines is None:
-            return empty_frame(self.spark, schemas.VENDOR_RAW)
-        return lines if dates is None else lines.where(F.col("file_name").isin([f"{day}.csv" for day in dates]))
+        return empty_frame(self.spark, schemas.VENDOR_RAW) if lines is None else captured_on(lines, dates)
