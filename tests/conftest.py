@@ -76,3 +76,9 @@ def sample():
     from tests.support import table_folder
 
     return table_folder("sf0.01")
+
+
+@pytest.fixture(params=["awkward", "sample"])
+def folder(request):
+    """Each of the two folders of tables in turn."""
+    return request.getfixturevalue(request.param)

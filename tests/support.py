@@ -85,6 +85,6 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         same = pc.equal(found, wanted)
         if pa.types.is_floating(found.type):
             same = np.isclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-9)
-        same = pc.or_(pc.fill_null(pa.array(same), False), pc.and_(found.is_null(), wanted.is_null()))
+        same = pc.or_(pc.fill_null(pa.array(same, pa.bool_()), False), pc.and_(found.is_null(), wanted.is_null()))
         index = pc.index(same, False).as_py()
         assert index < 0, f"{name}: {actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
