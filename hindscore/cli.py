@@ -24,6 +24,7 @@ from hindscore.sources import landed
 from hindscore.sources.folder import current_build
 from hindscore.sources.tables import read_table, stream_table
 from hindscore.sources.warehouse import Warehouse
+from hindscore.streaming import alarms
 from hindscore.streaming import errors as error_streams
 from hindscore.streaming import feeds as feed_streams
 from hindscore.streaming import history as history_streams
@@ -46,6 +47,7 @@ STREAMS = {
     "stability": (history_streams.stream_forecast_stability, ["forecast_hourly"], False),
     "uptime": (history_streams.stream_feed_uptime, ["forecast_hourly"], False),
     "errors": (error_streams.stream_live_errors, ["forecast_hourly", "observed_hourly"], True),
+    "silence": (alarms.stream_station_silence, ["observations"], False),
 }
 
 # Each report's store, and the operator that it applies to that store's rows.
@@ -133,7 +135,7 @@ class Commands:
     def _ingest(self, documents: str, zones: DataFrame) -> bool:
         result = ingest.ingest_forecasts(self._read("forecast_documents", documents), zones, self._warehouse)
         print(f"{result.ok} documents ok, {result.failed} failed")
-        return result.failed > 0 and result.ok == 0
+        return result.failed > 0
 
     def init(self, adopt: Sequence[tuple[str, str]]) -> None:
         """Start a warehouse from existing Parquet tables, without copying them."""
@@ -163,7 +165,8 @@ class Commands:
     def truth(self, station_files: str, zones: str, dates: Sequence[date] | None) -> bool:
         """Build hourly truth from the station archive's files."""
         files = self._read("station_files", station_files)
-        return not truth.build_truth(files, self._active(zones), self._warehouse, dates).dates
+        result = truth.build_truth(files, self._active(zones), self._warehouse, dates)
+        return not result.dates or any(outcome.zones_failed for outcome in result.outcomes)
 
     def capture(self, sightings: str) -> None:
         """Archive the vendor's exports under the dates on which they were written."""

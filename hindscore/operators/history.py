@@ -41,8 +41,19 @@ def newest_snapshots(history: DataFrame) -> DataFrame:
 
 
 def latest_rows(history: DataFrame) -> DataFrame:
-    """All rows of each location's newest snapshot. Older snapshots fill none of its gaps."""
-    return history.join(newest_snapshots(history), SNAPSHOT_KEY, "left_semi").select(*history.columns)
+    """All rows of each location's newest snapshot. Older snapshots fill none of its gaps.
+
+    Each input partition first keeps only its own newest snapshot per location. Spark applies that
+    limit before the shuffle, so most of the history never leaves the task that read it.
+    """
+    in_partition = Window.partitionBy("location_name", "origin").orderBy(F.desc("snapshot_ts_utc"))
+    return (
+        history.withColumn("origin", F.spark_partition_id())
+        .withColumn("recency", F.rank().over(in_partition))
+        .where(F.col("recency") == 1)
+        .join(newest_snapshots(history), SNAPSHOT_KEY, "left_semi")
+        .select(*history.columns)
+    )
 
 
 def latest_forecast(history: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """How the predictions of one hour change from snapshot to snapshot.
 
-Windows and sets here cover one location and hour without its copies, so they hold at most the
-snapshots of one forecast horizon, however long the history or however often a row is repeated.
+The sets built here cover one location and hour, so they hold at most the snapshots of one forecast
+horizon, however long the history is and however often a row is repeated.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hindscore.functions.times import at_hour, hours_between, utc_date
@@ -20,8 +20,13 @@ CURVE_BIN_H = 6
 COMMIT_HOUR = 14
 
 
-def _by_snapshot() -> WindowSpec:
-    return Window.partitionBy(*LOCATION_HOUR).orderBy("snapshot_ts_utc")
+def _timelines(history: DataFrame, *fields: str) -> DataFrame:
+    """Each hour's distinct ``predictions``, oldest first.
+
+    A set drops copies before the shuffle. A window would need another shuffle to be rid of them.
+    """
+    predictions = F.sort_array(F.collect_set(F.struct("snapshot_ts_utc", *fields)))
+    return history.groupBy(*LOCATION_HOUR).agg(predictions.alias("predictions"))
 
 
 def _is_revised() -> Column:
@@ -96,28 +101,24 @@ def forecast_as_of(history: DataFrame, commit_hour: int = COMMIT_HOUR) -> DataFr
 
 def forecast_versions(history: DataFrame) -> DataFrame:
     """The periods in which an hour's predicted temperature stood unchanged. Null is a value too."""
-    order = _by_snapshot()
-    whole_hour = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = (
-        history.select(*LOCATION_HOUR, "snapshot_ts_utc", "temp_f")
-        .distinct()
-        .withColumns(
-            {
-                "index": F.row_number().over(order),
-                "total": F.count("*").over(whole_hour),
-                "previous": F.lag("temp_f").over(order),
-            }
+    predictions, start = F.col("predictions"), F.col("start")
+
+    def opens_version(index: Column) -> Column:
+        return (index == 0) | ~predictions[index]["temp_f"].eqNullSafe(F.get(predictions, index - 1)["temp_f"])
+
+    end = F.coalesce(F.get("starts", F.col("index") + 1), F.size(predictions))
+    return (
+        _timelines(history, "temp_f")
+        .withColumn("starts", F.filter(F.sequence(F.lit(0), F.size(predictions) - 1), opens_version))
+        .select("*", F.posexplode_outer("starts").alias("index", "start"))
+        .select(
+            *LOCATION_HOUR,
+            (F.col("index") + 1).cast("bigint").alias("version_no"),
+            predictions[start]["temp_f"].alias("temp_f"),
+            predictions[start]["snapshot_ts_utc"].alias("known_from"),
+            F.get(predictions, end)["snapshot_ts_utc"].alias("known_until"),
+            (end - start).cast("bigint").alias("n_snapshots"),
         )
-        .where((F.col("index") == 1) | ~F.col("temp_f").eqNullSafe(F.col("previous")))
-    )
-    next_index = F.coalesce(F.lead("index").over(order), F.col("total") + 1)
-    return starts.select(
-        *LOCATION_HOUR,
-        F.row_number().over(order).cast("bigint").alias("version_no"),
-        "temp_f",
-        F.col("snapshot_ts_utc").alias("known_from"),
-        F.lead("snapshot_ts_utc").over(order).alias("known_until"),
-        (next_index - F.col("index")).alias("n_snapshots"),
     )
 
 
@@ -126,23 +127,30 @@ def forecast_revisions(history: DataFrame) -> DataFrame:
 
     A reversal undoes the direction of the hour's previous change; a continuation repeats it.
     """
-    order = _by_snapshot()
-    change = F.col("change")
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    steps = (
-        history.where(F.isnotnull("temp_f"))
-        .select(*LOCATION_HOUR, "snapshot_ts_utc", "hour_offset", "temp_f")
-        .distinct()
-        .withColumn("change", F.col("temp_f") - F.lag("temp_f").over(order))
-        .where(F.isnotnull(change))
-        .withColumn("direction", F.when(change != 0, F.signum(change)))
-        .withColumn("agreement", F.col("direction") * F.last("direction", ignorenulls=True).over(earlier))
+    predictions, change = F.col("predictions"), F.col("step.change")
+
+    def step(prediction: Column, previous_index: Column) -> Column:
+        difference = prediction["temp_f"] - predictions[previous_index]["temp_f"]
+        return F.struct(prediction["hour_offset"].alias("hour_offset"), difference.alias("change"))
+
+    # With the unchanged steps moved to the end, each revision directly follows the one before it.
+    revisions_first = F.concat(
+        F.filter("steps", lambda one: one["change"] != 0), F.filter("steps", lambda one: one["change"] == 0)
     )
-    return steps.groupBy("location_name", F.floor(F.col("hour_offset") / 24).alias("lead_day")).agg(
-        F.count("*").alias("n_steps"),
-        F.count("direction").alias("n_revisions"),
-        F.count_if(F.col("agreement") < 0).alias("n_reversals"),
-        F.count_if(F.col("agreement") > 0).alias("n_continuations"),
-        F.avg(F.abs(change)).alias("mean_abs_change"),
-        F.max(F.abs(change)).alias("max_abs_change"),
+    agreement = F.signum(change) * F.signum(F.get("steps", F.col("index") - 1)["change"])
+    return (
+        _timelines(history.where(F.isnotnull("temp_f")), "hour_offset", "temp_f")
+        .where(F.size(predictions) > 1)
+        .withColumn("steps", F.transform(F.slice(predictions, 2, F.size(predictions)), step))
+        .withColumn("steps", revisions_first)
+        .select("location_name", "steps", F.posexplode_outer("steps").alias("index", "step"))
+        .groupBy("location_name", F.floor(F.col("step.hour_offset") / 24).alias("lead_day"))
+        .agg(
+            F.count("*").alias("n_steps"),
+            F.count_if(change != 0).alias("n_revisions"),
+            F.count_if(agreement < 0).alias("n_reversals"),
+            F.count_if(agreement > 0).alias("n_continuations"),
+            F.avg(F.abs(change)).alias("mean_abs_change"),
+            F.max(F.abs(change)).alias("max_abs_change"),
+        )
     )

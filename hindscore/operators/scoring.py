@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hindscore.config import (
@@ -44,10 +44,16 @@ def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
     return lookup(rows, zones.select("zone"), ["zone"], "left_semi").select(*rows.columns)
 
 
+def in_snapshot_window() -> Column:
+    """Whether a history row's snapshot is dated near enough to its hour for the row to be scored."""
+    days_before = F.datediff(utc_date("valid_ts_utc"), utc_date("snapshot_ts_utc"))
+    return days_before.between(-SNAPSHOT_DAYS_AFTER, SNAPSHOT_DAYS_BEFORE)
+
+
 def public_forecasts(
     history: DataFrame, dates: Collection[date] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The history's temperature forecasts whose snapshot is near enough to their hour to be scored.
+    """The history's temperature forecasts that can be scored, with any further columns to ``keep``.
 
     ``dates`` limits the hours predicted, and with them the snapshots that the scan reads.
     """
@@ -55,10 +61,7 @@ def public_forecasts(
         history = history.where(
             on_dates("valid_ts_utc", dates) & on_dates("snapshot_ts_utc", snapshot_dates_for(dates))
         )
-    days_before = F.datediff(utc_date("valid_ts_utc"), utc_date("snapshot_ts_utc"))
-    return history.where(
-        F.isnotnull("temp_f") & days_before.between(-SNAPSHOT_DAYS_AFTER, SNAPSHOT_DAYS_BEFORE)
-    ).select(
+    return history.where(F.isnotnull("temp_f") & in_snapshot_window()).select(
         "snapshot_ts_utc",
         "valid_ts_utc",
         F.col("location_name").alias("zone"),
@@ -117,23 +120,23 @@ def bucketed(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.isnotnull("bucket"))
 
 
+def error_groups(pairs: DataFrame) -> DataFrame:
+    """The metrics of each date, zone, source and bucket, the null bucket included."""
+    return pairs.groupBy(*SCORE_KEY).agg(*error_metrics())
+
+
 def daily_bucket_scores(pairs: DataFrame) -> DataFrame:
     """Pair count, MAE, bias, RMSE and greatest error per date, zone, source and bucket."""
-    return bucketed(pairs).groupBy(*SCORE_KEY).agg(*error_metrics())
+    return error_groups(bucketed(pairs))
 
 
-def date_totals(pairs: DataFrame) -> DataFrame:
-    """Per date: the pairs, the scores that they give, and the MAE of the pairs in a bucket."""
-    in_bucket = F.isnotnull("bucket")
-    return (
-        pairs.groupBy(*SCORE_KEY)
-        .agg(F.count("*").alias("n"), F.sum("abs_error").alias("total"))
-        .groupBy("asos_date")
-        .agg(
-            F.sum("n").alias("detail_rows"),
-            F.count("bucket").alias("bucket_rows"),
-            (F.sum(F.when(in_bucket, F.col("total"))) / F.sum(F.when(in_bucket, F.col("n")))).alias("mae"),
-        )
+def date_totals(groups: DataFrame) -> DataFrame:
+    """From ``error_groups``, each date's pairs, its scores, and the MAE of its pairs in a bucket."""
+    scored_pairs = F.when(F.isnotnull("bucket"), F.col("n"))
+    return groups.groupBy("asos_date").agg(
+        F.sum("n").alias("detail_rows"),
+        F.count("bucket").alias("bucket_rows"),
+        (F.sum(scored_pairs * F.col("mae")) / F.sum(scored_pairs)).alias("mae"),
     )
 
 

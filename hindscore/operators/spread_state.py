@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hindscore.operators.revisions import SPREADS
-from hindscore.schemas import DOUBLE, INSTANT, LOCATION_HOUR, LONG, TEXT, columns
+from hindscore.schemas import DOUBLE, INSTANT, LOCATION_HOUR, LONG, SNAPSHOT_KEY, TEXT, columns
 
 LOWS = {f"min_{measure}": measure for measure in SPREADS.values()}
 HIGHS = {f"max_{measure}": measure for measure in SPREADS.values()}
@@ -25,10 +25,21 @@ SCHEMA = columns(
 )
 
 
+def unseen_hours(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Per snapshot among history ``rows``: its ``hours`` that no row of ``seen`` lists for it yet."""
+    known = seen.groupBy(*SNAPSHOT_KEY).agg(F.flatten(F.collect_list("hours")).alias("known"))
+    return (
+        rows.groupBy(*SNAPSHOT_KEY)
+        .agg(F.collect_set("valid_ts_utc").alias("hours"))
+        .join(known, SNAPSHOT_KEY, "left")
+        .select(*SNAPSHOT_KEY, F.array_except("hours", F.coalesce("known", F.array())).alias("hours"))
+    )
+
+
 def updated(stored: DataFrame, rows: DataFrame, unseen: DataFrame) -> DataFrame:
     """Merge history ``rows`` into the ``stored`` summaries.
 
-    ``unseen`` has one row for each hour and snapshot among them that no earlier rows covered.
+    Only their ``unseen_hours`` count as further snapshots.
     """
     arrived = rows.groupBy(*LOCATION_HOUR).agg(
         F.max("hour_offset").alias("max_leadtime"),
@@ -38,10 +49,11 @@ def updated(stored: DataFrame, rows: DataFrame, unseen: DataFrame) -> DataFrame:
         F.avg("temp_f").alias("temp_mean"),
         (F.var_pop("temp_f") * F.count("temp_f")).alias("temp_deviations"),
     )
+    first_seen = unseen.select("location_name", F.explode("hours").alias("valid_ts_utc"), F.lit(1).alias("n_snaps"))
     parts = (
         stored.select(*SCHEMA.names)
         .unionByName(arrived, allowMissingColumns=True)
-        .unionByName(unseen.select(*LOCATION_HOUR, F.lit(1).alias("n_snaps")), allowMissingColumns=True)
+        .unionByName(first_seen, allowMissingColumns=True)
     )
     # At most two parts of an hour hold temperatures, so the gap between their means is the range.
     count, larger = F.sum("temp_count"), F.max("temp_count")

@@ -66,7 +66,7 @@ def archive_readings(chosen: DataFrame) -> DataFrame:
 
 def live_readings(observations: DataFrame) -> DataFrame:
     """The live feed's rows with a readable time, typed like the archive's."""
-    typed = select_once(observations, "icao", reading_ts=reading_time("valid"), tmpf=number("tmpf"))
+    typed = select_once(observations, "icao", "arrived_ts", reading_ts=reading_time("valid"), tmpf=number("tmpf"))
     return typed.where(F.isnotnull("reading_ts"))
 
 

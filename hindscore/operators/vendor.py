@@ -44,11 +44,20 @@ def valid_times(split_lines: DataFrame) -> DataFrame:
     )
 
 
+def with_valid_time(lines: DataFrame) -> DataFrame:
+    """Add ``valid_ts_utc``, which is null for an unreadable time and for the repeated autumn hour."""
+    return select_once(lines, *lines.columns, valid_ts_utc=_valid_time("d_temp", "h_temp"))
+
+
 def timed_values(lines: DataFrame, *codes: int) -> DataFrame:
-    """The lines of some source codes that have a temperature and an unambiguous ``valid_ts_utc``."""
+    """The lines of some source codes that have a temperature and a ``valid_ts_utc``."""
     wanted = lines.where(F.col("c_weather_source").isin(*codes) & F.isnotnull("q_temp"))
-    timed = select_once(wanted, *wanted.columns, valid_ts_utc=_valid_time("d_temp", "h_temp"))
-    return timed.where(F.isnotnull("valid_ts_utc"))
+    return with_valid_time(wanted).where(F.isnotnull("valid_ts_utc"))
+
+
+def in_horizon() -> Column:
+    """Whether a line predicts an hour of the UTC dates on which its capture is scored."""
+    return F.datediff(utc_date("valid_ts_utc"), "capture_date").between(0, VENDOR_DAYS_AHEAD)
 
 
 def with_zone(lines: DataFrame, zones: DataFrame) -> DataFrame:
@@ -58,9 +67,7 @@ def with_zone(lines: DataFrame, zones: DataFrame) -> DataFrame:
 
 def vendor_forecasts(lines: DataFrame, zones: DataFrame) -> DataFrame:
     """Fahrenheit forecasts for each capture's own UTC date and the next. Nothing is deduplicated."""
-    days_ahead = F.datediff(utc_date("valid_ts_utc"), "capture_date")
-    in_horizon = timed_values(lines, FORECAST_CODE).where(days_ahead.between(0, VENDOR_DAYS_AHEAD))
-    return with_zone(in_horizon, zones).select(
+    return with_zone(timed_values(lines, FORECAST_CODE).where(in_horizon()), zones).select(
         at_hour("capture_date", VENDOR_ISSUE_HOUR).alias("snapshot_ts_utc"),
         "valid_ts_utc",
         "zone",

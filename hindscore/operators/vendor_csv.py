@@ -102,10 +102,14 @@ def file_lines(files: DataFrame, *keep: str) -> DataFrame:
     return _typed(lines, *ids)
 
 
+def typed_lines(split_lines: DataFrame) -> DataFrame:
+    """Type a table whose lines are already split into fields. Only morning files get a ``capture_date``."""
+    return _typed(split_lines, "feed_id", capture_date=morning_capture_date(F.col("file_name")))
+
+
 def morning_lines(split_lines: DataFrame) -> DataFrame:
-    """The typed lines of the morning captures in a table whose lines are already split into fields."""
-    typed = _typed(split_lines, "feed_id", capture_date=morning_capture_date(F.col("file_name")))
-    return typed.where(F.isnotnull("capture_date"))
+    """The typed lines of the morning captures in such a table."""
+    return typed_lines(split_lines).where(F.isnotnull("capture_date"))
 
 
 def morning_captures(split_lines: DataFrame) -> DataFrame:

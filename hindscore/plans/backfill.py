@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from hindscore.config import BUCKET_EDGES, SNAPSHOT_DAYS_AFTER, SNAPSHOT_DAYS_BEFORE, VENDOR_DAYS_AHEAD
 from hindscore.functions.times import date_range, utc_date
-from hindscore.operators.frames import calendar, empty_frame
+from hindscore.operators.frames import calendar
 from hindscore.operators.history import snapshots
-from hindscore.operators.scoring import capture_dates_for, date_totals, snapshot_dates_for
+from hindscore.operators.scoring import capture_dates_for, snapshot_dates_for
 from hindscore.plans.scoring import MISSING_TRUTH, NO_OVERLAP, SCORED, score_dates
 from hindscore.plans.truth import build_truth
-from hindscore.schemas import SCORE_DETAIL
-from hindscore.session import materialized
 from hindscore.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -92,10 +90,11 @@ def backfill(
     kept = warehouse.truth.dates(days)
     missing = set(days).difference(kept)
     built = build_truth(station_files, zones, warehouse, missing).dates if missing else []
-    if truth_only:
-        detail = empty_frame(warehouse.spark, SCORE_DETAIL)
-    else:
-        detail = score_dates(warehouse, zones, [*kept, *built], edges).rows
+    failed = sorted(missing.difference(built))
+    log.info("truth kept for %d dates, built for %d and missing for %d", len(kept), len(built), len(failed))
+    if failed:
+        log.info("dates without truth: %s", ", ".join(map(str, failed)))
+    scored = score_dates(warehouse, zones, [] if truth_only else [*kept, *built], edges)
 
     day = F.col("asos_date")
     action = F.when(day.isin(kept), "kept").when(day.isin(built), "built").otherwise("failed")
@@ -106,16 +105,11 @@ def backfill(
     )
     counts = ["truth_rows", "detail_rows", "bucket_rows"]
     truth_rows = warehouse.truth.read(days).groupBy(day).agg(F.count("tmpf_observed").alias("truth_rows"))
-    report = materialized(
+    report = (
         calendar(warehouse.spark, first, last, "asos_date")
         .join(truth_rows, "asos_date", "left")
-        .join(date_totals(detail), "asos_date", "left")
+        .join(warehouse.spark.createDataFrame(scored.totals), "asos_date", "left")
         .select(day, action.alias("truth_action"), status.alias("status"), *counts, "mae")
         .fillna(0, counts)
     )
-    failed = sorted(missing.difference(built))
-    totals = report.agg(*(F.sum(name).alias(name) for name in counts)).first().asDict()
-    log.info("truth kept for %d dates, built for %d, failed for %d: %s", len(kept), len(built), len(failed), totals)
-    if failed:
-        log.info("dates without truth: %s", ", ".join(map(str, failed)))
     return BackfillResult(report, failed)

@@ -8,6 +8,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +21,7 @@ from hindscore.operators.vendor import vendor_forecasts
 from hindscore.operators.vendor_csv import file_lines
 from hindscore.plans.vendor import validate_captures
 from hindscore.schemas import CAPTURE_KEY, DAILY_SCORES, SCORE_KEY
-from hindscore.session import materialized
-from hindscore.sources.store import Written
+from hindscore.session import cached, materialized
 from hindscore.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -31,6 +31,19 @@ NO_OVERLAP = "no_overlap"
 MISSING_TRUTH = "missing_truth"
 
 
+@dataclass(frozen=True)
+class Scored:
+    """The dates that had pairs, their new scores, and one row of totals for each of them."""
+
+    dates: list[date]
+    scores: DataFrame
+    totals: pa.Table
+
+    def total(self, name: str) -> int:
+        """The sum of ``detail_rows`` or ``bucket_rows`` over all dates."""
+        return sum(self.totals[name].to_pylist())
+
+
 @dataclass(frozen=True)
 class DayResult:
     """How scoring one date went, and the scores that it gave."""
@@ -67,17 +80,21 @@ def _stored_pairs(
     return scoring.forecast_errors(scoring.all_forecasts(history, vendor_lines, zones, dates), truth, edges)
 
 
-def _store_scores(pairs: DataFrame, warehouse: Warehouse) -> Written:
+def _store_scores(pairs: DataFrame, warehouse: Warehouse) -> Scored:
     """Scores are aggregated from the detail as written, so the large join runs only once."""
     detail = warehouse.detail.replace_dates(pairs)
-    warehouse.scores.upsert(scoring.daily_bucket_scores(detail.rows))
-    return detail
+    with cached(scoring.error_groups(detail.rows)) as groups:
+        scored = Scored(detail.dates, scoring.bucketed(groups), scoring.date_totals(groups).toArrow())
+        warehouse.scores.upsert(scored.scores, detail.dates)
+    counts = len(scored.dates), scored.total("detail_rows"), scored.total("bucket_rows")
+    log.info("scored %d dates: %d pairs, %d scores", *counts)
+    return scored
 
 
 def score_dates(
     warehouse: Warehouse, zones: DataFrame, dates: Collection[date], edges: Sequence[float] = BUCKET_EDGES
-) -> Written:
-    """Replace the detail of each date that has pairs, upsert its scores by key, and return the detail."""
+) -> Scored:
+    """Replace the detail of each date that has pairs, and upsert its scores by key."""
     return _store_scores(_stored_pairs(warehouse, zones, dates, edges), warehouse)
 
 
@@ -89,14 +106,9 @@ def score_day(
     if not warehouse.truth.dates([day]):
         log.error("cannot score %s: there is no truth for that date", day)
         return DayResult(day, MISSING_TRUTH, empty_frame(warehouse.spark, DAILY_SCORES))
-    detail = score_dates(warehouse, zones, [day], edges)
-    scores = scoring.daily_bucket_scores(detail.rows)
-    if not detail.dates:
-        log.warning("no forecast meets the truth of %s; nothing was stored", day)
-        return DayResult(day, NO_OVERLAP, scores)
-    totals = scoring.date_totals(detail.rows).first()
-    log.info("scored %s: %d pairs, %d scores", day, totals.detail_rows, totals.bucket_rows)
-    return DayResult(day, SCORED, scores, totals.detail_rows, totals.bucket_rows)
+    scored = score_dates(warehouse, zones, [day], edges)
+    status = SCORED if scored.dates else NO_OVERLAP
+    return DayResult(day, status, scored.scores, scored.total("detail_rows"), scored.total("bucket_rows"))
 
 
 def rescore_history(warehouse: Warehouse, zones: DataFrame, edges: Sequence[float]) -> DataFrame:
@@ -126,11 +138,10 @@ def recover_missed_days(
     recovered = materialized(mornings.join(warehouse.captured_days(), CAPTURE_KEY, "left_anti"))
     dates = scoring.dates_scored_by(distinct_dates(recovered, "capture_date"))
     lines = file_lines(recovered)
-    detail = _store_scores(_stored_pairs(warehouse, zones, dates, edges, lines), warehouse)
+    _store_scores(_stored_pairs(warehouse, zones, dates, edges, lines), warehouse)
     validate_captures(recovered, warehouse)
     # Last, because a stored file no longer counts as missed: a stop before here repeats the scoring.
     warehouse.captures.append(recovered)
-    log.info("recovered files reach %d dates, of which %d were scored", len(dates), len(detail.dates))
 
     truth = scoring.scorable_truth(warehouse.truth.read(dates), zones)
     gained = (

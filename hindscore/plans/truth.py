@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hindscore.operators import stations
 from hindscore.operators.frames import count_by
 from hindscore.operators.truth import archive_truth, fetch_outcomes
+from hindscore.session import concurrently
 from hindscore.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,9 +42,12 @@ def build_truth(
     """
     if dates is not None:
         files = files.where(F.col("obs_date").isin(list(dates)))
-    warehouse.store("quarantine/station_files").upsert(stations.unusable_files(files))
-    written = warehouse.truth.replace_dates(archive_truth(files, zones))
-    outcomes = sorted(fetch_outcomes(files, zones).collect())
+    written, _, outcomes = concurrently(
+        warehouse.spark,
+        lambda: warehouse.truth.replace_dates(archive_truth(files, zones)),
+        lambda: warehouse.store("quarantine/station_files").upsert(stations.unusable_files(files)),
+        lambda: sorted(fetch_outcomes(files, zones).collect()),
+    )
     for outcome in outcomes:
         log.info("truth for %s: %d zones ok, %d failed", *outcome)
     return TruthResult(written.dates, written.rows, outcomes)

@@ -15,13 +15,7 @@ from hindscore.plans import scoring as scoring_jobs
 from hindscore.plans.cycle import run_cycle
 from hindscore.queries.text_sql import dates_sql
 from hindscore.queries.truth import BUILD_TRUTH_SQL
-from hindscore.queries.vendor import (
-    MAILED_FILES_SQL,
-    MORNING_LINES_SQL,
-    VENDOR_NORMALIZE_SQL,
-    file_lines_sql,
-    vendor_forecasts_sql,
-)
+from hindscore.queries.vendor import MAILED_FILES_SQL, VENDOR_NORMALIZE_SQL, file_lines_sql, vendor_forecasts_sql
 from hindscore.queries.zones import ACTIVE_ZONES_SQL
 from hindscore.schemas import SCORE_KEY, ZONE_HOUR
 from hindscore.session import materialized
@@ -228,7 +222,8 @@ WHERE asos_date BETWEEN '{BACKFILL_PERIOD[0]}' AND '{BACKFILL_PERIOD[1]}'
 def score_detail_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Store every pair by date, and return each date's totals as read back."""
     tables = Tables(spark, folder)
-    return scoring.date_totals(Warehouse.temporary(tables).detail.replace_dates(tables.pairs()).rows)
+    detail = Warehouse.temporary(tables).detail.replace_dates(tables.pairs())
+    return scoring.date_totals(scoring.error_groups(detail.rows))
 
 
 def _date_totals_sql(pairs: str) -> str:

@@ -79,12 +79,14 @@ def vendor_forecasts_sql(lines: str) -> str:
     """
 
 
-MORNING_LINES_SQL = rf"""
-SELECT feed_id, try_cast(file_name[:10] AS DATE) AS capture_date, {_TYPED_FIELDS_SQL}
+TYPED_LINES_SQL = rf"""
+SELECT feed_id, try_cast(regexp_extract(file_name, '^(\d\d\d\d-\d\d-\d\d)\.csv$', 1) AS DATE) AS capture_date,
+       {_TYPED_FIELDS_SQL}
 FROM vendor_raw l
-WHERE regexp_full_match(file_name, '\d\d\d\d-\d\d-\d\d\.csv') AND capture_date IS NOT NULL
 """
 
+MORNING_LINES_SQL = f"FROM ({TYPED_LINES_SQL}) WHERE capture_date IS NOT NULL"
+
 
 def capture_vendor_files(spark: SparkSession, folder: str) -> DataFrame:
     """Apply the sightings of the overwritten exports to an empty store, and say what each one did."""

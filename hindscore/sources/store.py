@@ -116,10 +116,10 @@ class DatedStore:
             found.update(distinct_dates(adopted, self.layout.date_column))
         return sorted(found if among is None else found.intersection(among))
 
-    def append(self, rows: DataFrame, *, batch: Batch | None = None, cluster: bool = False) -> Written:
-        """Add rows. ``cluster`` gives every file its own range of keys, at the cost of a sampling pass."""
+    def append(self, rows: DataFrame, *, batch: Batch | None = None) -> Written:
+        """Add rows."""
         number, version = self._current()
-        name, dates = self._write(rows, version, batch, cluster)
+        name, dates = self._write(rows, version, batch)
         if dates:
             version.add(name, dates)
             self._publish(number, version, batch)
@@ -133,7 +133,10 @@ class DatedStore:
         batch: Batch | None = None,
         cluster: bool = False,
     ) -> Written:
-        """Replace each date that ``rows`` has, and those of ``also_clear`` even if it has none."""
+        """Replace each date that ``rows`` has, and those of ``also_clear`` even if it has none.
+
+        ``cluster`` gives every file its own range of keys, at the cost of a sampling pass.
+        """
         number, version = self._current()
         name, dates = self._write(rows, version, batch, cluster)
         if name and (dates or also_clear):
@@ -151,17 +154,20 @@ class DatedStore:
         self._publish(number, version)
         return self._written(name, dates)
 
-    def upsert(self, rows: DataFrame) -> list[date]:
+    def upsert(self, rows: DataFrame, dates: Collection[date] | None = None) -> list[date]:
         """Replace stored rows that have the date and key of a new row, and add the other new rows.
 
-        Only the dates of the new rows are read and rewritten. They are returned.
+        Only the dates of the new rows are read and rewritten, and these are returned. A caller
+        that knows them can save a pass by naming them as ``dates``; rows of other dates are ignored.
         """
-        key = [self.layout.date_column, *self.layout.key]
-        with cached(self.layout.conform(rows)) as new:
-            dates = distinct_dates(new, self.layout.date_column)
-            if dates:
-                self.replace_dates(self.read(dates).join(new, key, "left_anti").unionByName(new))
-        return dates
+        rows, day = self.layout.conform(rows), self.layout.date_column
+        if dates is None:
+            with cached(rows):
+                return self.upsert(rows, distinct_dates(rows, day))
+        if dates:
+            survivors = self.read(dates).join(rows, [day, *self.layout.key], "left_anti")
+            self.replace_dates(survivors.unionByName(rows.where(self.layout.on(dates))))
+        return sorted(dates)
 
     def _current(self) -> tuple[int, _Version]:
         number, content = self._versions.latest()

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from hindscore.functions.times import utc_date
 from hindscore.operators import health, spread_state
@@ -14,8 +15,6 @@ from hindscore.sources.store import Batch, DatedStore, Layout
 from hindscore.sources.warehouse import LAYOUTS, Warehouse
 from hindscore.streaming.runner import start
 
-ROW_KEY = [*SNAPSHOT_KEY, "valid_ts_utc"]
-
 _SNAPSHOT = columns(location_name=TEXT, snapshot_ts_utc=INSTANT, snapshot_date=DATE)
 
 STORES = {
@@ -26,8 +25,11 @@ STORES = {
         key=tuple(LOCATION_HOUR),
         dated_by="valid_ts_utc",
     ),
-    "live/rows_seen": Layout(
-        extended(_SNAPSHOT, valid_ts_utc=INSTANT), "snapshot_date", key=tuple(ROW_KEY), dated_by="snapshot_ts_utc"
+    "live/hours_seen": Layout(
+        extended(_SNAPSHOT, hours=ArrayType(INSTANT)),
+        "snapshot_date",
+        key=tuple(SNAPSHOT_KEY),
+        dated_by="snapshot_ts_utc",
     ),
     "live/polls": Layout(_SNAPSHOT, "snapshot_date", key=tuple(SNAPSHOT_KEY), dated_by="snapshot_ts_utc"),
     "live/polling_runs": Layout(
@@ -72,17 +74,16 @@ def stream_forecast_stability(
 ) -> StreamingQuery:
     """Fold arriving rows into each hour's running ranges and moments.
 
-    The keys already seen are stored by snapshot date, so that a copy which comes later is not
-    counted as another snapshot and a batch need only look at its own dates to tell.
+    Each snapshot's hours are remembered, so that a copy which comes later is not counted as another
+    snapshot. They are stored by snapshot date, and a batch looks only at its own dates.
     """
-    spreads, seen = _store(warehouse, "live/spreads"), _store(warehouse, "live/rows_seen")
+    spreads, seen = _store(warehouse, "live/spreads"), _store(warehouse, "live/hours_seen")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         snapshot_dates, valid_dates = rows.agg(
             F.collect_set(utc_date("snapshot_ts_utc")), F.collect_set(utc_date("valid_ts_utc"))
         ).first()
-        keys = rows.select(*ROW_KEY).distinct()
-        with cached(keys.join(seen.read(snapshot_dates), ROW_KEY, "left_anti")) as unseen:
+        with cached(spread_state.unseen_hours(rows, seen.read(snapshot_dates))) as unseen:
             spreads.replace_dates(spread_state.updated(spreads.read(valid_dates), rows, unseen), batch=batch)
             # Last, so that a batch repeated after a stop still finds its rows unseen.
             seen.append(unseen, batch=batch)

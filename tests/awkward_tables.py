@@ -39,17 +39,19 @@ CLOUD = {"tag": "cloud-amount", "kind": "total"}
 
 XML_BODIES = [
     GOOD_XML,
-    make.dwml(make.layout("k", HOURS[0], "pending", "", "2024-02-30T00:00:00Z", f"\n {HOURS[2]} "), make.series(1, 2, 3)),
+    make.dwml(make.layout("k", HOURS[0], "soon", "", "2024-02-30T00:00:00Z", f"\n{HOURS[2]} "), make.series(1, 2, 3)),
     make.dwml(make.layout("k", HOURS[0], "2024-11-03T05:00:00Z"), make.series(5, None) + make.series(7, **CLOUD)),
     make.dwml(make.layout("k", *HOURS), make.series("NaN", " 7 ", "4,5", "1e999", 9) + make.series(**CLOUD)),
-    make.dwml(make.layout("k", HOURS[0]) + make.layout(" k ", *HOURS[1:]) + make.layout("K", HOURS[0]), make.series(1, 2)),
+    make.dwml(
+        make.layout("k", HOURS[0]) + make.layout(" k ", *HOURS[1:]) + make.layout("K", HOURS[0]), make.series(1, 2)
+    ),
     make.dwml(make.layout("k", *HOURS) + make.layout("k"), make.series(1, 2)),
     make.dwml(
         make.layout("k", HOURS[1]) + make.layout("z", "2024-11-03T05:00:00Z", "2024-11-03T06:00:00Z"),
         make.series(80, 90, key="z", **CLOUD) + make.series(50),
     ),
     make.dwml(make.layout(" ", *HOURS) + "<time-layout/>", make.series(1, key="") + make.series(2, key=None, **WIND)),
-    make.dwml(make.layout("k", *HOURS), make.series(1, key="other") + make.series(2) + make.series(3, key=" k", **WIND)),
+    make.dwml(make.layout("k", *HOURS), make.series(1, key="x") + make.series(2) + make.series(3, key=" k", **WIND)),
     make.dwml(make.layout("k", *HOURS), make.series(9, kind="dew point") + make.series(1), make.series(3, **WIND)),
     make.dwml(make.layout("k", *HOURS), "", make.series(1)),
     *(
@@ -78,7 +80,7 @@ def _documents() -> list[dict]:
     first = utc("2024-11-02 23:30")
     rows = [make.document("ZHUB0", first + timedelta(hours=index), xml) for index, xml in enumerate(XML_BODIES)]
     rows += [make.document(name, first, GOOD_XML) for name in (*ACTIVE, "Zhub0", "NOWHERE", "_hidden", "")]
-    rows += [make.document("ALL", "2024-11-02 01:00", GOOD_XML, 503), make.document("ALL", "2024-11-02 02:00", None, None)]
+    rows += [make.document("ALL", "2024-11-02 01:00", GOOD_XML, 503), make.document("ALL", "2024-11-02", None, None)]
     return [*rows, *rows[:3], make.document("ALL", "2024-11-01 14:00", GOOD_XML)]
 
 
@@ -150,10 +152,11 @@ def _station_files(rng: random.Random) -> list[dict]:
 
 
 def _vendor_fields(rng: random.Random, captured: date) -> list[tuple]:
-    lines = []
-    for ahead, hour, region in product(range(-1, 3), (1, 2, 3, 10, 14, 20, "24.0", 0, 25, -1, 7.5, "HE"), (1, " 2", "3e0", 99)):
+    lines, hours = [], (1, 2, 3, 10, 14, 20, "24.0", 0, 25, -1, 7.5, "HE")
+    for ahead, hour, region in product(range(-1, 3), hours, (1, " 2", "3e0", 99)):
         day = captured + timedelta(days=ahead)
-        written = rng.choices([f"{day.month}/{day.day}/{day.year}", f" {day:%m/%d/%Y} ", day, "2/30/2024"], [4, 2, 2, 1])[0]
+        forms = [f"{day.month}/{day.day}/{day.year}", f" {day:%m/%d/%Y} ", day, "2/30/2024"]
+        written = rng.choices(forms, [4, 2, 2, 1])[0]
         code = rng.choice([1, 2]) if ahead < 0 else rng.choice([4, 4, 4, "4.0", 1, ""])
         temperature = rng.choice([10, 12.5, 8.75, " 10 ", 50, "NaN"])
         lines += [(written, hour, temperature, region, code)] * rng.choice([1, 1, 3])

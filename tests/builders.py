@@ -106,9 +106,8 @@ def layout(key, *times):
 
 def series(*values, tag="temperature", kind="hourly", key="k", units=None):
     items = "".join('<value xsi:nil="true"/>' if value is None else f"<value>{value}</value>" for value in values)
-    attributes = "".join(
-        f' {name}="{text}"' for name, text in (("type", kind), ("time-layout", key), ("units", units)) if text is not None
-    )
+    given = {"type": kind, "time-layout": key, "units": units}
+    attributes = "".join(f' {name}="{text}"' for name, text in given.items() if text is not None)
     return f"<{tag}{attributes}>{items}</{tag}>"
 
 

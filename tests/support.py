@@ -10,7 +10,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -19,10 +18,7 @@ from hindscore import schemas
 
 def table_folder(name: str) -> str:
     """One of the folders of sample tables under ``TEST_DATA_DIR``."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / name
-    if name == "odd" and not folder.exists():
-        pytest.skip("there is no folder of odd tables")
-    return str(folder)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
 @cache

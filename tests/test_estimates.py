@@ -1,7 +1,6 @@
 """Sketches, intervals and models, against exact values, direct solutions and held-out truth."""
 
 import math
-from itertools import product
 
 import numpy as np
 import pytest
@@ -38,7 +37,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder):
     exact = """
         SELECT d, count(*), count(DISTINCT location_name), count(DISTINCT (location_name, snapshot_ts_utc)),
                count(DISTINCT (location_name, valid_ts_utc)),
-               (SELECT count(DISTINCT (location_name, valid_ts_utc)) FROM forecast_hourly WHERE snapshot_ts_utc::DATE <= d)
+               (SELECT count(DISTINCT (location_name, valid_ts_utc)) FROM forecast_hourly
+                WHERE snapshot_ts_utc::DATE <= d)
         FROM (SELECT *, snapshot_ts_utc::DATE AS d FROM forecast_hourly) GROUP BY d ORDER BY d
     """
     for found, true in zip(tuples(history.history_counts_approx(spark, folder)), rows_of(folder, exact), strict=True):
@@ -90,25 +90,24 @@ def test_adjusted_levels_solve_the_least_squares_problem(spark, folder):
 
 
 def test_a_zone_scored_only_on_the_hard_date_is_adjusted_downwards(spark):
-    rows = [make.score(day, zone, "public", 10, mae) for zone, (day, mae) in product("AB", (("2024-01-01", 1.0), ("2024-01-02", 5.0)))]
-    rows.append(make.score("2024-01-02", "C", "public", 10, 5.0))
+    rows = [make.score("2024-01-01", zone, "public", 10, 1.0) for zone in "AB"]
+    rows += [make.score("2024-01-02", zone, "public", 10, 5.0) for zone in "ABC"]
     levels = dict(tuples(inference.date_adjusted_mae(frame(spark, "daily_scores", rows)), "zone", "adjusted_mae"))
     assert levels["A"] < levels["C"] < levels["A"] + 0.5
     assert inference.date_adjusted_mae(frame(spark, "daily_scores", [])).isEmpty()
 
 
 def well_trained(predictions, folder):
-    zones = f"SELECT zone FROM ({PUBLIC_PAIRS_SQL}) WHERE valid_ts_utc < '{models.CUTOFF}' GROUP BY ALL HAVING count(*) >= 100"
+    training = f"FROM ({PUBLIC_PAIRS_SQL}) WHERE valid_ts_utc < '{models.CUTOFF}'"
+    zones = f"SELECT zone {training} GROUP BY ALL HAVING count(*) >= 100"
     rows = predictions.to_pandas().merge(answer(folder, zones).to_pandas())
     assert len(rows) >= 5000
     return rows
 
 
 def held_out(folder, columns):
-    return answer(
-        folder,
-        f"SELECT zone, snapshot_ts_utc, valid_ts_utc, {columns} FROM ({PUBLIC_PAIRS_SQL}) WHERE snapshot_ts_utc >= '{models.CUTOFF}'",
-    )
+    later = f"FROM ({PUBLIC_PAIRS_SQL}) WHERE snapshot_ts_utc >= '{models.CUTOFF}'"
+    return answer(folder, f"SELECT zone, snapshot_ts_utc, valid_ts_utc, {columns} {later}")
 
 
 def test_the_correction_cuts_held_out_error_by_a_tenth(spark, sample):
@@ -131,7 +130,8 @@ def test_bust_risk_ranks_held_out_busts_above_other_forecasts(spark, sample):
 
 
 @pytest.mark.parametrize(
-    ("predict", "column"), [(error_model.corrected_forecasts, "corrected_tmpf"), (error_model.bust_risk, "bust_probability")]
+    ("predict", "column"),
+    [(error_model.corrected_forecasts, "corrected_tmpf"), (error_model.bust_risk, "bust_probability")],
 )
 def test_predictions_use_no_later_truth_and_exist_without_any_training(spark, awkward, predict, column):
     tables = Tables(spark, awkward)

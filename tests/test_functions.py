@@ -73,8 +73,8 @@ def test_times_do_not_depend_on_the_session_zone(spark, settings, session_zone):
 
 
 def test_only_hour_24_moves_to_the_next_day(spark):
-    cases = {1: "01-05 01:00", 24: "01-06 00:00", 0: "01-05 00:00", 25: "01-05 01:00", 48: "01-05 00:00", -1: "01-05 23:00"}
-    expected = {hour: utc(f"2024-{clock}") for hour, clock in cases.items()}
+    cases = {1: "05 01:00", 24: "06 00:00", 0: "05 00:00", 25: "05 01:00", 48: "05 00:00", -1: "05 23:00"}
+    expected = {hour: utc(f"2024-01-{clock}") for hour, clock in cases.items()}
     check(spark, lambda hour: times.hour_ending_clock(F.lit(date(2024, 1, 5)), hour), expected)
 
 
@@ -89,8 +89,8 @@ def test_every_hour_of_a_year_converts_like_the_time_zone_database(spark):
 
 def test_a_date_filter_skips_the_dates_between(spark):
     wanted = [date(2024, 1, 1), date(2024, 1, 3)]
-    cases = {utc("2024-01-01"): True, utc("2024-01-02"): False, utc("2024-01-03 23:59:59"): True, utc("2024-01-04"): False}
-    check(spark, lambda _: times.on_dates("value", wanted), cases)
+    cases = {"2024-01-01": True, "2024-01-02": False, "2024-01-03 23:59:59": True, "2024-01-04": False}
+    check(spark, lambda _: times.on_dates("value", wanted), {utc(moment): kept for moment, kept in cases.items()})
 
 
 def test_wind_units(spark):

@@ -184,8 +184,9 @@ def test_mail_is_saved_by_half_day_with_the_callers_filter(spark, warehouse):
         make.delivery(3, "2024-11-06 12:00", b"noon", **ours),
         make.delivery(4, "2024-11-06 13:00", b"other"),
     ]
+    mailbox = frame(spark, "vendor_deliveries", items)
     for _ in range(2):
-        result = vendor.recover_vendor_mail(frame(spark, "vendor_deliveries", items), warehouse, MailFilter("Temps", "FEEDS"))
+        result = vendor.recover_vendor_mail(mailbox, warehouse, MailFilter("Temps", "FEEDS"))
         assert result.outcomes == {"other_subject": 1, "saved_am": 2, "saved_pm": 1}
         assert tuples(warehouse.store("vendor_mail").read(), "file_name", "content") == [
             ("2024-11-06.csv", b"resent"),

@@ -27,10 +27,8 @@ def brute_force_neighbors(places):
 
 def cluster(rng, size, lat, lon, spread, stations):
     """``size`` places around a point, each with a station drawn from ``stations``."""
-    return [
-        (rng.choice(stations), min(90.0, lat + rng.uniform(-1, 1) * spread), (lon + rng.uniform(-1, 1) * spread + 180) % 360 - 180)
-        for _ in range(size)
-    ]
+    points = [(lat + rng.uniform(-spread, spread), lon + rng.uniform(-spread, spread)) for _ in range(size)]
+    return [(rng.choice(stations), north, (east + 180) % 360 - 180) for north, east in points]
 
 
 def as_zones(spark, places):
@@ -81,6 +79,6 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark):
     for one, other in edges:
         joined = groups[one] | groups[other]
         groups.update(dict.fromkeys(joined, joined))
-    links = spark.createDataFrame(pa.table({"node": [max(edge) for edge in edges], "smaller": [min(edge) for edge in edges]}))
+    links = spark.createDataFrame(pa.table({"node": list(map(max, edges)), "smaller": list(map(min, edges))}))
     expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
     assert tuples(smallest_members(links)) == expected

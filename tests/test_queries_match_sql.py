@@ -4,12 +4,12 @@ import inspect
 
 import pytest
 
-from hindscore.queries import diagnostics, health, history, models, reports, scoring, truth, vendor, zones
+from hindscore.queries import audits, diagnostics, health, history, models, reports, scoring, truth, vendor, zones
 from tests.support import answer, assert_same_rows
 
 NAMED_ALIKE = [
     (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in (zones, truth, vendor, scoring, history, reports, health, diagnostics, models)
+    for module in (zones, truth, vendor, scoring, history, reports, health, audits, diagnostics, models)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if hasattr(module, f"{name.upper()}_SQL")
 ]
@@ -34,3 +34,13 @@ def test_compaction_counts_match_their_sql(spark, folder):
     counts = history.history_compaction(spark, folder).toArrow()
     assert min(counts["n_files"].to_pylist()) >= 1
     assert_same_rows(counts.drop_columns("n_files"), answer(folder, history.COMPACTED_COUNTS_SQL))
+
+
+def test_the_audits_agree_with_the_operators_that_they_explain(spark, awkward):
+    def total(rows, column, condition):
+        return rows.where(condition).groupBy().sum(column).first()[0]
+
+    scored = total(scoring.daily_bucket_scores(spark, awkward), "n", "source = 'public'")
+    assert total(audits.unscored_forecasts(spark, awkward), "n_rows", "outcome = 'scored'") == scored
+    used = vendor.vendor_normalize(spark, awkward).count()
+    assert total(audits.vendor_line_audit(spark, awkward), "n_lines", "outcome = 'used'") == used

@@ -17,7 +17,7 @@ from hindscore.queries.scoring import DAILY_BUCKET_SCORES_SQL, FORECAST_ERRORS_S
 from hindscore.queries.vendor import KEPT_FILES_SQL
 from hindscore.sources.tables import Tables, stream_table
 from hindscore.sources.warehouse import Warehouse
-from hindscore.streaming import errors, feeds, history, truth
+from hindscore.streaming import alarms, errors, feeds, history, truth
 from tests import brute_force
 from tests import builders as make
 from tests.support import answer, arrow_table, assert_same_rows, tuples, utc
@@ -147,3 +147,14 @@ def test_live_errors(tables, warehouse, shuffled, arrive, run_with_stops):
     arrive("observed_hourly", pq.read_table(tables.path("observed_hourly")))
     start().awaitTermination()
     assert_same_rows(errors.current_errors(warehouse), scoring.bucketed(tables.pairs()).where("source = 'public'"))
+
+
+def test_a_silent_station_raises_one_alarm_once_the_feed_has_moved_on(warehouse, arrive, run_with_stops):
+    def alarms_after(arrivals, *stops):
+        rows = [{"icao": icao, "arrived_ts": utc(f"2024-01-01 {clock}")} for icao, clock in arrivals]
+        stream = arrive("observations", arrow_table("observations", rows))
+        run_with_stops(lambda: alarms.stream_station_silence(stream, warehouse), *stops)
+        return tuples(alarms.station_silences(warehouse), "icao", "last_heard", "n_rows")
+
+    assert alarms_after([("KA", "00:00"), ("KA", "01:30"), ("KB", "02:00"), ("KB", "03:05")]) == []
+    assert alarms_after([("KB", "04:00")], 1) == [("KA", utc("2024-01-01 01:30"), 2)]

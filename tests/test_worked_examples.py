@@ -130,8 +130,8 @@ def test_two_snapshots_of_which_the_newer_is_short_and_null(spark):
 
 
 def test_versions_and_revisions_of_one_hour(spark):
-    temperatures = [50, 50, 52, None, 52, 53, 50]
-    rows = [make.forecast("A", f"2024-01-05 0{hour}:00", "2024-01-05 12:00", one) for hour, one in enumerate(temperatures)]
+    by_hour = enumerate([50, 50, 52, None, 52, 53, 50])
+    rows = [make.forecast("A", f"2024-01-05 0{hour}:00", "2024-01-05 12:00", one) for hour, one in by_hour]
     rows = frame(spark, "forecast_hourly", rows * 2)
     assert tuples(revisions.forecast_versions(rows), "version_no", "temp_f", "n_snapshots") == [
         (1, 50, 2),
