@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from hindscore.config import VENDOR_TIME_ZONE
 from hindscore.functions.times import local_date
-from hindscore.operators.frames import last_by, lookup
-from hindscore.operators.ordering import with_previous
+from hindscore.operators.frames import last_by
+from hindscore.operators.ordering import with_position
 from hindscore.operators.vendor_csv import capture_file_name
 from hindscore.schemas import CAPTURE_KEY
+from hindscore.session import materialized
 
 SIGHTING_ORDER = ["seen_ts", "sighting_id"]
 
@@ -48,16 +49,19 @@ def capture_log(sightings: DataFrame, last_seen: DataFrame, stored: DataFrame) -
     """What applying each dated sighting, in order, does to the ``stored`` captures.
 
     ``action`` is ``new``, ``replaced`` or ``skipped``, and ``kept`` marks the last sighting of each
-    feed and date that was not skipped. Only hashes are shuffled, never contents.
+    feed and date that was not skipped. Only hashes are shuffled, never contents, and a sighting
+    finds its predecessor by position, so an export that is seen very often needs no long window.
     """
-    sightings = sightings.drop("content")
-    chained = with_previous(
-        unseen_sightings(sightings, last_seen), CAPTURE_KEY, SIGHTING_ORDER, "sha256", "previous"
+    sightings = materialized(sightings.drop("content"))
+    numbered = with_position(unseen_sightings(sightings, last_seen), *CAPTURE_KEY, *SIGHTING_ORDER)
+    predecessors = numbered.select(
+        *CAPTURE_KEY, (F.col("position") + 1).alias("position"), F.col("sha256").alias("previous")
     )
     in_store = stored.select(*CAPTURE_KEY, F.col("sha256").alias("in_store"))
     held = F.coalesce("previous", "in_store")
     changes = (
-        lookup(chained, in_store, CAPTURE_KEY, "left")
+        numbered.join(predecessors, [*CAPTURE_KEY, "position"], "left")
+        .join(in_store, CAPTURE_KEY, "left")
         .where(~held.eqNullSafe(F.col("sha256")))
         .select(*CAPTURE_KEY, *SIGHTING_ORDER, F.nvl2(held, F.lit("replaced"), F.lit("new")).alias("action"))
     )

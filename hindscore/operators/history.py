@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hindscore.config import MEASURES
 from hindscore.functions.times import MINUTE_S, instant, utc_date
 from hindscore.operators.frames import last_by, lookup
-from hindscore.operators.ordering import with_previous, with_sequence_number
+from hindscore.operators.ordering import in_sequence
 from hindscore.schemas import LOCATION_HOUR, SNAPSHOT_KEY
 
 # A sketch of 2^14 registers takes 16 KB and has a standard error of 0.8%.
@@ -80,7 +80,9 @@ def zone_headline(history: DataFrame) -> DataFrame:
 
 
 def _numbered_snapshots(history: DataFrame) -> DataFrame:
-    return with_sequence_number(snapshots(history), ["location_name"], "snapshot_ts_utc", "snapshot_no")
+    """The distinct snapshots with their ``snapshot_no`` and the time of the ``previous`` one."""
+    numbered = in_sequence(snapshots(history), ["location_name"], "snapshot_ts_utc")
+    return numbered.withColumnRenamed("number", "snapshot_no")
 
 
 def forecast_drift(history: DataFrame, hour: datetime) -> DataFrame:
@@ -124,11 +126,8 @@ def snapshot_cadence(history: DataFrame) -> DataFrame:
     def minute(ts: str) -> Column:
         return F.floor(F.unix_seconds(ts) / MINUTE_S)
 
-    chained = with_previous(
-        snapshots(history), ["location_name"], ["snapshot_ts_utc"], "snapshot_ts_utc", "previous"
-    )
     gap = minute("snapshot_ts_utc") - minute("previous")
-    return chained.groupBy("location_name").agg(F.median(gap).alias("median_gap_min"))
+    return _numbered_snapshots(history).groupBy("location_name").agg(F.median(gap).alias("median_gap_min"))
 
 
 def zone_metadata(history: DataFrame) -> DataFrame:

@@ -34,49 +34,34 @@ def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
     return ranged.select(*rows.columns, (F.col("_id") + shift).alias("position"))
 
 
-def _with_day(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
-    """Add the block of each row.
+def in_sequence(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """Add each row's ``number`` from 1 within its group, and the ``previous`` row's instant.
 
-    With nulls ruled out here, the optimizer infers no further filters from the join on the block.
-    Both sides of that join then share one scan of ``rows``.
+    ``ts`` must be whole seconds and distinct within a group, which bounds a day's block. Nulls are
+    ruled out first, so that the join infers no filter and both its sides share one scan of ``rows``.
     """
     for name in (*keys, ts):
         rows = rows.where(F.isnotnull(name))
-    return rows.withColumn("_day", F.coalesce(F.unix_date(utc_date(ts)), F.lit(0)))
-
-
-def with_sequence_number(rows: DataFrame, keys: Sequence[str], ts: str, name: str) -> DataFrame:
-    """Number each group's rows from 1 by the instant ``ts``, which is distinct within a group."""
-    block = [*keys, "_day"]
-    dated = _with_day(rows, keys, ts)
-    days = Window.partitionBy(*keys).orderBy("_day")
-    earlier = (
-        dated.groupBy(*block)
-        .count()
-        .select(*block, (F.sum("count").over(days) - F.col("count")).alias("_earlier"))
-    )
-    return (
-        dated.withColumn("_in_day", F.row_number().over(Window.partitionBy(*block).orderBy(ts)))
-        .join(earlier, block)
-        .select(*rows.columns, (F.col("_earlier") + F.col("_in_day")).alias(name))
-    )
-
-
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add the non-null ``value`` of the group's previous row. ``order`` starts with an instant."""
+    dated = rows.withColumn("_day", F.coalesce(F.unix_date(utc_date(ts)), F.lit(0)))
     block = [*keys, "_day"]
-    dated = _with_day(rows, keys, order[0])
-    carried = (
+    in_day, by_day = Window.partitionBy(*block).orderBy(ts), Window.partitionBy(*keys).orderBy("_day")
+    earlier_days = (
         dated.groupBy(*block)
-        .agg(F.max_by(value, F.struct(*order)).alias("_last"))
-        .select(*block, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")).alias("_carried"))
+        .agg(F.count("*").alias("_size"), F.max(ts).alias("_last"))
+        .select(
+            *block,
+            (F.sum("_size").over(by_day) - F.col("_size")).alias("_rows_before"),
+            F.lag("_last").over(by_day).alias("_last_before"),
+        )
     )
     return (
-        dated.withColumn("_in_day", F.lag(value).over(Window.partitionBy(*block).orderBy(*order)))
-        .join(carried, block)
-        .select(*rows.columns, F.coalesce("_in_day", "_carried").alias(name))
+        dated.withColumns({"_number": F.row_number().over(in_day), "_previous": F.lag(ts).over(in_day)})
+        .join(earlier_days, block)
+        .select(
+            *rows.columns,
+            (F.col("_rows_before") + F.col("_number")).alias("number"),
+            F.coalesce("_previous", "_last_before").alias("previous"),
+        )
     )
 
 

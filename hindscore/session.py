@@ -19,6 +19,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let adaptive execution size the partitions of cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # A row may hold a whole document of some hundred kilobytes, so read fewer rows at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # A forecast row compresses to about three bytes, so few bytes already mean much work.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
