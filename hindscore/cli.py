@@ -13,7 +13,6 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hindscore.config import BUCKET_EDGES
 from hindscore.functions.times import yesterday
 from hindscore.operators import diagnostics, health, history, reports, revisions
 from hindscore.operators.mail import EXPORT_MAIL, MailFilter
@@ -89,13 +88,14 @@ OPTIONS = {
     "lon": {"type": float},
     "zone": {"help": "a zone's exact name"},
     "day": {"type": date.fromisoformat, "default": None, "help": "a UTC date (default: yesterday)"},
+    "today": {"type": date.fromisoformat, "default": None, "help": "the date to look back from"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "default": None, "help": "default: all"},
     "start": {"type": date.fromisoformat},
     "end": {"type": date.fromisoformat},
     "valid": {"type": datetime.fromisoformat, "help": "the hour predicted, in UTC"},
     "dry_run": {"action": "store_true", "default": False, "help": "only report what is missing"},
     "truth_only": {"action": "store_true", "default": False, "help": "do not score"},
-    "edges": {"type": float, "nargs": "+", "default": BUCKET_EDGES, "help": "bucket edges in hours"},
+    "edges": {"type": float, "nargs": "+", "help": "bucket edges in hours"},
     "subject_prefix": {"default": EXPORT_MAIL.subject_prefix},
     "sender_hint": {"default": EXPORT_MAIL.sender_hint},
     "default_zone": {"default": None, "help": "the zone that the dashboard opens with"},
@@ -103,11 +103,15 @@ OPTIONS = {
     "parameters": {"type": _assignment, "nargs": "*", "default": [], "metavar": "NAME=VALUE"},
     "report": {"choices": list(REPORTS)},
     "job": {"choices": list(STREAMS)},
-    "inputs": {"nargs": "+", "help": "the folder of arriving Parquet files for each table followed"},
+    "inputs": {"nargs": "+", "help": "the folder of arriving files for each table followed"},
     "every": {"default": None, "help": "such as '10 minutes' (default: take what has arrived, then end)"},
 }
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 class Commands:
     """Each public method is a command, and its parameters are that command's ``OPTIONS``.
 
@@ -119,10 +123,15 @@ class Commands:
         self._warehouse = Warehouse(spark, root)
 
     def _read(self, table: str, path: str) -> DataFrame:
-        if table in LANDED_READERS and not path.rstrip("/").endswith(".parquet"):
+        if table in LANDED_READERS and not _is_table(path):
             return LANDED_READERS[table](self._spark, path)
         return read_table(self._spark, table, path)
 
+    def _follow(self, table: str, path: str) -> DataFrame:
+        if table == "forecast_documents" and not _is_table(path):
+            return landed.read_documents(self._spark, path, as_stream=True)
+        return stream_table(self._spark, table, path)
+
     def _active(self, zones: str) -> DataFrame:
         active = active_zones(self._read("zones", zones))
         if active.isEmpty():
@@ -134,7 +143,7 @@ class Commands:
 
     def _ingest(self, documents: str, zones: DataFrame) -> bool:
         result = ingest.ingest_forecasts(self._read("forecast_documents", documents), zones, self._warehouse)
-        print(f"{result.ok} documents ok, {result.failed} failed")
+        print(f"{result.ok} documents ok, {result.already_stored} already stored, {result.failed} failed")
         return result.failed > 0
 
     def init(self, adopt: Sequence[tuple[str, str]]) -> None:
@@ -179,47 +188,36 @@ class Commands:
         items = self._read("vendor_deliveries", deliveries)
         vendor.recover_vendor_mail(items, self._warehouse, MailFilter(subject_prefix, sender_hint))
 
-    def score(self, zones: str, day: date | None, edges: Sequence[float]) -> bool:
+    def score(self, zones: str, day: date | None) -> bool:
         """Score one date's forecasts against its truth."""
-        result = scoring.score_day(self._warehouse, self._active(zones), day, edges)
+        result = scoring.score_day(self._warehouse, self._active(zones), day)
         print(f"{result.day}: {result.status}, {result.detail_rows} pairs, {result.bucket_rows} scores")
         self._print(result.mae_table())
         return result.failed
 
-    def backfill(
-        self,
-        station_files: str,
-        zones: str,
-        start: date,
-        end: date,
-        dry_run: bool,
-        truth_only: bool,
-        edges: Sequence[float],
-    ) -> bool:
+    def backfill(self, station_files: str, zones: str, start: date, end: date, dry_run: bool, truth_only: bool) -> bool:
         """Build missing truth and score every date of a range."""
         files = self._read("station_files", station_files)
-        mode = {"dry_run": dry_run, "truth_only": truth_only, "edges": edges}
+        mode = {"dry_run": dry_run, "truth_only": truth_only}
         result = backfill.backfill(self._warehouse, self._active(zones), files, start, end, **mode)
         self._print(result.report)
         return bool(result.failed_dates)
 
-    def cycle(self, documents: str, sightings: str, station_files: str, zones: str, edges: Sequence[float]) -> None:
+    def cycle(self, documents: str, sightings: str, station_files: str, zones: str) -> None:
         """Take in all three feeds, then score the dates that got truth."""
         paths = {"forecast_documents": documents, "vendor_files": sightings, "station_files": station_files}
         feeds = [self._read(table, path) for table, path in paths.items()]
-        result = cycle.run_cycle(self._warehouse, self._active(zones), *feeds, edges)
+        result = cycle.run_cycle(self._warehouse, self._active(zones), *feeds)
         print("scored:", *result.scored_dates)
 
     def rescore(self, zones: str, edges: Sequence[float]) -> None:
-        """Rebuild all scores with other lead-time buckets."""
+        """Rebuild all scores with other lead-time buckets, which later scoring then uses too."""
         scoring.rescore_history(self._warehouse, self._active(zones), edges)
 
-    def recover(
-        self, deliveries: str, zones: str, subject_prefix: str, sender_hint: str, edges: Sequence[float]
-    ) -> None:
+    def recover(self, deliveries: str, zones: str, subject_prefix: str, sender_hint: str) -> None:
         """Fill missed vendor captures from mailbox items, and score their dates again."""
         items, wanted = self._read("vendor_deliveries", deliveries), MailFilter(subject_prefix, sender_hint)
-        self._print(scoring.recover_missed_days(self._warehouse, self._active(zones), items, wanted, edges))
+        self._print(scoring.recover_missed_days(self._warehouse, self._active(zones), items, wanted))
 
     def retire(self, zones: str) -> None:
         """Take the locations that are no longer zones out of the history."""
@@ -249,6 +247,11 @@ class Commands:
         store, operator = REPORTS[report]
         self._print(operator(self._warehouse.store(store).read()))
 
+    def ranking(self, today: date | None) -> None:
+        """Rank the zones by the public feed's next-day MAE since seven days ago."""
+        ranked = reports.trailing_mae(self._warehouse.scores.read(), today or datetime.now(UTC).date())
+        self._print(ranked.select("position", "zone", "mae_7d", "days"))
+
     def drift(self, valid: datetime) -> None:
         """Print every prediction of one hour."""
         self._print(history.forecast_drift(self._warehouse.history.read(), valid))
@@ -274,7 +277,7 @@ class Commands:
         start, tables, needs_zones = STREAMS[job]
         if len(inputs) != len(tables) or (needs_zones and not zones):
             raise ValueError(f"{job} needs --inputs for {' and '.join(tables)}{', and --zones' * needs_zones}")
-        frames = [stream_table(self._spark, table, path) for table, path in zip(tables, inputs)]
+        frames = [self._follow(table, path) for table, path in zip(tables, inputs)]
         if needs_zones:
             frames.append(self._active(zones))
         start(*frames, self._warehouse, every).awaitTermination()

@@ -60,7 +60,7 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
         .select(
             *rows.columns,
             (F.col("_rows_before") + F.col("_number")).alias("number"),
-            F.coalesce("_previous", "_last_before").alias("previous"),
+            F.coalesce("_previous", F.when(F.col("_rows_before") > 0, F.col("_last_before"))).alias("previous"),
         )
     )
 

@@ -1,14 +1,14 @@
 """Catch up on a range of dates: build the truth that is missing, then score every date."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hindscore.config import BUCKET_EDGES, SNAPSHOT_DAYS_AFTER, SNAPSHOT_DAYS_BEFORE, VENDOR_DAYS_AHEAD
+from hindscore.config import SNAPSHOT_DAYS_AFTER, SNAPSHOT_DAYS_BEFORE, VENDOR_DAYS_AHEAD
 from hindscore.functions.times import date_range, utc_date
 from hindscore.operators.frames import calendar
 from hindscore.operators.history import snapshots
@@ -76,7 +76,6 @@ def backfill(
     *,
     dry_run: bool = False,
     truth_only: bool = False,
-    edges: Sequence[float] = BUCKET_EDGES,
 ) -> BackfillResult:
     """Build truth for the dates of a range that have none, and score all that then have some.
 
@@ -94,7 +93,7 @@ def backfill(
     log.info("truth kept for %d dates, built for %d and missing for %d", len(kept), len(built), len(failed))
     if failed:
         log.info("dates without truth: %s", ", ".join(map(str, failed)))
-    scored = score_dates(warehouse, zones, [] if truth_only else [*kept, *built], edges)
+    scored = score_dates(warehouse, zones, [] if truth_only else [*kept, *built])
 
     day = F.col("asos_date")
     action = F.when(day.isin(kept), "kept").when(day.isin(built), "built").otherwise("failed")

@@ -1,12 +1,10 @@
 """The whole scheduled cycle, from the three raw feeds to daily scores."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from hindscore.config import BUCKET_EDGES
 from hindscore.plans.ingest import IngestResult, ingest_forecasts
 from hindscore.plans.scoring import score_dates
 from hindscore.plans.truth import TruthResult, build_truth
@@ -26,12 +24,7 @@ class CycleResult:
 
 
 def run_cycle(
-    warehouse: Warehouse,
-    zones: DataFrame,
-    documents: DataFrame,
-    sightings: DataFrame,
-    station_files: DataFrame,
-    edges: Sequence[float] = BUCKET_EDGES,
+    warehouse: Warehouse, zones: DataFrame, documents: DataFrame, sightings: DataFrame, station_files: DataFrame
 ) -> CycleResult:
     """Ingest forecasts, capture vendor files and build truth, then score the dates that got truth.
 
@@ -50,4 +43,4 @@ def run_cycle(
         capture,
         lambda: build_truth(station_files, zones, warehouse),
     )
-    return CycleResult(forecasts, captures, truth, score_dates(warehouse, zones, truth.dates, edges).dates)
+    return CycleResult(forecasts, captures, truth, score_dates(warehouse, zones, truth.dates).dates)

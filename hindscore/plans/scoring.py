@@ -12,7 +12,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hindscore.config import BUCKET_EDGES
 from hindscore.functions.times import yesterday
 from hindscore.operators import mail, scoring
 from hindscore.operators.frames import distinct_dates, empty_frame
@@ -91,22 +90,18 @@ def _store_scores(pairs: DataFrame, warehouse: Warehouse) -> Scored:
     return scored
 
 
-def score_dates(
-    warehouse: Warehouse, zones: DataFrame, dates: Collection[date], edges: Sequence[float] = BUCKET_EDGES
-) -> Scored:
+def score_dates(warehouse: Warehouse, zones: DataFrame, dates: Collection[date]) -> Scored:
     """Replace the detail of each date that has pairs, and upsert its scores by key."""
-    return _store_scores(_stored_pairs(warehouse, zones, dates, edges), warehouse)
+    return _store_scores(_stored_pairs(warehouse, zones, dates, warehouse.bucket_edges), warehouse)
 
 
-def score_day(
-    warehouse: Warehouse, zones: DataFrame, day: date | str | None = None, edges: Sequence[float] = BUCKET_EDGES
-) -> DayResult:
+def score_day(warehouse: Warehouse, zones: DataFrame, day: date | str | None = None) -> DayResult:
     """The daily job: score one UTC date, by default yesterday. An invalid date is a ``ValueError``."""
     day = date.fromisoformat(day) if isinstance(day, str) else day or yesterday()
     if not warehouse.truth.dates([day]):
         log.error("cannot score %s: there is no truth for that date", day)
         return DayResult(day, MISSING_TRUTH, empty_frame(warehouse.spark, DAILY_SCORES))
-    scored = score_dates(warehouse, zones, [day], edges)
+    scored = score_dates(warehouse, zones, [day])
     status = SCORED if scored.dates else NO_OVERLAP
     return DayResult(day, status, scored.scores, scored.total("detail_rows"), scored.total("bucket_rows"))
 
@@ -114,20 +109,18 @@ def score_day(
 def rescore_history(warehouse: Warehouse, zones: DataFrame, edges: Sequence[float]) -> DataFrame:
     """Rebuild all detail and scores with new bucket edges, so that no old label survives.
 
-    Returns the new score store. Later daily runs must be given the same edges.
+    The warehouse keeps the edges for all later scoring. Returns the new score store.
     """
-    detail = warehouse.detail.replace_all(_stored_pairs(warehouse, zones, warehouse.truth.dates(), edges))
+    pairs = _stored_pairs(warehouse, zones, warehouse.truth.dates(), edges)
+    detail = warehouse.detail.replace_all(pairs)
     scores = warehouse.scores.replace_all(scoring.daily_bucket_scores(detail.rows))
+    warehouse.bucket_edges = edges
     log.info("rescored %d dates with the edges %s", len(detail.dates), list(edges))
     return scores.rows
 
 
 def recover_missed_days(
-    warehouse: Warehouse,
-    zones: DataFrame,
-    deliveries: DataFrame,
-    wanted: mail.MailFilter = mail.EXPORT_MAIL,
-    edges: Sequence[float] = BUCKET_EDGES,
+    warehouse: Warehouse, zones: DataFrame, deliveries: DataFrame, wanted: mail.MailFilter = mail.EXPORT_MAIL
 ) -> DataFrame:
     """Fill missed captures with the morning's mail, and score again the dates that they reach.
 
@@ -137,7 +130,7 @@ def recover_missed_days(
     mornings = mail.mailed_files(deliveries, wanted).where(F.col("half") == "am")
     recovered = materialized(mornings.join(warehouse.captured_days(), CAPTURE_KEY, "left_anti"))
     dates = scoring.dates_scored_by(distinct_dates(recovered, "capture_date"))
-    lines = file_lines(recovered)
+    lines, edges = file_lines(recovered), warehouse.bucket_edges
     _store_scores(_stored_pairs(warehouse, zones, dates, edges, lines), warehouse)
     validate_captures(recovered, warehouse)
     # Last, because a stored file no longer counts as missed: a stop before here repeats the scoring.

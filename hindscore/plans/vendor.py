@@ -48,7 +48,7 @@ def capture_vendor_files(sightings: DataFrame, warehouse: Warehouse) -> CaptureR
     dates = distinct_dates(sightings, "capture_date")
     ledger = warehouse.store("vendor_last_seen")
     last_seen, stored = ledger.read(dates), warehouse.captures.read(dates)
-    with cached(captures.newest_sightings(captures.unseen_sightings(sightings, last_seen))) as newest:
+    with cached(captures.unseen_sightings(captures.newest_sightings(sightings), last_seen)) as newest:
         changed_dates = warehouse.captures.upsert(newest.join(stored, [*CAPTURE_KEY, "sha256"], "left_anti"))
         # Last, so that after a stop the same sightings still count as unseen.
         ledger.upsert(newest)

@@ -67,7 +67,7 @@ class Folder:
 
 
 class Versions:
-    """Numbered JSON files that say which data folders are current. The highest number counts."""
+    """Numbered JSON files, such as lists of current data folders, of which the highest counts."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, f"{path}/_versions")

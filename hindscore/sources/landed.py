@@ -33,8 +33,10 @@ DOCUMENT_PATH = (
 OTHER_TABLE_FOLDERS = ("asos", "scores")
 
 
-def _whole_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
+def _whole_files(spark: SparkSession, folder: str, pattern: str, as_stream: bool = False) -> DataFrame:
+    reader = spark.readStream if as_stream else spark.read
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    return reader.load(folder, "binaryFile", schema, pathGlobFilter=pattern, recursiveFileLookup=True)
 
 
 def _path_part(from_end: int) -> Column:
@@ -61,7 +63,7 @@ def land_documents(documents: DataFrame, folder: str) -> int:
     Paths are ``location=<percent-encoded name>/date=<UTC date>/snapshot_<HHmmss>Z.xml``. Executors
     write the files and move each into place when it is complete, so a retried task does no harm.
     """
-    root = Folder(documents.sparkSession, folder).uri
+    root = Folder(documents.sparkSession, folder).uri.replace("s3a://", "s3://")
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = FileSystem.from_uri(root)
@@ -90,15 +92,15 @@ def land_documents(documents: DataFrame, folder: str) -> int:
     return files.mapInArrow(save, "saved long").agg(F.sum("saved")).first()[0] or 0
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The XML files laid out as by ``land_documents``, as forecast documents."""
+def read_documents(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
+    """The XML files laid out as by ``land_documents``, as a table or a stream of forecast documents."""
 
     def group(index: int) -> Column:
         return F.regexp_extract("path", DOCUMENT_PATH, index)
 
     taken = F.format_string("%sT%s:%s:%sZ", *(group(index) for index in range(2, 6)))
     return (
-        _whole_files(spark, folder, "*.xml")
+        _whole_files(spark, folder, "*.xml", as_stream)
         .select(
             F.try_url_decode(F.replace(group(1), F.lit(NAME_CONTINUATION))).alias("location_name"),
             taken.try_cast("timestamp").alias("snapshot_ts_utc"),

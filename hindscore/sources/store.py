@@ -30,7 +30,7 @@ from hindscore.sources.folder import Folder, Versions, unique_name
 class Layout:
     """How a store arranges its rows.
 
-    ``key`` identifies a row within its date and is the sort order of the files. ``dated_by`` names
+    ``key`` is the sort order of the files and what an upsert matches within a date. ``dated_by`` names
     the instant whose UTC date fills ``date_column``; without it, rows bring their own date.
     """
 
@@ -189,9 +189,7 @@ class DatedStore:
         rows = self.layout.conform(rows)
         # Rebalancing merges small dates into few files and splits a large date over many tasks.
         spread = rows.repartitionByRange(*order) if cluster else rows.hint("rebalance", day)
-        spread.sortWithinPartitions(*order).write.partitionBy(day).parquet(
-            f"{self._folder.path}/write={name}"
-        )
+        spread.sortWithinPartitions(*order).write.partitionBy(day).parquet(f"{self._folder.path}/write={name}")
         children = self._folder.subfolders(f"write={name}")
         return name, [date.fromisoformat(child.split("=")[1]) for child in children if "=" in child]
 

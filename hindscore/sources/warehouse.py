@@ -1,17 +1,18 @@
 """The folder that holds all stores of one installation."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hindscore import schemas
+from hindscore.config import BUCKET_EDGES
 from hindscore.operators.frames import empty_frame
 from hindscore.operators.vendor_csv import captured_on, file_lines, morning_captures, morning_lines
 from hindscore.schemas import BYTES, CAPTURE_KEY, DATE, INSTANT, LONG, TEXT, columns, extended
 from hindscore.session import apply_defaults, scratch_folder
-from hindscore.sources.folder import Folder
+from hindscore.sources.folder import Folder, Versions
 from hindscore.sources.store import DatedStore, Layout, unused_folders
 from hindscore.sources.tables import Tables, read_table
 
@@ -68,6 +69,7 @@ class Warehouse:
         self.spark = apply_defaults(spark)
         folder = Folder(spark, root)
         self.root = folder.path
+        self._settings = Versions(spark, f"{self.root}/_settings")
         self._adopted_paths = folder.read_json(ADOPTION_FILE) if folder.exists(ADOPTION_FILE) else {}
 
     @classmethod
@@ -120,6 +122,16 @@ class Warehouse:
         """The vendor's morning files, byte for byte."""
         return self.store("vendor_captures")
 
+    @property
+    def bucket_edges(self) -> list[float]:
+        """The lead-time buckets that all scoring here uses, so that no job mixes two sets of labels."""
+        return self._settings.latest()[1].get("bucket_edges", list(BUCKET_EDGES))
+
+    @bucket_edges.setter
+    def bucket_edges(self, edges: Sequence[float]) -> None:
+        number, settings = self._settings.latest()
+        self._settings.publish(number, settings | {"bucket_edges": list(edges)})
+
     def vendor_lines(self, dates: Collection[date] | None = None) -> DataFrame:
         """The typed lines of the morning captures. A stored file hides the adopted lines of its name."""
         adopted = morning_lines(self._split_lines(dates))

@@ -1,9 +1,11 @@
 """The Spark session, warehouses and tables that the tests share."""
 
+from itertools import count
+
 import pytest
 
 from hindscore.session import build_session
-from hindscore.sources.folder import Versions
+from hindscore.sources.folder import Folder
 from hindscore.sources.warehouse import Warehouse
 from tests.awkward_tables import write_tables
 from tests.support import table_folder
@@ -46,18 +48,18 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def stop_at_commit(monkeypatch):
-    """Make the n-th next change of a store stop the job, after its data is written but before it counts."""
-    publish = Versions.publish
+    """Stop the job at the n-th next change of any store, or of one, after its data is written."""
+    publish = Folder.publish_json
 
-    def arm(n):
-        calls = iter(range(1, 1000))
+    def arm(n, store=""):
+        changes = count(1)
 
-        def interrupted(self, after, content):
-            if next(calls) == n:
+        def interrupted(folder, name, content):
+            if folder.path.endswith(f"{store}/_versions") and next(changes) == n:
                 raise InterruptedError("stopped by the test")
-            publish(self, after, content)
+            publish(folder, name, content)
 
-        monkeypatch.setattr(Versions, "publish", interrupted)
+        monkeypatch.setattr(Folder, "publish_json", interrupted)
 
     return arm
 

@@ -54,6 +54,47 @@ def test_every_report_runs_on_adopted_tables(run, awkward):
     for report in cli.REPORTS:
         code, output = run("show", "--report", report)
         assert code == 0 and output.count("\n") > 6, report
+    assert "|position|zone|mae_7d|days|" in run("ranking", "--today", "2024-10-26")[1]
+
+
+def test_each_job_runs_in_turn_on_an_empty_warehouse(run, awkward, tmp_path):
+    def table(option, name):
+        return [f"--{option}", f"{awkward}/{name}.parquet"]
+
+    zones, files = table("zones", "zones"), table("station-files", "station_files")
+    documents, mailbox = table("documents", "forecast_documents"), table("deliveries", "vendor_deliveries")
+    (tmp_path / "archive" / "9").mkdir(parents=True)
+    (tmp_path / "archive" / "9" / "2024-10-26.csv").write_bytes(make.vendor_csv(("10/26/2024", 20, 10, 1, 4)))
+    steps = [
+        (["check-zones", *zones], 0, "bad_coordinates"),
+        (["import-history", *table("folder", "forecast_hourly")], 0, ""),
+        (["import-captures", "--folder", tmp_path / "archive"], 0, ""),
+        (["ingest", *documents, *zones], 1, "1alreadystored"),
+        (["ingest-location", *documents, "--name", "NOWHERE", "--lat", 1, "--lon", 2], 1, "1documentsok"),
+        (["capture", *table("sightings", "vendor_files")], 0, "replaced"),
+        (["mail", *mailbox], 0, ""),
+        (["truth", *files, *zones, "--dates", "2024-10-27"], 1, ""),
+        (["backfill", *files, *zones, "--start", "2024-10-26", "--end", "2024-10-26"], 0, "|built|scored|"),
+        (["recover", *mailbox, *zones], 0, "n_recovered"),
+        (["rescore", *zones, "--edges", 0, 24, 168], 0, ""),
+        (["retire", *zones], 0, "|NOWHERE|"),
+        (["compact"], 0, "n_files"),
+        (["export", "--output", tmp_path / "dashboard"], 0, "dashboard/build="),
+        (["weekly", "--output", tmp_path / "weekly"], 0, "weekly/build="),
+    ]
+    for words, expected_code, expected_text in steps:
+        code, output = run(*words)
+        assert code == expected_code and expected_text in output, words[0]
+
+
+def test_a_stream_takes_in_only_newly_landed_documents(run, tmp_path, awkward):
+    day = tmp_path / "documents" / "location=ZHUB0" / "date=2024-11-03"
+    day.mkdir(parents=True)
+    for hour in (4, 5):
+        (day / f"snapshot_0{hour}0000Z.xml").write_text(GOOD_XML)
+        inputs = ["--inputs", tmp_path / "documents", "--zones", f"{awkward}/zones.parquet"]
+        assert run("stream", "--job", "ingest", *inputs)[0] == 0
+    assert run("show", "--report", "snapshots")[1].count("|ZHUB0|4|") == 2
 
 
 def test_bad_arguments_end_with_code_two(run, awkward):

@@ -24,7 +24,7 @@ from tests.support import answer, arrow_table, assert_same_rows, frame, tuples,
 # For each series of a report: the SQL for its records, and their order.
 SERIES_SQL = {
     "latest": (history.LATEST_ROWS_SQL, "valid_ts_utc"),
-    "spaghetti": ("FROM forecast_hourly", "snapshot_ts_utc, valid_ts_utc"),
+    "spaghetti": (history.SPAGHETTI_SERIES_SQL, "snapshot_ts_utc, valid_ts_utc"),
     "heatmap": (history.DRIFT_VS_LATEST_SQL, "valid_ts_utc, snapshot_ts_utc"),
     "stability": (history.FORECAST_STABILITY_SQL, "max_leadtime, valid_ts_utc"),
     "stability_bucketed": (history.STABILITY_CURVE_SQL, "leadtime_bucket"),

@@ -67,7 +67,7 @@ def test_a_restarted_backfill_stores_the_same_as_its_dates_one_by_one(tables, st
     files, one_by_one = tables.read("station_files"), Warehouse.temporary(tables, *ADOPTABLE)
     for day in date_range(FIRST, LAST):
         backfill(one_by_one, tables.zones, files, day, day)
-    stop_at_commit(4)
+    stop_at_commit(1, "daily_scores")
     with pytest.raises(InterruptedError):
         backfill(stocked, tables.zones, files, FIRST, LAST)
     assert backfill(stocked, tables.zones, files, FIRST, LAST).failed_dates == [LAST]
@@ -101,7 +101,7 @@ def test_a_cycle_that_keeps_stopping_ends_like_one_that_does_not(tables, stop_at
 
 def test_recovery_survives_a_stop_and_then_finds_nothing_left(tables, stocked, stop_at_commit):
     arguments = (stocked, tables.zones, tables.read("vendor_deliveries"))
-    stop_at_commit(2)
+    stop_at_commit(1, "daily_scores")
     with pytest.raises(InterruptedError):
         scoring.recover_missed_days(*arguments)
     assert not scoring.recover_missed_days(*arguments).isEmpty()
@@ -111,8 +111,9 @@ def test_recovery_survives_a_stop_and_then_finds_nothing_left(tables, stocked, s
     assert_same_rows(stocked.scores.read(), recovered)
 
 
-def test_rescoring_relabels_the_detail_too(tables, stocked):
+def test_rescoring_relabels_the_detail_and_all_later_scores(spark, tables, stocked):
     scoring.rescore_history(stocked, tables.zones, [0, 168])
+    scoring.score_day(Warehouse(spark, stocked.root), tables.zones, FIRST)
     assert tuples(stocked.detail.read().select("bucket").distinct()) == [("0-168h",), (None,)]
     assert tuples(stocked.scores.read().select("bucket").distinct()) == [("0-168h",)]
 

@@ -1,6 +1,7 @@
 """Every query that has SQL beside it returns what DuckDB computes from that SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,7 +12,7 @@ NAMED_ALIKE = [
     (query, getattr(module, f"{name.upper()}_SQL"))
     for module in (zones, truth, vendor, scoring, history, reports, health, audits, diagnostics, models)
     for name, query in inspect.getmembers(module, inspect.isfunction)
-    if hasattr(module, f"{name.upper()}_SQL")
+    if query.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
 ]
 
 NAMED_OTHERWISE = [
@@ -23,11 +24,30 @@ NAMED_OTHERWISE = [
 CASES = [pytest.param(query, sql, id=query.__name__) for query, sql in NAMED_ALIKE + NAMED_OTHERWISE]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward, sample):
+    """The result of each selected case. Small queries leave most cores idle, so several run at once."""
+    folders = {"awkward": awkward, "sample": sample}
+    sessions = {folder: spark.newSession() for folder in folders.values()}
+    selected = [
+        (item.callspec.params["query"], folders[item.callspec.params["folder"]])
+        for item in request.session.items
+        if "results" in item.fixturenames
+    ]
+
+    def run(query, folder):
+        return query(sessions[folder], folder).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(run, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_its_sql(spark, folder, query, sql):
+def test_query_matches_its_sql(results, folder, query, sql):
     expected = answer(folder, sql)
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, folder), expected)
+    assert_same_rows(results[query, folder].result(), expected)
 
 
 def test_compaction_counts_match_their_sql(spark, folder):

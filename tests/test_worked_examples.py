@@ -1,9 +1,11 @@
-"""Small cases whose results were worked out by hand."""
+"""Small cases whose results were worked out by hand, and properties that every score has."""
 
 import math
 from datetime import date, timedelta
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pytest import approx
 
 from hindscore.operators import history, reports, revisions, scoring, stations, truth, vendor
@@ -109,6 +111,19 @@ def test_the_metrics_of_two_errors(spark, zones):
     ]
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(st.integers(0, 47), st.integers(-60, 11_000), st.integers(-40, 120)), min_size=20))
+def test_metrics_are_ordered_and_pool_back_to_the_mean_over_all_pairs(spark, forecasts):
+    hours = [utc("2024-01-20") + timedelta(hours=hour) for hour in range(48)]
+    rows = [make.forecast("A", hours[at] - timedelta(minutes=lead), hours[at], tmpf) for at, lead, tmpf in forecasts]
+    zones = active_zones(frame(spark, "zones", [make.zone(1, "A")]))
+    scores = scores_of(spark, zones, rows, [], [make.observed("A", hour, 50) for hour in hours]).collect()
+    assert all(abs(one.bias) <= one.mae <= one.rmse + 1e-9 <= one.max_abs_error + 2e-9 for one in scores)
+    misses = [abs(tmpf - 50) for _, lead, tmpf in forecasts if 0 <= lead < 168 * 60]
+    assert sum(one.n for one in scores) == len(misses)
+    assert sum(one.n * one.mae for one in scores) == approx(sum(misses))
+
+
 def test_snapshots_count_from_eight_days_before_to_one_day_after(spark):
     rows = [make.forecast("A", f"2024-01-{day}", "2024-01-20 12:00", day) for day in (11, 12, 21, 22)]
     forecasts = scoring.public_forecasts(frame(spark, "forecast_hourly", rows), [date(2024, 1, 20)])
