@@ -79,6 +79,12 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     return (F.unix_micros(end) - F.unix_micros(start)) / (MINUTE_S * MICROS)
 
 
+def among_dates(day: str, dates: Collection[date]) -> Column:
+    """Whether a date column is one of ``dates``. As SQL text, a long list reaches the JVM in one call."""
+    literals = ", ".join(f"DATE '{one.isoformat()}'" for one in sorted(dates))
+    return F.expr(f"`{day}` IN ({literals})") if dates else F.lit(False)
+
+
 def on_dates(ts: str, dates: Collection[date]) -> Column:
     """Whether an instant falls on one of the UTC dates, with a plain range that scans can push down."""
     if not dates:

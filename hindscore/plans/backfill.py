@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hindscore.config import SNAPSHOT_DAYS_AFTER, SNAPSHOT_DAYS_BEFORE, VENDOR_DAYS_AHEAD
-from hindscore.functions.times import date_range, utc_date
+from hindscore.functions.times import among_dates, date_range, utc_date
 from hindscore.operators.frames import calendar
 from hindscore.operators.history import snapshots
 from hindscore.operators.scoring import capture_dates_for, snapshot_dates_for
@@ -95,8 +95,8 @@ def backfill(
         log.info("dates without truth: %s", ", ".join(map(str, failed)))
     scored = score_dates(warehouse, zones, [] if truth_only else [*kept, *built])
 
-    day = F.col("asos_date")
-    action = F.when(day.isin(kept), "kept").when(day.isin(built), "built").otherwise("failed")
+    day = "asos_date"
+    action = F.when(among_dates(day, kept), "kept").when(among_dates(day, built), "built").otherwise("failed")
     status = (
         F.when(action == "failed", MISSING_TRUTH)
         .when(F.isnull("detail_rows"), NOT_SCORED if truth_only else NO_OVERLAP)

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
+from hindscore.functions.times import among_dates
 from hindscore.operators import stations
 from hindscore.operators.frames import count_by
 from hindscore.operators.truth import archive_truth, fetch_outcomes
@@ -41,7 +41,7 @@ def build_truth(
     failed stays as it is. Unusable files go to the quarantine and stop no other station.
     """
     if dates is not None:
-        files = files.where(F.col("obs_date").isin(list(dates)))
+        files = files.where(among_dates("obs_date", dates))
     written, _, outcomes = concurrently(
         warehouse.spark,
         lambda: warehouse.truth.replace_dates(archive_truth(files, zones)),

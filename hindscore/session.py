@@ -17,6 +17,8 @@ DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Split the partitions of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merge a busy station's sessions before the shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # Let adaptive execution size the partitions of cached results too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A row may hold a whole document of some hundred kilobytes, so read fewer rows at a time.
@@ -41,8 +43,11 @@ def build_session(
     builder = (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A job generates more classes than the default 100, which a stream would compile in every batch.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config(map=dict(settings or {}))
     )
     if master:

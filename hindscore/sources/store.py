@@ -17,10 +17,9 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hindscore.functions.times import on_dates, utc_date
+from hindscore.functions.times import among_dates, on_dates, utc_date
 from hindscore.operators.frames import distinct_dates, empty_frame
 from hindscore.session import cached
 from hindscore.sources.folder import Folder, Versions, unique_name
@@ -49,7 +48,7 @@ class Layout:
         """A filter for some dates that also prunes tables not partitioned by them."""
         if self.dated_by:
             return on_dates(self.dated_by, dates)
-        return F.col(self.date_column).isin(list(dates))
+        return among_dates(self.date_column, dates)
 
 
 class Batch(NamedTuple):

@@ -1,6 +1,8 @@
 """Sketches, intervals and models, against exact values, direct solutions and held-out truth."""
 
 import math
+from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hindscore.functions.times import instant
 from hindscore.operators import error_model, inference
+from hindscore.operators.truth import known_truth
 from hindscore.queries import diagnostics, history, models
 from hindscore.queries.scoring import BUCKETED_PAIRS_SQL
 from hindscore.sources.tables import Tables
@@ -97,6 +100,25 @@ def test_a_zone_scored_only_on_the_hard_date_is_adjusted_downwards(spark):
     assert inference.date_adjusted_mae(frame(spark, "daily_scores", [])).isEmpty()
 
 
+def test_planted_errors_are_learned_despite_a_spike_copies_and_gaps(spark):
+    def planted(zone, valid):
+        return {"warm": 6.0, "even": 0.0, "cold": -6.0, "new": 0.0}[zone] + math.sin(valid.hour * math.pi / 12)
+
+    history_rows, observed = [], []
+    for zone, hour in product(("warm", "even", "cold", "new"), range(-480, 24)):
+        valid = models.CUTOFF + timedelta(hours=hour)
+        if hour >= 0 or zone != "new":
+            history_rows += [make.forecast(zone, valid, valid, 50 + planted(zone, valid))] * (500 if hour == -9 else 1)
+            observed.append(make.observed(zone, valid, {-9: 999, -8: None}.get(hour, 50)))
+    truth = known_truth(frame(spark, "observed_hourly", observed))
+    pairs = error_model.model_pairs(frame(spark, "forecast_hourly", history_rows), truth)
+
+    corrected = tuples(error_model.corrected_forecasts(pairs, models.CUTOFF), "corrected_tmpf")
+    assert corrected == [(pytest.approx(50, abs=0.5),)] * 96
+    risks = dict(tuples(error_model.bust_risk(pairs, models.CUTOFF).groupBy("zone").avg("bust_probability")))
+    assert max(risks["even"], risks["new"]) < 0.1 and min(risks["warm"], risks["cold"]) > 0.5
+
+
 def well_trained(predictions, folder):
     training = f"FROM ({PUBLIC_PAIRS_SQL}) WHERE valid_ts_utc < '{models.CUTOFF}'"
     zones = f"SELECT zone {training} GROUP BY ALL HAVING count(*) >= 100"

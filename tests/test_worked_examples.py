@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from hindscore.operators import history, reports, revisions, scoring, stations, truth, vendor
-from hindscore.operators.vendor_csv import morning_lines
+from hindscore.operators.captures import dated_sightings
+from hindscore.operators.vendor_csv import file_lines, morning_lines
 from hindscore.operators.zones import active_zones, zone_statuses
 from tests import builders as make
 from tests.support import frame, tuples, utc
@@ -78,6 +79,13 @@ def test_vendor_forecasts_are_celsius_on_the_new_york_clock(spark, zones):
     ]
 
 
+def test_a_vendor_file_with_broken_bytes_still_gives_its_lines(spark):
+    # Deliberately corrupted: one line is not UTF-8, and the last is cut off inside a character.
+    content = make.vendor_csv(("1/5/2024", 1, 10, 1, 4)).replace(b"LOAD", b"\xff") + b"1/5/2024,2,11,0,,Pr\xc3"
+    files = dated_sightings(frame(spark, "vendor_files", [make.sighting(1, "2024-11-06 14:00", content)]))
+    assert tuples(file_lines(files), "h_temp", "q_temp", "c_region") == [(1, 10, 1), (2, 11, None)]
+
+
 def scores_of(spark, zones, history_rows, vendor_rows, truth_rows):
     lines = morning_lines(frame(spark, "vendor_raw", vendor_rows))
     forecasts = scoring.all_forecasts(frame(spark, "forecast_hourly", history_rows), lines, zones)
