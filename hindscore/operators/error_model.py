@@ -23,7 +23,8 @@ from hindscore.session import materialized
 # A miss of this many degrees is a bust.
 BUST_F = 5.0
 
-# Training errors are cut to this many degrees, so that a faulty reading cannot teach a bias.
+# Training errors are cut to this many degrees, and count the less the further they lay beyond,
+# so that a faulty reading cannot teach a bias.
 MAX_TRAINING_ERROR_F = 15.0
 
 # The typical scatter in degrees, used where nothing was learned.
@@ -75,16 +76,14 @@ def _cells(pairs: DataFrame) -> DataFrame:
     """
     cell = ["zone", "local_hour", "lead_day"]
     error = F.col("forecast_tmpf") - F.col("tmpf_observed")
-    error = F.greatest(F.lit(-MAX_TRAINING_ERROR_F), F.least(F.lit(MAX_TRAINING_ERROR_F), error))
+    trust = MAX_TRAINING_ERROR_F / F.greatest(F.abs(error), F.lit(MAX_TRAINING_ERROR_F))
+    cut = error * trust
+    mean, mean_square = (_weighted(F.col(name)) / F.sum("hours") for name in ("mean", "mean_square"))
     return (
         pairs.groupBy(*cell, "valid_ts_utc")
-        .agg(F.avg(error).alias("mean"), F.var_pop(error).alias("variance"))
+        .agg(F.avg(trust).alias("hours"), F.avg(cut).alias("mean"), F.avg(cut * cut).alias("mean_square"))
         .groupBy(*cell)
-        .agg(
-            F.count("*").alias("hours"),
-            F.avg("mean").alias("residual"),
-            (F.avg("variance") + F.var_pop("mean")).alias("variance"),
-        )
+        .agg(mean.alias("residual"), (mean_square - mean * mean).alias("variance"), F.sum("hours").alias("hours"))
     )
 
 

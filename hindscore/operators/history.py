@@ -40,20 +40,17 @@ def newest_snapshots(history: DataFrame) -> DataFrame:
     return history.groupBy("location_name").agg(F.max("snapshot_ts_utc").alias("snapshot_ts_utc"))
 
 
-def latest_rows(history: DataFrame) -> DataFrame:
+def latest_rows(history: DataFrame, thin_first: bool = True) -> DataFrame:
     """All rows of each location's newest snapshot. Older snapshots fill none of its gaps.
 
-    Each input partition first keeps only its own newest snapshot per location. Spark applies that
-    limit before the shuffle, so most of the history never leaves the task that read it.
+    With ``thin_first``, each input partition keeps only its own newest snapshot per location, so
+    most of the history is never shuffled. Without it, a later filter can reach the scan instead.
     """
-    in_partition = Window.partitionBy("location_name", "origin").orderBy(F.desc("snapshot_ts_utc"))
-    return (
-        history.withColumn("origin", F.spark_partition_id())
-        .withColumn("recency", F.rank().over(in_partition))
-        .where(F.col("recency") == 1)
-        .join(newest_snapshots(history), SNAPSHOT_KEY, "left_semi")
-        .select(*history.columns)
-    )
+    rows = history
+    if thin_first:
+        recency = F.rank().over(Window.partitionBy("location_name", "origin").orderBy(F.desc("snapshot_ts_utc")))
+        rows = rows.withColumn("origin", F.spark_partition_id()).withColumn("recency", recency).where("recency = 1")
+    return rows.join(newest_snapshots(history), SNAPSHOT_KEY, "left_semi").select(*history.columns)
 
 
 def latest_forecast(history: DataFrame) -> DataFrame:

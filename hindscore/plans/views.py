@@ -11,7 +11,7 @@ def register_views(history: DataFrame, scores: DataFrame) -> None:
     """Offer ``forecast_hourly``, ``snapshots``, ``latest_forecast`` and ``scores`` to the session's SQL."""
     history.createOrReplaceTempView("forecast_hourly")
     snapshot_catalog(history).createOrReplaceTempView("snapshots")
-    latest_rows(history).createOrReplaceTempView("latest_forecast")
+    latest_rows(history, thin_first=False).createOrReplaceTempView("latest_forecast")
     scores.createOrReplaceTempView("scores")
 
 
