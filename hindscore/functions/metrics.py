@@ -15,19 +15,23 @@ from hindscore.config import (
     USABLE_PAIRS,
     VENDOR,
 )
+from hindscore.functions.reuse import as_column, built_once
 
 
-def leadtime_bucket(leadtime_h: Column, edges: Sequence[float] = BUCKET_EDGES) -> Column:
+@built_once
+def leadtime_bucket(leadtime_h: Column | str, edges: Sequence[float] = BUCKET_EDGES) -> Column:
     """A label such as ``6-24h``, lower edge included and upper excluded; null outside all buckets."""
     ranges = list(pairwise(edges))
     if not ranges or any(low >= high for low, high in ranges):
         raise ValueError(f"bucket edges must be two or more rising numbers, not {list(edges)}")
+    leadtime_h = as_column(leadtime_h)
     label = F.when(leadtime_h < edges[0], F.lit(None).cast("string"))
     for low, high in ranges:
         label = label.when(leadtime_h < high, f"{low:g}-{high:g}h")
     return label
 
 
+@built_once
 def error_metrics() -> list[Column]:
     """The aggregates that turn a group of forecast and truth pairs into a score."""
     error = F.col("error")

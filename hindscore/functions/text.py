@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hindscore.functions.reuse import as_column, built_once
+
 PADDING = " \t\r\n"
 
 # A cast also accepts words, hexadecimal and type suffixes. Each of those has one of these characters.
@@ -12,10 +14,6 @@ NOT_IN_A_NUMBER = r"[^-+.0123456789eE \t\r\n]"
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
-def _column(text: Column | str) -> Column:
-    return F.col(text) if isinstance(text, str) else text
-
-
 def trimmed(text: Column | str) -> Column:
     """``text`` without spaces, tabs and line breaks at either end."""
     return F.btrim(text, F.lit(PADDING))
@@ -26,16 +24,24 @@ def null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+@built_once
+def null_if_blank(text: Column | str) -> Column:
+    """``text`` trimmed, or null where nothing is left."""
+    return null_if_empty(trimmed(text))
+
+
+@built_once
 def number(text: Column | str) -> Column:
     """A finite decimal number, which may be padded. Markers such as ``M``, ``T`` and ``NaN`` are null."""
-    text = _column(text)
+    text = as_column(text)
     value = text.try_cast("double")
     return F.when(~text.rlike(NOT_IN_A_NUMBER) & (F.abs(value) < float("inf")), value)
 
 
+@built_once
 def whole_number(text: Column | str) -> Column:
     """A number without a fraction that fits 64 bits, so ``24.0`` is 24 and ``7.5`` is null."""
-    text = _column(text)
+    text = as_column(text)
     exact = text.try_cast("decimal(38, 19)")
     whole = exact.try_cast("bigint")
     plain_digits = F.when(text.rlike(r"\A\d++\z"), text.try_cast("bigint"))
@@ -47,14 +53,17 @@ def first_line(text: Column | str) -> Column:
     return F.regexp_replace(F.substring_index(text, "\n", 1), r"\r\z", "")
 
 
+@built_once
 def lines_after_first(text: Column | str) -> Column:
     """All lines but the first, without their LF or CRLF."""
     lines = F.split(text, r"\r?\n")
     return F.slice(lines, 2, F.size(lines))
 
 
-def csv_fields(line: Column) -> Column:
+@built_once
+def csv_fields(line: Column | str) -> Column:
     """The fields of a CSV line, still in their quotes. An unclosed quote runs to the line's end."""
+    line = as_column(line)
     quoted_or_plain = f',("{QUOTED_TEXT}"?[^,]*|[^,]*)'
     return F.when(
         line.contains('"'), F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(quoted_or_plain))
@@ -67,6 +76,7 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+@built_once
 def index_of(names: Column | str, name: str) -> Column:
     """Where a header lists ``name``, from 0. It is -1 if absent, for which ``get`` gives null."""
     return (F.array_position(names, name) - 1).cast("int")

@@ -6,6 +6,7 @@ from datetime import UTC, date, datetime, time, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hindscore.functions.reuse import built_once
 from hindscore.functions.text import PADDING, trimmed
 
 MINUTE_S = 60
@@ -39,6 +40,7 @@ def instant(moment: datetime | date) -> Column:
     return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
 
 
+@built_once
 def utc_date(ts: Column | str) -> Column:
     """The UTC date of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / DAY_S).cast("int"))
@@ -69,11 +71,13 @@ def plus_hours(ts: Column | str, hours: Column | int) -> Column:
     return F.timestamp_micros(F.unix_micros(ts) + hours * F.lit(HOUR_S * MICROS))
 
 
+@built_once
 def hours_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in hours, unrounded."""
     return (F.unix_micros(end) - F.unix_micros(start)) / (HOUR_S * MICROS)
 
 
+@built_once
 def minutes_between(start: Column | str, end: Column | str) -> Column:
     """``end`` minus ``start`` in minutes, unrounded."""
     return (F.unix_micros(end) - F.unix_micros(start)) / (MINUTE_S * MICROS)
@@ -105,6 +109,7 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{ISO_DATE}\z"), text).try_cast("date")
 
 
+@built_once
 def vendor_date(text: Column | str) -> Column:
     """The real date written as ``M/d/yyyy`` or ``yyyy-MM-dd``, else null."""
     bare = trimmed(text)
@@ -113,6 +118,7 @@ def vendor_date(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(PADDED_US_DATE)), year_first.try_cast("date")).otherwise(iso_date(bare))
 
 
+@built_once
 def reading_time(text: Column | str) -> Column:
     """The instant written as ``yyyy-MM-dd HH:mm`` in UTC, else null."""
     text = trimmed(text)

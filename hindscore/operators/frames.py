@@ -1,6 +1,6 @@
 """General building blocks that keep plans cheap and safe from hot keys."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,10 @@ from pyspark.sql.types import StructType
 from hindscore.functions.times import date_range
 
 
+def _quoted(names: Iterable[str]) -> list[str]:
+    return [f"`{name}`" for name in names]
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A typed frame without rows, which the optimizer removes from unions and joins."""
     nulls = [f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in schema]
@@ -33,8 +37,8 @@ def select_once(rows: DataFrame, *keep: str, **computed: Column) -> DataFrame:
     Spark copies a plain projection into every later filter on its result, which repeats text
     parsing many times over. Passing the results through a one-row generator prevents that.
     """
-    projected = rows.select(*keep, *(column.alias(name) for name, column in computed.items()))
-    return projected.select(*keep, F.inline(F.array(F.struct(*computed))))
+    generator = f"inline(array(struct({', '.join(_quoted(computed))})))"
+    return rows.withColumns(computed).selectExpr(*_quoted(keep), generator)
 
 
 def last_by(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
@@ -45,7 +49,7 @@ def last_by(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataF
     """
     others = [name for name in rows.columns if name not in keys]
     winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
+    return winners.selectExpr(*(f"`{name}`" if name in keys else f"_winner.`{name}`" for name in rows.columns))
 
 
 def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -14,6 +14,7 @@ from hindscore.config import (
     VENDOR_DAYS_AHEAD,
 )
 from hindscore.functions.metrics import error_metrics, leadtime_bucket
+from hindscore.functions.reuse import built_once
 from hindscore.functions.times import hours_between, on_dates, utc_date
 from hindscore.operators.frames import lookup
 from hindscore.operators.truth import known_truth
@@ -44,6 +45,7 @@ def in_zones(rows: DataFrame, zones: DataFrame) -> DataFrame:
     return lookup(rows, zones.select("zone"), ["zone"], "left_semi").select(*rows.columns)
 
 
+@built_once
 def in_snapshot_window() -> Column:
     """Whether a history row's snapshot is dated near enough to its hour for the row to be scored."""
     days_before = F.datediff(utc_date("valid_ts_utc"), utc_date("snapshot_ts_utc"))
@@ -97,7 +99,7 @@ def with_lead(forecasts: DataFrame, edges: Sequence[float] = BUCKET_EDGES) -> Da
             "asos_date": utc_date("valid_ts_utc"),
             "leadtime_h": hours_between("snapshot_ts_utc", "valid_ts_utc"),
         }
-    ).withColumn("bucket", leadtime_bucket(F.col("leadtime_h"), edges))
+    ).withColumn("bucket", leadtime_bucket("leadtime_h", tuple(edges)))
 
 
 def forecast_errors(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hindscore.config import HTTP_OK
+from hindscore.functions.reuse import built_once
 from hindscore.functions.text import first_line, index_of, lines_after_first, null_if_empty, number
 from hindscore.functions.times import reading_time
 from hindscore.operators.frames import last_by, select_once
@@ -14,10 +15,12 @@ FILE_COLUMNS = ("station", "valid", "tmpf")
 STATION_DAY = ["icao", "obs_date"]
 
 
+@built_once
 def _header_names() -> Column:
     return F.split(first_line("body"), ",")
 
 
+@built_once
 def file_defect() -> Column:
     """Why an archive file cannot be used, or null. The archive also sends error text as a success."""
     absent = F.array_except(F.lit(list(FILE_COLUMNS)), _header_names())

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hindscore.config import VENDOR, VENDOR_DAYS_AHEAD, VENDOR_ISSUE_HOUR, VENDOR_TIME_ZONE
+from hindscore.functions.reuse import built_once
 from hindscore.functions.text import whole_number
 from hindscore.functions.times import (
     at_hour,
@@ -22,6 +23,7 @@ FORECAST_CODE = 4
 ACTUAL_CODES = (1, 2)
 
 
+@built_once
 def _valid_time(day: str, hour_ending: str) -> Column:
     return local_to_utc(hour_ending_clock(day, F.col(hour_ending)), VENDOR_TIME_ZONE)
 
@@ -55,6 +57,7 @@ def timed_values(lines: DataFrame, *codes: int) -> DataFrame:
     return with_valid_time(wanted).where(F.isnotnull("valid_ts_utc"))
 
 
+@built_once
 def in_horizon() -> Column:
     """Whether a line predicts an hour of the UTC dates on which its capture is scored."""
     return F.datediff(utc_date("valid_ts_utc"), "capture_date").between(0, VENDOR_DAYS_AHEAD)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hindscore.functions.reuse import built_once
 from hindscore.functions.text import (
     csv_fields,
     first_line,
@@ -41,7 +42,8 @@ def capture_file_name(capture_date: Column, half: Column | None = None) -> Colum
     return F.concat(capture_date.cast("string"), ending)
 
 
-def morning_capture_date(file_name: Column) -> Column:
+@built_once
+def morning_capture_date(file_name: Column | str) -> Column:
     """The date of a file named exactly ``yyyy-MM-dd.csv``; null for every other name."""
     return F.when(F.substr(file_name, F.lit(11)) == ".csv", iso_date(F.substring(file_name, 1, 10)))
 
@@ -53,15 +55,22 @@ def captured_on(split_lines: DataFrame, dates: Collection[date] | None) -> DataF
     return split_lines.where(F.col("file_name").isin([f"{day}.csv" for day in sorted(dates)]))
 
 
+@built_once
 def _absent(wanted: tuple[str, ...]) -> Column:
     return F.array_sort(F.array_except(F.lit(list(wanted)), "names"))
 
 
+@built_once
+def _field(name: str) -> Column:
+    """The text among a line's ``fields`` at the index that the column ``name`` holds."""
+    return unquoted(F.get("fields", F.col(name))).alias(name)
+
+
 def _with_header(files: DataFrame) -> DataFrame:
     """Add the ``header`` line, its column ``names``, and whether these make the file ``usable``."""
     header = F.regexp_replace(first_line(F.col("content").cast("string")), r"\A\x{FEFF}", "")
     headed = files.withColumn("header", F.make_valid_utf8(header))
-    named = select_once(headed, *headed.columns, names=F.transform(csv_fields(F.col("header")), unquoted))
+    named = select_once(headed, *headed.columns, names=F.transform(csv_fields("header"), unquoted))
     return named.withColumn("usable", F.size(_absent(NEEDED_COLUMNS)) == 0)
 
 
@@ -96,15 +105,15 @@ def file_lines(files: DataFrame, *keep: str) -> DataFrame:
         )
         .select(*ids, *LINE_FIELDS, F.explode_outer("lines").alias("line"))
         .where(F.col("line") != "")
-        .withColumn("fields", csv_fields(F.col("line")))
-        .select(*ids, *(unquoted(F.get("fields", F.col(name))).alias(name) for name in LINE_FIELDS))
+        .withColumn("fields", csv_fields("line"))
+        .select(*ids, *map(_field, LINE_FIELDS))
     )
     return _typed(lines, *ids)
 
 
 def typed_lines(split_lines: DataFrame) -> DataFrame:
     """Type a table whose lines are already split into fields. Only morning files get a ``capture_date``."""
-    return _typed(split_lines, "feed_id", capture_date=morning_capture_date(F.col("file_name")))
+    return _typed(split_lines, "feed_id", capture_date=morning_capture_date("file_name"))
 
 
 def morning_lines(split_lines: DataFrame) -> DataFrame:
@@ -115,7 +124,7 @@ def morning_lines(split_lines: DataFrame) -> DataFrame:
 def morning_captures(split_lines: DataFrame) -> DataFrame:
     """The feeds and dates whose morning capture has a line in such a table."""
     files = split_lines.select("feed_id", "file_name").distinct()
-    dated = select_once(files, "feed_id", capture_date=morning_capture_date(F.col("file_name")))
+    dated = select_once(files, "feed_id", capture_date=morning_capture_date("file_name"))
     return dated.where(F.isnotnull("capture_date"))
 
 

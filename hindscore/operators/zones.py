@@ -1,31 +1,36 @@
 """The hand-edited zone table: which zones exist, and their station, region and coordinates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hindscore.functions.text import null_if_empty, number, trimmed, whole_number
+from hindscore.functions.reuse import built_once
+from hindscore.functions.text import null_if_blank, number, whole_number
 from hindscore.operators.frames import last_by, select_once
 
 
+@built_once
+def _defect() -> Column:
+    return (
+        F.when(F.isnull("zone"), "no_zone")
+        .when(F.isnull("c_region"), "bad_region")
+        .when(F.isnull("icao"), "no_icao")
+        .when(F.isnull("lat") | F.isnull("lon"), "bad_coordinates")
+    )
+
+
 def _typed_lines(lines: DataFrame) -> DataFrame:
     """The lines with typed fields and their first ``defect``, null for a sound line."""
     typed = select_once(
         lines,
         "line_no",
-        zone=null_if_empty(trimmed("zone")),
+        zone=null_if_blank("zone"),
         c_region=whole_number("c_region"),
-        icao=null_if_empty(trimmed("icao")),
-        wban=null_if_empty(trimmed("wban")),
+        icao=null_if_blank("icao"),
+        wban=null_if_blank("wban"),
         lat=number("lat"),
         lon=number("lon"),
     )
-    return typed.withColumn(
-        "defect",
-        F.when(F.isnull("zone"), "no_zone")
-        .when(F.isnull("c_region"), "bad_region")
-        .when(F.isnull("icao"), "no_icao")
-        .when(F.isnull("lat") | F.isnull("lon"), "bad_coordinates"),
-    )
+    return typed.withColumn("defect", _defect())
 
 
 def active_zones(lines: DataFrame) -> DataFrame:

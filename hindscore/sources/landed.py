@@ -114,14 +114,15 @@ def read_documents(spark: SparkSession, folder: str, as_stream: bool = False) ->
 def read_station_files(spark: SparkSession, folder: str) -> DataFrame:
     """Archive answers saved as ``<icao>/<yyyy-MM-dd>*.csv``, as station files.
 
-    A file's modification time stands for the time it was fetched.
+    A file's modification time stands for the time it was fetched. A filter on ``obs_date`` skips
+    the other dates' files without opening them.
     """
     return (
         _whole_files(spark, folder, "*.csv")
         .select(
             F.xxhash64("path").alias("fetch_id"),
             _path_part(2).alias("icao"),
-            iso_date(F.substring(_path_part(1), 1, 10)).alias("obs_date"),
+            iso_date(F.substring("_metadata.file_name", 1, 10)).alias("obs_date"),
             F.col("modificationTime").alias("fetched_ts"),
             F.lit(HTTP_OK).alias("http_status"),
             F.col("content").cast("string").alias("body"),

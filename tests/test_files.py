@@ -80,6 +80,14 @@ def test_station_files_take_their_request_from_their_path(spark, tmp_path):
     ]
 
 
+def test_station_files_of_other_dates_are_not_opened(spark, tmp_path, settings):
+    put(tmp_path / "KA" / "2024-11-05.csv", b"short")
+    put(tmp_path / "KA" / "2024-11-06.csv", b"so long that reading it fails")
+    settings({"spark.sql.sources.binaryFile.maxLength": "10"})
+    files = landed.read_station_files(spark, str(tmp_path))
+    assert tuples(files.where("obs_date = '2024-11-05'"), "body") == [("short",)]
+
+
 def test_vendor_folders(spark, tmp_path):
     written = utc("2024-11-06 13:00")
     for name in ("2024-11-05.csv", "2024-11-05_pm.csv", "2024-13-05.csv"):

@@ -44,6 +44,11 @@ def test_numbers_follow_their_grammar(spark, texts):
     assert evaluate(spark, text.whole_number, texts) == [brute_force.whole_number(one) for one in texts]
 
 
+def test_an_expression_built_from_a_name_is_shared_between_tables(spark):
+    assert text.number("value") is text.number("value")
+    assert [evaluate(spark, lambda _: text.number("value"), [one]) for one in ("1", "2")] == [[1], [2]]
+
+
 def test_csv_fields(spark):
     cases = {
         "a,,b,": ["a", "", "b", ""],
