@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hindscore.config import MEASURES
-from hindscore.functions.times import MINUTE_S, instant, utc_date
+from hindscore.functions.times import MINUTE_S, hours_between, instant, utc_date
 from hindscore.operators.frames import last_by, lookup
 from hindscore.operators.ordering import in_sequence
 from hindscore.schemas import LOCATION_HOUR, SNAPSHOT_KEY
@@ -105,10 +105,14 @@ def spaghetti_series(history: DataFrame) -> DataFrame:
         F.max("snapshot_no").alias("snapshot_no"), F.lit(True).alias("is_latest")
     )
     curves = numbered.join(newest, ["location_name", "snapshot_no"], "left").join(hours, SNAPSHOT_KEY)
+    # In an unbroken hourly curve a point's place follows from its time, which saves searching for it.
+    valid = F.col("valid_ts_utc")
+    guess = F.floor(hours_between(F.get("hours", 0), valid))
+    point_no = F.when(F.get("hours", guess.cast("int")) == valid, guess + 1).otherwise(F.array_position("hours", valid))
     return lookup(history, curves, SNAPSHOT_KEY).select(
         "location_name",
         "snapshot_no",
-        F.array_position("hours", F.col("valid_ts_utc")).alias("point_no"),
+        point_no.alias("point_no"),
         "snapshot_ts_utc",
         "valid_ts_utc",
         "temp_f",

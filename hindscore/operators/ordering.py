@@ -86,9 +86,7 @@ def merge_runs(spans: DataFrame, keys: Sequence[str], max_gap_min: float) -> Dat
     )
 
 
-def daily_runs(
-    points: DataFrame, keys: Sequence[str], ts: str, max_gap_min: float, **counts: Column
-) -> DataFrame:
+def daily_runs(points: DataFrame, keys: Sequence[str], ts: str, max_gap_min: float, **counts: Column) -> DataFrame:
     """Runs of distinct instants within each UTC date. ``merge_runs`` joins them across midnight."""
     spans = points.select(
         *keys,
