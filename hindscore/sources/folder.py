@@ -39,6 +39,13 @@ class Folder:
         entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def change_suffix(self, old: str, new: str) -> None:
+        """Give the files that a write has just put here the suffix of their format."""
+        for entry in self._fs.listStatus(self._at()):
+            name = entry.getPath().getName()
+            if name.endswith(old) and not self._fs.rename(entry.getPath(), self._at(name.removesuffix(old) + new)):
+                raise OSError(f"cannot rename {self.path}/{name}")
+
     def create_temporary(self) -> None:
         """Create the folder, which must be new, and have it removed when the application ends."""
         if self.exists():
