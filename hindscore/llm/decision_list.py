@@ -70,7 +70,8 @@ def _best_condition(features: Features, target: np.ndarray, rows: np.ndarray) ->
         cuts = np.union1d(cuts[:: max(1, len(cuts) // N_THRESHOLDS)], cuts[np.argsort(gaps[cuts])[-N_THRESHOLDS:]])
         sides = {True: (n_hits - hits_up_to[cuts], len(rows) - cuts - 1), False: (hits_up_to[cuts], cuts + 1)}
         for above, (hits, sizes) in sides.items():
-            gains = hits * (np.log2(np.maximum(hits, 1) / sizes) - before)
+            # Of conditions that gain alike, the one with the widest margin is the safest.
+            gains = hits * (np.log2(np.maximum(hits, 1) / sizes) - before) * (1 + 1e-6 * gaps[cuts] / gaps.sum())
             if gains.max() > best_gain:
                 cut = cuts[gains.argmax()]
                 best, best_gain = Condition(name, above, _between(values[cut], values[cut + 1])), gains.max()
@@ -91,7 +92,9 @@ def _prune(rule: Rule, features: Features, target: np.ndarray, rows: np.ndarray)
         hits = target[_covers(part, features, rows)]
         return 2 * hits.sum() - len(hits)
 
-    return max((rule[:length] for length in range(1, len(rule) + 1)), key=worth)
+    best = max((rule[:length] for length in range(1, len(rule) + 1)), key=worth)
+    # A later bound on the same side of a feature is tighter, and replaces the earlier one.
+    return tuple({(part.feature, part.above): part for part in best}.values())
 
 
 def learn_rules(features: Features, target: np.ndarray) -> list[Rule]:

@@ -24,10 +24,12 @@ def learn_quality_rules(
 ) -> list[Rule]:
     """Rules over ``text_stats.FEATURES`` that reject documents like those whose ``label`` is 0.
 
-    They are fitted on at most ``max_labelled`` documents. Without usable labels there are no rules.
+    They are fitted on at most ``max_labelled`` documents, less those that the fixed rules cover, since
+    those come first in the list. Without usable labels there are no rules.
     ``decision_list.first_match_sql`` prints them as the expression that Spark will evaluate.
     """
-    features, good = training_arrays(labelled_texts(documents, labels, label, id_col, text_col, max_labelled))
+    labelled = labelled_texts(documents, labels, label, id_col, text_col, max_labelled)
+    features, good = training_arrays(judge(labelled, []).where("NOT base_failed"))
     return learn_rules(dict(zip(FEATURES, features.T)), ~good)
 
 

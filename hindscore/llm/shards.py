@@ -19,6 +19,16 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def packed(rows: DataFrame, text_col: str) -> DataFrame:
+    """The text as ``text``, and the other columns under names that no operator uses."""
+    return rows.toDF(*("text" if name == text_col else f"_{at}" for at, name in enumerate(rows.columns)))
+
+
+def unpacked(rows: DataFrame, columns: list[str], text_col: str) -> DataFrame:
+    """The original ``columns`` of rows that were ``packed``."""
+    return rows.select(*("text" if name == text_col else f"_{at}" for at, name in enumerate(columns))).toDF(*columns)
+
+
 def cut_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of items whose sizes sum to at most ``limit``. A larger item stands alone."""
     ends, start = np.cumsum(sizes, dtype=np.int64), 0

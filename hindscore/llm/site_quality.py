@@ -44,17 +44,19 @@ def fit_classifier(
     text_col: str = "text",
 ) -> TextClassifier:
     """Fit on at most ``max_labelled`` documents. Without usable labels every text gets even odds."""
-    features, good = training_arrays(labelled_texts(documents, labels, label, id_col, text_col, max_labelled))
+    labelled = labelled_texts(documents, labels, label, id_col, text_col, max_labelled)
+    features, good = training_arrays(text_statistics(labelled))
     if not len(good):
         return TextClassifier({}, 0.0, 0.5)
     centre, spread = features.mean(0), np.maximum(features.std(0), 0.05)
     design = np.column_stack([(features - centre) / spread, np.ones(len(good))])
-    weights = np.zeros(design.shape[1])
+    # The intercept is held just enough to stay finite when all labels agree.
+    weights, penalties = np.zeros(design.shape[1]), np.append(np.full(len(FEATURES), penalty), 0.1)
     for _ in range(NEWTON_STEPS):
         fitted = (1 + np.tanh(design @ weights / 2)) / 2
-        curvature = (design.T * fitted * (1 - fitted)) @ design + penalty * np.eye(len(weights))
-        weights += np.linalg.solve(curvature, design.T @ (good - fitted) - penalty * weights)
-    slopes, base_rate = weights[:-1] / spread, (good.sum() + 1) / (len(good) + 2)
+        curvature = (design.T * fitted * (1 - fitted)) @ design + np.diag(penalties)
+        weights += np.linalg.solve(curvature, design.T @ (good - fitted) - penalties * weights)
+    slopes, base_rate = weights[:-1] / spread, fitted.mean()
     return TextClassifier(dict(zip(FEATURES, slopes.tolist())), float(weights[-1] - slopes @ centre), float(base_rate))
 
 
@@ -104,11 +106,8 @@ def shrink_by_site(scored: DataFrame, base_rate: float) -> DataFrame:
     """
     own = F.col("text_quality")
     n, good, host_n, host_good = map(F.col, ["path_n", "path_good", "host_n", "host_good"])
-    paths = materialized(
-        scored.groupBy("host", "path").agg(
-            F.count("*").cast("double").alias("path_n"), F.sum(own).alias("path_good"), F.sum(own * own).alias("squares")
-        )
-    )
+    sums = scored.groupBy("host", "path").agg(F.count("*").cast("double"), F.sum(own), F.sum(own * own))
+    paths = materialized(sums.toDF("host", "path", "path_n", "path_good", "squares"))
     hosts = paths.groupBy("host").agg(
         F.count("*").alias("n_paths"),
         F.sum(n).alias("host_n"),

@@ -43,7 +43,7 @@ FEATURES = {
     "exclamation_share": "n_exclamations / greatest(word_chars, 1)",
     "stop_share": "n_stops / greatest(word_chars, 1)",
     "short_word_share": "n_short_words / greatest(n_words, 1)",
-    "distinct_word_share": "n_distinct_words / greatest(n_words, 1)",
+    "word_variety": "ln(1 + n_distinct_words) / ln(2 + n_words)",
     "repeat_word_share": "n_repeat_words / greatest(n_words, 1)",
     "dup_line_share": "n_dup_lines / greatest(n_lines, 1)",
 }
@@ -112,7 +112,7 @@ def text_statistics(rows: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def training_arrays(labelled: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The features and labels of a bounded sample from ``labelled_texts``, in its random order."""
-    table = text_statistics(labelled).select("draw", "good", *FEATURES).toArrow().sort_by("draw")
+    """The features and labels in the statistics of a sample from ``labelled_texts``, in its random order."""
+    table = labelled.select("draw", "good", *FEATURES).toArrow().sort_by("draw")
     features = np.column_stack([table[name].to_numpy() for name in FEATURES])
     return features, table["good"].to_numpy().astype(bool)

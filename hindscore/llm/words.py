@@ -4,6 +4,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 
@@ -79,11 +80,14 @@ class Words:
     """Words numbered through a whole shard. Those of text ``i`` run from ``bounds[i]`` to ``bounds[i + 1]``.
 
     ``starts`` and ``ends`` are each word's byte range in ``data``, and ``offsets`` those of the texts.
+    With ``fold_case``, A to Z are read as small letters.
     """
 
-    def __init__(self, texts: pa.Array, word_bytes: bytes = BETWEEN_SPACES):
+    def __init__(self, texts: pa.Array, word_bytes: bytes = BETWEEN_SPACES, fold_case: bool = False):
         self.data, self.offsets = text_bytes(texts)
-        self.in_word = np.frombuffer(self.data.translate(word_bytes), bool)
+        self._has_text = texts.is_valid()
+        self._read = self.data.lower() if fold_case else self.data
+        self.in_word = np.frombuffer(self._read.translate(word_bytes), bool)
         joined = np.zeros(len(self.data) + 1, bool)
         joined[1:-1] = self.in_word[1:] & self.in_word[:-1]
         joined[self.offsets] = False
@@ -112,7 +116,7 @@ class Words:
 
     @cached_property
     def _encoded(self) -> pa.DictionaryArray:
-        letters = np.frombuffer(self.data, np.uint8)[self.in_word]
+        letters = np.frombuffer(self._read, np.uint8)[self.in_word]
         return binary_array(letters, offsets_of(self.ends - self.starts)).dictionary_encode()
 
     @property
@@ -135,15 +139,23 @@ class Words:
         """The sum per text of one integer or flag per word."""
         return np.diff(offsets_of(values)[self.bounds])
 
+    def char_spans(self, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Half-open ranges of words as ranges of code points within their texts."""
+        continuations = np.flatnonzero(np.frombuffer(self.data, np.int8) < -0x40)
+        places = np.stack([self.offsets[self.text_of[first]], self.starts[first], self.ends[stop - 1]])
+        origin, start, end = places - np.searchsorted(continuations, places)
+        return start - origin, end - origin
+
     def runs(self, marked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The half-open ranges of consecutive marked words. No range crosses from one text to the next."""
         edges = np.flatnonzero(run_starts(marked, self.text_of))
         return edges[marked[edges]], np.append(edges, len(self))[1:][marked[edges]]
 
     def without(self, marked: np.ndarray) -> pa.Array:
-        """The texts with each run of marked words cut out. All other characters stay as they are."""
+        """The texts with each run of marked words cut out. Other characters, and null texts, stay."""
         first, stop = self.runs(marked)
         cut_from, cut_to = self.starts[first], self.ends[stop - 1]
         pieces = zip([0, *cut_to.tolist()], [*cut_from.tolist(), len(self.data)])
         shift = offsets_of(cut_to - cut_from)[np.searchsorted(first, self.bounds)]
-        return binary_array(b"".join(self.data[a:b] for a, b in pieces), self.offsets - shift).cast(pa.string())
+        rest = binary_array(b"".join(self.data[a:b] for a, b in pieces), self.offsets - shift)
+        return pc.if_else(self._has_text, rest.cast(pa.string()), None)
