@@ -6,11 +6,12 @@ Parsing never fails and takes linear time, whatever is unclosed or misnested.
 
 import html
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 # HTML elements by what they mean for the text.
-PROSE = set("p h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd figure figcaption caption address hr".split())
-CONTAINERS = set("main article section div h1 table tr td th center details summary fieldset hgroup".split())
+PROSE = set("p h2 h3 h4 h5 h6 pre blockquote li dt dd figure figcaption caption address hr".split())
+CONTAINERS = set("main article section div h1 ul ol dl table tr td th center details summary fieldset hgroup".split())
 FURNITURE = set("nav header footer aside form menu dialog".split())
 UNREAD = set("script style title noscript template textarea select button svg iframe object canvas".split())
 # A start tag ends these elements if one of them is the innermost open one.
@@ -42,16 +43,27 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _END_OF = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in UNREAD}
 
+# Each node's parent, its label, and whether its markup calls it furniture.
+Shape = tuple[tuple[int, str, bool], ...]
+
+
+class Block(NamedTuple):
+    """A paragraph or the like: the node that holds it, its text, and how much of that is in links."""
+
+    node: int
+    text: str
+    link_chars: int
+
 
 class Page(NamedTuple):
-    """Nodes in document order as (parent, label, is furniture), and blocks as (node, text, link characters).
+    """A page's nodes and blocks, both in document order.
 
     Node 0 is the root. A label is the tag and the words of its class, id and role. Plain paragraphs,
-    headings and lists are not nodes of their own: each run of them is one ``#text`` node.
+    subheadings and list items are not nodes of their own: each run of them is one ``#text`` node.
     """
 
-    nodes: tuple[tuple[int, str, bool], ...]
-    blocks: list[tuple[int, str, int]]
+    shape: Shape
+    blocks: list[Block]
 
 
 def _names(attributes: str) -> tuple[list[str], bool]:
@@ -62,7 +74,7 @@ def _names(attributes: str) -> tuple[list[str], bool]:
     return [word.lower() for word in words], hidden or "display:none" in values.get("style", "").replace(" ", "")
 
 
-def _tokens(source: str):
+def _tokens(source: str) -> Iterator[tuple[str, str, str, str]]:
     """Each stretch of text with the tag that follows it, as (text, is end tag, tag, attributes)."""
     at, unclosed = 0, set()
     while match := _MARKUP.search(source, at):
@@ -98,7 +110,7 @@ def parse(source: str | None) -> Page:
         if block := " ".join("".join(pieces).split()):
             if nodes[-1] != (open_nodes[-1], "#text", False):
                 nodes.append((open_nodes[-1], "#text", False))
-            blocks.append((len(nodes) - 1, block, min(link_chars, len(block))))
+            blocks.append(Block(len(nodes) - 1, block, min(link_chars, len(block))))
         pieces, link_chars = [], 0
 
         if closing:

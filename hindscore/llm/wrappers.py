@@ -1,15 +1,11 @@
 """Extract the main text of web pages by inducing a wrapper for each host.
 
-The trees of a host's pages are aligned into one tree by simple tree matching (Yang, 1991), and
-nodes that find no partner are grafted on (Zhai and Liu, 2005). A node's text that most pages have
-is template. The nodes whose text varies are slots, and the slot in which the host's prose gathers
-is the article. Menus, adverts and comments vary too, so they are told apart by their links, their
-markup, and by being many small records rather than one large one.
+Pages are parsed where they are read, then grouped by host into cohorts of bounded size. ``templates``
+aligns the trees of each cohort and tells its template from its content.
 """
 
 import json
-from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import groupby
 
 import pyarrow as pa
@@ -19,162 +15,12 @@ from pyspark.sql import functions as F
 
 from hindscore.llm import dom
 from hindscore.llm.shards import named, with_computed
+from hindscore.llm.templates import main_texts
 from hindscore.llm.urls import url_host
 
 # A host is aligned in cohorts of about this many pages. A cohort also ends when it reaches so many bytes.
 COHORT_PAGES, COHORT_BYTES = 100, 16 << 20
 MAX_SPLIT_HOSTS = 100_000
-# Text is template if at least this many different pages have it, and this share of those with its node.
-MIN_TEMPLATE_PAGES, MIN_TEMPLATE_SHARE = 3, 0.8
-# Longer lists of children are matched stretch by stretch, which keeps the work linear.
-MATCH_STRETCH = 32
-# Furniture of these names may hold a heading or a teaser, but never the page's article.
-NEVER_FRAMES = {"nav", "aside", "header", "masthead", "banner", "footer", "comments", "related"}
-
-
-class Node:
-    """A node of a page's tree or of a wrapper, with what the pages aligned to it have shown."""
-
-    def __init__(self, label: str):
-        self.label, self.children = label, []
-        self.n_pages, self.texts = 0, Counter()
-        self.n_instances, self.prose = 0, 0.0
-
-    def is_template(self, text: str) -> bool:
-        """Whether this text is constant here, over the pages that fill this node."""
-        return self.texts[text] >= max(MIN_TEMPLATE_PAGES, MIN_TEMPLATE_SHARE * self.n_pages)
-
-
-def match_trees(ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
-    """The most pairs of equally labelled nodes that keep ancestry and order: simple tree matching."""
-    if ours.label != theirs.label:
-        return []
-    pairs = [(ours, theirs)]
-    for first in range(0, min(len(ours.children), len(theirs.children)), MATCH_STRETCH):
-        rows, columns = (node.children[first : first + MATCH_STRETCH] for node in (ours, theirs))
-        best = [[]] * (len(columns) + 1)
-        for row in rows:
-            above, best = best, [[]]
-            for at, column in enumerate(columns):
-                best.append(max(best[at], above[at + 1], above[at] + match_trees(row, column), key=len))
-        pairs += best[-1]
-    return pairs
-
-
-def _align(wrapper: Node, shape: tuple) -> list[Node]:
-    """The wrapper's node for each node of a page. Those that it lacks are grafted on in their place."""
-    nodes = [Node(label) for _, label, _ in shape]
-    for node, (parent, _, _) in zip(nodes[1:], shape[1:]):
-        nodes[parent].children.append(node)
-    partners = dict(match_trees(nodes[0], wrapper))
-    for node, partner in partners.items():
-        grafts, last = {None: []}, None
-        for child in node.children:
-            if child in partners:
-                last = partners[child]
-            else:
-                grafts.setdefault(last, []).append(child)
-        partner.children = grafts[None] + [new for old in partner.children for new in (old, *grafts.get(old, ()))]
-    return [partners.get(node, node) for node in nodes]
-
-
-def _words(shape: tuple, nodes: Iterable[int]) -> Iterator[str]:
-    return (word for node in nodes for word in shape[node][1].split())
-
-
-class Layout:
-    """A page's tree as aligned to a wrapper. Pages of the same shape share one."""
-
-    def __init__(self, wrapper: Node, shape: tuple):
-        self.slots = _align(wrapper, shape)
-        self.tags = [label.partition(" ")[0] for _, label, _ in shape]
-        self.lineage = []
-        for node, (parent, _, _) in enumerate(shape):
-            self.lineage.append((node, *self.lineage[parent]) if node else (0,))
-        twins = Counter(shape)
-        self.repeats = [twins[entry] > 1 for entry in shape]
-        frames = self._frames(shape)
-        self.is_furniture = [False]
-        for node, (parent, _, marked) in enumerate(shape[1:], 1):
-            is_title = self.tags[node] == "h1" and self.article_of(parent) is not None
-            self.is_furniture.append(not is_title and (self.is_furniture[parent] or marked and node not in frames))
-
-    def _frames(self, shape: tuple) -> set[int]:
-        """The elements around the whole article, which are not furniture even if their class says "sidebar"."""
-        core = next((self.tags.index(tag) for tag in ("main", "h1", "article") if tag in self.tags), 0)
-        around = self.lineage[core]
-        if self.tags[core] == "h1" and "article" in self.tags and not NEVER_FRAMES.isdisjoint(_words(shape, around)):
-            around = self.lineage[self.tags.index("article")]
-        return {node for node in around if NEVER_FRAMES.isdisjoint(_words(shape, [node]))}
-
-    def article_of(self, node: int) -> int | None:
-        """The innermost ``article`` element around a node, unless that is furniture."""
-        return next((at for at in self.lineage[node] if self.tags[at] == "article" and not self.is_furniture[at]), None)
-
-    def main_slot(self, candidates: set[int]) -> int:
-        """The element with the most prose per instance on this host, widened to the article it is part of."""
-        titled = {at for node, tag in enumerate(self.tags) if tag == "h1" for at in self.lineage[node][1:2]}
-
-        def worth(node: int) -> tuple:
-            marked = any(self.tags[at] in ("article", "main") for at in self.lineage[node])
-            prose = self.slots[node].prose / self.slots[node].n_instances
-            return marked, prose * (3 if node in titled else 1), -node
-
-        best = max(candidates, key=worth)
-        article = self.article_of(best)
-        if article is not None:
-            return article
-        is_section = self.repeats[best] and self.slots[best].label not in ("div", "td")
-        return self.lineage[best][1] if is_section else best
-
-
-def _varying_blocks(pages: list[dom.Page], layouts: list[Layout]) -> Iterator[list[tuple]]:
-    """Each page's blocks that are neither furniture nor template."""
-    bodies, seen = [], set()
-    for page, layout in zip(pages, layouts):
-        body = [block for block in page.blocks if not layout.is_furniture[block[0]]]
-        bodies.append(body)
-        # Copies of one article would make it look like template, so they count once.
-        marked = [block for block in body if layout.article_of(block[0]) is not None]
-        if (content := tuple(text for _, text, _ in marked or body)) not in seen:
-            seen.add(content)
-            filled = {(layout.slots[node], text) for node, text, _ in body}
-            for slot, text in filled:
-                slot.texts[text] += 1
-            for slot in {slot for slot, _ in filled}:
-                slot.n_pages += 1
-    for body, layout in zip(bodies, layouts):
-        yield [block for block in body if not layout.slots[block[0]].is_template(block[1])]
-
-
-def main_texts(pages: list[dom.Page]) -> list[str]:
-    """The article of each of a host's pages, by the wrapper that all of them induce."""
-    wrapper = Node("#root")
-    by_shape = {shape: Layout(wrapper, shape) for shape in dict.fromkeys(page.nodes for page in pages)}
-    layouts = [by_shape[page.nodes] for page in pages]
-    bodies, holders = list(_varying_blocks(pages, layouts)), []
-    for body, layout in zip(bodies, layouts):
-        prose = Counter()
-        for node, text, link_chars in body:
-            # Prose counts for the element around it, and less and less for those further out.
-            around = [at for at in layout.lineage[node][1:5] if layout.tags[at] != "h1"]
-            for share, at in zip((1.0, 0.5, 0.25), around):
-                prose[at] += share * (len(text) - link_chars)
-                if layout.repeats[at]:
-                    break
-        for at, amount in prose.items():
-            layout.slots[at].n_instances += 1
-            layout.slots[at].prose += amount
-        holders.append(set(+prose))
-
-    texts = []
-    for body, layout, candidates in zip(bodies, layouts, holders):
-        main = layout.main_slot(candidates) if candidates else -1
-        titles = [node for node, _, _ in body if layout.tags[layout.lineage[node][1]] == "h1"]
-        has_title = any(main in layout.lineage[node] for node in titles)
-        title = None if has_title else max((node for node in titles if node < main), default=None)
-        texts.append(" ".join(text for node, text, _ in body if node == title or main in layout.lineage[node]))
-    return texts
 
 
 def _packed_trees(sources: pa.Array) -> dict:
@@ -200,7 +46,7 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree = unpacker.decompress(batch["tree"][at].as_py())
             nodes, blocks = json.loads(tree)
             ids.append(batch["page"].slice(at, 1))
-            pages.append(dom.Page(tuple(map(tuple, nodes)), blocks))
+            pages.append(dom.Page(tuple(map(tuple, nodes)), list(map(dom.Block._make, blocks))))
             size += max(len(tree), 1024)
         yield finished(ids, pages)
 
