@@ -59,6 +59,11 @@ def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, max_char
     return train(examples.orderBy(F.xxhash64("text", "spans")).limit(max_examples).toArrow())
 
 
+def _is_ruled_out(kind: str, text: str) -> bool:
+    """Whether text has a kind's form but fails its check, which no shape can show."""
+    return kind in PATTERNS and bool(PATTERNS[kind][0].fullmatch(text)) and not PATTERNS[kind][1](text)
+
+
 def _matches(text: str) -> Iterator[Span]:
     for kind, (pattern, passes) in PATTERNS.items():
         if kind != "email" or "@" in text:
@@ -78,7 +83,8 @@ def _spans(tagger: Tagger, texts: pa.Array) -> Iterator[tuple[int, str, list[Spa
         for kind, start, end in proposed:
             end = start + len(text[start:end].rstrip(string.punctuation))
             start = end - len(text[start:end].lstrip(_OPENING))
-            if any(char.isalnum() and not known for char, known in zip(text[start:end], matched[start:end])):
+            is_new = any(char.isalnum() and not known for char, known in zip(text[start:end], matched[start:end]))
+            if is_new and not _is_ruled_out(kind, text[start:end]):
                 spans.append((kind, start, end, True))
         yield row, text, sorted(spans, key=lambda span: span[1])
 
@@ -105,7 +111,8 @@ def find_personal_data(documents: DataFrame, tagger: Tagger, text_col: str = "te
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and says whether it is
     ``learned``. All leftmost matches of ``PATTERNS`` that pass their check are spans; the tagger adds
-    those of its own that cover something more. Spans are sorted by start, ties as ``PATTERNS`` lists them.
+    those of its own that cover something more and fail no check. Spans are sorted by start, and ties
+    as ``PATTERNS`` lists them.
 
     A null or empty text has no spans, and a text of any length is read whole. Each row is handled
     alone, repeated or not, and no rows give none. Other columns stay, unless ``spans`` is their name.

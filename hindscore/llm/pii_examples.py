@@ -64,6 +64,13 @@ def _filled(rng: random.Random, form: str) -> str:
     return re.sub("[9HWC]", lambda match: makers[match[0]](), form)
 
 
+def _with_check_digit(number: str) -> str:
+    """A card number whose last digit satisfies the Luhn formula."""
+    digits = [int(digit) for digit in re.findall("[0-9]", number)][-2::-1]
+    total = sum(sum(divmod(2 * digit, 10)) for digit in digits[::2]) + sum(digits[1::2])
+    return f"{number[:-1]}{-total % 10}"
+
+
 def _prose(rng: random.Random) -> str:
     words = [rng.choice([rng.choice(FILLERS), _word(rng)]) for _ in range(rng.randint(0, 4))]
     cases = rng.choices([str.lower, str.capitalize, str.upper], [7, 2, 1], k=len(words))
@@ -79,6 +86,8 @@ def labelled_examples(n_lines: int = 700, seed: int = 0) -> pa.Table:
             if kind:
                 text += f"{rng.choice(LEADS[kind])} ".lstrip()
             value = _filled(rng, rng.choice(FORMATS[kind] if kind else HARMLESS))
+            if kind == "card":
+                value = _with_check_digit(value)
             if kind:
                 spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
             text += f"{value}{rng.choice(ENDINGS)} {_prose(rng)}"

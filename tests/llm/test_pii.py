@@ -82,6 +82,11 @@ def test_the_tagger_finds_held_out_spans_that_patterns_miss(spark, tagger):
     assert len(found & truth) >= 0.93 * max(len(truth), len(found))
 
 
+def test_numbers_that_fail_their_check_are_left_alone(spark, tagger):
+    texts = ["card 4111111111111112 and host 300.10.1.25", "10.1.2.35 4111111111111111"]
+    assert spans_of(spark, tagger, texts) == [[], [("ip", 0, 9), ("card", 10, 26)]]
+
+
 def test_a_tagger_learns_a_new_kind_from_a_users_table(spark):
     schema = "text string, spans array<struct<kind string, start long, end long>>"
     texts = [f"{'see ' * (n % 4)}AB-{1000 + n} in room {n}" for n in range(40)]
