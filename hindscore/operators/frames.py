@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from hindscore.functions.times import date_range
 
+MAX_LISTED_VALUES = 50
+
 
 def _quoted(names: Iterable[str]) -> list[str]:
     return [f"`{name}`" for name in names]
@@ -31,6 +33,17 @@ def distinct_dates(rows: DataFrame, day: Column | str) -> list[date]:
     return sorted(row[0] for row in rows.select(day).distinct().collect() if row[0] is not None)
 
 
+def few_values(rows: DataFrame, column: str, limit: int = MAX_LISTED_VALUES) -> list | None:
+    """A column's distinct values, or none if there are more than ``limit``."""
+    values = [row[0] for row in rows.select(column).distinct().take(limit + 1)]
+    return values if len(values) <= limit else None
+
+
+def narrowed(rows: DataFrame, column: str, values: list | None) -> DataFrame:
+    """Let a scan skip what a later join on ``few_values`` would drop anyway. Without a list, all rows stay."""
+    return rows if values is None else rows.where(F.col(column).isin(values))
+
+
 def select_once(rows: DataFrame, *keep: str, **computed: Column) -> DataFrame:
     """Select ``keep`` and the ``computed`` columns, evaluating each of those once per row.
 

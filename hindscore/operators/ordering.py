@@ -66,13 +66,14 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
 
 
 def merge_runs(spans: DataFrame, keys: Sequence[str], max_gap_min: float) -> DataFrame:
-    """Merge a group's disjoint spans wherever at most ``max_gap_min`` minutes lie between two.
+    """Merge a group's spans wherever they overlap or at most ``max_gap_min`` minutes lie between two.
 
     Spans reach from ``run_start`` to ``run_end``. Their other columns are counts, and are summed.
     """
     counts = [name for name in spans.columns if name not in (*keys, "run_start", "run_end")]
     in_order = Window.partitionBy(*keys).orderBy("run_start")
-    is_break = minutes_between(F.lag("run_end").over(in_order), "run_start") > max_gap_min
+    reached = F.max("run_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_break = minutes_between(reached, "run_start") > max_gap_min
     return (
         spans.withColumn("_break", is_break)
         .withColumn("_run", F.count_if("_break").over(in_order))

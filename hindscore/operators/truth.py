@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from hindscore.functions.times import HOUR_S, MINUTE_S, at_hour, minutes_between, plus_hours, utc_date
 from hindscore.operators.frames import lookup
 from hindscore.operators.stations import STATION_DAY, archive_readings, chosen_files, file_defect
-from hindscore.schemas import OBSERVED_HOURLY
+from hindscore.schemas import OBSERVED_HOURLY, ZONE_HOUR
 
 WINDOW_MIN = 30
 ARCHIVE_LABEL = "station_archive"
+LIVE_LABEL = "station_live"
 
 STATION_HOUR = ["icao", "valid_ts_utc"]
 
@@ -144,6 +145,34 @@ def truth_coverage(files: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def combined_truth(archive: DataFrame, live: DataFrame) -> DataFrame:
+    """Every zone hour of either side. The archive's temperature counts wherever it has one, else the live one."""
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        values = rows.select(*ZONE_HOUR, "tmpf_observed", "obs_minute_offset")
+        return values.toDF(*ZONE_HOUR, f"{name}_tmpf", f"{name}_offset")
+
+    def chosen(of_archive: Column | str, of_live: Column | str) -> Column:
+        return F.when(F.isnotnull("archive_tmpf"), of_archive).when(F.isnotnull("live_tmpf"), of_live)
+
+    return side(archive, "archive").join(side(live, "live"), ZONE_HOUR, "full").select(
+        utc_date("valid_ts_utc").alias("asos_date"),
+        *ZONE_HOUR,
+        F.coalesce("archive_tmpf", "live_tmpf").alias("tmpf_observed"),
+        chosen(F.col("archive_offset"), F.col("live_offset")).alias("obs_minute_offset"),
+        chosen("archive", "live").otherwise("none").alias("origin"),
+        "archive_tmpf",
+        "live_tmpf",
+        (F.col("live_tmpf") - F.col("archive_tmpf")).alias("difference"),
+    )
+
+
+def origins_by_date(combined: DataFrame) -> DataFrame:
+    """Per date of ``combined_truth``: its hours by origin, and how far the two sides differ on average."""
+    hours = (F.count_if(F.col("origin") == name).alias(f"{name}_hours") for name in ("archive", "live", "none"))
+    return combined.groupBy("asos_date").agg(*hours, F.avg(F.abs("difference")).alias("mean_abs_difference"))
+
+
 def known_truth(truth: DataFrame) -> DataFrame:
     """The zone hours that have an observed temperature."""
     return truth.where(F.isnotnull("tmpf_observed")).select("zone", "valid_ts_utc", "tmpf_observed")

@@ -13,7 +13,7 @@ from hindscore.operators.zones import as_locations, zone_statuses
 from hindscore.schemas import SNAPSHOT_KEY
 from hindscore.session import materialized
 from hindscore.sources.store import Written
-from hindscore.sources.warehouse import Warehouse
+from hindscore.sources.warehouse import STORES, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -72,3 +72,10 @@ def compact_history(warehouse: Warehouse, dates: Collection[date] | None = None)
         )
     )
     return before.groupBy("snapshot_date").agg(F.count("*").alias("rows_before")).join(after, "snapshot_date")
+
+
+def drop_hidden_rows(warehouse: Warehouse) -> None:
+    """Rewrite every date that was replaced only in part, so that its old folders can expire."""
+    for name in STORES:
+        if dates := warehouse.store(name).drop_hidden_rows():
+            log.info("rewrote %d dates of %s", len(dates), name)

@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from hindscore.functions.times import yesterday
 from hindscore.operators import mail, scoring
-from hindscore.operators.frames import distinct_dates, empty_frame
+from hindscore.operators.frames import distinct_dates, few_values, narrowed
 from hindscore.operators.reports import mae_pivot
+from hindscore.operators.truth import known_truth
 from hindscore.operators.vendor import vendor_forecasts
 from hindscore.operators.vendor_csv import file_lines
 from hindscore.plans.vendor import validate_captures
-from hindscore.schemas import CAPTURE_KEY, DAILY_SCORES, SCORE_KEY
-from hindscore.session import cached, materialized
+from hindscore.schemas import CAPTURE_KEY, SCORE_KEY
+from hindscore.session import concurrently, materialized
+from hindscore.sources.buckets import Scope
 from hindscore.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -80,11 +82,15 @@ def _stored_pairs(
 
 
 def _store_scores(pairs: DataFrame, warehouse: Warehouse) -> Scored:
-    """Scores are aggregated from the detail as written, so the large join runs only once."""
+    """Scores are aggregated once, from the detail as written, so the large join runs only once too."""
     detail = warehouse.detail.replace_dates(pairs)
-    with cached(scoring.error_groups(detail.rows)) as groups:
-        scored = Scored(detail.dates, scoring.bucketed(groups), scoring.date_totals(groups).toArrow())
-        warehouse.scores.upsert(scored.scores, detail.dates)
+    groups = materialized(scoring.error_groups(detail.rows))
+    totals, _ = concurrently(
+        warehouse.spark,
+        scoring.date_totals(groups).toArrow,
+        lambda: warehouse.scores.upsert(scoring.bucketed(groups), detail.dates),
+    )
+    scored = Scored(detail.dates, scoring.bucketed(groups), totals)
     counts = len(scored.dates), scored.total("detail_rows"), scored.total("bucket_rows")
     log.info("scored %d dates: %d pairs, %d scores", *counts)
     return scored
@@ -95,13 +101,31 @@ def score_dates(warehouse: Warehouse, zones: DataFrame, dates: Collection[date])
     return _store_scores(_stored_pairs(warehouse, zones, dates, warehouse.bucket_edges), warehouse)
 
 
+def score_zone_days(warehouse: Warehouse, zones: DataFrame, touched: DataFrame, scope: Scope) -> None:
+    """Score again each ``zone`` and ``asos_date`` of ``touched``, whose buckets are ``scope``.
+
+    Only those buckets of the detail and the scores are written. If the zones are few, their names
+    reach the scan of the history, whose files are sorted by them.
+    """
+    zone_day, names = ["asos_date", "zone"], few_values(touched, "zone")
+    touched = touched.select(*zone_day).distinct()
+    history = narrowed(warehouse.history.read(scoring.snapshot_dates_for(scope)), "location_name", names)
+    forecasts = scoring.all_forecasts(history, warehouse.vendor_lines(scoring.capture_dates_for(scope)), zones, scope)
+    touched = scoring.in_zones(touched, zones)
+    truth = known_truth(warehouse.truth.read(scope).join(touched, zone_day, "left_semi"))
+    pairs = scoring.forecast_errors(forecasts, truth, warehouse.bucket_edges)
+    untouched = warehouse.detail.read(scope).join(touched, zone_day, "left_anti")
+    detail = warehouse.detail.replace_scope(untouched.unionByName(pairs), scope)
+    warehouse.scores.upsert(scoring.daily_bucket_scores(detail.rows), {day: scope[day] for day in detail.dates})
+
+
 def score_day(warehouse: Warehouse, zones: DataFrame, day: date | str | None = None) -> DayResult:
     """The daily job: score one UTC date, by default yesterday. An invalid date is a ``ValueError``."""
     day = date.fromisoformat(day) if isinstance(day, str) else day or yesterday()
-    if not warehouse.truth.dates([day]):
-        log.error("cannot score %s: there is no truth for that date", day)
-        return DayResult(day, MISSING_TRUTH, empty_frame(warehouse.spark, DAILY_SCORES))
     scored = score_dates(warehouse, zones, [day])
+    if not scored.dates and not warehouse.truth.dates([day]):
+        log.error("cannot score %s: there is no truth for that date", day)
+        return DayResult(day, MISSING_TRUTH, scored.scores)
     status = SCORED if scored.dates else NO_OVERLAP
     return DayResult(day, status, scored.scores, scored.total("detail_rows"), scored.total("bucket_rows"))
 

@@ -1,4 +1,4 @@
-"""The daily job that turns the station archive's files into stored hourly truth."""
+"""Jobs that turn the station archive and the live feed into hourly truth, and combine the two."""
 
 import logging
 from collections.abc import Collection
@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Row
 
-from hindscore.functions.times import among_dates
-from hindscore.operators import stations
+from hindscore.functions.times import among_dates, utc_date
+from hindscore.operators import stations, truth
 from hindscore.operators.frames import count_by
-from hindscore.operators.truth import archive_truth, fetch_outcomes
-from hindscore.session import concurrently
+from hindscore.session import cached, concurrently
+from hindscore.sources.buckets import scope_of
+from hindscore.sources.store import Batch
 from hindscore.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,6 +26,19 @@ class TruthResult:
     rows: DataFrame
     outcomes: list[Row]
 
+    @property
+    def failed(self) -> bool:
+        """Whether no date got truth, or some zone's station sent no usable file."""
+        return not self.dates or any(outcome.zones_failed for outcome in self.outcomes)
+
+
+@dataclass(frozen=True)
+class Reconciled:
+    """The combined truth as stored, and each date's hours by origin and mean absolute difference."""
+
+    rows: DataFrame
+    by_date: list[Row]
+
 
 def scan_readings(files: DataFrame) -> DataFrame:
     """The readings of each station and date's newest usable file. What is left out is logged."""
@@ -44,10 +58,46 @@ def build_truth(
         files = files.where(among_dates("obs_date", dates))
     written, _, outcomes = concurrently(
         warehouse.spark,
-        lambda: warehouse.truth.replace_dates(archive_truth(files, zones)),
+        lambda: warehouse.truth.replace_dates(truth.archive_truth(files, zones)),
         lambda: warehouse.store("quarantine/station_files").upsert(stations.unusable_files(files)),
-        lambda: sorted(fetch_outcomes(files, zones).collect()),
+        lambda: sorted(truth.fetch_outcomes(files, zones).collect()),
     )
     for outcome in outcomes:
         log.info("truth for %s: %d zones ok, %d failed", *outcome)
     return TruthResult(written.dates, written.rows, outcomes)
+
+
+def add_live_readings(
+    observations: DataFrame, zones: DataFrame, warehouse: Warehouse, batch: Batch | None = None
+) -> None:
+    """Fold new rows of the live feed into ``warehouse.live_truth``, with all 24 hours of each date read.
+
+    A stored hour competes with the new readings as one more candidate, so a late reading corrects
+    it. As in the archive, a reading serves only hours of its own UTC date. The archive's own store
+    is never touched. Readings are counted each time they are given, unless ``batch`` shows a replay.
+    """
+    station_hours, day = warehouse.store("live/station_hours"), utc_date("reading_ts")
+    with cached(stations.live_readings(observations)) as readings:
+        scope, touched = scope_of(readings, day, "icao"), truth.reading_days(readings)
+        candidates = (
+            truth.hour_candidates(readings, within_date=day)
+            .unionByName(truth.empty_hours(touched))
+            .unionByName(station_hours.read(scope).drop("obs_date"))
+        )
+        station_hours.replace_scope(truth.nearest_per_hour(candidates), scope, batch=batch)
+        changed = station_hours.read(scope).join(touched, touched.columns, "left_semi")
+        warehouse.live_truth.upsert(truth.zone_truth(changed, zones, truth.LIVE_LABEL))
+
+
+def reconcile_live_truth(warehouse: Warehouse, dates: Collection[date] | None = None) -> Reconciled:
+    """Store the best known truth of all dates, or of ``dates``: the archive's, with its gaps filled from live truth.
+
+    Both sides stay as they are, so it does not matter which came first, and a backfill still fetches
+    the archive for a date that has only live truth.
+    """
+    combined = truth.combined_truth(warehouse.truth.read(dates), warehouse.live_truth.read(dates))
+    stored = warehouse.store("live/combined_truth").replace_dates(combined).rows.select(*combined.columns)
+    by_date = sorted(truth.origins_by_date(stored).collect())
+    for day in by_date:
+        log.info("truth for %s: %d hours from the archive, %d live, %d empty; mean difference %s", *day)
+    return Reconciled(stored, by_date)

@@ -12,6 +12,7 @@ from hindscore.plans import truth as truth_jobs
 from hindscore.queries.text_sql import number_sql, reading_time_sql
 from hindscore.queries.zones import ACTIVE_ZONES_SQL
 from hindscore.schemas import OBSERVED_HOURLY
+from hindscore.session import concurrently
 from hindscore.sources.tables import Tables
 from hindscore.sources.warehouse import Warehouse
 
@@ -112,6 +113,34 @@ WHERE valid_ts_utc::DATE NOT IN (SELECT asos_date FROM built)
 """
 
 
+LIVE_TRUTH_SQL = f"""
+SELECT valid_ts_utc::DATE AS asos_date, zone, valid_ts_utc, icao, tmpf_observed, obs_minute_offset, n_obs_in_window
+FROM ({nearest_readings_sql(READING_DAYS_SQL, LIVE_READINGS_SQL, "r.reading_ts::DATE = g.obs_date")})
+JOIN ({ACTIVE_ZONES_SQL}) USING (icao)
+"""
+
+
+def reconcile_live_truth(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive and live truth side by side as stored, with the temperature that counts and where it is from."""
+    tables = Tables(spark, folder)
+    warehouse = Warehouse.temporary(tables, "observed_hourly")
+    concurrently(
+        spark,
+        lambda: truth_jobs.build_truth(tables.read("station_files"), tables.zones, warehouse),
+        lambda: truth_jobs.add_live_readings(tables.read("observations"), tables.zones, warehouse),
+    )
+    return truth_jobs.reconcile_live_truth(warehouse).rows
+
+
+RECONCILE_LIVE_TRUTH_SQL = f"""
+SELECT valid_ts_utc::DATE AS asos_date, zone, valid_ts_utc, coalesce(a.tmpf_observed, l.tmpf_observed) AS tmpf_observed,
+       if(a.tmpf_observed IS NULL, l.obs_minute_offset, a.obs_minute_offset) AS obs_minute_offset,
+       if(a.tmpf_observed IS NULL, if(l.tmpf_observed IS NULL, 'none', 'live'), 'archive') AS origin,
+       a.tmpf_observed AS archive_tmpf, l.tmpf_observed AS live_tmpf, l.tmpf_observed - a.tmpf_observed AS difference
+FROM ({TRUTH_REPLACE_DATES_SQL}) a FULL JOIN ({LIVE_TRUTH_SQL}) l USING (zone, valid_ts_utc)
+"""
+
+
 def truth_sink(spark: SparkSession, folder: str) -> DataFrame:
     """Move a flat truth table into a store by date, and return it as stored."""
     tables = Tables(spark, folder)

@@ -1,13 +1,30 @@
 """Small file operations on any file system that Spark is configured for."""
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# The names that ``unique_name`` gives, and those of the files that a write leaves.
+UNIQUE_NAME = re.compile(r"[0-9]{8}T[0-9]{6}-[0-9a-f]{12}")
+WRITTEN_FILE = re.compile(r"part-[0-9]{5,}-[0-9a-f-]{36}.*|_SUCCESS|_schema\.json")
+
+# The folders that this process has made, which are the only ones that it may remove.
+_claimed: set[str] = set()
+
+
+class File(NamedTuple):
+    """A data file, named from the folder that listed it."""
+
+    name: str
+    n_bytes: int
+    modified: datetime
+
 
 def unique_name() -> str:
     """A folder name that no other write has, and that sorts by time."""
@@ -39,6 +56,57 @@ class Folder:
         entries = self._fs.listStatus(self._at(name)) if self.exists(name) else []
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def unique_subfolders(self, prefix: str) -> list[str]:
+        """The subfolders whose names ``claim`` could have given."""
+        names = (name for name in self.subfolders() if name.startswith(prefix))
+        return [name for name in names if UNIQUE_NAME.fullmatch(name.removeprefix(prefix))]
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything within the folder fits a glob pattern."""
+        return bool(self._fs.globStatus(self._at(pattern)))
+
+    def modified(self, name: str) -> datetime:
+        """When a file was last written."""
+        return datetime.fromtimestamp(self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000, UTC)
+
+    def files(self, name: str) -> list[File]:
+        """The files at any depth under the subfolder ``name`` that are named as a write names them."""
+        found = []
+        for entry in self._fs.listStatus(self._at(name)):
+            child = entry.getPath().getName()
+            if entry.isDirectory():
+                found += self.files(f"{name}/{child}")
+            elif WRITTEN_FILE.fullmatch(child):
+                modified = datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC)
+                found.append(File(f"{name}/{child}", entry.getLen(), modified))
+        return found
+
+    def claim(self, prefix: str) -> str:
+        """The name for a new subfolder, which this process is about to write."""
+        name = prefix + unique_name()
+        _claimed.add(f"{self.path}/{name}")
+        return name
+
+    def has_claimed(self, name: str) -> bool:
+        """Whether ``name`` is, or lies in, a subfolder that this process wrote."""
+        parts = name.split("/")
+        return f"{self.path}/{parts[0]}" in _claimed and ".." not in parts
+
+    def release(self, name: str) -> None:
+        """Remove the written files under a folder that this process wrote, and the folders that this empties."""
+        if not self.has_claimed(name):
+            raise PermissionError(f"{self.path}/{name} was not written by this run")
+        for file in self.files(name):
+            self._fs.delete(self._at(file.name), False)
+        self._prune(name.partition("/")[0])
+
+    def _prune(self, name: str) -> None:
+        for child in self.subfolders(name):
+            self._prune(f"{name}/{child}")
+        if all(entry.getPath().getName() == "_SUCCESS" for entry in self._fs.listStatus(self._at(name))):
+            self._fs.delete(self._at(f"{name}/_SUCCESS"), False)
+            self._fs.delete(self._at(name), False)
+
     def change_suffix(self, old: str, new: str) -> None:
         """Give the files that a write has just put here the suffix of their format."""
         for entry in self._fs.listStatus(self._at()):
@@ -97,6 +165,18 @@ class Versions:
                 absent = middle
         return present, self._folder.read_json(self._name(present)) if present else {}
 
+    def last_published(self) -> datetime | None:
+        """When the newest version appeared, if there is one."""
+        number, _ = self.latest()
+        return self._folder.modified(self._name(number)) if number else None
+
+    def current_since(self, moment: datetime) -> Iterator[dict]:
+        """The content of each version that was the newest at some time from ``moment`` on."""
+        for number in range(self.latest()[0], 0, -1):
+            yield self._folder.read_json(self._name(number))
+            if self._folder.modified(self._name(number)) <= moment:
+                return
+
     def publish(self, after: int, content: dict) -> None:
         """Add the version that follows ``after``. It fails if someone else already has."""
         self._folder.publish_json(self._name(after + 1), content)
@@ -105,7 +185,7 @@ class Versions:
 @contextmanager
 def new_build(spark: SparkSession, path: str) -> Iterator[str]:
     """A new folder for an export under ``path``, which takes the earlier one's place once complete."""
-    versions, name = Versions(spark, path), f"build={unique_name()}"
+    versions, name = Versions(spark, path), Folder(spark, path).claim("build=")
     number, _ = versions.latest()
     yield f"{path}/{name}"
     versions.publish(number, {"build": name})

@@ -6,12 +6,13 @@ that moment loses the date. Here every write goes to a new folder instead::
     <store>/write=<id>/<date column>=<date>/part-*.parquet
     <store>/_versions/<number>.json
 
-and becomes visible when a small version file lists its folders. Files are never changed or
-deleted, so a DataFrame keeps reading the version it started with, even when Spark recomputes it
-after losing an executor. A store has one writer at a time.
+and becomes visible when a small version file lists its folders. A write may replace only some key
+buckets of a date; the version file then hides those buckets in the date's older folders. Files are
+never changed, so a DataFrame keeps reading the version it started with, even when Spark recomputes
+it after losing an executor. A store has one writer at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
@@ -22,15 +23,21 @@ from pyspark.sql.types import StructType
 from hindscore.functions.times import among_dates, on_dates, utc_date
 from hindscore.operators.frames import distinct_dates, empty_frame
 from hindscore.session import cached
-from hindscore.sources.folder import Folder, Versions, unique_name
+from hindscore.sources.buckets import ALL_BUCKETS, Scope, in_buckets, rebalanced, scope_of
+from hindscore.sources.folder import Folder, Versions
+
+# A date with more folders has its smaller half merged, so that streams do not slow every later read.
+MAX_FOLDERS_PER_DATE = 16
+ADOPTED = "adopted"
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a store arranges its rows.
 
-    ``key`` is the sort order of the files and what an upsert matches within a date. ``dated_by`` names
-    the instant whose UTC date fills ``date_column``; without it, rows bring their own date.
+    ``key`` is the sort order of the files and what an upsert matches within a date. Its first column
+    gives a row's bucket. ``dated_by`` names the instant whose UTC date fills ``date_column``; without
+    it, rows bring their own date.
     """
 
     schema: StructType
@@ -52,10 +59,14 @@ class Layout:
 
 
 class Batch(NamedTuple):
-    """One micro-batch of a named stream. A store takes each batch once, however often it is replayed."""
+    """One micro-batch of a named stream. A store takes each batch once, however often it is replayed.
+
+    Numbers start again with every new checkpoint, so they mean something only with its ``checkpoint_id``.
+    """
 
     stream: str
     number: int
+    checkpoint_id: str = ""
 
 
 @dataclass(frozen=True)
@@ -68,46 +79,60 @@ class Written:
 
 @dataclass
 class _Version:
-    """The writes that make up each date, how much of the adopted table they hide, and stream progress."""
+    """The writes that make up each date, how much of them and of the adopted table counts, and stream progress."""
 
     writes: dict[str, list[str]] = field(default_factory=dict)
+    visible: dict[str, dict[str, int]] = field(default_factory=dict)
     replaced_dates: list[str] = field(default_factory=list)
     replaced_all: bool = False
     batches: dict[str, int] = field(default_factory=dict)
+    checkpoints: dict[str, str] = field(default_factory=dict)
 
-    def clear(self, dates: Collection[date]) -> None:
-        days = {day.isoformat() for day in dates}
-        self.writes = {day: names for day, names in self.writes.items() if day not in days}
-        self.replaced_dates = sorted(days.union(self.replaced_dates))
+    def buckets(self, day: str, name: str) -> int:
+        return self.visible.get(day, {}).get(name, ALL_BUCKETS)
 
-    def add(self, name: str, dates: Collection[date]) -> None:
-        for day in dates:
-            self.writes.setdefault(day.isoformat(), []).append(name)
+    def show(self, day: str, name: str, buckets: int) -> None:
+        """Let a write count for these buckets of a date. With none, it no longer belongs to the date."""
+        names = [other for other in self.writes.pop(day, []) if other != name]
+        partial = {other: kept for other, kept in self.visible.pop(day, {}).items() if other != name}
+        if 0 < buckets < ALL_BUCKETS:
+            partial[name] = buckets
+        if name != ADOPTED and buckets:
+            names.append(name)
+        if name == ADOPTED and not buckets:
+            self.replaced_dates = sorted({day, *self.replaced_dates})
+        self.writes.update({day: names} if names else {})
+        self.visible.update({day: partial} if partial else {})
 
 
 class DatedStore:
     """A table at ``path``.
 
     ``adopted`` is an existing table that the store starts as. It is read in place and never
-    changed; dates that the store replaces hide its rows.
+    changed; what the store replaces hides its rows.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, adopted: DataFrame | None = None):
         self.spark = spark
         self.layout = layout
-        self._folder = Folder(spark, path)
-        self._versions = Versions(spark, path)
+        self.folder = Folder(spark, path)
+        self.versions = Versions(spark, path)
         self._adopted = adopted
 
-    def read(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The current rows, of all dates or only the given ones. A missing store is empty."""
+    def read(self, dates: Collection[date] | Scope | None = None) -> DataFrame:
+        """The current rows: all, those of some dates, or those of a scope. A missing store is empty."""
         _, version = self._current()
-        own = self._scan(self._folders(version, dates))
+        days = sorted(version.writes if dates is None else {day.isoformat() for day in dates})
+        rows = self._scan([(day, name) for day in days for name in version.writes.get(day, ())], version)
         adopted = self._adopted_rows(version, dates)
-        return own if adopted is None else own.unionByName(adopted)
+        if adopted is not None:
+            rows = rows.unionByName(adopted)
+        if dates and isinstance(dates, Mapping):
+            rows = rows.where(in_buckets(self.layout.key[0], dates, self.layout.date_column))
+        return rows
 
     def dates(self, among: Collection[date] | None = None) -> list[date]:
-        """The dates that have a row, of all or ``among`` the given ones."""
+        """The dates that hold data, of all or ``among`` the given ones."""
         _, version = self._current()
         found = {date.fromisoformat(day) for day in version.writes}
         adopted = self._adopted_rows(version, among)
@@ -115,119 +140,156 @@ class DatedStore:
             found.update(distinct_dates(adopted, self.layout.date_column))
         return sorted(found if among is None else found.intersection(among))
 
+    def scope_of(self, rows: DataFrame) -> Scope:
+        """The buckets of each date that ``rows`` fall into."""
+        layout = self.layout
+        return scope_of(rows, utc_date(layout.dated_by) if layout.dated_by else layout.date_column, layout.key[0])
+
+    def check_checkpoint(self, batch: Batch) -> None:
+        """Raise a ``ValueError`` if the batch's stream has written here under another checkpoint."""
+        if self._current()[1].checkpoints.get(batch.stream, batch.checkpoint_id) != batch.checkpoint_id:
+            raise ValueError(
+                f"{self.folder.path} was filled by the stream '{batch.stream}' under another checkpoint, so input "
+                "could be lost or counted twice; restore that checkpoint, or replay into a new warehouse"
+            )
+
     def append(self, rows: DataFrame, *, batch: Batch | None = None) -> Written:
         """Add rows."""
-        number, version = self._current()
-        name, dates = self._write(rows, version, batch)
-        if dates:
-            version.add(name, dates)
-            self._publish(number, version, batch)
-        return self._written(name, dates)
-
-    def replace_dates(
-        self,
-        rows: DataFrame,
-        *,
-        also_clear: Collection[date] = (),
-        batch: Batch | None = None,
-        cluster: bool = False,
-    ) -> Written:
+        return self._change(rows, {}, batch)
+
+    def replace_dates(self, rows: DataFrame, *, also_clear: Collection[date] = (), cluster: bool = False) -> Written:
         """Replace each date that ``rows`` has, and those of ``also_clear`` even if it has none.
 
         ``cluster`` gives every file its own range of keys, at the cost of a sampling pass.
         """
-        number, version = self._current()
-        name, dates = self._write(rows, version, batch, cluster)
-        if name and (dates or also_clear):
-            version.clear([*dates, *also_clear])
-            version.add(name, dates)
-            self._publish(number, version, batch)
-        return self._written(name, dates)
+        return self._change(rows, dict.fromkeys(also_clear, ALL_BUCKETS), whole_dates=True, cluster=cluster)
+
+    def replace_scope(self, rows: DataFrame, scope: Scope, *, batch: Batch | None = None) -> Written:
+        """Make ``rows``, which must lie within ``scope``, all that the scope holds. Nothing else is written."""
+        return self._change(rows, scope, batch) if scope else Written([], self._scan([]))
 
     def replace_all(self, rows: DataFrame) -> Written:
         """Make ``rows`` the store's whole content."""
         number, previous = self._current()
-        version = _Version(replaced_all=True, batches=previous.batches)
-        name, dates = self._write(rows, version)
-        version.add(name, dates)
-        self._publish(number, version)
-        return self._written(name, dates)
+        version = _Version(replaced_all=True, batches=previous.batches, checkpoints=previous.checkpoints)
+        name, dates = self._write(rows)
+        for day in dates:
+            version.show(day.isoformat(), name, ALL_BUCKETS)
+        self.versions.publish(number, asdict(version))
+        return Written(dates, self._scan((day.isoformat(), name) for day in dates))
 
-    def upsert(self, rows: DataFrame, dates: Collection[date] | None = None) -> list[date]:
-        """Replace stored rows that have the date and key of a new row, and add the other new rows.
+    def upsert(self, rows: DataFrame, within: Collection[date] | Scope | None = None) -> list[date]:
+        """Replace stored rows that have the date and key of a new row, add the other new rows, and give their dates.
 
-        Only the dates of the new rows are read and rewritten, and these are returned. A caller
-        that knows them can save a pass by naming them as ``dates``; rows of other dates are ignored.
+        Only the buckets of the new rows are rewritten. A caller can save a pass by naming that scope,
+        or whole dates, as ``within``; rows of other dates are then ignored.
         """
-        rows, day = self.layout.conform(rows), self.layout.date_column
-        if dates is None:
+        rows = self.layout.conform(rows)
+        if within is None:
             with cached(rows):
-                return self.upsert(rows, distinct_dates(rows, day))
-        if dates:
-            survivors = self.read(dates).join(rows, [day, *self.layout.key], "left_anti")
-            self.replace_dates(survivors.unionByName(rows.where(self.layout.on(dates))))
+                return self.upsert(rows, self.scope_of(rows))
+        survivors = self.read(within).join(rows, [self.layout.date_column, *self.layout.key], "left_anti")
+        scope = within if isinstance(within, Mapping) else dict.fromkeys(within, ALL_BUCKETS)
+        self.replace_scope(survivors.unionByName(rows.where(self.layout.on(within))), scope)
+        return sorted(within)
+
+    def drop_hidden_rows(self) -> list[date]:
+        """Rewrite the dates of which only some buckets were replaced, so that their old folders fall out of use."""
+        dates = [date.fromisoformat(day) for day in self._current()[1].visible]
+        self.replace_scope(self.read(dates), dict.fromkeys(dates, ALL_BUCKETS))
         return sorted(dates)
 
+    def folders_on_disk(self) -> dict[str, tuple[str, str]]:
+        """The date and write of every data folder, in use or not, by its name within the store."""
+        return {
+            f"{write}/{child}": (child.partition("=")[2], write.removeprefix("write="))
+            for write in self.folder.unique_subfolders("write=")
+            for child in self.folder.subfolders(write)
+            if child.startswith(f"{self.layout.date_column}=")
+        }
+
+    def rows_on_disk(self) -> DataFrame:
+        """The rows of all the store's own files, in use or not."""
+        return self._scan(self.folders_on_disk().values())
+
     def _current(self) -> tuple[int, _Version]:
-        number, content = self._versions.latest()
+        number, content = self.versions.latest()
         return number, _Version(**content)
 
-    def _publish(self, after: int, version: _Version, batch: Batch | None = None) -> None:
+    def _change(
+        self, rows: DataFrame, scope: Scope, batch: Batch | None = None, whole_dates=False, cluster=False
+    ) -> Written:
+        """Store ``rows``, and in the same version hide ``scope`` in all that was there before."""
+        number, version = self._current()
         if batch:
-            version.batches[batch.stream] = batch.number
-        self._versions.publish(after, asdict(version))
-
-    def _write(
-        self, rows: DataFrame, version: _Version, batch: Batch | None = None, cluster: bool = False
-    ) -> tuple[str | None, list[date]]:
-        """Write a new folder and give its name and dates; none for a batch already taken."""
-        if batch and batch.number <= version.batches.get(batch.stream, -1):
-            return None, []
-        day, name = self.layout.date_column, unique_name()
-        order = [day, *self.layout.key]
-        rows = self.layout.conform(rows)
-        # Rebalancing merges small dates into few files and splits a large date over many tasks.
-        spread = rows.repartitionByRange(*order) if cluster else rows.hint("rebalance", day)
-        spread.sortWithinPartitions(*order).write.partitionBy(day).parquet(f"{self._folder.path}/write={name}")
-        children = self._folder.subfolders(f"write={name}")
-        return name, [date.fromisoformat(child.split("=")[1]) for child in children if "=" in child]
-
-    def _written(self, name: str | None, dates: list[date]) -> Written:
-        return Written(dates, self._scan([self._folder_of(name, day) for day in dates]))
-
-    def _folder_of(self, name: str, day: date | str) -> str:
-        return f"{self._folder.path}/write={name}/{self.layout.date_column}={day}"
-
-    def _folders(self, version: _Version, dates: Collection[date] | None = None) -> list[str]:
-        days = version.writes if dates is None else {day.isoformat() for day in dates}
-        return [self._folder_of(name, day) for day in sorted(days) for name in version.writes.get(day, ())]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, self.layout.schema)
-        reader = self.spark.read.schema(self.layout.schema).option("basePath", self._folder.path)
-        return reader.parquet(*folders).select(*self.layout.schema.names)
+            self.check_checkpoint(batch)
+            if batch.number <= version.batches.get(batch.stream, -1):
+                return Written([], self._scan([]))
+        name, dates = self._write(rows, cluster)
+        scope = {**scope, **dict.fromkeys(dates if whole_dates else [], ALL_BUCKETS)}
+        if dates or scope:
+            for day, buckets in ((day.isoformat(), buckets) for day, buckets in scope.items()):
+                adopted = [ADOPTED] if self._adopted is not None and day not in version.replaced_dates else []
+                for older in [*version.writes.get(day, ()), *adopted]:
+                    version.show(day, older, version.buckets(day, older) & ~buckets)
+            for day in dates:
+                version.show(day.isoformat(), name, scope.get(day, ALL_BUCKETS))
+            if batch:
+                version.batches[batch.stream], version.checkpoints[batch.stream] = batch.number, batch.checkpoint_id
+            self.versions.publish(number, asdict(version))
+            self._merge_small_folders(number + 1, version)
+        return Written(dates, self._scan((day.isoformat(), name) for day in dates))
+
+    def _merge_small_folders(self, number: int, version: _Version) -> None:
+        def weight(place: tuple[str, str]) -> int:
+            return sum(file.n_bytes for file in self.folder.files(self._name_of(*place)))
+
+        crowded = [day for day, names in version.writes.items() if len(names) > MAX_FOLDERS_PER_DATE]
+        ranked = (sorted(((day, name) for name in version.writes[day]), key=weight) for day in crowded)
+        small = [place for places in ranked for place in places[: -MAX_FOLDERS_PER_DATE // 2]]
+        if small:
+            merged, dates = self._write(self._scan(small, version))
+            held = dict.fromkeys(crowded, 0)
+            for day, name in small:
+                held[day] |= version.buckets(day, name)
+                version.show(day, name, 0)
+            for day in map(date.isoformat, dates):
+                version.show(day, merged, held[day])
+            self.versions.publish(number, asdict(version))
+
+    def _write(self, rows: DataFrame, cluster: bool = False) -> tuple[str, list[date]]:
+        """Write a new folder, and give its name and dates."""
+        day, write = self.layout.date_column, self.folder.claim("write=")
+        order, rows = [day, *self.layout.key], self.layout.conform(rows)
+        spread = rows.repartitionByRange(*order) if cluster else rebalanced(rows, day, self.layout.key[0])
+        spread.sortWithinPartitions(*order).write.partitionBy(day).parquet(f"{self.folder.path}/{write}")
+        children = (child.partition("=")[2] for child in self.folder.subfolders(write))
+        return write.removeprefix("write="), [date.fromisoformat(child) for child in children if child]
+
+    def _name_of(self, day: str, name: str) -> str:
+        return f"write={name}/{self.layout.date_column}={day}"
+
+    def _scan(self, places: Iterable[tuple[str, str]], version: _Version | None = None) -> DataFrame:
+        """The rows of some dates' writes, less those that ``version`` hides."""
+        places, layout = list(places), self.layout
+        if not places:
+            return empty_frame(self.spark, layout.schema)
+        reader = self.spark.read.schema(layout.schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*(f"{self.folder.path}/{self._name_of(*place)}" for place in places))
+        visible = version.visible if version else {}
+        partial = {date.fromisoformat(day): visible[day] for day, _ in places if day in visible}
+        return self._unhidden(rows, partial, "write").select(*layout.schema.names)
+
+    def _unhidden(self, rows: DataFrame, partial: Mapping, *chosen_by: str) -> DataFrame:
+        if not partial:
+            return rows
+        shown = in_buckets(self.layout.key[0], partial, self.layout.date_column, *chosen_by)
+        return rows.where(~shown.eqNullSafe(False))
 
     def _adopted_rows(self, version: _Version, dates: Collection[date] | None) -> DataFrame | None:
         if self._adopted is None or version.replaced_all:
             return None
         hidden = {date.fromisoformat(day) for day in version.replaced_dates}
-        visible = ~self.layout.on(hidden) if dates is None else self.layout.on(set(dates) - hidden)
-        return self.layout.conform(self._adopted.where(visible))
-
-
-def unused_folders(spark: SparkSession, path: str) -> list[str]:
-    """The data folders that no store at or under ``path`` reads: replaced dates and unfinished writes."""
-    folder = Folder(spark, path)
-    children = folder.subfolders()
-    writes = [name for name in children if name.startswith("write=")]
-    if not writes:
-        stores = [name for name in children if not name.startswith("_")]
-        return [unused for name in stores for unused in unused_folders(spark, f"{path}/{name}")]
-    version = _Version(**Versions(spark, path).latest()[1])
-    return [
-        f"{path}/{write}/{child}"
-        for write in writes
-        for child in folder.subfolders(write)
-        if write.removeprefix("write=") not in version.writes.get(child.partition("=")[2], ())
-    ]
+        shown = ~self.layout.on(hidden) if dates is None else self.layout.on(set(dates) - hidden)
+        partial = {date.fromisoformat(day): kept[ADOPTED] for day, kept in version.visible.items() if ADOPTED in kept}
+        return self._unhidden(self.layout.conform(self._adopted.where(shown)), partial)

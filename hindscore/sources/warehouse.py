@@ -10,53 +10,14 @@ from hindscore import schemas
 from hindscore.config import BUCKET_EDGES
 from hindscore.operators.frames import empty_frame
 from hindscore.operators.vendor_csv import captured_on, file_lines, morning_captures, morning_lines
-from hindscore.schemas import BYTES, CAPTURE_KEY, DATE, INSTANT, LONG, TEXT, columns, extended
+from hindscore.schemas import CAPTURE_KEY
 from hindscore.session import apply_defaults, scratch_folder
 from hindscore.sources.folder import Folder, Versions
-from hindscore.sources.store import DatedStore, Layout, unused_folders
+from hindscore.sources.layouts import LAYOUTS, LIVE_LAYOUTS
+from hindscore.sources.store import DatedStore
 from hindscore.sources.tables import Tables, read_table
 
-_VENDOR_FILE = columns(feed_id=LONG, capture_date=DATE, file_name=TEXT, n_bytes=LONG, sha256=TEXT, content=BYTES)
-
-LAYOUTS = {
-    "forecast_hourly": Layout(
-        extended(schemas.FORECAST_HOURLY, snapshot_date=DATE),
-        "snapshot_date",
-        key=(*schemas.SNAPSHOT_KEY, "valid_ts_utc"),
-        dated_by="snapshot_ts_utc",
-    ),
-    "observed_hourly": Layout(
-        extended(schemas.OBSERVED_HOURLY, asos_date=DATE),
-        "asos_date",
-        key=tuple(schemas.ZONE_HOUR),
-        dated_by="valid_ts_utc",
-    ),
-    "score_detail": Layout(schemas.SCORE_DETAIL, "asos_date", key=tuple(schemas.ZONE_HOUR)),
-    "daily_scores": Layout(schemas.DAILY_SCORES, "asos_date", key=tuple(schemas.SERIES_KEY)),
-    "vendor_captures": Layout(_VENDOR_FILE, "capture_date", key=("feed_id",)),
-    "vendor_last_seen": Layout(
-        columns(feed_id=LONG, capture_date=DATE, seen_ts=INSTANT, sighting_id=LONG),
-        "capture_date",
-        key=("feed_id",),
-    ),
-    "vendor_mail": Layout(
-        extended(_VENDOR_FILE, half=TEXT, delivery_id=LONG, n_deliveries=LONG),
-        "capture_date",
-        key=("feed_id", "file_name"),
-    ),
-    "quarantine/documents": Layout(
-        extended(schemas.FORECAST_DOCUMENTS, reason=TEXT, snapshot_date=DATE),
-        "snapshot_date",
-        key=tuple(schemas.SNAPSHOT_KEY),
-        dated_by="snapshot_ts_utc",
-    ),
-    "quarantine/station_files": Layout(
-        extended(schemas.STATION_FILES, reason=TEXT), "obs_date", key=("icao", "fetch_id")
-    ),
-    "quarantine/vendor_files": Layout(
-        extended(_VENDOR_FILE, reason=TEXT), "capture_date", key=("feed_id", "sha256")
-    ),
-}
+STORES = LAYOUTS | LIVE_LAYOUTS
 
 ADOPTABLE = ("forecast_hourly", "observed_hourly", "daily_scores", "vendor_raw")
 ADOPTION_FILE = "adopted.json"
@@ -93,9 +54,9 @@ class Warehouse:
         root = scratch_folder(tables.spark, "warehouse")
         return cls.create(tables.spark, root, {name: tables.path(name) for name in adopt})
 
-    def store(self, name: str, layout: Layout | None = None) -> DatedStore:
-        """One of the standard stores, or a store of the caller's own ``layout``."""
-        return DatedStore(self.spark, f"{self.root}/{name}", layout or LAYOUTS[name], self._adopted(name))
+    def store(self, name: str) -> DatedStore:
+        """One of the ``STORES``."""
+        return DatedStore(self.spark, f"{self.root}/{name}", STORES[name], self._adopted(name))
 
     @cached_property
     def history(self) -> DatedStore:
@@ -107,6 +68,11 @@ class Warehouse:
         """The observed temperature of each zone and hour."""
         return self.store("observed_hourly")
 
+    @cached_property
+    def live_truth(self) -> DatedStore:
+        """Provisional truth from the live feed, kept apart so that it can never replace the archive's."""
+        return self.store("live/truth")
+
     @cached_property
     def detail(self) -> DatedStore:
         """Every scored pair of forecast and truth."""
@@ -145,10 +111,6 @@ class Warehouse:
         stored = self.captures.read(dates).select(*CAPTURE_KEY)
         return morning_captures(self._split_lines(dates)).unionByName(stored).distinct()
 
-    def unused_folders(self) -> list[str]:
-        """The folders that no store reads any more. They can be expired once no job is running."""
-        return unused_folders(self.spark, self.root)
-
     def _adopted(self, name: str) -> DataFrame | None:
         path = self._adopted_paths.get(name)
         return read_table(self.spark, name, path) if path else None

@@ -2,6 +2,5 @@
 
 Readings and snapshots can come days late and must still count, so no watermark could ever release
 Spark's own state. The streams keep their state in date-partitioned stores instead: a micro-batch
-reads and rewrites only the dates that it touches, and old dates cost nothing until they are needed.
-Only the alarms, which follow arrival times, can use a watermark.
+rewrites only the key buckets that it touches on each date, and old dates cost nothing until needed.
 """

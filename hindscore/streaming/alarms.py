@@ -1,45 +1,50 @@
-"""An alarm for stations that stop reporting, raised while there is still time to fetch their archive."""
+"""Alarms for stations that stop reporting, raised while there is still time to fetch their archive."""
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hindscore.functions.times import instant, minutes_between, utc_date
 from hindscore.operators.health import MAX_SILENCE_MIN
-from hindscore.schemas import DATE, INSTANT, LONG, TEXT, columns
-from hindscore.sources.store import Layout
+from hindscore.operators.ordering import merge_runs
+from hindscore.sources.store import Batch
 from hindscore.sources.warehouse import Warehouse
 from hindscore.streaming.runner import start
 
-# How far the live feed's rows may be out of order by their arrival time.
-MAX_DISORDER_MIN = 10
 
-SILENCES = Layout(
-    columns(icao=TEXT, active_since=INSTANT, last_heard=INSTANT, n_rows=LONG, silent_date=DATE),
-    "silent_date",
-    key=("icao", "last_heard"),
-    dated_by="last_heard",
-)
+def stream_station_silence(observations: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep each station's runs of activity per date, by the arrival times of its rows.
 
+    Rows may be delivered in any order. A late one extends a run, or joins two and so withdraws an alarm.
+    """
+    runs = warehouse.store("live/station_runs")
 
-def stream_station_silence(observations: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append an alarm once the feed has run for 90 minutes past a station's last row.
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        arrivals = rows.groupBy("icao", F.col("arrived_ts").alias("run_start")).agg(F.count("*").alias("n_rows"))
+        spans = runs.layout.conform(arrivals.withColumn("run_end", F.col("run_start")))
+        scope = runs.scope_of(spans)
+        merged = merge_runs(runs.read(scope).unionByName(spans), ["icao", "arrival_date"], MAX_SILENCE_MIN)
+        runs.replace_scope(merged, scope, batch=batch)
+
+    return start(observations, warehouse, "silence", apply, every, counting=[runs])
+
+
+def station_silences(warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """One alarm for each time that a station sent nothing for more than 90 minutes.
 
-    Arrival times, unlike reading times, come nearly in order. A watermark on them closes each
-    station's session of activity, so Spark holds only the open session of each station.
+    ``heard_again`` is null while the silence lasts, and ``silent_min`` then runs up to ``as_of``. The
+    clock is the caller's, so a stop of the whole feed raises an alarm for every station.
     """
-    alarms = warehouse.store("live/station_silences", SILENCES)
-    closed_sessions = (
-        observations.withWatermark("arrived_ts", f"{MAX_DISORDER_MIN} minutes")
-        .groupBy("icao", F.session_window("arrived_ts", f"{MAX_SILENCE_MIN} minutes"))
-        .agg(
-            F.min("arrived_ts").alias("active_since"),
-            F.max("arrived_ts").alias("last_heard"),
-            F.count("*").alias("n_rows"),
-        )
-    )
-    return start(closed_sessions, warehouse, "silence", lambda rows, _: alarms.upsert(rows), every)
-
-
-def station_silences(warehouse: Warehouse) -> DataFrame:
-    """The alarms raised so far."""
-    return warehouse.store("live/station_silences", SILENCES).read()
+    sessions = merge_runs(warehouse.store("live/station_runs").read().drop("arrival_date"), ["icao"], MAX_SILENCE_MIN)
+    heard_again = F.lead("run_start").over(Window.partitionBy("icao").orderBy("run_start"))
+    return sessions.select(
+        "icao",
+        F.col("run_start").alias("active_since"),
+        F.col("run_end").alias("last_heard"),
+        "n_rows",
+        utc_date("run_end").alias("silent_date"),
+        heard_again.alias("heard_again"),
+        minutes_between("run_end", F.coalesce(heard_again, instant(as_of))).alias("silent_min"),
+    ).where(F.col("silent_min") > MAX_SILENCE_MIN)

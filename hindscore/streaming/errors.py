@@ -4,48 +4,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hindscore.functions.times import utc_date
 from hindscore.operators import scoring
 from hindscore.operators.truth import known_truth
-from hindscore.schemas import DATE, DOUBLE, INSTANT, TEXT, ZONE_HOUR, columns
+from hindscore.schemas import ZONE_HOUR
 from hindscore.session import cached
-from hindscore.sources.store import Batch, Layout
-from hindscore.sources.warehouse import LAYOUTS, Warehouse
+from hindscore.sources.store import Batch
+from hindscore.sources.warehouse import Warehouse
 from hindscore.streaming.runner import start
 
 FORECAST = [*ZONE_HOUR, "snapshot_ts_utc", "forecast_tmpf", "source"]
 
 
-def _by_hour(**more) -> Layout:
-    schema = columns(zone=TEXT, valid_ts_utc=INSTANT, **more, asos_date=DATE)
-    return Layout(schema, "asos_date", key=tuple(ZONE_HOUR), dated_by="valid_ts_utc")
-
-
-STORES = {
-    "live/errors": LAYOUTS["score_detail"],
-    "live/early_forecasts": _by_hour(snapshot_ts_utc=INSTANT, forecast_tmpf=DOUBLE, source=TEXT),
-    "live/truth_seen": _by_hour(tmpf_observed=DOUBLE),
-}
-
-
 def stream_live_errors(
     history: DataFrame, truth: DataFrame, zones: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
     """Append a pair for each scored public forecast, whichever side comes first and however late.
 
     A batch adds its forecasts joined to all truth so far, and its truth joined to the forecasts
-    that came too early. An hour's first temperature is the one that counts, so no forecast is
-    paired twice.
+    that came too early. Only forecasts of active zones wait, and only until they are paired. An
+    hour's first temperature is the one that counts, so no forecast is paired twice.
     """
-    errors, early, seen = (warehouse.store(name, layout) for name, layout in STORES.items())
+    errors, early, seen = map(warehouse.store, ["live/errors", "live/early_forecasts", "live/truth_seen"])
     forecasts = scoring.bucketed(scoring.with_lead(scoring.public_forecasts(history))).select(*FORECAST)
-    is_forecast = F.isnotnull("forecast_tmpf")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        days = rows.select(is_forecast, utc_date("valid_ts_utc")).distinct().collect()
-        truth_dates = [day for of_forecast, day in days if not of_forecast]
-        old_truth = known_truth(seen.read({day for _, day in days}))
-        new_forecasts = rows.where(is_forecast).select(*FORECAST)
+        old_truth = known_truth(seen.read(seen.scope_of(rows)))
+        new_forecasts = rows.where(F.isnotnull("forecast_tmpf")).select(*FORECAST)
         first_reports = (
             scoring.scorable_truth(rows, zones)
             .groupBy(*ZONE_HOUR)
@@ -53,19 +37,21 @@ def stream_live_errors(
             .join(old_truth, ZONE_HOUR, "left_anti")
         )
         with cached(first_reports) as new_truth:
-            all_truth = old_truth.unionByName(new_truth)
-            pairs = scoring.forecast_errors(new_forecasts, all_truth).unionByName(
-                scoring.forecast_errors(early.read(truth_dates), new_truth)
-            )
+            all_truth, answered = old_truth.unionByName(new_truth), seen.scope_of(new_truth)
+            answered = {day: answered[day] for day in early.dates(answered)}
+            waiting = early.read(answered)
+            pairs = scoring.forecast_errors(new_forecasts, all_truth)
+            unpaired = scoring.in_zones(new_forecasts.join(all_truth, ZONE_HOUR, "left_anti"), zones)
             # In this order, each step of a repeated batch reads what it read the first time.
-            errors.append(pairs, batch=batch)
-            early.append(new_forecasts.join(all_truth, ZONE_HOUR, "left_anti"), batch=batch)
+            errors.append(pairs.unionByName(scoring.forecast_errors(waiting, new_truth)), batch=batch)
+            early.replace_scope(waiting.join(new_truth, ZONE_HOUR, "left_anti"), answered)
+            early.append(unpaired, batch=batch)
             seen.append(new_truth, batch=batch)
 
     both = forecasts.unionByName(known_truth(truth), allowMissingColumns=True)
-    return start(both, warehouse, "errors", apply, every)
+    return start(both, warehouse, "errors", apply, every, counting=[errors, early, seen])
 
 
 def current_errors(warehouse: Warehouse) -> DataFrame:
     """The pairs that ``stream_live_errors`` has appended so far."""
-    return warehouse.store("live/errors", STORES["live/errors"]).read()
+    return warehouse.store("live/errors").read()

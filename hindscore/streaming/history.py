@@ -3,70 +3,41 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
 from hindscore.functions.times import utc_date
 from hindscore.operators import health, spread_state
-from hindscore.operators.frames import distinct_dates
+from hindscore.operators.frames import few_values, narrowed
 from hindscore.operators.history import newest_snapshots, snapshots
-from hindscore.schemas import DATE, INSTANT, LOCATION_HOUR, LONG, SNAPSHOT_KEY, TEXT, columns, extended
+from hindscore.schemas import SNAPSHOT_KEY
 from hindscore.session import cached
-from hindscore.sources.store import Batch, DatedStore, Layout
-from hindscore.sources.warehouse import LAYOUTS, Warehouse
+from hindscore.sources.buckets import scope_of
+from hindscore.sources.store import Batch
+from hindscore.sources.warehouse import Warehouse
 from hindscore.streaming.runner import start
 
-_SNAPSHOT = columns(location_name=TEXT, snapshot_ts_utc=INSTANT, snapshot_date=DATE)
-
-STORES = {
-    "live/latest_forecast": LAYOUTS["forecast_hourly"],
-    "live/spreads": Layout(
-        extended(spread_state.SCHEMA, valid_date=DATE),
-        "valid_date",
-        key=tuple(LOCATION_HOUR),
-        dated_by="valid_ts_utc",
-    ),
-    "live/hours_seen": Layout(
-        extended(_SNAPSHOT, hours=ArrayType(INSTANT)),
-        "snapshot_date",
-        key=tuple(SNAPSHOT_KEY),
-        dated_by="snapshot_ts_utc",
-    ),
-    "live/polls": Layout(_SNAPSHOT, "snapshot_date", key=tuple(SNAPSHOT_KEY), dated_by="snapshot_ts_utc"),
-    "live/polling_runs": Layout(
-        columns(location_name=TEXT, run_start=INSTANT, run_end=INSTANT, n_snapshots=LONG, snapshot_date=DATE),
-        "snapshot_date",
-        key=("location_name", "run_start"),
-        dated_by="run_start",
-    ),
-}
-
-
-def _store(warehouse: Warehouse, name: str) -> DatedStore:
-    return warehouse.store(name, STORES[name])
-
 
 def stream_latest_forecast(history: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each location's newest snapshot, whose rows may be spread over several batches."""
-    current = _store(warehouse, "live/latest_forecast")
+    current = warehouse.store("live/latest_forecast")
 
     def apply(rows: DataFrame, _: Batch) -> None:
-        held = newest_snapshots(current.read()).withColumnRenamed("snapshot_ts_utc", "held")
+        stored = narrowed(current.read(), "location_name", few_values(rows, "location_name"))
+        held = newest_snapshots(stored).withColumnRenamed("snapshot_ts_utc", "held")
         is_current = F.isnull("held") | (F.col("snapshot_ts_utc") >= F.col("held"))
         with cached(newest_snapshots(rows).join(held, "location_name", "left").where(is_current)) as winners:
-            dates = distinct_dates(winners, F.explode(F.array(utc_date("snapshot_ts_utc"), utc_date("held"))))
-            if not dates:
-                return
+            old_and_new = F.explode(F.array(utc_date("held"), utc_date("snapshot_ts_utc")))
+            scope = scope_of(winners, old_and_new, "location_name")
             outdated = winners.where(F.col("snapshot_ts_utc") > F.col("held"))
-            kept = current.read(dates).drop("snapshot_date").join(outdated, "location_name", "left_anti")
+            kept = current.read(scope).drop("snapshot_date").join(outdated, "location_name", "left_anti")
             arrived = rows.join(winners, SNAPSHOT_KEY, "left_semi")
-            current.replace_dates(kept.unionByName(arrived).distinct(), also_clear=dates)
+            current.replace_scope(kept.unionByName(arrived).distinct(), scope)
 
     return start(history, warehouse, "latest", apply, every)
 
 
 def current_forecasts(warehouse: Warehouse) -> DataFrame:
     """The table that ``stream_latest_forecast`` keeps."""
-    return _store(warehouse, "live/latest_forecast").read()
+    return warehouse.store("live/latest_forecast").read()
 
 
 def stream_forecast_stability(
@@ -77,36 +48,35 @@ def stream_forecast_stability(
     Each snapshot's hours are remembered, so that a copy which comes later is not counted as another
     snapshot. They are stored by snapshot date, and a batch looks only at its own dates.
     """
-    spreads, seen = _store(warehouse, "live/spreads"), _store(warehouse, "live/hours_seen")
+    spreads, seen = warehouse.store("live/spreads"), warehouse.store("live/hours_seen")
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        snapshot_dates, valid_dates = rows.agg(
-            F.collect_set(utc_date("snapshot_ts_utc")), F.collect_set(utc_date("valid_ts_utc"))
-        ).first()
-        with cached(spread_state.unseen_hours(rows, seen.read(snapshot_dates))) as unseen:
-            spreads.replace_dates(spread_state.updated(spreads.read(valid_dates), rows, unseen), batch=batch)
+        scope = spreads.scope_of(rows)
+        with cached(spread_state.unseen_hours(rows, seen.read(seen.scope_of(rows)))) as unseen:
+            spreads.replace_scope(spread_state.updated(spreads.read(scope), rows, unseen), scope, batch=batch)
             # Last, so that a batch repeated after a stop still finds its rows unseen.
             seen.append(unseen, batch=batch)
 
-    return start(history, warehouse, "stability", apply, every)
+    return start(history, warehouse, "stability", apply, every, counting=[spreads, seen])
 
 
 def current_stability(warehouse: Warehouse) -> DataFrame:
     """The spread of every hour that two or more snapshots have covered so far."""
-    return spread_state.stability(_store(warehouse, "live/spreads").read())
+    return spread_state.stability(warehouse.store("live/spreads").read())
 
 
 def stream_feed_uptime(history: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Record when each location was polled, and redo the polling runs of the dates touched."""
-    polls, runs = _store(warehouse, "live/polls"), _store(warehouse, "live/polling_runs")
+    """Record when each location was polled, and redo the polling runs of the locations and dates touched."""
+    polls, runs = warehouse.store("live/polls"), warehouse.store("live/polling_runs")
 
     def apply(rows: DataFrame, _: Batch) -> None:
-        dates = polls.upsert(snapshots(rows))
-        runs.replace_dates(health.daily_polling_runs(polls.read(dates)))
+        scope = polls.scope_of(rows)
+        polls.upsert(snapshots(rows), scope)
+        runs.replace_scope(health.daily_polling_runs(polls.read(scope)), scope)
 
     return start(history, warehouse, "uptime", apply, every)
 
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:
     """Each location's sessions of unbroken polling so far, the last of which may still be open."""
-    return health.polling_sessions(_store(warehouse, "live/polling_runs").read().drop("snapshot_date"))
+    return health.polling_sessions(warehouse.store("live/polling_runs").read().drop("snapshot_date"))

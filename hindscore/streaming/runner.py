@@ -1,11 +1,12 @@
 """Run a function on every micro-batch, with progress saved beside the stores that it changes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hindscore.sources.store import Batch
+from hindscore.sources.folder import Folder
+from hindscore.sources.store import Batch, DatedStore
 from hindscore.sources.warehouse import Warehouse
 
 
@@ -15,16 +16,22 @@ def start(
     name: str,
     apply: Callable[[DataFrame, Batch], object],
     every: str | None = None,
+    counting: Sequence[DatedStore] = (),
 ) -> StreamingQuery:
     """Start or resume the stream ``name``.
 
     It runs at an interval such as ``every="10 minutes"``; without one it takes what has arrived
     and ends. After a stop, Spark hands ``apply`` the unfinished batch again under the same number.
+    ``counting`` are the stores in which a repeated row would count twice. If they were filled under
+    another checkpoint, the stream fails before it changes anything.
     """
+    checkpoint = Folder(warehouse.spark, f"{warehouse.root}/_streams/{name}")
+
+    def run(batch_rows: DataFrame, number: int) -> None:
+        batch = Batch(name, number, checkpoint.read_json("metadata")["id"])
+        for store in counting:
+            store.check_checkpoint(batch)
+        apply(batch_rows, batch)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.foreachBatch(lambda batch, number: apply(batch, Batch(name, number)))
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+    return rows.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint.path).trigger(**trigger).start()

@@ -1,57 +1,20 @@
-"""Hourly truth from the live feed of single readings."""
+"""Provisional hourly truth from the live feed of single readings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from hindscore.functions.times import utc_date
-from hindscore.operators import truth
-from hindscore.operators.frames import distinct_dates
-from hindscore.operators.stations import live_readings
-from hindscore.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, columns
-from hindscore.session import cached
-from hindscore.sources.store import Batch, Layout
+from hindscore.plans.truth import add_live_readings
+from hindscore.sources.store import Batch
 from hindscore.sources.warehouse import Warehouse
 from hindscore.streaming.runner import start
 
-LIVE_LABEL = "station_live"
-
-STATION_HOURS = Layout(
-    columns(
-        icao=TEXT,
-        valid_ts_utc=INSTANT,
-        tmpf_observed=DOUBLE,
-        obs_minute_offset=LONG,
-        n_obs_in_window=LONG,
-        obs_date=DATE,
-    ),
-    "obs_date",
-    key=tuple(truth.STATION_HOUR),
-    dated_by="valid_ts_utc",
-)
-
 
 def stream_hourly_truth(
     observations: DataFrame, zones: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Keep all 24 hours of each zone and date with a reading up to date in the truth store.
-
-    A stored hour competes with the new readings as one more candidate, so a late reading corrects
-    it. As in the archive, a reading serves only hours of its own UTC date.
-    """
-    station_hours = warehouse.store("live/station_hours", STATION_HOURS)
+    """Keep ``warehouse.live_truth`` up to date as readings arrive, however late. Archive truth is left alone."""
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        day = utc_date("reading_ts")
-        with cached(live_readings(rows)) as readings:
-            dates = distinct_dates(readings, day)
-            touched = truth.reading_days(readings)
-            candidates = (
-                truth.hour_candidates(readings, within_date=day)
-                .unionByName(truth.empty_hours(touched))
-                .unionByName(station_hours.read(dates).drop("obs_date"))
-            )
-            station_hours.replace_dates(truth.nearest_per_hour(candidates), batch=batch)
-            changed = station_hours.read(dates).join(touched, touched.columns, "left_semi")
-            warehouse.truth.upsert(truth.zone_truth(changed, zones, LIVE_LABEL))
+        add_live_readings(rows, zones, warehouse, batch)
 
-    return start(observations, warehouse, "truth", apply, every)
+    return start(observations, warehouse, "truth", apply, every, counting=[warehouse.store("live/station_hours")])

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from hindscore.operators.dwml import SERIES_ELEMENTS
 from hindscore.queries.zones import ACTIVE_ZONES_SQL
-from hindscore.sources.warehouse import LAYOUTS
+from hindscore.sources.layouts import LAYOUTS
 from tests.support import answer
 
 
@@ -93,6 +93,22 @@ class Document:
             found.setdefault(time, self.key | clocks)[measure] = value
         return list(found.values())
 
+    @property
+    def warnings(self) -> list[dict]:
+        found = [("missing_series", name) for name in SERIES_ELEMENTS.keys() - {one["measure"] for one in self.series}]
+        for one in self.series:
+            lengths = len(one["series_values"]), len(self.layouts.get(one["layout_key"], []))
+            if one["layout_key"] and lengths[0] != lengths[1]:
+                found.append(("length_mismatch", one["measure"], *lengths))
+            known = re.search("knot|m/s|meter|mph|mile", (one["units"] or "mph").lower())
+            if one["measure"] == "wind_speed_mph" and not known:
+                found.append(("unknown_wind_unit", one["units"]))
+        elements = {trim(element.findtext("layout-key")): element for element in self._all("data/time-layout")}
+        for key in self.layouts:
+            if any(trim(start.text) and not xml_time(start.text) for start in elements[key].iter("start-valid-time")):
+                found.append(("bad_time", key))
+        return [self.key | dict(zip(("warning", "subject", "n_values", "n_times"), one)) for one in found]
+
     @property
     def status(self) -> str:
         defects = {

@@ -12,8 +12,9 @@ from hindscore.plans.backfill import backfill
 from hindscore.plans.cycle import run_cycle
 from hindscore.plans.truth import build_truth, scan_readings
 from hindscore.queries.truth import truth_scan
+from hindscore.sources.layouts import LAYOUTS
 from hindscore.sources.tables import Tables
-from hindscore.sources.warehouse import ADOPTABLE, LAYOUTS, Warehouse
+from hindscore.sources.warehouse import ADOPTABLE, Warehouse
 from tests import builders as make
 from tests.support import assert_same_rows, frame, tuples
 
