@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 MPH_PER_KNOT = 1.15077945
 MPH_PER_METRE_PER_SECOND = 2.23694
 
+# The name of a known wind unit contains one of these.
+WIND_UNIT_WORDS = ("knot", "m/s", "meter", "mph", "mile")
+
 
 def celsius_to_fahrenheit(celsius: Column) -> Column:
     """Degrees Celsius as degrees Fahrenheit."""

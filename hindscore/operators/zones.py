@@ -38,6 +38,11 @@ def active_zones(lines: DataFrame) -> DataFrame:
     return last_by(_typed_lines(lines).where(F.isnull("defect")).drop("defect"), ["zone"], "line_no")
 
 
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The number of each line that fails a check, and the ``reason``."""
+    return _typed_lines(lines).where(F.isnotnull("defect")).select("line_no", F.col("defect").alias("reason"))
+
+
 def region_owners(zones: DataFrame) -> DataFrame:
     """The one active zone that each vendor region's rows belong to: the last that names the region."""
     return zones.groupBy("c_region").agg(F.max_by("zone", "line_no").alias("zone"))

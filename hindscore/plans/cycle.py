@@ -22,6 +22,11 @@ class CycleResult:
     truth: TruthResult
     scored_dates: list[date]
 
+    @property
+    def failed(self) -> bool:
+        """Whether a document was rejected or truth is missing. All else was still done."""
+        return self.forecasts.failed > 0 or self.truth.failed
+
 
 def run_cycle(
     warehouse: Warehouse, zones: DataFrame, documents: DataFrame, sightings: DataFrame, station_files: DataFrame

@@ -5,18 +5,19 @@ a bare header. Each file is read whole by one task.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
-from datetime import UTC, datetime
+from collections.abc import Collection, Iterator, Sequence
+from datetime import UTC, date, datetime
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, S3FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hindscore import schemas
 from hindscore.config import HTTP_OK
 from hindscore.functions.times import iso_date, utc_wall_clock
+from hindscore.operators.frames import empty_frame
 from hindscore.operators.ordering import with_position
 from hindscore.operators.vendor_csv import morning_capture_date
 from hindscore.sources.folder import Folder
@@ -32,8 +33,17 @@ DOCUMENT_PATH = (
 # Subfolders of a data folder that hold truth and scores, not snapshots.
 OTHER_TABLE_FOLDERS = ("asos", "scores")
 
+# Hadoop's settings for S3, and what Arrow calls them.
+S3_SETTINGS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 
-def _whole_files(spark: SparkSession, folder: str, pattern: str, as_stream: bool = False) -> DataFrame:
+
+def _whole_files(spark: SparkSession, folder: str | list[str], pattern: str, as_stream: bool = False) -> DataFrame:
     reader = spark.readStream if as_stream else spark.read
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     return reader.load(folder, "binaryFile", schema, pathGlobFilter=pattern, recursiveFileLookup=True)
@@ -57,16 +67,29 @@ def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(*schemas.ZONES.names)
 
 
+def _storage_for_tasks(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
+    """The folder as tasks can write single files to it, with Spark's own settings. Others are a ``ValueError``."""
+    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
+    scheme = urlsplit(folder).scheme or urlsplit(hadoop.get("fs.defaultFS")).scheme
+    if scheme in ("file", "hdfs"):
+        return FileSystem.from_uri(Folder(spark, folder).uri)
+    if scheme != "s3a":
+        raise ValueError(f"documents can be landed on file, hdfs and s3a paths, but not at {folder}")
+    _, bucket, path, *_ = urlsplit(folder)
+    found = (hadoop.get(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.get(f"fs.s3a.{name}") for name in S3_SETTINGS)
+    options = {option: value for option, value in zip(S3_SETTINGS.values(), found) if value}
+    return S3FileSystem(**options), bucket + path.rstrip("/")
+
+
 def land_documents(documents: DataFrame, folder: str) -> int:
     """Save each distinct, successfully fetched document as its own file, and return how many.
 
     Paths are ``location=<percent-encoded name>/date=<UTC date>/snapshot_<HHmmss>Z.xml``. Executors
     write the files and move each into place when it is complete, so a retried task does no harm.
     """
-    root = Folder(documents.sparkSession, folder).uri.replace("s3a://", "s3://")
+    storage, base = _storage_for_tasks(documents.sparkSession, folder)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, base = FileSystem.from_uri(root)
         for batch in batches:
             for parent, name, content in zip(*batch.to_pydict().values()):
                 storage.create_dir(f"{base}/{parent}")
@@ -92,15 +115,34 @@ def land_documents(documents: DataFrame, folder: str) -> int:
     return files.mapInArrow(save, "saved long").agg(F.sum("saved")).first()[0] or 0
 
 
-def read_documents(spark: SparkSession, folder: str, as_stream: bool = False) -> DataFrame:
-    """The XML files laid out as by ``land_documents``, as a table or a stream of forecast documents."""
+def _date_folders(spark: SparkSession, folder: str, dates: Collection[date]) -> list[str]:
+    """Glob patterns for the folders of some dates, at each depth to which long names are continued."""
+    root, locations, patterns = Folder(spark, folder), "location=*", []
+    while dates and root.has_match(locations):
+        patterns.append(f"{locations}/date={{{','.join(map(str, sorted(dates)))}}}")
+        locations += f"{NAME_CONTINUATION}*"
+    return [f"{root.path}/{pattern}" for pattern in patterns if root.has_match(pattern)]
+
+
+def read_documents(
+    spark: SparkSession, folder: str, dates: Collection[date] | None = None, as_stream: bool = False
+) -> DataFrame:
+    """The XML files laid out as by ``land_documents``, as a table or a stream of forecast documents.
+
+    For a table, ``dates`` names the snapshot dates wanted. The files of other dates are not even listed.
+    """
+    if dates is not None and as_stream:
+        raise ValueError("a stream of documents follows all dates")
+    paths = folder if dates is None else _date_folders(spark, folder, dates)
+    if not paths:
+        return empty_frame(spark, schemas.FORECAST_DOCUMENTS)
 
     def group(index: int) -> Column:
         return F.regexp_extract("path", DOCUMENT_PATH, index)
 
     taken = F.format_string("%sT%s:%s:%sZ", *(group(index) for index in range(2, 6)))
     return (
-        _whole_files(spark, folder, "*.xml", as_stream)
+        _whole_files(spark, paths, "*.xml", as_stream)
         .select(
             F.try_url_decode(F.replace(group(1), F.lit(NAME_CONTINUATION))).alias("location_name"),
             taken.try_cast("timestamp").alias("snapshot_ts_utc"),
