@@ -67,12 +67,21 @@ def latest_forecast(history: DataFrame) -> DataFrame:
     )
 
 
-def zone_headline(history: DataFrame) -> DataFrame:
-    """Each location's current conditions: the first hour of its newest snapshot, nulls included."""
-    first_hours = history.groupBy(*SNAPSHOT_KEY).agg(
+def snapshot_summaries(history: DataFrame) -> DataFrame:
+    """Each snapshot as its first hour's row, with its coordinates, its ``n_rows`` and its distinct ``hours``."""
+    return history.groupBy(*SNAPSHOT_KEY).agg(
         F.min("valid_ts_utc").alias("valid_ts_utc"),
         *(F.min_by(name, "valid_ts_utc").alias(name) for name in MEASURES),
+        F.max("lat").alias("lat"),
+        F.max("lon").alias("lon"),
+        F.count("*").alias("n_rows"),
+        F.sort_array(F.collect_set("valid_ts_utc")).alias("hours"),
     )
+
+
+def zone_headline(history: DataFrame) -> DataFrame:
+    """Each location's current conditions: the first hour of its newest snapshot, nulls included."""
+    first_hours = snapshot_summaries(history).select(*SNAPSHOT_KEY, "valid_ts_utc", *MEASURES)
     return last_by(first_hours, ["location_name"], "snapshot_ts_utc")
 
 
@@ -99,8 +108,12 @@ def forecast_drift(history: DataFrame, hour: datetime) -> DataFrame:
 
 def spaghetti_series(history: DataFrame) -> DataFrame:
     """Every row, numbered by snapshot and by hour so that each snapshot can be drawn as a curve."""
-    hours = history.groupBy(*SNAPSHOT_KEY).agg(F.sort_array(F.collect_set("valid_ts_utc")).alias("hours"))
-    numbered = _numbered_snapshots(history)
+    return curve_points(history, snapshot_summaries(history))
+
+
+def curve_points(history: DataFrame, by_snapshot: DataFrame, *keep: str) -> DataFrame:
+    """``spaghetti_series`` from given ``snapshot_summaries``, with any of their columns to ``keep``."""
+    hours, numbered = by_snapshot.select(*SNAPSHOT_KEY, "hours", *keep), _numbered_snapshots(by_snapshot)
     newest = numbered.groupBy("location_name").agg(
         F.max("snapshot_no").alias("snapshot_no"), F.lit(True).alias("is_latest")
     )
@@ -118,6 +131,7 @@ def spaghetti_series(history: DataFrame) -> DataFrame:
         "temp_f",
         "precip_prob_pct",
         F.isnotnull("is_latest").alias("is_latest"),
+        *keep,
     )
 
 

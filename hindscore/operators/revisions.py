@@ -46,39 +46,51 @@ def drift_vs_latest(history: DataFrame) -> DataFrame:
         .agg(_is_revised(), F.max_by("temp_f", "snapshot_ts_utc").alias("latest_temp_f"))
         .where("is_revised")
     )
-    return lookup(history, newest, LOCATION_HOUR).select(
+    return drift_from(history, newest)
+
+
+def drift_from(history: DataFrame, by_hour: DataFrame, *keep: str) -> DataFrame:
+    """Each temperature minus the ``latest_temp_f`` that ``by_hour`` has for it, with its columns to ``keep``."""
+    return lookup(history, by_hour.select(*LOCATION_HOUR, "latest_temp_f", *keep), LOCATION_HOUR).select(
         *LOCATION_HOUR,
         "snapshot_ts_utc",
         "temp_f",
         "latest_temp_f",
         (F.col("temp_f") - F.col("latest_temp_f")).alias("delta_f"),
+        *keep,
     )
 
 
-def forecast_stability(history: DataFrame) -> DataFrame:
-    """The spread of each hour's predictions, for hours that two or more snapshots cover.
+def hour_summaries(history: DataFrame) -> DataFrame:
+    """Per location and hour: the spread of its predictions, its snapshots and rows, and its newest temperature.
 
     Snapshots are counted as a set, which shuffles one row per hour. A distinct count would shuffle
     every row of the history twice.
     """
-    return (
-        history.groupBy(*LOCATION_HOUR)
-        .agg(
-            *_ranges(),
-            F.stddev_samp("temp_f").alias("temp_std"),
-            F.size(F.collect_set("snapshot_ts_utc")).cast("bigint").alias("n_snaps"),
-        )
-        .where(F.col("n_snaps") >= 2)
+    return history.groupBy(*LOCATION_HOUR).agg(
+        *_ranges(),
+        F.stddev_samp("temp_f").alias("temp_std"),
+        F.size(F.collect_set("snapshot_ts_utc")).cast("bigint").alias("n_snaps"),
+        F.count("*").alias("n_rows"),
+        F.max_by("temp_f", "snapshot_ts_utc").alias("latest_temp_f"),
     )
 
 
+def forecast_stability(history: DataFrame) -> DataFrame:
+    """The spread of each hour's predictions, for hours that two or more snapshots cover."""
+    return hour_summaries(history).where(F.col("n_snaps") >= 2).drop("n_rows", "latest_temp_f")
+
+
 def stability_curve(history: DataFrame) -> DataFrame:
     """Each location's mean spreads by the longest lead time at which an hour was predicted."""
+    return spreads_by_lead(history.groupBy(*LOCATION_HOUR).agg(_is_revised(), *_ranges()).where("is_revised"))
+
+
+def spreads_by_lead(spreads: DataFrame) -> DataFrame:
+    """``stability_curve`` from the given spreads of the revised hours."""
     bin_start = F.floor(F.col("max_leadtime") / CURVE_BIN_H) * CURVE_BIN_H
     return (
-        history.groupBy(*LOCATION_HOUR)
-        .agg(_is_revised(), *_ranges())
-        .where(F.col("is_revised") & (F.col("max_leadtime") >= 0))
+        spreads.where(F.col("max_leadtime") >= 0)
         .groupBy("location_name", bin_start.alias("leadtime_bucket"))
         .agg(*(F.avg(name).alias(f"avg_{name}") for name in SPREADS), F.count("*").alias("n"))
     )

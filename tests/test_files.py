@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from hindscore.operators.zone_reports import SERIES
+from hindscore.operators.zone_reports import SERIES, report_index, report_records, summaries, zone_reports
 from hindscore.operators.zones import zone_statuses
 from hindscore.plans import exports
 from hindscore.plans.views import run_sql
@@ -39,7 +39,7 @@ def put(path: Path, content: bytes) -> Path:
 
 
 def json_lines(folder: str) -> list[dict]:
-    documents = [json.loads(line) for file in Path(folder).glob("*.json") for line in file.read_bytes().splitlines()]
+    documents = [json.loads(line) for file in Path(folder).rglob("*.json") for line in file.read_bytes().splitlines()]
     return sorted(documents, key=lambda document: document["part"])
 
 
@@ -70,6 +70,28 @@ def test_documents_come_back_exactly_whatever_their_name(spark, tmp_path):
     assert_same_rows(landed.read_documents(spark, folder), frame(spark, "forecast_documents", rows))
 
 
+def test_only_the_wanted_dates_of_landed_documents_are_listed(spark, tmp_path):
+    rows = [make.document(name, f"2024-11-0{day} 06:00", "<a/>") for name in ("a,{b}", "é" * 300) for day in (3, 4, 5)]
+    landed.land_documents(frame(spark, "forecast_documents", rows), str(tmp_path))
+    found = landed.read_documents(spark, str(tmp_path), [date(2024, 11, 3), date(2024, 11, 5), date(2024, 11, 9)])
+    assert len(found.inputFiles()) == 4
+    assert_same_rows(found, frame(spark, "forecast_documents", [rows[index] for index in (0, 2, 3, 5)]))
+    assert landed.read_documents(spark, str(tmp_path), [date(2024, 11, 9)]).isEmpty()
+
+
+def test_landing_uses_sparks_storage_settings_or_fails_before_any_task(spark, settings, monkeypatch):
+    def refuse(**options):
+        raise ConnectionError(sorted(options.items()))
+
+    # A made-up endpoint and key.
+    settings({"fs.s3a.endpoint": "store.example", "fs.s3a.access.key": "any", "fs.s3a.bucket.ours.access.key": "own"})
+    monkeypatch.setattr(landed, "S3FileSystem", refuse)
+    with pytest.raises(ConnectionError, match="'access_key', 'own'.*'endpoint_override', 'store.example'"):
+        landed.land_documents(frame(spark, "forecast_documents", []), "s3a://ours/landed")
+    with pytest.raises(ValueError, match="viewfs://store/landed"):
+        landed.land_documents(frame(spark, "forecast_documents", []), "viewfs://store/landed")
+
+
 def test_station_files_take_their_request_from_their_path(spark, tmp_path):
     put(tmp_path / "KA" / "2024-11-05.csv", b"station,valid,tmpf\n")
     put(tmp_path / "KA" / "2024-11-05_retry.csv", b"Slow down.")
@@ -137,6 +159,28 @@ def test_reports_hold_every_record_in_order(spark, awkward, tmp_path, part_size)
     assert index[0]["built_at_utc"].endswith("Z")
 
 
+def test_a_report_is_fetched_whole_by_its_exact_name_from_its_own_files(spark, tmp_path):
+    names = ["A", "a", "", "../é *?[x]={y}"]
+    rows = [make.forecast(name, f"2024-01-0{day}", "2024-01-09", day) for name in names for day in range(1, 6)]
+    history_rows, no_scores = frame(spark, "forecast_hourly", rows), frame(spark, "daily_scores", [])
+    exports.export_zone_reports(history_rows, no_scores, str(tmp_path), records_per_part=2)
+    for name in names[1:]:
+        fetched = exports.fetch_zone_reports(spark, str(tmp_path), [name, "absent", name])
+        parts = fetched.parts.orderBy("part").collect()
+        assert fetched.missing == ["absent"] and [part.zone for part in parts] == [name] * 3
+        assert (parts[0].meta.n_snapshots, parts[0].headline.temp_f) == (5, 5)
+        assert [record.temp_f for part in parts for record in part.spaghetti] == [1, 2, 3, 4, 5]
+    assert report_records(exports.fetch_zone_reports(spark, str(tmp_path), ["absent"]).parts).isEmpty()
+
+
+def test_the_reports_scan_the_history_three_times_besides_its_two_summaries(spark, awkward, capsys):
+    tables = Tables(spark, awkward)
+    by_snapshot, by_hour = summaries(tables.history)
+    zone_reports(tables.history, by_snapshot, by_hour, tables.scores).explain("formatted")
+    report_index(by_snapshot, None).explain("formatted")
+    assert capsys.readouterr().out.count("forecast_hourly.parquet") == 3
+
+
 def test_an_empty_history_is_not_exported(warehouse, tmp_path):
     with pytest.raises(ValueError, match="empty"):
         exports.export_zone_reports(warehouse.history.read(), warehouse.scores.read(), str(tmp_path))
