@@ -63,8 +63,8 @@ def vendor_line_audit(split_lines: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def stale_scores(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Compare stored scores with freshly computed ones, on each date that can be scored.
+def stale_scores(stored: DataFrame, fresh: DataFrame, truth: DataFrame) -> DataFrame:
+    """Compare stored scores with freshly computed ones, on each date that has truth and a score of either kind.
 
     ``n_orphaned`` counts stored keys that scoring no longer gives. An upsert would leave them;
     only rebuilding the store takes them out.
@@ -83,7 +83,8 @@ def stale_scores(stored: DataFrame, fresh: DataFrame) -> DataFrame:
             F.count_if(F.isnull(new)).alias("n_orphaned"),
         )
         .withColumn("needs_scoring", F.col("n_changed") + F.col("n_missing") > 0)
-        .where(F.col("needs_scoring") | (F.col("n_current") > 0))
+        .withColumn("needs_rebuild", F.col("n_orphaned") > 0)
+        .join(truth.select(utc_date("valid_ts_utc").alias("asos_date")).distinct(), "asos_date", "left_semi")
     )
 
 

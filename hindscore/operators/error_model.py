@@ -23,9 +23,9 @@ from hindscore.session import materialized
 # A miss of this many degrees is a bust.
 BUST_F = 5.0
 
-# Training errors are cut to this many degrees, and count the less the further they lay beyond,
-# so that a faulty reading cannot teach a bias.
-MAX_TRAINING_ERROR_F = 15.0
+# An hour whose errors lie further than this from its zone's usual error counts the less the further
+# they do. So a faulty reading cannot teach a bias, but a steady bias of any size is learned.
+TRUSTED_DISTANCE_F = 15.0
 
 # The typical scatter in degrees, used where nothing was learned.
 DEFAULT_SCATTER_F = 2.5
@@ -73,15 +73,18 @@ def _cells(pairs: DataFrame) -> DataFrame:
     """The mean and variance of the error per zone, local hour and lead day.
 
     Forecasts of one hour share its weather, so a cell weighs by its observed hours, not its pairs.
+    The window sees a zone's hours by day of lead time, so the calendar bounds it.
     """
     cell = ["zone", "local_hour", "lead_day"]
     error = F.col("forecast_tmpf") - F.col("tmpf_observed")
-    trust = MAX_TRAINING_ERROR_F / F.greatest(F.abs(error), F.lit(MAX_TRAINING_ERROR_F))
-    cut = error * trust
+    usual = F.median("mean").over(Window.partitionBy("zone"))
+    squared_distance = F.col("mean_square") - 2 * usual * F.col("mean") + usual * usual
+    trust = F.greatest(squared_distance / TRUSTED_DISTANCE_F**2, F.lit(1.0)) ** -1.5
     mean, mean_square = (_weighted(F.col(name)) / F.sum("hours") for name in ("mean", "mean_square"))
     return (
         pairs.groupBy(*cell, "valid_ts_utc")
-        .agg(F.avg(trust).alias("hours"), F.avg(cut).alias("mean"), F.avg(cut * cut).alias("mean_square"))
+        .agg(F.avg(error).alias("mean"), F.avg(error * error).alias("mean_square"))
+        .withColumn("hours", trust)
         .groupBy(*cell)
         .agg(mean.alias("residual"), (mean_square - mean * mean).alias("variance"), F.sum("hours").alias("hours"))
     )

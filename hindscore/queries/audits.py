@@ -61,7 +61,7 @@ GROUP BY ALL
 def stale_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The dates whose stored scores differ from what their forecasts and truth give now."""
     tables = Tables(spark, folder)
-    return audits.stale_scores(tables.scores, daily_bucket_scores(tables.pairs()))
+    return audits.stale_scores(tables.scores, daily_bucket_scores(tables.pairs()), tables.truth)
 
 
 STALE_SCORES_SQL = f"""
@@ -75,10 +75,10 @@ WITH compared AS (
 )
 SELECT asos_date, count(*) FILTER (state = 'current') AS n_current, count(*) FILTER (state = 'changed') AS n_changed,
        count(*) FILTER (state = 'missing') AS n_missing, count(*) FILTER (state = 'orphaned') AS n_orphaned,
-       bool_or(state IN ('changed', 'missing')) AS needs_scoring
+       bool_or(state IN ('changed', 'missing')) AS needs_scoring, bool_or(state = 'orphaned') AS needs_rebuild
 FROM compared
+WHERE asos_date IN (SELECT valid_ts_utc::DATE FROM observed_hourly)
 GROUP BY ALL
-HAVING bool_or(state <> 'orphaned')
 """
 
 

@@ -119,6 +119,15 @@ def test_planted_errors_are_learned_despite_a_spike_copies_and_gaps(spark):
     assert max(risks["even"], risks["new"]) < 0.1 and min(risks["warm"], risks["cold"]) > 0.5
 
 
+def test_a_steady_large_bias_is_learned_and_a_lone_spike_is_not(spark):
+    hours = [models.CUTOFF + timedelta(hours=hour) for hour in range(-480, 24)]
+    forecasts = frame(spark, "forecast_hourly", [make.forecast("A", valid, valid, 80) for valid in hours])
+    observed = [make.observed("A", valid, 999 if valid == hours[7] else 50) for valid in hours]
+    pairs = error_model.model_pairs(forecasts, known_truth(frame(spark, "observed_hourly", observed)))
+    corrected = tuples(error_model.corrected_forecasts(pairs, models.CUTOFF), "corrected_tmpf")
+    assert corrected == [(pytest.approx(50, abs=0.5),)] * 24
+
+
 def well_trained(predictions, folder):
     training = f"FROM ({PUBLIC_PAIRS_SQL}) WHERE valid_ts_utc < '{models.CUTOFF}'"
     zones = f"SELECT zone {training} GROUP BY ALL HAVING count(*) >= 100"
