@@ -2,6 +2,7 @@
 
 An input whose path ends in .parquet is read as a table. Any other path is read as landed files:
 a CSV for the zones, and a folder for documents, station files and vendor exports.
+A command's table is printed in full, or written by the executors if --output is given.
 """
 
 import argparse
@@ -9,15 +10,20 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
+from functools import partial
+from itertools import batched, chain, islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hindscore.functions.times import yesterday
+from hindscore.functions.metrics import chosen_bucket
+from hindscore.functions.times import on_dates, yesterday
 from hindscore.operators import diagnostics, health, history, reports, revisions
 from hindscore.operators.mail import EXPORT_MAIL, MailFilter
+from hindscore.operators.truth import origins_by_date
 from hindscore.operators.zones import active_zones, single_location
-from hindscore.plans import backfill, cycle, exports, ingest, maintenance, scoring, truth, vendor, views
+from hindscore.plans import backfill, cycle, expiry, exports, ingest, maintenance, scoring, truth, vendor, views
 from hindscore.session import build_session, cached
 from hindscore.sources import landed
 from hindscore.sources.folder import current_build
@@ -29,6 +35,9 @@ from hindscore.streaming import feeds as feed_streams
 from hindscore.streaming import history as history_streams
 from hindscore.streaming import truth as truth_streams
 
+ROWS_PER_PAGE = 1000
+EXPIRY_INTERVAL_S = 600
+
 LANDED_READERS = {
     "zones": landed.read_zone_file,
     "forecast_documents": landed.read_documents,
@@ -59,6 +68,7 @@ REPORTS = {
     "summary": ("daily_scores", reports.weighted_score_summary),
     "head-to-head": ("daily_scores", reports.source_head_to_head),
     "units": ("daily_scores", health.unit_drift_check),
+    "warnings": ("ingest_warnings", lambda warnings: warnings),
     "gaps": ("observed_hourly", health.truth_gaps),
     "spikes": ("observed_hourly", health.truth_spikes),
     "worst-hours": ("score_detail", diagnostics.worst_hours),
@@ -82,11 +92,18 @@ OPTIONS = {
     "sightings": {"help": "the vendor's overwritten exports"},
     "deliveries": {"help": "a table of mailbox items"},
     "folder": {"help": "the folder to import"},
-    "output": {"help": "the folder to export to"},
+    "output": {"help": "the folder to write to; a table goes to a new one, as CSV if it ends in .csv, else Parquet"},
     "name": {"help": "the location's name"},
     "lat": {"type": float},
     "lon": {"type": float},
     "zone": {"help": "a zone's exact name"},
+    "names": {"nargs": "+", "help": "zones' exact names"},
+    "export": {"help": "the folder of a dashboard export"},
+    "export_folders": {"nargs": "*", "default": [], "help": "exports whose old builds count too"},
+    "retention_hours": {"type": float, "default": 0.0, "help": "how long data must have been out of use"},
+    "expire_after_hours": {"type": float, "default": None, "help": "remove this run's own replaced data so much later"},
+    "bucket": {"default": None, "help": "a lead-time bucket such as 24-48h (default: that of the next day)"},
+    "as_of": {"type": datetime.fromisoformat, "default": None, "help": "an instant in UTC (default: now)"},
     "day": {"type": date.fromisoformat, "default": None, "help": "a UTC date (default: yesterday)"},
     "today": {"type": date.fromisoformat, "default": None, "help": "the date to look back from"},
     "dates": {"type": date.fromisoformat, "nargs": "+", "default": None, "help": "default: all"},
@@ -108,6 +125,21 @@ OPTIONS = {
 }
 
 
+def _print_table(rows: DataFrame, max_rows: int | None) -> None:
+    """Print page by page, holding one partition at a time. A cut that was asked for is pointed out."""
+    plain = rows.toDF(*(f"c{index}" for index in range(len(rows.columns))))
+    cells = plain.select(*(F.coalesce(F.col(name).cast("string"), F.lit("NULL")) for name in plain.columns))
+    found = cells.toLocalIterator() if max_rows is None else iter(cells.take(max_rows + 1))
+    pages = batched(islice(found, max_rows), ROWS_PER_PAGE)
+    for page in chain([next(pages, ())], pages):
+        widths = [max(map(len, column)) for column in zip(rows.columns, *page)]
+        rule = "+".join(["", *("-" * width for width in widths), ""])
+        header, *lines = ("|".join(["", *map(str.ljust, line, widths), ""]) for line in (rows.columns, *page))
+        print(rule, header, rule, *lines, rule, "", sep="\n")
+    if next(found, None):
+        print(f"only the first {max_rows} rows are shown")
+
+
 def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
@@ -118,7 +150,7 @@ class Commands:
     A method returns true if its job failed in a way that a scheduler should notice.
     """
 
-    def __init__(self, spark: SparkSession, root: str, max_rows: int):
+    def __init__(self, spark: SparkSession, root: str, max_rows: int | None):
         self._spark, self._max_rows = spark, max_rows
         self._warehouse = Warehouse(spark, root)
 
@@ -132,19 +164,33 @@ class Commands:
             return landed.read_documents(self._spark, path, as_stream=True)
         return stream_table(self._spark, table, path)
 
-    def _active(self, zones: str) -> DataFrame:
-        active = active_zones(self._read("zones", zones))
-        if active.isEmpty():
+    def _zone_lines(self, zones: str) -> DataFrame:
+        lines = self._read("zones", zones)
+        if active_zones(lines).isEmpty():
             raise ValueError(f"{zones} has no usable zone")
-        return active
+        return lines
 
-    def _print(self, rows: DataFrame) -> None:
-        rows.orderBy(*rows.columns[:3]).show(self._max_rows, truncate=False)
-
-    def _ingest(self, documents: str, zones: DataFrame) -> bool:
-        result = ingest.ingest_forecasts(self._read("forecast_documents", documents), zones, self._warehouse)
+    def _active(self, zones: str) -> DataFrame:
+        return active_zones(self._zone_lines(zones))
+
+    def _deliver(self, rows: DataFrame, output: str | None, sort: bool = True) -> None:
+        if output is None:
+            _print_table(rows.orderBy(*rows.columns[:3]) if sort else rows, self._max_rows)
+        elif output.rstrip("/").endswith(".csv"):
+            rows.write.csv(output, **exports.CSV_OPTIONS)
+        else:
+            rows.write.parquet(output)
+
+    def _documents(self, path: str, dates: Sequence[date] | None) -> DataFrame:
+        if not _is_table(path):
+            return landed.read_documents(self._spark, path, dates)
+        documents = self._read("forecast_documents", path)
+        return documents if dates is None else documents.where(on_dates("snapshot_ts_utc", dates))
+
+    def _summarise(self, result: ingest.IngestResult) -> None:
         print(f"{result.ok} documents ok, {result.already_stored} already stored, {result.failed} failed")
-        return result.failed > 0
+        for kind, count in result.warning_counts.items():
+            print(f"warning: {count} {kind}")
 
     def init(self, adopt: Sequence[tuple[str, str]]) -> None:
         """Start a warehouse from existing Parquet tables, without copying them."""
@@ -159,78 +205,101 @@ class Commands:
         dates = self._warehouse.captures.upsert(landed.read_captures(self._spark, folder))
         vendor.validate_captures(self._warehouse.captures.read(dates), self._warehouse)
 
-    def check_zones(self, zones: str) -> None:
+    def check_zones(self, zones: str, output: str | None = None) -> None:
         """List the lines of the zone table that are not in use, with the reason."""
-        self._print(maintenance.check_zones(self._read("zones", zones)).where("status <> 'active'"))
+        self._deliver(maintenance.check_zones(self._read("zones", zones)).where("status <> 'active'"), output)
 
-    def ingest(self, documents: str, zones: str) -> bool:
+    def ingest(self, documents: str, zones: str, dates: Sequence[date] | None) -> bool:
         """Append the zones' new forecast documents to the history."""
-        return self._ingest(documents, self._active(zones))
+        run = ingest.ingest_all_zones(self._documents(documents, dates), self._zone_lines(zones), self._warehouse)
+        self._summarise(run.documents)
+        print(f"{run.bad_zone_lines} zone lines rejected")
+        return run.failed
 
-    def ingest_location(self, documents: str, name: str, lat: float, lon: float) -> bool:
+    def ingest_location(self, documents: str, name: str, lat: float, lon: float, dates: Sequence[date] | None) -> bool:
         """Append one named location's new forecast documents to the history."""
-        return self._ingest(documents, single_location(self._spark, name, lat, lon))
+        location = single_location(self._spark, name, lat, lon)
+        result = ingest.ingest_forecasts(self._documents(documents, dates), location, self._warehouse)
+        self._summarise(result)
+        return result.failed > 0
 
     def truth(self, station_files: str, zones: str, dates: Sequence[date] | None) -> bool:
         """Build hourly truth from the station archive's files."""
         files = self._read("station_files", station_files)
-        result = truth.build_truth(files, self._active(zones), self._warehouse, dates)
-        return not result.dates or any(outcome.zones_failed for outcome in result.outcomes)
+        return truth.build_truth(files, self._active(zones), self._warehouse, dates).failed
+
+    def reconcile(self, dates: Sequence[date] | None, output: str | None = None) -> None:
+        """Fill the archive truth's gaps from live truth in a store of its own, and show where they disagree."""
+        self._deliver(origins_by_date(truth.reconcile_live_truth(self._warehouse, dates).rows), output)
 
     def capture(self, sightings: str) -> None:
         """Archive the vendor's exports under the dates on which they were written."""
         result = vendor.capture_vendor_files(self._read("vendor_files", sightings), self._warehouse)
         vendor.validate_captures(self._warehouse.captures.read(result.seen_dates), self._warehouse)
-        self._print(result.actions().groupBy("action").count())
+        self._deliver(result.actions().groupBy("action").count(), None)
 
     def mail(self, deliveries: str, subject_prefix: str, sender_hint: str) -> None:
         """Save the vendor's morning and afternoon files from mailbox items."""
         items = self._read("vendor_deliveries", deliveries)
         vendor.recover_vendor_mail(items, self._warehouse, MailFilter(subject_prefix, sender_hint))
 
-    def score(self, zones: str, day: date | None) -> bool:
+    def score(self, zones: str, day: date | None, output: str | None = None) -> bool:
         """Score one date's forecasts against its truth."""
         result = scoring.score_day(self._warehouse, self._active(zones), day)
         print(f"{result.day}: {result.status}, {result.detail_rows} pairs, {result.bucket_rows} scores")
-        self._print(result.mae_table())
+        self._deliver(result.mae_table(), output)
         return result.failed
 
-    def backfill(self, station_files: str, zones: str, start: date, end: date, dry_run: bool, truth_only: bool) -> bool:
+    def backfill(
+        self,
+        station_files: str,
+        zones: str,
+        start: date,
+        end: date,
+        dry_run: bool,
+        truth_only: bool,
+        output: str | None = None,
+    ) -> bool:
         """Build missing truth and score every date of a range."""
         files = self._read("station_files", station_files)
         mode = {"dry_run": dry_run, "truth_only": truth_only}
         result = backfill.backfill(self._warehouse, self._active(zones), files, start, end, **mode)
-        self._print(result.report)
+        self._deliver(result.report, output)
         return bool(result.failed_dates)
 
-    def cycle(self, documents: str, sightings: str, station_files: str, zones: str) -> None:
+    def cycle(self, documents: str, sightings: str, station_files: str, zones: str) -> bool:
         """Take in all three feeds, then score the dates that got truth."""
         paths = {"forecast_documents": documents, "vendor_files": sightings, "station_files": station_files}
-        feeds = [self._read(table, path) for table, path in paths.items()]
-        result = cycle.run_cycle(self._warehouse, self._active(zones), *feeds)
+        lines, feeds = self._zone_lines(zones), [self._read(table, path) for table, path in paths.items()]
+        bad_zone_lines = ingest.report_bad_zone_lines(lines)
+        result = cycle.run_cycle(self._warehouse, active_zones(lines), *feeds)
         print("scored:", *result.scored_dates)
+        return result.failed or bad_zone_lines > 0
 
     def rescore(self, zones: str, edges: Sequence[float]) -> None:
         """Rebuild all scores with other lead-time buckets, which later scoring then uses too."""
         scoring.rescore_history(self._warehouse, self._active(zones), edges)
 
-    def recover(self, deliveries: str, zones: str, subject_prefix: str, sender_hint: str) -> None:
+    def recover(
+        self, deliveries: str, zones: str, subject_prefix: str, sender_hint: str, output: str | None = None
+    ) -> None:
         """Fill missed vendor captures from mailbox items, and score their dates again."""
         items, wanted = self._read("vendor_deliveries", deliveries), MailFilter(subject_prefix, sender_hint)
-        self._print(scoring.recover_missed_days(self._warehouse, self._active(zones), items, wanted))
+        self._deliver(scoring.recover_missed_days(self._warehouse, self._active(zones), items, wanted), output)
 
-    def retire(self, zones: str) -> None:
+    def retire(self, zones: str, output: str | None = None) -> None:
         """Take the locations that are no longer zones out of the history."""
-        self._print(maintenance.retire_zones(self._warehouse, self._active(zones)).where("removed"))
+        self._deliver(maintenance.retire_zones(self._warehouse, self._active(zones)).where("removed"), output)
 
-    def compact(self, dates: Sequence[date] | None) -> None:
-        """Rewrite the history in few files, without copied rows."""
-        self._print(maintenance.compact_history(self._warehouse, dates))
+    def compact(self, dates: Sequence[date] | None, output: str | None = None) -> None:
+        """Rewrite the history in few files without copied rows, and all stores without their replaced rows."""
+        maintenance.drop_hidden_rows(self._warehouse)
+        self._deliver(maintenance.compact_history(self._warehouse, dates), output)
 
-    def unused(self) -> None:
-        """List the folders that no store reads any more, for a retention policy to expire."""
-        for folder in self._warehouse.unused_folders():
-            print(folder)
+    def unused(self, retention_hours: float, export_folders: Sequence[str], output: str | None = None) -> None:
+        """List the folders that nothing has read for some time, with their size, for a retention policy to remove."""
+        retention = timedelta(hours=retention_hours)
+        self._deliver(expiry.expire(self._warehouse, retention, True, export_folders).drop("outcome"), output)
 
     def export(self, output: str, default_zone: str | None) -> None:
         """Write the dashboard's data as JSON."""
@@ -242,37 +311,67 @@ class Commands:
         exports.export_weekly_report(self._warehouse.scores.read(), output)
         print(current_build(self._spark, output))
 
-    def show(self, report: str) -> None:
+    def fetch(self, export: str, names: Sequence[str]) -> bool:
+        """Print zones' whole reports from a dashboard export, one line of JSON for each part."""
+        fetched = exports.fetch_zone_reports(self._spark, export, names)
+        documents = fetched.parts.orderBy("zone", "part").select(F.to_json(F.struct("*"), exports.JSON_OPTIONS))
+        for (document,) in documents.toLocalIterator():
+            print(document)
+        return bool(fetched.missing)
+
+    def show(self, report: str, bucket: str | None, output: str | None = None) -> None:
         """Print a report on the stores."""
         store, operator = REPORTS[report]
-        self._print(operator(self._warehouse.store(store).read()))
-
-    def ranking(self, today: date | None) -> None:
-        """Rank the zones by the public feed's next-day MAE since seven days ago."""
-        ranked = reports.trailing_mae(self._warehouse.scores.read(), today or datetime.now(UTC).date())
-        self._print(ranked.select("position", "zone", "mae_7d", "days"))
-
-    def drift(self, valid: datetime) -> None:
+        rows, edges = self._warehouse.store(store).read(), self._warehouse.bucket_edges
+        if operator is reports.source_head_to_head:
+            operator = partial(operator, bucket=chosen_bucket(edges, bucket))
+        elif bucket and "bucket" not in rows.columns:
+            raise ValueError(f"the report {report} has no buckets")
+        elif bucket:
+            rows = rows.where(F.col("bucket") == chosen_bucket(edges, bucket))
+        self._deliver(operator(rows), output)
+
+    def ranking(self, today: date | None, bucket: str | None, output: str | None = None) -> None:
+        """Rank the zones by the public feed's MAE at one lead time since seven days ago."""
+        bucket = chosen_bucket(self._warehouse.bucket_edges, bucket)
+        ranked = reports.trailing_mae(self._warehouse.scores.read(), today or datetime.now(UTC).date(), bucket=bucket)
+        self._deliver(ranked.select("position", "zone", "mae_7d", "days"), output)
+
+    def drift(self, valid: datetime, output: str | None = None) -> None:
         """Print every prediction of one hour."""
-        self._print(history.forecast_drift(self._warehouse.history.read(), valid))
+        self._deliver(history.forecast_drift(self._warehouse.history.read(), valid), output)
 
-    def drilldown(self, zone: str, day: date | None) -> None:
+    def drilldown(self, zone: str, day: date | None, output: str | None = None) -> None:
         """Print the pairs behind one zone's score on one date."""
-        self._print(diagnostics.error_drilldown(self._warehouse.detail.read([day or yesterday()]), zone))
+        self._deliver(diagnostics.error_drilldown(self._warehouse.detail.read([day or yesterday()]), zone), output)
 
-    def freshness(self, zones: str) -> bool:
+    def freshness(self, zones: str, as_of: datetime | None, output: str | None = None) -> bool:
         """List the zones whose public feed has gone silent."""
-        ages = health.feed_freshness(self._warehouse.history.read(), self._active(zones), datetime.now(UTC))
+        ages = health.feed_freshness(self._warehouse.history.read(), self._active(zones), as_of or datetime.now(UTC))
         with cached(ages.where("stale")) as stale:
-            self._print(stale)
+            self._deliver(stale, output)
             return not stale.isEmpty()
 
-    def sql(self, text: str, parameters: Sequence[tuple[str, str]]) -> None:
+    def silences(self, as_of: datetime | None, output: str | None = None) -> bool:
+        """List the stations that the silence stream has not heard from for more than 90 minutes."""
+        raised = alarms.station_silences(self._warehouse, as_of or datetime.now(UTC))
+        with cached(raised.where("heard_again IS NULL").drop("heard_again")) as silent:
+            self._deliver(silent, output)
+            return not silent.isEmpty()
+
+    def sql(self, text: str, parameters: Sequence[tuple[str, str]], output: str | None = None) -> None:
         """Ask the views forecast_hourly, snapshots, latest_forecast and scores a SQL question."""
         stores = self._warehouse.history.read(), self._warehouse.scores.read()
-        views.run_sql(*stores, text, dict(parameters)).show(self._max_rows, truncate=False)
-
-    def stream(self, job: str, inputs: Sequence[str], every: str | None, zones: str | None = None) -> None:
+        self._deliver(views.run_sql(*stores, text, dict(parameters)), output, sort=False)
+
+    def stream(
+        self,
+        job: str,
+        inputs: Sequence[str],
+        every: str | None,
+        expire_after_hours: float | None,
+        zones: str | None = None,
+    ) -> None:
         """Run a job as a stream, resuming where it last stopped."""
         start, tables, needs_zones = STREAMS[job]
         if len(inputs) != len(tables) or (needs_zones and not zones):
@@ -280,13 +379,17 @@ class Commands:
         frames = [self._follow(table, path) for table, path in zip(tables, inputs)]
         if needs_zones:
             frames.append(self._active(zones))
-        start(*frames, self._warehouse, every).awaitTermination()
+        query, has_ended = start(*frames, self._warehouse, every), False
+        while not has_ended:
+            has_ended = query.awaitTermination(EXPIRY_INTERVAL_S)
+            if expire_after_hours is not None:
+                expiry.expire(self._warehouse, timedelta(hours=expire_after_hours))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hindscore", description=__doc__)
     parser.add_argument("--warehouse", required=True, help="the folder that holds the stores")
-    parser.add_argument("--max-rows", type=int, default=200, help="how many rows of a table to print")
+    parser.add_argument("--max-rows", type=int, help="print at most so many rows of a table (default: all)")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, method in vars(Commands).items():
         if name.startswith("_"):

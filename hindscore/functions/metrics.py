@@ -18,16 +18,31 @@ from hindscore.config import (
 from hindscore.functions.reuse import as_column, built_once
 
 
-@built_once
-def leadtime_bucket(leadtime_h: Column | str, edges: Sequence[float] = BUCKET_EDGES) -> Column:
-    """A label such as ``6-24h``, lower edge included and upper excluded; null outside all buckets."""
+def bucket_ranges(edges: Sequence[float]) -> dict[str, tuple[float, float]]:
+    """The label of each bucket between some edges, with its range of lead hours."""
     ranges = list(pairwise(edges))
     if not ranges or any(low >= high for low, high in ranges):
         raise ValueError(f"bucket edges must be two or more rising numbers, not {list(edges)}")
+    return {f"{low:g}-{high:g}h": (low, high) for low, high in ranges}
+
+
+def chosen_bucket(edges: Sequence[float], label: str | None = None) -> str:
+    """``label``, or by default the bucket in which the next day begins. One that the edges lack is a ``ValueError``."""
+    ranges = bucket_ranges(edges)
+    label = label or next((name for name, (low, high) in ranges.items() if low <= 24 < high), None)
+    if label not in ranges:
+        raise ValueError(f"choose a bucket that the scores have: {', '.join(ranges)}")
+    return label
+
+
+@built_once
+def leadtime_bucket(leadtime_h: Column | str, edges: Sequence[float] = BUCKET_EDGES) -> Column:
+    """A label such as ``6-24h``, lower edge included and upper excluded; null outside all buckets."""
+    ranges = bucket_ranges(edges)
     leadtime_h = as_column(leadtime_h)
     label = F.when(leadtime_h < edges[0], F.lit(None).cast("string"))
-    for low, high in ranges:
-        label = label.when(leadtime_h < high, f"{low:g}-{high:g}h")
+    for name, (_, high) in ranges.items():
+        label = label.when(leadtime_h < high, name)
     return label
 
 

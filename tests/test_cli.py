@@ -2,9 +2,11 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from hindscore import cli
+from hindscore.sources.warehouse import ADOPTABLE
 from tests import builders as make
 from tests.awkward_tables import GOOD_XML
 from tests.support import utc
@@ -45,12 +47,18 @@ def test_landed_files_become_scores(run, tmp_path):
     assert "|2|" in run("sql", "--text", question, "--parameters", "zone=A")[1]
     assert run("freshness", *zones)[0] == 1
     assert run("unused")[1].count("asos_date=2024-11-03") == 2
+    assert "asos_date" not in run("unused", "--retention-hours", 1)[1]
+
+    (tmp_path / "documents/location=A/date=2024-11-03/snapshot_050000Z.xml").write_text("<dwml>")
+    assert run("cycle", *feeds, "--station-files", tmp_path / "stations", *zones) == (1, "scored:2024-11-03\n")
+    assert run("ingest", *feeds[:2], *zones, "--dates", "2024-11-04")[0] == 0
 
 
 def test_every_report_runs_on_adopted_tables(run, awkward):
     names = ("forecast_hourly", "observed_hourly", "daily_scores")
     assert run("init", "--adopt", *(f"{name}={awkward}/{name}.parquet" for name in names))[0] == 0
     assert run("score", "--day", "2024-10-27", "--zones", f"{awkward}/zones.parquet")[0] == 0
+    run("ingest", "--documents", f"{awkward}/forecast_documents.parquet", "--zones", f"{awkward}/zones.parquet")
     for report in cli.REPORTS:
         code, output = run("show", "--report", report)
         assert code == 0 and output.count("\n") > 6, report
@@ -80,6 +88,9 @@ def test_each_job_runs_in_turn_on_an_empty_warehouse(run, awkward, tmp_path):
         (["retire", *zones], 0, "|NOWHERE|"),
         (["compact"], 0, "n_files"),
         (["export", "--output", tmp_path / "dashboard"], 0, "dashboard/build="),
+        (["fetch", "--export", tmp_path / "dashboard", "--names", "ZHUB0", "absent"], 1, '{"zone":"ZHUB0","part":1,'),
+        (["reconcile"], 0, "|2024-10-26|"),
+        (["silences"], 0, "silent_min"),
         (["weekly", "--output", tmp_path / "weekly"], 0, "weekly/build="),
     ]
     for words, expected_code, expected_text in steps:
@@ -93,10 +104,36 @@ def test_a_stream_takes_in_only_newly_landed_documents(run, tmp_path, awkward):
     for hour in (4, 5):
         (day / f"snapshot_0{hour}0000Z.xml").write_text(GOOD_XML)
         inputs = ["--inputs", tmp_path / "documents", "--zones", f"{awkward}/zones.parquet"]
-        assert run("stream", "--job", "ingest", *inputs)[0] == 0
+        assert run("stream", "--job", "ingest", *inputs, "--expire-after-hours", 0)[0] == 0
     assert run("show", "--report", "snapshots")[1].count("|ZHUB0|4|") == 2
 
 
+def test_long_tables_are_printed_or_written_in_full(run, awkward, tmp_path):
+    inputs = ["--zones", f"{awkward}/zones.parquet", "--station-files", f"{awkward}/station_files.parquet"]
+    backfill = ["backfill", *inputs, "--start", "2024-03-01", "--end", "2024-11-12"]
+    run(*backfill, "--output", tmp_path / "report")
+    assert len(set(pq.read_table(tmp_path / "report")["asos_date"])) == 257
+    assert run(*backfill, "--dry-run")[1].count("\n|2024-") == 257
+
+    question = ["sql", "--text", "SELECT id, NULL AS id FROM range(2500)"]
+    assert run(*question)[1].count("|NULL|") == 2500
+    shortened = run("--max-rows", 3, *question)[1]
+    assert shortened.count("|NULL|") == 3 and "onlythefirst3rows" in shortened
+    run("sql", "--text", "SELECT id FROM range(0, 300, 1, 1)", "--output", tmp_path / "answer.csv")
+    assert [len(file.read_text().split()) for file in (tmp_path / "answer.csv").glob("*.csv")] == [301]
+
+
+def test_reports_follow_the_buckets_of_a_rescore(run, awkward):
+    run("init", "--adopt", *(f"{name}={awkward}/{name}.parquet" for name in ADOPTABLE))
+    run("rescore", "--zones", f"{awkward}/zones.parquet", "--edges", 0, 12, 36, 168)
+    assert "|ZHUB0|" in run("show", "--report", "head-to-head")[1]
+    assert "|ZHUB0|" in run("ranking", "--today", "2024-10-27", "--bucket", "0-12h")[1]
+    summary = run("show", "--report", "summary", "--bucket", "0-12h")[1]
+    assert "|0-12h|" in summary and "|12-36h|" not in summary
+    code, message = run("show", "--report", "head-to-head", "--bucket", "24-48h")
+    assert code == 2 and "0-12h,12-36h,36-168h" in message
+
+
 def test_bad_arguments_end_with_code_two(run, awkward):
     zones, files = ["--zones", f"{awkward}/zones.parquet"], ["--station-files", f"{awkward}/station_files.parquet"]
     assert run("backfill", "--start", "2024-02-02", "--end", "2024-02-01", *zones, *files)[0] == 2
