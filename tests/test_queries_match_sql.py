@@ -50,6 +50,15 @@ def test_query_matches_its_sql(results, folder, query, sql):
     assert_same_rows(results[query, folder].result(), expected)
 
 
+@pytest.mark.parametrize(
+    ("query", "order"),
+    [(history.latest_forecast_table, ["location_name", "valid_ts_utc"]), (history.zone_list, ["location_name"])],
+)
+def test_listings_come_sorted(spark, folder, query, order):
+    listed = query(spark, folder).toArrow().select(order)
+    assert listed.to_pylist() == listed.sort_by([(name, "ascending") for name in order]).to_pylist()
+
+
 def test_compaction_counts_match_their_sql(spark, folder):
     counts = history.history_compaction(spark, folder).toArrow()
     assert min(counts["n_files"].to_pylist()) >= 1
