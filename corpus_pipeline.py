@@ -1,14 +1,20 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate, redact, and mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
+Run it as ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
+
+In every stage, texts of any length are read whole, an empty table stays empty, and extra columns
+pass through whatever their names. Only the last stage adds, or replaces, ``epoch`` and ``taken``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hindscore.llm import decontamination, mixing, near_duplicates, pii, quality_rules
 from hindscore.llm.queries import MAX_EPOCHS, MIX_VOLUME, WEIGHT_CYCLE, read
-from hindscore.session import materialized
+from hindscore.session import build_session, materialized
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
@@ -17,27 +23,39 @@ def _remeasured(docs: DataFrame) -> DataFrame:
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed rules, or those learned from the labels, reject."""
+    """Drop the documents that the fixed rules, or those learned from the labels, reject.
+
+    Null and empty texts are too short, and go. Nulls elsewhere do not matter, and repeated rows fare alike.
+    """
     return quality_rules.passing(docs, quality_rules.learn_quality_rules(docs, read(spark, sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each class of near duplicates."""
+    """Keep the document with the smallest id of each class of near duplicates.
+
+    Of repeated rows one stays. Rows without an id or without words are duplicates of nothing, and stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of benchmark items, and drop the documents that had nothing else."""
+    """Cut out the passages of benchmark items, and drop the documents that had nothing else.
+
+    Null and empty texts stay as they are. Nulls elsewhere do not matter, and repeated rows fare alike.
+    """
     return _remeasured(decontamination.decontaminate(docs, read(spark, sf_dir, "benchmark")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind."""
+    """Replace personal data by the name of its kind. Every row stays, with its nulls and empty texts."""
     return _remeasured(pii.redact(docs, pii.default_tagger()))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, leave out or cut documents so that every source has its share of the words."""
+    """Repeat, leave out or cut documents so that every source has its share of the words.
+
+    Null is a source of its own. Rows without words go, and rows with a null or repeated id each count.
+    """
     return _remeasured(mixing.mix(docs, mixing.cyclic_weights(docs, WEIGHT_CYCLE), MIX_VOLUME, MAX_EPOCHS))
 
 
@@ -56,3 +74,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Write the training mix of a folder of tables."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into a training mix.")
+    parser.add_argument("tables", help="the folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix, which is written as Parquet")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
