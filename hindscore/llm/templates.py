@@ -8,8 +8,9 @@ many small records rather than one large one.
 """
 
 from collections import Counter
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cache, cached_property
+from operator import itemgetter
 
 from hindscore.llm.dom import Block, Page, Shape
 
@@ -54,20 +55,46 @@ class Node:
         return sum(len(text) * count for text, count in self.texts.items() if count >= MIN_TEMPLATE_PAGES)
 
 
+def _match_children(rows: list[Node], columns: list[Node], size_of: Callable[[Node, Node], int]) -> tuple[int, tuple]:
+    """The greatest total size of an order-keeping matching between two lists, and its pairs of places."""
+    total, places = 0, []
+    for first in range(0, min(len(rows), len(columns)), MATCH_STRETCH):
+        stretch = columns[first : first + MATCH_STRETCH]
+        best = [(0, ())] * (len(stretch) + 1)
+        for row, ours in enumerate(rows[first : first + MATCH_STRETCH], first):
+            above, best = best, [(0, ())]
+            for at, theirs in enumerate(stretch):
+                paired = above[at][0] + size_of(ours, theirs), (*above[at][1], (row, first + at))
+                best.append(max(best[at], above[at + 1], paired, key=itemgetter(0)))
+        total += best[-1][0]
+        places += best[-1][1]
+    return total, tuple(places)
+
+
 def match_trees(ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
-    """The most pairs of equally labelled nodes that keep ancestry and order: simple tree matching."""
-    if ours.label != theirs.label:
-        return []
-    pairs = [(ours, theirs)]
-    for first in range(0, min(len(ours.children), len(theirs.children)), MATCH_STRETCH):
-        rows, columns = (node.children[first : first + MATCH_STRETCH] for node in (ours, theirs))
-        best = [[]] * (len(columns) + 1)
-        for row in rows:
-            above, best = best, [[]]
-            for at, column in enumerate(columns):
-                best.append(max(best[at], above[at + 1], above[at] + match_trees(row, column), key=len))
-        pairs += best[-1]
-    return pairs
+    """The most pairs of equally labelled nodes that keep ancestry and order: simple tree matching.
+
+    Subtrees of the same form, such as the rows of a table, are compared only once.
+    """
+    forms, matchings = {}, {}
+
+    @cache
+    def form(node: Node) -> int:
+        return forms.setdefault((node.label, *map(form, node.children)), len(forms))
+
+    def size(one: Node, other: Node) -> int:
+        if one.label != other.label:
+            return 0
+        if (key := (form(one), form(other))) not in matchings:
+            matchings[key] = _match_children(one.children, other.children, size)
+        return 1 + matchings[key][0]
+
+    def pairs(one: Node, other: Node) -> Iterator[tuple[Node, Node]]:
+        yield one, other
+        for row, column in matchings[form(one), form(other)][1]:
+            yield from pairs(one.children[row], other.children[column])
+
+    return list(pairs(ours, theirs)) if size(ours, theirs) else []
 
 
 def _align(wrapper: Node, shape: Shape) -> list[Node]:
