@@ -39,11 +39,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of benchmark items, and drop the documents that had nothing else.
+    """Drop the documents that quote a benchmark item, since an item's answer tends to stand beside it.
 
     Null and empty texts stay as they are. Nulls elsewhere do not matter, and repeated rows fare alike.
     """
-    return _remeasured(decontamination.decontaminate(docs, read(spark, sf_dir, "benchmark")))
+    return decontamination.decontaminate(docs, read(spark, sf_dir, "benchmark"), drop_from_share=0)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -153,14 +153,18 @@ def find_contamination(
 def decontaminate(
     documents: DataFrame,
     benchmark: DataFrame,
+    drop_from_share: float = 1.0,
     width: int = WIDTH,
     block_bytes: int = BLOCK_BYTES,
     item_col: str = "item_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """The documents with the spans of ``find_contamination`` cut out, less those that lose every word.
+    """The documents with the spans of ``find_contamination`` cut out.
 
-    All else is unchanged, including null texts and other columns of any name.
+    A document goes altogether if its spans hold ``drop_from_share`` of its words or more: by default
+    if nothing else is left, and with 0 if it has any span. Documents without a span are unchanged,
+    including those with a null text, and so are other columns of any name.
     """
     found = _search(packed(documents, text_col), benchmark, width, block_bytes, item_col, text_col, cut=True)
-    return unpacked(found.where("n_hit = 0 OR n_hit < n_words"), documents.columns, text_col)
+    stays = (F.col("n_hit") == 0) | (F.col("n_hit") < drop_from_share * F.col("n_words"))
+    return unpacked(found.where(stays), documents.columns, text_col)

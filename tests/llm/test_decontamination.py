@@ -54,6 +54,7 @@ def test_overlapping_windows_merge_into_one_span_that_is_cut(spark):
     cleaned = decontaminate(documents, benchmark)
     assert cleaned.columns == documents.columns
     assert tuples(cleaned, "doc_id", "text") == [(1, "é😀 ! Rest.")] * 2 + [rows[2], rows[3], rows[5]]
+    assert tuples(decontaminate(documents, benchmark, drop_from_share=0), "doc_id") == [(2,), (3,), (None,)]
 
 
 def test_empty_tables_hit_nothing(spark):
