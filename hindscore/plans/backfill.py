@@ -12,7 +12,7 @@ from hindscore.config import SNAPSHOT_DAYS_AFTER, SNAPSHOT_DAYS_BEFORE, VENDOR_D
 from hindscore.functions.times import among_dates, date_range, utc_date
 from hindscore.operators.frames import calendar
 from hindscore.operators.history import snapshots
-from hindscore.operators.scoring import capture_dates_for, snapshot_dates_for
+from hindscore.operators.scoring import capture_dates_for, date_totals, snapshot_dates_for
 from hindscore.plans.scoring import MISSING_TRUTH, NO_OVERLAP, SCORED, score_dates
 from hindscore.plans.truth import build_truth
 from hindscore.sources.warehouse import Warehouse
@@ -107,7 +107,7 @@ def backfill(
     report = (
         calendar(warehouse.spark, first, last, "asos_date")
         .join(truth_rows, "asos_date", "left")
-        .join(warehouse.spark.createDataFrame(scored.totals), "asos_date", "left")
+        .join(date_totals(scored.groups), "asos_date", "left")
         .select(day, action.alias("truth_action"), status.alias("status"), *counts, "mae")
         .fillna(0, counts)
     )

@@ -8,8 +8,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hindscore.functions.times import yesterday
@@ -21,7 +20,7 @@ from hindscore.operators.vendor import vendor_forecasts
 from hindscore.operators.vendor_csv import file_lines
 from hindscore.plans.vendor import validate_captures
 from hindscore.schemas import CAPTURE_KEY, SCORE_KEY
-from hindscore.session import concurrently, materialized
+from hindscore.session import materialized
 from hindscore.sources.buckets import Scope
 from hindscore.sources.warehouse import Warehouse
 
@@ -34,15 +33,17 @@ MISSING_TRUTH = "missing_truth"
 
 @dataclass(frozen=True)
 class Scored:
-    """The dates that had pairs, their new scores, and one row of totals for each of them."""
+    """The dates that had pairs, their stored ``error_groups``, and how many pairs and scores there were."""
 
     dates: list[date]
-    scores: DataFrame
-    totals: pa.Table
+    groups: DataFrame
+    detail_rows: int = 0
+    bucket_rows: int = 0
 
-    def total(self, name: str) -> int:
-        """The sum of ``detail_rows`` or ``bucket_rows`` over all dates."""
-        return sum(self.totals[name].to_pylist())
+    @property
+    def scores(self) -> DataFrame:
+        """The new scores."""
+        return scoring.bucketed(self.groups)
 
 
 @dataclass(frozen=True)
@@ -84,15 +85,13 @@ def _stored_pairs(
 def _store_scores(pairs: DataFrame, warehouse: Warehouse) -> Scored:
     """Scores are aggregated once, from the detail as written, so the large join runs only once too."""
     detail = warehouse.detail.replace_dates(pairs)
-    groups = materialized(scoring.error_groups(detail.rows))
-    totals, _ = concurrently(
-        warehouse.spark,
-        scoring.date_totals(groups).toArrow,
-        lambda: warehouse.scores.upsert(scoring.bucketed(groups), detail.dates),
-    )
-    scored = Scored(detail.dates, scoring.bucketed(groups), totals)
-    counts = len(scored.dates), scored.total("detail_rows"), scored.total("bucket_rows")
-    log.info("scored %d dates: %d pairs, %d scores", *counts)
+    groups, seen = scoring.error_groups(detail.rows), Observation()
+    if not detail.dates:
+        return Scored([], groups)
+    counts = F.sum("n").alias("detail_rows"), F.count("bucket").alias("bucket_rows")
+    scored = Scored(detail.dates, materialized(groups.observe(seen, *counts)), **seen.get)
+    warehouse.scores.upsert(scored.scores, detail.dates)
+    log.info("scored %d dates: %d pairs, %d scores", len(scored.dates), scored.detail_rows, scored.bucket_rows)
     return scored
 
 
@@ -127,7 +126,7 @@ def score_day(warehouse: Warehouse, zones: DataFrame, day: date | str | None = N
         log.error("cannot score %s: there is no truth for that date", day)
         return DayResult(day, MISSING_TRUTH, scored.scores)
     status = SCORED if scored.dates else NO_OVERLAP
-    return DayResult(day, status, scored.scores, scored.total("detail_rows"), scored.total("bucket_rows"))
+    return DayResult(day, status, scored.scores, scored.detail_rows, scored.bucket_rows)
 
 
 def rescore_history(warehouse: Warehouse, zones: DataFrame, edges: Sequence[float]) -> DataFrame:

@@ -35,6 +35,9 @@ BROADCAST_LIMITS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
 }
 
+# For writes whose end is recorded elsewhere, so that a _SUCCESS file would only cost time.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def build_session(
     app_name: str = "hindscore", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -96,7 +99,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**UNMARKED).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

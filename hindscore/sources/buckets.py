@@ -54,4 +54,4 @@ def rebalanced(rows: DataFrame, period: str, key: str) -> DataFrame:
     single date is written in parallel. Adaptive execution merges small lanes and splits large ones.
     """
     n_lanes = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / 4)
-    return rows.withColumn("_lane", F.expr(_bucket(key)) % n_lanes).hint("rebalance", period, "_lane").drop("_lane")
+    return rows.selectExpr("*", f"{_bucket(key)} % {n_lanes} AS _lane").hint("rebalance", period, "_lane").drop("_lane")

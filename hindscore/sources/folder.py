@@ -36,7 +36,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _at(self, name: str = ""):

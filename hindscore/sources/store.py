@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from hindscore.functions.times import among_dates, on_dates, utc_date
 from hindscore.operators.frames import distinct_dates, empty_frame
-from hindscore.session import cached
+from hindscore.session import UNMARKED, cached
 from hindscore.sources.buckets import ALL_BUCKETS, Scope, in_buckets, rebalanced, scope_of
 from hindscore.sources.folder import Folder, Versions
 
@@ -49,7 +49,7 @@ class Layout:
         """``rows`` with exactly the stored columns and types."""
         if self.dated_by:
             rows = rows.withColumn(self.date_column, utc_date(self.dated_by))
-        return rows.select(*self.schema.names).to(self.schema)
+        return rows.selectExpr(*(f"CAST(`{one.name}` AS {one.dataType.simpleString()})" for one in self.schema))
 
     def on(self, dates: Collection[date]) -> Column:
         """A filter for some dates that also prunes tables not partitioned by them."""
@@ -123,10 +123,12 @@ class DatedStore:
         """The current rows: all, those of some dates, or those of a scope. A missing store is empty."""
         _, version = self._current()
         days = sorted(version.writes if dates is None else {day.isoformat() for day in dates})
-        rows = self._scan([(day, name) for day in days for name in version.writes.get(day, ())], version)
-        adopted = self._adopted_rows(version, dates)
-        if adopted is not None:
-            rows = rows.unionByName(adopted)
+        places = [(day, name) for day in days for name in version.writes.get(day, ())]
+        rows = self._adopted_rows(version, dates)
+        if rows is None:
+            rows = self._scan(places, version)
+        elif places:
+            rows = self._scan(places, version).unionByName(rows)
         if dates and isinstance(dates, Mapping):
             rows = rows.where(in_buckets(self.layout.key[0], dates, self.layout.date_column))
         return rows
@@ -262,7 +264,8 @@ class DatedStore:
         day, write = self.layout.date_column, self.folder.claim("write=")
         order, rows = [day, *self.layout.key], self.layout.conform(rows)
         spread = rows.repartitionByRange(*order) if cluster else rebalanced(rows, day, self.layout.key[0])
-        spread.sortWithinPartitions(*order).write.partitionBy(day).parquet(f"{self.folder.path}/{write}")
+        writer = spread.sortWithinPartitions(*order).write.options(**UNMARKED)
+        writer.partitionBy(day).parquet(f"{self.folder.path}/{write}")
         children = (child.partition("=")[2] for child in self.folder.subfolders(write))
         return write.removeprefix("write="), [date.fromisoformat(child) for child in children if child]
 
@@ -278,7 +281,7 @@ class DatedStore:
         rows = reader.parquet(*(f"{self.folder.path}/{self._name_of(*place)}" for place in places))
         visible = version.visible if version else {}
         partial = {date.fromisoformat(day): visible[day] for day, _ in places if day in visible}
-        return self._unhidden(rows, partial, "write").select(*layout.schema.names)
+        return self._unhidden(rows, partial, "write").selectExpr(*layout.schema.names)
 
     def _unhidden(self, rows: DataFrame, partial: Mapping, *chosen_by: str) -> DataFrame:
         if not partial:
