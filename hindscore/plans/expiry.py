@@ -23,18 +23,23 @@ REPORT = columns(store=TEXT, data_date=DATE, folder=TEXT, n_bytes=LONG, outcome=
 
 
 def _unlisted(warehouse: Warehouse, exports: Sequence[str], cutoff: datetime) -> Iterator[tuple]:
-    """The folders that no version has listed since the cutoff, each with its store, date, parent and versions."""
+    """The folders that no version has listed since the cutoff, with their store, date, parent and last change.
+
+    That time is taken before the listings, so a write that ends meanwhile is newer than it, and safe.
+    """
     for name in STORES:
         store = warehouse.store(name)
+        published = store.versions.last_published()
         listings = [version["writes"] for version in store.versions.current_since(cutoff)]
         for child, (day, write) in store.folders_on_disk().items():
             if not any(write in listing.get(day, ()) for listing in listings):
-                yield name, date.fromisoformat(day), store.folder, child, store.versions
+                yield name, date.fromisoformat(day), store.folder, child, published
     for path in exports:
         parent, versions = Folder(warehouse.spark, path), Versions(warehouse.spark, path)
+        published = versions.last_published()
         listed = {version["build"] for version in versions.current_since(cutoff)}
         for child in sorted(set(parent.unique_subfolders("build=")) - listed):
-            yield parent.path, None, parent, child, versions
+            yield parent.path, None, parent, child, published
 
 
 def expire(warehouse: Warehouse, retention: timedelta, dry_run: bool = False, exports: Sequence[str] = ()) -> DataFrame:
@@ -47,11 +52,12 @@ def expire(warehouse: Warehouse, retention: timedelta, dry_run: bool = False, ex
     if retention < timedelta(0):
         raise ValueError("the retention period must not be negative")
     cutoff, report = datetime.now(UTC) - retention, []
-    for store, day, parent, child, versions in _unlisted(warehouse, exports, cutoff):
-        files, published = parent.files(child), versions.last_published()
-        if published is None or any(file.modified > min(cutoff, published) for file in files):
+    for store, day, parent, child, published in _unlisted(warehouse, exports, cutoff):
+        files, claimed = parent.files(child), parent.claimed_at(child)
+        may_be_running = published is None or (claimed and claimed > published)
+        if may_be_running or any(file.modified > min(cutoff, published) for file in files):
             continue
-        removable = not dry_run and parent.has_claimed(child)
+        removable = claimed and not dry_run
         if removable:
             parent.release(child)
         if files:

@@ -14,8 +14,8 @@ from pyspark.sql import SparkSession
 UNIQUE_NAME = re.compile(r"[0-9]{8}T[0-9]{6}-[0-9a-f]{12}")
 WRITTEN_FILE = re.compile(r"part-[0-9]{5,}-[0-9a-f-]{36}.*|_SUCCESS|_schema\.json")
 
-# The folders that this process has made, which are the only ones that it may remove.
-_claimed: set[str] = set()
+# The folders that this process has made, and when. They are the only ones that it may remove.
+_claimed: dict[str, datetime] = {}
 
 
 class File(NamedTuple):
@@ -84,17 +84,17 @@ class Folder:
     def claim(self, prefix: str) -> str:
         """The name for a new subfolder, which this process is about to write."""
         name = prefix + unique_name()
-        _claimed.add(f"{self.path}/{name}")
+        _claimed[f"{self.path}/{name}"] = datetime.now(UTC)
         return name
 
-    def has_claimed(self, name: str) -> bool:
-        """Whether ``name`` is, or lies in, a subfolder that this process wrote."""
+    def claimed_at(self, name: str) -> datetime | None:
+        """When this process began the subfolder that ``name`` is or lies in; none if it did not."""
         parts = name.split("/")
-        return f"{self.path}/{parts[0]}" in _claimed and ".." not in parts
+        return None if ".." in parts else _claimed.get(f"{self.path}/{parts[0]}")
 
     def release(self, name: str) -> None:
         """Remove the written files under a folder that this process wrote, and the folders that this empties."""
-        if not self.has_claimed(name):
+        if not self.claimed_at(name):
             raise PermissionError(f"{self.path}/{name} was not written by this run")
         for file in self.files(name):
             self._fs.delete(self._at(file.name), False)
