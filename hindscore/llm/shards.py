@@ -19,6 +19,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def text_of(name: str) -> Column:
+    """A column as text, even if it holds only nulls and was therefore stored without a type."""
+    return named(name).cast("string")
+
+
 def packed(rows: DataFrame, text_col: str) -> DataFrame:
     """The text as ``text``, and the other columns under names that no operator uses."""
     return rows.toDF(*("text" if name == text_col else f"_{at}" for at, name in enumerate(rows.columns)))
@@ -70,8 +75,8 @@ def with_computed(
             arrays = [pa.array(computed[field.name], field.type) for field in fields]
             yield pa.record_batch([*shard.columns[n_inputs:], *arrays], names=names)
 
-    columns = [*inputs, *(field.name for field in passed)]
-    return rows.select(*(named(name).alias(f"_{at}") for at, name in enumerate(columns))).mapInArrow(run, result)
+    columns = [text_of(inputs[0]), *map(named, inputs[1:]), *(named(field.name) for field in passed)]
+    return rows.select(*(column.alias(f"_{at}") for at, column in enumerate(columns))).mapInArrow(run, result)
 
 
 def lists_by_row(row_of: np.ndarray, values: pa.Array | np.ndarray, n_rows: int) -> pa.ListArray:
