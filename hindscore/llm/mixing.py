@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hindscore.llm.joins import broadcast_if_few
 from hindscore.llm.shards import named
 from hindscore.operators.frames import lookup
 from hindscore.operators.ordering import with_position
@@ -24,8 +25,8 @@ def first_words(text: Column, n: Column) -> Column:
 
 
 def _group(source: Column) -> Column:
-    """A join key for the source that is never null."""
-    return F.coalesce(F.concat(F.lit("="), source.cast("string")), F.lit(""))
+    """A join key for the source that is short and never null."""
+    return F.coalesce(F.md5(source.cast("string")), F.lit(""))
 
 
 def cyclic_weights(documents: DataFrame, cycle: Sequence[float], source_col: str = "source") -> DataFrame:
@@ -59,7 +60,7 @@ def _with_words_before(rows: DataFrame) -> DataFrame:
     Keys are uniform, so equal ranges of them are equally full and need no sample. A source of n rows
     gets sqrt(n) ranges, which are sorted and summed apart and then shifted by the ranges before them.
     """
-    fraction = F.shiftrightunsigned("key", 11) / float(1 << 53)
+    fraction = F.col("key") / 2.0**64 + 0.5
     ranged = rows.withColumn("range", F.floor(fraction * F.ceil(F.sqrt("source_rows"))))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
     across, within = earlier.partitionBy("group").orderBy("range"), earlier.partitionBy("group", "range")
@@ -72,29 +73,33 @@ def _with_words_before(rows: DataFrame) -> DataFrame:
     return ranged.join(shifts, ["group", "range"]).withColumn("before", F.zeroifnull("shift") + F.zeroifnull(inside))
 
 
-def _sized(documents: DataFrame, seed: int, id_col: str, source_col: str, text_col: str, *more: Column) -> DataFrame:
+def _keyed(documents: DataFrame, seed: int, id_col: str, source_col: str, text_col: str) -> DataFrame:
+    """Each whole ``row`` with its id, source, size and hash-random ``key``."""
     identity, source = named(id_col), named(source_col)
     return documents.select(
         identity.alias("id"),
         source.alias("source"),
         _group(source).alias("group"),
         F.xxhash64(F.lit(seed), identity, source, named(text_col)).alias("key"),
-        *more,
+        word_count(named(text_col)).alias("size"),
+        F.struct("*").alias("row"),
     )
 
 
-def _plan(sized: DataFrame, weights: DataFrame, source_col: str, volume: float, max_epochs: float) -> DataFrame:
+def _plan(keyed: DataFrame, weights: DataFrame, source_col: str, volume: float, max_epochs: float) -> DataFrame:
+    """Each row's words ``taken``: its source's full ``epochs``, and its ``extra`` words in a last, partial one."""
     if volume < 0 or max_epochs <= 0:
         raise ValueError("volume must not be negative, and max_epochs must be positive")
-    sized = materialized(sized)
+    sized = materialized(keyed.drop("row"))
     totals = sized.groupBy("group").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     wanted = weights.groupBy(_group(named(source_col)).alias("group")).agg(F.max("weight").alias("weight"))
     usable = F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0))
     sources = materialized(totals.join(wanted, "group", "left").withColumn("weight", usable))
     rows = _with_words_before(lookup(sized, _with_targets(sources, volume, max_epochs), ["group"]))
     budget, whole = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
-    last_epoch = F.least(F.greatest(budget % whole - F.col("before"), F.lit(0)), "size")
-    return rows.withColumn("taken", F.call_function("div", budget, whole) * F.col("size") + last_epoch)
+    epochs = F.call_function("div", budget, whole)
+    extra = F.least(F.greatest(budget % whole - F.col("before"), F.lit(0)), "size")
+    return rows.withColumns({"epochs": epochs, "extra": extra, "taken": epochs * F.col("size") + extra})
 
 
 def plan_mixture(
@@ -118,8 +123,8 @@ def plan_mixture(
     null or negative is not taken from, and of several weights the greatest counts. Rows with a null
     or repeated id count as documents of their own. Other columns are ignored; no rows give none.
     """
-    sized = _sized(documents, seed, id_col, source_col, text_col, word_count(named(text_col)).alias("size"))
-    return _plan(sized, weights, source_col, volume, max_epochs).select(
+    keyed = _keyed(documents, seed, id_col, source_col, text_col)
+    return _plan(keyed, weights, source_col, volume, max_epochs).select(
         F.col("id").alias(id_col), F.col("source").alias(source_col), "size", "source_size", "target", "taken"
     )
 
@@ -138,15 +143,22 @@ def mix(
 
     ``taken`` is the words of that copy, and the text of a cut copy ends after as many. Rows that give
     no word are left out. Other columns stay as they are, unless ``epoch`` or ``taken`` is their name.
+
+    Texts need no shuffle: a row compares its key with the one at which its source's last epoch is cut.
     """
-    columns = (seed, id_col, source_col, text_col)
-    sized = _sized(documents, *columns, word_count(named(text_col)).alias("size"))
-    plan = _plan(sized, weights, source_col, volume, max_epochs).where("taken > 0")
-    # Equal rows share a key, and each of them has its own line of the plan.
-    rows = _sized(documents, *columns, F.struct("*").alias("row")).dropDuplicates(["key", "id"]).alias("rows")
-    same = (F.col("plan.key") == F.col("rows.key")) & F.col("plan.id").eqNullSafe(F.col("rows.id"))
-    epochs = F.explode(F.sequence(F.lit(0), F.expr("int((taken - 1) div size)"))).alias("epoch")
-    copies = rows.join(plan.alias("plan"), same).select("row", "size", "taken", epochs)
+    keyed = _keyed(documents, seed, id_col, source_col, text_col)
+    plan = materialized(_plan(keyed, weights, source_col, volume, max_epochs))
+    cut_key = F.min(F.when(F.col("extra") < F.col("size"), F.col("key"))).alias("cut_key")
+    cuts = broadcast_if_few(materialized(plan.groupBy("group").agg(F.max("epochs").alias("epochs"), cut_key)))
+    rows, at_cut = keyed.join(cuts, "group"), F.col("key") == F.col("cut_key")
+
+    n_copies = F.col("epochs") + (F.col("key") < F.col("cut_key")).cast("int")
+    uncut = rows.where(~at_cut).select("row", "size", (n_copies * F.col("size")).alias("taken"))
+    # Repeated rows share a key, so those at the cut each take their own line of the plan.
+    lines = plan.drop("epochs").join(cuts, "group").where(at_cut)
+    on_edge = lookup(lines, rows.where(at_cut).groupBy("group").agg(F.first("row").alias("row")), ["group"])
+    epochs = F.when(F.col("taken") > 0, F.sequence(F.lit(0), F.expr("int((taken - 1) div size)")))
+    copies = uncut.union(on_edge.select(*uncut.columns)).withColumn("epoch", F.explode(epochs))
     words, text = F.least("size", F.col("taken") - F.col("epoch") * F.col("size")), F.col("row")[text_col]
     cut = F.when(words < F.col("size"), first_words(text, words)).otherwise(text)
     names = [name for name in documents.columns if name.lower() not in ("epoch", "taken")]

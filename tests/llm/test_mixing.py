@@ -64,6 +64,12 @@ def test_sources_without_a_usable_weight_give_nothing_and_none_exceeds_its_epoch
     assert mix(documents, weights.limit(0)).count() == 0
 
 
+def test_a_budget_that_ends_among_repeated_rows_is_met_exactly(spark):
+    documents, weights = frame(spark, [(1, " a b\tc d", "only")] * 3), frame(spark, [("only", 1.0)], WEIGHTS)
+    mixed = tuples(mix(documents, weights, 1.5, 2), "epoch", "text")
+    assert mixed == [(0, " a b\tc d")] * 3 + [(1, " a b"), (1, " a b\tc d")]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark):
     nothing = frame(spark, [])
     assert mix(nothing, cyclic_weights(nothing, (1,))).count() == 0
