@@ -1,5 +1,6 @@
 """Run array code over a table of texts, one bounded shard of whole rows at a time."""
 
+import math
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 # Working memory is some tens of times a shard's text.
 SHARD_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def named(name: str) -> Column:
@@ -34,30 +36,24 @@ def unpacked(rows: DataFrame, columns: list[str], text_col: str) -> DataFrame:
     return rows.select(*("text" if name == text_col else f"_{at}" for at, name in enumerate(columns))).toDF(*columns)
 
 
-def cut_by_size(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of items whose sizes sum to at most ``limit``. A larger item stands alone."""
-    ends, start = np.cumsum(sizes, dtype=np.int64), 0
-    while start < len(sizes):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] - sizes[start] + limit, "right")))
-        yield start, stop
-        start = stop
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have the session send Python a few shards at a time, unless the user has chosen a batch size."""
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, 4 * SHARD_BYTES)
+    return rows
 
 
 def shards(batches: Iterator[pa.RecordBatch], text: str | int, limit: int = SHARD_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into pieces with at most ``limit`` bytes of ``text``. No row is ever cut."""
+    """Cut batches into even pieces of at most ``limit`` bytes of ``text`` and one more row. No row is ever cut."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy()
-        for start, stop in cut_by_size(sizes, limit):
-            yield batch.slice(start, stop - start)
-
-
-def with_computed(
-    rows: DataFrame,
-    inputs: list[str],
-    schema: str,
-    compute: Callable[..., Mapping[str, object]],
-    shard_bytes: int = SHARD_BYTES,
-) -> DataFrame:
+        sizes = pc.binary_length(batch.column(text)).fill_null(0).to_numpy().astype(np.int64) + 1
+        pieces = (np.cumsum(sizes) - sizes) * math.ceil(sizes.sum() / limit) // sizes.sum()
+        for start, length in zip(*np.unique(pieces, return_index=True, return_counts=True)[1:]):
+            yield batch.slice(start, length)
+
+
+def with_computed(rows: DataFrame, inputs: list[str], schema: str, compute: Callable[..., Mapping]) -> DataFrame:
     """Replace the columns ``inputs`` by those of ``schema``, without a shuffle.
 
     ``compute`` gets a shard's input arrays, of which the first is the text, and returns the new
@@ -70,13 +66,14 @@ def with_computed(
     fields, names, n_inputs = list(to_arrow_schema(added)), result.names, len(inputs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in shards(batches, 0, shard_bytes):
+        for shard in shards(batches, 0):
             computed = compute(*shard.columns[:n_inputs])
             arrays = [pa.array(computed[field.name], field.type) for field in fields]
             yield pa.record_batch([*shard.columns[n_inputs:], *arrays], names=names)
 
     columns = [text_of(inputs[0]), *map(named, inputs[1:]), *(named(field.name) for field in passed)]
-    return rows.select(*(column.alias(f"_{at}") for at, column in enumerate(columns))).mapInArrow(run, result)
+    numbered = rows.select(*(column.alias(f"_{at}") for at, column in enumerate(columns)))
+    return in_small_batches(numbered).mapInArrow(run, result)
 
 
 def lists_by_row(row_of: np.ndarray, values: pa.Array | np.ndarray, n_rows: int) -> pa.ListArray:

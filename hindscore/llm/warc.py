@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hindscore.llm import warc_format
 from hindscore.llm.joins import broadcast_if_few
-from hindscore.llm.shards import SHARD_BYTES, named, shards, text_of
+from hindscore.llm.shards import SHARD_BYTES, in_small_batches, named, shards, text_of
 from hindscore.operators.frames import lookup
 from hindscore.session import materialized
 from hindscore.sources.folder import Folder
@@ -187,6 +187,6 @@ def write_archives(
     )
     # Spark's text writer copies bytes unchanged and commits each task once. What it puts after each
     # piece is an empty skippable frame, which every Zstandard reader passes over.
-    pieces = records.mapInArrow(partial(_encode, date), "piece binary").select(F.col("piece").cast("string"))
-    pieces.write.text(path, compression="none", lineSep=warc_format.EMPTY_FRAME.decode("ascii"))
+    pieces = in_small_batches(records).mapInArrow(partial(_encode, date), "piece binary")
+    pieces.selectExpr("string(piece)").write.text(path, "none", lineSep=warc_format.EMPTY_FRAME.decode("ascii"))
     Folder(pages.sparkSession, path).change_suffix(".txt", SUFFIX)
