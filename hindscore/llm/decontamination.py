@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hindscore.llm.fm_index import FmIndex
-from hindscore.llm.shards import lists_by_row, named, packed, text_of, unpacked, with_computed
+from hindscore.llm.shards import as_text, lists_by_row, named, packed, unpacked, with_computed
 from hindscore.llm.words import ALPHANUMERIC, Words, covered, offsets_of, ranges
 from hindscore.session import materialized
 
@@ -109,8 +109,8 @@ def _search(
     """Search ``text`` for each block of the benchmark. The last pass merges what the earlier ones found."""
     if width < 1:
         raise ValueError("width must be at least 1")
-    item_id = F.coalesce(text_of(item_col), F.lit("")).alias("item_id")
-    items = benchmark.select(item_id, text_of(text_col).alias("text")).distinct()
+    item_id = F.coalesce(as_text(item_col), F.lit("")).alias("item_id")
+    items = benchmark.select(item_id, as_text(text_col).alias("text")).distinct()
     context, digest = texts.sparkSession.sparkContext, F.md5("text").alias("digest")
     block, hits = None, []
     for table in _blocks(items, block_bytes):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hindscore.llm.shards import SHARD_BYTES, named, text_of
+from hindscore.llm.shards import SHARD_BYTES, as_text, named
 from hindscore.llm.words import Words, binary_array, covered, run_starts, scrambled, text_bytes, window_hashes
 
 WIDTH = 20
@@ -160,7 +160,7 @@ def remove_repeats(
     """
     if width < 1:
         raise ValueError("width must be at least 1")
-    texts = documents.select(named(id_col).cast("long").alias("id"), text_of(text_col).alias("text"))
+    texts = documents.select(named(id_col).cast("long").alias("id"), as_text(text_col).alias("text"))
     total_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 1
     n_shards = math.ceil(total_bytes / shard_bytes)
     n_buckets, period = math.ceil(n_shards / SHARDS_PER_BUCKET), period_for(width)

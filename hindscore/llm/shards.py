@@ -21,7 +21,7 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def text_of(name: str) -> Column:
+def as_text(name: str) -> Column:
     """A column as text, even if it holds only nulls and was therefore stored without a type."""
     return named(name).cast("string")
 
@@ -71,7 +71,7 @@ def with_computed(rows: DataFrame, inputs: list[str], schema: str, compute: Call
             arrays = [pa.array(computed[field.name], field.type) for field in fields]
             yield pa.record_batch([*shard.columns[n_inputs:], *arrays], names=names)
 
-    columns = [text_of(inputs[0]), *map(named, inputs[1:]), *(named(field.name) for field in passed)]
+    columns = [as_text(inputs[0]), *map(named, inputs[1:]), *(named(field.name) for field in passed)]
     numbered = rows.select(*(column.alias(f"_{at}") for at, column in enumerate(columns)))
     return in_small_batches(numbered).mapInArrow(run, result)
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from hindscore.llm import warc_format
 from hindscore.llm.joins import broadcast_if_few
-from hindscore.llm.shards import SHARD_BYTES, in_small_batches, named, shards, text_of
+from hindscore.llm.shards import SHARD_BYTES, as_text, in_small_batches, named, shards
 from hindscore.operators.frames import lookup
 from hindscore.session import materialized
 from hindscore.sources.folder import Folder
@@ -175,8 +175,8 @@ def write_archives(
     Other columns are ignored, and no rows give no records.
     """
     date = f"{(captured or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-    payload = F.coalesce(text_of(html_col), F.lit("")).cast("binary")
-    rows = pages.select(named(id_col).cast("long"), text_of(url_col), payload, F.unhex(F.sha1(payload)))
+    payload = F.coalesce(as_text(html_col), F.lit("")).cast("binary")
+    rows = pages.select(named(id_col).cast("long"), as_text(url_col), payload, F.unhex(F.sha1(payload)))
     rows = rows.toDF("id", "url", "payload", "digest")
     digests = materialized(rows.where(F.length("payload") >= min_revisit_bytes).select("id", "digest"))
     firsts = digests.groupBy("digest").agg(F.min("id").alias("first_id"))
