@@ -1,19 +1,22 @@
 """Hash buckets of a key, by which a change names the part of a date that it touches.
 
 A set of buckets is an integer with one bit for each, so it has the same small size however many
-keys there are. Buckets are a filter and not a folder, so they add no files.
+keys there are. Buckets are a column and not a folder, so they add no files.
 """
 
 import math
 import struct
 from collections.abc import Mapping
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 N_BUCKETS = 1024
 ALL_BUCKETS = (1 << N_BUCKETS) - 1
+BUCKET_COLUMN = "_bucket"
 
 # The buckets of each of some dates.
 Scope = Mapping[date, int]
@@ -40,6 +43,18 @@ def in_buckets(key: str, sets: Mapping, *chosen_by: str) -> Column:
     return F.expr(f"getbit(get({chosen}, shiftright({_bucket(key)}, 6)), {_bucket(key)} & 63) = 1")
 
 
+def with_bucket(rows: DataFrame, key: str) -> DataFrame:
+    """Add each row's bucket, to be stored with it."""
+    return rows.selectExpr("*", f"{_bucket(key)} AS {BUCKET_COLUMN}")
+
+
+def stored_among(scope: Scope) -> Column:
+    """A filter on the stored bucket, by which a scan skips the files and row groups that a scope cannot need."""
+    wanted = reduce(or_, scope.values())
+    listed = ", ".join(str(bucket) for bucket in range(N_BUCKETS) if wanted >> bucket & 1)
+    return F.expr("true" if wanted == ALL_BUCKETS else f"{BUCKET_COLUMN} IS NULL OR {BUCKET_COLUMN} IN ({listed})")
+
+
 def scope_of(rows: DataFrame, day: Column | str, key: str) -> Scope:
     """The buckets that ``rows`` have on each date. The calendar bounds this, however many rows there are."""
     places = rows.select(day, F.expr(_bucket(key))).toDF("day", "bucket").where(F.isnotnull("day"))
@@ -51,7 +66,8 @@ def rebalanced(rows: DataFrame, period: str, key: str) -> DataFrame:
     """Spread rows for a write with a folder per ``period``.
 
     Each period is dealt by key into a number of lanes that follows the cluster's size, so that even a
-    single date is written in parallel. Adaptive execution merges small lanes and splits large ones.
+    single date is written in parallel and each of its files holds few buckets. Adaptive execution
+    merges small lanes and splits large ones.
     """
     n_lanes = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / 4)
     return rows.selectExpr("*", f"{_bucket(key)} % {n_lanes} AS _lane").hint("rebalance", period, "_lane").drop("_lane")

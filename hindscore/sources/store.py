@@ -22,8 +22,18 @@ from pyspark.sql.types import StructType
 
 from hindscore.functions.times import among_dates, on_dates, utc_date
 from hindscore.operators.frames import distinct_dates, empty_frame
+from hindscore.schemas import INT, extended
 from hindscore.session import UNMARKED, cached
-from hindscore.sources.buckets import ALL_BUCKETS, Scope, in_buckets, rebalanced, scope_of
+from hindscore.sources.buckets import (
+    ALL_BUCKETS,
+    BUCKET_COLUMN,
+    Scope,
+    in_buckets,
+    rebalanced,
+    scope_of,
+    stored_among,
+    with_bucket,
+)
 from hindscore.sources.folder import Folder, Versions
 
 # A date with more folders has its smaller half merged, so that streams do not slow every later read.
@@ -124,14 +134,12 @@ class DatedStore:
         _, version = self._current()
         days = sorted(version.writes if dates is None else {day.isoformat() for day in dates})
         places = [(day, name) for day in days for name in version.writes.get(day, ())]
-        rows = self._adopted_rows(version, dates)
+        rows, scope = self._adopted_rows(version, dates), dates if isinstance(dates, Mapping) else None
         if rows is None:
-            rows = self._scan(places, version)
+            rows = self._scan(places, version, scope)
         elif places:
-            rows = self._scan(places, version).unionByName(rows)
-        if dates and isinstance(dates, Mapping):
-            rows = rows.where(in_buckets(self.layout.key[0], dates, self.layout.date_column))
-        return rows
+            rows = self._scan(places, version, scope).unionByName(rows)
+        return rows.where(in_buckets(self.layout.key[0], scope, self.layout.date_column)) if scope else rows
 
     def dates(self, among: Collection[date] | None = None) -> list[date]:
         """The dates that hold data, of all or ``among`` the given ones."""
@@ -262,7 +270,7 @@ class DatedStore:
     def _write(self, rows: DataFrame, cluster: bool = False) -> tuple[str, list[date]]:
         """Write a new folder, and give its name and dates."""
         day, write = self.layout.date_column, self.folder.claim("write=")
-        order, rows = [day, *self.layout.key], self.layout.conform(rows)
+        order, rows = [day, *self.layout.key], with_bucket(self.layout.conform(rows), self.layout.key[0])
         spread = rows.repartitionByRange(*order) if cluster else rebalanced(rows, day, self.layout.key[0])
         writer = spread.sortWithinPartitions(*order).write.options(**UNMARKED)
         writer.partitionBy(day).parquet(f"{self.folder.path}/{write}")
@@ -272,13 +280,17 @@ class DatedStore:
     def _name_of(self, day: str, name: str) -> str:
         return f"write={name}/{self.layout.date_column}={day}"
 
-    def _scan(self, places: Iterable[tuple[str, str]], version: _Version | None = None) -> DataFrame:
-        """The rows of some dates' writes, less those that ``version`` hides."""
+    def _scan(
+        self, places: Iterable[tuple[str, str]], version: _Version | None = None, scope: Scope | None = None
+    ) -> DataFrame:
+        """The rows of some dates' writes, less those that ``version`` hides or that ``scope`` has on no date."""
         places, layout = list(places), self.layout
         if not places:
             return empty_frame(self.spark, layout.schema)
-        reader = self.spark.read.schema(layout.schema).option("basePath", self.folder.path)
-        rows = reader.parquet(*(f"{self.folder.path}/{self._name_of(*place)}" for place in places))
+        reader, root = self.spark.read.schema(extended(layout.schema, **{BUCKET_COLUMN: INT})), self.folder.path
+        rows = reader.option("basePath", root).parquet(*(f"{root}/{self._name_of(*place)}" for place in places))
+        if scope:
+            rows = rows.where(stored_among(scope))
         visible = version.visible if version else {}
         partial = {date.fromisoformat(day): visible[day] for day, _ in places if day in visible}
         return self._unhidden(rows, partial, "write").selectExpr(*layout.schema.names)
