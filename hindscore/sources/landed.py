@@ -10,7 +10,6 @@ from datetime import UTC, date, datetime
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, S3FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from hindscore.operators.frames import empty_frame
 from hindscore.operators.ordering import with_position
 from hindscore.operators.vendor_csv import morning_capture_date
 from hindscore.sources.folder import Folder
+from hindscore.sources.task_files import storage_for_tasks
 
 # A percent-encoded name is continued in a subfolder before it outgrows a file system's limit.
 NAME_PIECE_LENGTH = 200
@@ -33,15 +33,6 @@ DOCUMENT_PATH = (
 # Subfolders of a data folder that hold truth and scores, not snapshots.
 OTHER_TABLE_FOLDERS = ("asos", "scores")
 
-# Hadoop's settings for S3, and what Arrow calls them.
-S3_SETTINGS = {
-    "access.key": "access_key",
-    "secret.key": "secret_key",
-    "session.token": "session_token",
-    "endpoint": "endpoint_override",
-    "endpoint.region": "region",
-}
-
 
 def _whole_files(spark: SparkSession, folder: str | list[str], pattern: str, as_stream: bool = False) -> DataFrame:
     reader = spark.readStream if as_stream else spark.read
@@ -67,27 +58,13 @@ def read_zone_file(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select(*schemas.ZONES.names)
 
 
-def _storage_for_tasks(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
-    """The folder as tasks can write single files to it, with Spark's own settings. Others are a ``ValueError``."""
-    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-    scheme = urlsplit(folder).scheme or urlsplit(hadoop.get("fs.defaultFS")).scheme
-    if scheme in ("file", "hdfs"):
-        return FileSystem.from_uri(Folder(spark, folder).uri)
-    if scheme != "s3a":
-        raise ValueError(f"documents can be landed on file, hdfs and s3a paths, but not at {folder}")
-    _, bucket, path, *_ = urlsplit(folder)
-    found = (hadoop.get(f"fs.s3a.bucket.{bucket}.{name}") or hadoop.get(f"fs.s3a.{name}") for name in S3_SETTINGS)
-    options = {option: value for option, value in zip(S3_SETTINGS.values(), found) if value}
-    return S3FileSystem(**options), bucket + path.rstrip("/")
-
-
 def land_documents(documents: DataFrame, folder: str) -> int:
     """Save each distinct, successfully fetched document as its own file, and return how many.
 
     Paths are ``location=<percent-encoded name>/date=<UTC date>/snapshot_<HHmmss>Z.xml``. Executors
     write the files and move each into place when it is complete, so a retried task does no harm.
     """
-    storage, base = _storage_for_tasks(documents.sparkSession, folder)
+    storage, base = storage_for_tasks(documents.sparkSession, folder)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

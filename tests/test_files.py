@@ -15,7 +15,7 @@ from hindscore.operators.zones import zone_statuses
 from hindscore.plans import exports
 from hindscore.plans.views import run_sql
 from hindscore.queries import history, reports
-from hindscore.sources import landed
+from hindscore.sources import landed, task_files
 from hindscore.sources.folder import current_build
 from hindscore.sources.tables import Tables
 from tests import builders as make
@@ -85,7 +85,7 @@ def test_landing_uses_sparks_storage_settings_or_fails_before_any_task(spark, se
 
     # A made-up endpoint and key.
     settings({"fs.s3a.endpoint": "store.example", "fs.s3a.access.key": "any", "fs.s3a.bucket.ours.access.key": "own"})
-    monkeypatch.setattr(landed, "S3FileSystem", refuse)
+    monkeypatch.setattr(task_files, "S3FileSystem", refuse)
     with pytest.raises(ConnectionError, match="'access_key', 'own'.*'endpoint_override', 'store.example'"):
         landed.land_documents(frame(spark, "forecast_documents", []), "s3a://ours/landed")
     with pytest.raises(ValueError, match="viewfs://store/landed"):
@@ -212,3 +212,8 @@ def test_sql_takes_parameters_and_works_without_a_score_store(spark, awkward, tm
     """
     no_scores = Tables(spark, str(tmp_path)).scores
     assert tuples(run_sql(Tables(spark, awkward).history, no_scores, question, {"name": "once"})) == [(1, None)]
+
+
+def test_listed_paths_become_paths_of_their_storage():
+    listed = ["file:/a b/c%20#d", "file:///a/b", "hdfs://names:8020/a/b", "s3a://bucket/a/b"]
+    assert list(map(task_files.path_in_storage, listed)) == ["/a b/c%20#d", "/a/b", "/a/b", "bucket/a/b"]
