@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The JSON type of a value, by the first character of its text. Any other is a number.
-KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# The JSON type of a value, by the name of its type as a variant. Any other is a number.
+KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
 
 def parsed(text: Column) -> Column:
@@ -12,9 +12,22 @@ def parsed(text: Column) -> Column:
 
     ``to_json`` of a variant is canonical: keys are sorted, and spacing and escapes are uniform.
     """
-    # The parser stops after the first value, so brackets make it read whatever follows.
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    return F.when(F.size(listed.try_cast("array<variant>")) == 1, F.try_parse_json(text))
+    # The parser ignores whatever follows the first value. So the text goes into a list, where the
+    # next item must be a mark that the text cannot have supplied itself.
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+
+    def only_item(items: Column) -> Column:
+        return F.when(F.try_variant_get(items, "$[1]", "long") == mark, F.try_variant_get(items, "$[0]", "variant"))
+
+    return F.transform(F.array(listed), only_item)[0]
+
+
+def prepared(text: Column) -> Column:
+    """A schema's text in the form that ``schema_errors`` takes, or null if it is not JSON."""
+    # A schema cannot reach deeper than it has objects.
+    root, depth = parsed(text), F.regexp_count(text, F.lit(r"\{"))
+    return F.when(root.isNotNull(), F.struct(root.alias("root"), depth.alias("depth")))
 
 
 def _keyword(node: Column, name: str, kind: str) -> Column:
@@ -22,7 +35,9 @@ def _keyword(node: Column, name: str, kind: str) -> Column:
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+    kinds = F.create_map(*(F.lit(part) for entry in KINDS.items() for part in entry))
+    kind = F.coalesce(F.try_element_at(kinds, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
+    return F.struct(path.alias("path"), value.alias("value"), kind.alias("kind"), schema.alias("schema"))
 
 
 def _or_empty(items: Column) -> Column:
@@ -48,16 +63,14 @@ def _children(node: Column) -> Column:
 
 def _own_errors(node: Column) -> Column:
     """What is wrong with a value itself, leaving its children aside."""
-    value, text = node["value"], F.to_json(node["value"])
-    kinds = F.create_map(*(F.lit(part) for entry in KINDS.items() for part in entry))
-    kind = F.coalesce(F.try_element_at(kinds, F.left(text, F.lit(1))), F.lit("number"))
+    value, kind, text = node["value"], node["kind"], F.to_json(node["value"])
     number = F.when(kind == "number", value.try_cast("double"))
     length = F.when(kind == "string", F.length(value.try_cast("string")))
     n_items = F.array_size(value.try_cast("array<variant>"))
     types = F.coalesce(_keyword(node, "type", "array<string>"), F.split(_keyword(node, "type", "string"), ","))
     is_integer = F.array_contains(types, "integer") & (number % 1).eqNullSafe(0)
     broken = {
-        "unexpected": F.to_json(node["schema"]) == "false",
+        "unexpected": ~node["schema"].try_cast("boolean"),
         "type": ~(F.array_contains(types, kind) | is_integer),
         "enum": ~F.exists(_keyword(node, "enum", "array<variant>"), lambda allowed: F.to_json(allowed) == text),
         "minimum": number < _keyword(node, "minimum", "double"),
@@ -75,7 +88,7 @@ def _own_errors(node: Column) -> Column:
 
 
 def schema_errors(value: Column, schema: Column) -> Column:
-    """Where a variant breaks a schema, as sorted ``keyword:path`` strings, at any depth of nesting.
+    """Where a variant breaks a ``prepared`` schema, as sorted ``keyword:path`` strings, at any depth of nesting.
 
     The keywords checked are type, enum, required, properties, additionalProperties, items, minimum,
     maximum, minLength, maxLength, minItems and maxItems. Others are ignored, as JSON Schema prescribes.
@@ -88,7 +101,5 @@ def schema_errors(value: Column, schema: Column) -> Column:
         errors = F.concat(done["errors"], F.flatten(F.transform(done["level"], _own_errors)))
         return state(F.flatten(F.transform(done["level"], _children)), errors)
 
-    # A schema cannot reach deeper than it has objects.
-    levels = F.sequence(F.lit(0), F.regexp_count(F.to_json(schema), F.lit(r"\{")))
-    start = state(F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>"))
-    return F.sort_array(F.aggregate(levels, start, descend)["errors"])
+    start = state(F.array(_node(F.lit("$"), value, schema["root"])), F.array().cast("array<string>"))
+    return F.sort_array(F.aggregate(F.sequence(F.lit(0), schema["depth"]), start, descend)["errors"])

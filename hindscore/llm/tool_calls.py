@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hindscore.llm.joins import broadcast_if_few
-from hindscore.llm.json_schema import parsed, schema_errors
+from hindscore.llm.json_schema import parsed, prepared, schema_errors
 from hindscore.operators.frames import lookup, select_once
 from hindscore.session import materialized
 
@@ -85,10 +85,11 @@ def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFr
     needs = calls.select(own, "conv_id", F.explode("depends_on").alias("needed")).select("own", _link("needed"))
     comes_later = F.struct("called.turn", "called.message") > F.struct("own.turn", "own.message")
     unmet = needs.join(links, "link", "left").where(F.isnull("called") | comes_later)
-    schemas = tools.groupBy("name").agg(parsed(F.coalesce(F.max("parameters"), F.lit("{}"))).alias("schema"))
+    declared = tools.groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters"))
+    schemas = declared.select("name", prepared(F.col("parameters")).alias("schema"), F.lit(True).alias("is_known"))
     calls = calls.select("*", own).join(links, "link", "left")
     calls = lookup(calls, unmet.groupBy("own").agg(F.count("*").alias("n_unmet")), ["own"], "left")
-    calls = lookup(calls, schemas.withColumn("is_known", F.lit(True)), ["name"], "left")
+    calls = lookup(calls, schemas, ["name"], "left")
     calls = select_once(calls, *calls.columns, value=parsed(F.coalesce("arguments", F.lit("{}"))))
     errors = _flags(
         missing_id=F.isnull("id"),

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from hindscore.llm.json_schema import parsed, schema_errors
+from hindscore.llm.json_schema import parsed, prepared, schema_errors
 from hindscore.llm.tool_calls import CALLS, format_conversations
 from tests.llm.corpus import frame, with_clashes
 from tests.support import tuples
@@ -62,16 +62,19 @@ def test_arguments_are_checked_against_their_schema_at_any_depth(spark):
         '{"city": "Bergen", "days": 8, "x": 1}': ["maxLength:$.city", "maximum:$.days", "unexpected:$.x"],
         '{"city": "Oslo", "stops": [{}, 1]}': ["required:$.stops[0].at", "type:$.stops[1]"],
         '{"city": "Oslo", "stops": [{"at": 1}, {"at": 2}, {"at": 3}]}': ["maxItems:$.stops"],
+        '{"city": true, "stops": {}}': ["type:$.city", "type:$.stops"],
         "[1]": ["type:$"],
+        "null": ["type:$"],
     }
-    errors = schema_errors(parsed(F.col("text")), parsed(F.lit(json.dumps(SCHEMA))))
+    errors = schema_errors(parsed(F.col("text")), prepared(F.lit(json.dumps(SCHEMA))))
     assert tuples(frame(spark, list(enumerate(cases))).select("doc_id", errors)) == list(enumerate(cases.values()))
 
 
 def test_only_one_whole_json_value_parses(spark):
     texts = ['{"b": 1.50, "a": ["\\u00e9"]}', '{"a": 1} more', "1, 2", '{"a": 1, "a": 2}', "{", "", None]
+    texts += ['{"a": 1}]', "[1]] more", '{"a": 1}, 0]', '"open']
     found = tuples(frame(spark, list(enumerate(texts))).select("doc_id", F.to_json(parsed(F.col("text")))))
-    assert [text for _, text in found] == ['{"a":["é"],"b":1.5}'] + [None] * 6
+    assert [text for _, text in found] == ['{"a":["é"],"b":1.5}'] + [None] * 10
 
 
 def test_calls_follow_their_dependencies_and_results_follow_their_calls(spark, tools):
