@@ -56,15 +56,27 @@ def _in_dependency_order(calls: Column) -> Column:
 
 
 def _calls(messages: DataFrame) -> DataFrame:
-    """One row per call. Calls take the odd steps of their message, which leaves room for their results."""
-    calling, origin = messages.where(F.size("tool_calls") > 0), ["conv_id", "turn", "message"]
-    listed = select_once(calling, *origin, calls=_in_dependency_order(F.array_compact("tool_calls"))).select(
+    """One row per call, with the ids that it ``awaits`` from other messages.
+
+    Calls take the odd steps of their message, which leaves room for their results.
+    """
+    origin = ["conv_id", "turn", "message"]
+    calling = select_once(messages, *origin, calls=F.array_compact("tool_calls")).where(F.size("calls") > 0)
+    ordered = select_once(calling, *origin, ids=F.array_compact("calls.id"), calls=_in_dependency_order(F.col("calls")))
+    listed = ordered.select(
         *origin,
+        "ids",
         F.size("calls.ordered").alias("n_ordered"),
         F.posexplode(F.concat("calls.ordered", "calls.waiting")).alias("rank", "call"),
     )
-    step, in_cycle = 2 * F.col("rank") + 1, F.col("rank") >= F.col("n_ordered")
-    return listed.select(*origin, step.alias("step"), in_cycle.alias("in_cycle"), "call.*", _link("call.id"))
+    return listed.select(
+        *origin,
+        (2 * F.col("rank") + 1).alias("step"),
+        (F.col("rank") >= F.col("n_ordered")).alias("in_cycle"),
+        F.array_except("call.depends_on", "ids").alias("awaits"),
+        "call.*",
+        _link("call.id"),
+    )
 
 
 def _flags(**conditions: Column) -> Column:
@@ -80,23 +92,29 @@ def _event(rows: DataFrame, kind: str, errors: Column, **fields: Column) -> Data
     return rows.select("conv_id", *_PLACE, F.lit(kind).alias("kind"), "errors", text)
 
 
-def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
+def _with_dependencies_met(calls: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_met``: how many of the ids that a call awaits were called in an earlier message."""
     own = F.struct("conv_id", *_PLACE).alias("own")
-    needs = calls.select(own, "conv_id", F.explode("depends_on").alias("needed")).select("own", _link("needed"))
-    comes_later = F.struct("called.turn", "called.message") > F.struct("own.turn", "own.message")
-    unmet = needs.join(links, "link", "left").where(F.isnull("called") | comes_later)
+    needs = calls.select(own, "conv_id", F.explode("awaits").alias("needed")).select("own", _link("needed"))
+    is_earlier = F.struct("called.turn", "called.message") < F.struct("own.turn", "own.message")
+    met = materialized(needs.distinct()).join(links, "link").where(is_earlier)
+    counts = materialized(met.groupBy("own").agg(F.count("*").alias("n_met")))
+    return calls.select("*", own).join(counts, "own", "left").fillna({"n_met": 0})
+
+
+def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
+    # A call has nothing to learn from a sound link. While faults are few, calls are not shuffled to meet them.
+    faulty = materialized(links.where("n_calls > 1 OR answered IS NULL"))
     declared = tools.groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("parameters"))
     schemas = declared.select("name", prepared(F.col("parameters")).alias("schema"), F.lit(True).alias("is_known"))
-    calls = calls.select("*", own).join(links, "link", "left")
-    calls = lookup(calls, unmet.groupBy("own").agg(F.count("*").alias("n_unmet")), ["own"], "left")
-    calls = lookup(calls, schemas, ["name"], "left")
+    calls = lookup(_with_dependencies_met(calls, links).join(faulty, "link", "left"), schemas, ["name"], "left")
     calls = select_once(calls, *calls.columns, value=parsed(F.coalesce("arguments", F.lit("{}"))))
     errors = _flags(
         missing_id=F.isnull("id"),
         repeated_id=F.col("called") != F.struct(*_PLACE),
-        no_result=F.isnull("answered"),
+        no_result=F.isnull("id") | (F.isnotnull("called") & F.isnull("answered")),
         dependency_cycle=F.col("in_cycle"),
-        unmet_dependency=F.isnotnull("n_unmet"),
+        unmet_dependency=F.col("n_met") < F.array_size("awaits"),
         unknown_tool=F.isnull("is_known"),
         malformed_schema=F.col("is_known") & F.isnull("schema"),
         malformed_arguments=F.isnull("value"),
@@ -139,7 +157,7 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     is_result = F.isnotnull("tool_call_id") | F.col("role").eqNullSafe("tool")
     calls, results = materialized(_calls(messages)), messages.where(is_result).select("*", _link("tool_call_id"))
     # Both sides have one row per link, so no id can skew the join or swell its hash table.
-    called = calls.groupBy("link").agg(F.min(F.struct(*_PLACE)).alias("called"))
+    called = calls.groupBy("link").agg(F.min(F.struct(*_PLACE)).alias("called"), F.count("*").alias("n_calls"))
     answered = results.groupBy("link").agg(F.min(F.struct("turn", "message")).alias("answered"))
     links = materialized(called.join(answered.hint("shuffle_hash"), "link", "left"))
     no_errors = F.array().cast("array<string>")

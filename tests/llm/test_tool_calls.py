@@ -118,6 +118,13 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark, tools):
     assert found[None] == [[{}], [{"content": "é" * 300_000, "role": "user"}]]
 
 
+def test_copies_of_a_met_dependency_do_not_stand_in_for_an_unmet_one(spark, tools):
+    rows = [calling(1, 1, call("a")), calling(1, 2, call("b", "a", "a"), call("c", "a", "a", "never"))]
+    rows += [result(1, 3, name) for name in "abc"]
+    (events,) = events_by_conversation(spark, tools, rows * 3)[1]
+    assert [(one["id"], one["errors"]) for one in events if "errors" in one] == [("c", ["unmet_dependency"])]
+
+
 def test_a_long_or_tied_conversation_comes_in_small_ordered_parts(spark, tools):
     rows = [(1, n, "user", f"{n}", None, None) for n in range(100)]
     rows += [(2, n // 150, "user", f"{n}", None, None) for n in range(300)]
