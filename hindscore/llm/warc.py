@@ -1,13 +1,15 @@
 """Read and write web archives as ``.warc.zst`` files, on any file system that Spark is configured for."""
 
+import logging
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -18,10 +20,15 @@ from hindscore.llm.shards import SHARD_BYTES, as_text, in_small_batches, named,
 from hindscore.operators.frames import lookup
 from hindscore.session import materialized
 from hindscore.sources.folder import Folder
+from hindscore.sources.task_files import path_in_storage, storage_for_tasks
+
+log = logging.getLogger(__name__)
 
 SUFFIX = ".warc.zst"
-# A frame that decodes to more than this is reported as an error, so that no file can exhaust memory.
+# A frame that has or decodes to more than this is reported as an error, so that no file can exhaust memory.
 MAX_RECORD_BYTES = 512 << 20
+# A larger archive is streamed, and not handed to its task in one piece.
+MAX_WHOLE_BYTES = 64 << 20
 DICTIONARY_BYTES = 32 << 10
 # The profile by which WARC 1.1 says that a revisit has the same payload as the record it refers to.
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -40,11 +47,19 @@ _FRAMES = pa.schema(
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7F]")
 
 
-def _decode(max_record_bytes: int, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_content(content: pa.BinaryScalar) -> pa.NativeFile:
+    return pa.BufferReader(content.as_buffer() if content.is_valid else b"")
+
+
+def _open_file(storage: FileSystem, path: pa.StringScalar) -> pa.NativeFile:
+    return storage.open_input_stream(path_in_storage(path.as_py()), compression=None)
+
+
+def _decode(open_archive: Callable, max_record_bytes: int, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in files:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"].fill_null(b"")):
-            for record in warc_format.read_records(memoryview(content.as_buffer()).cast("B"), max_record_bytes):
+    for path, source in (file for batch in files for file in zip(batch["path"].to_pylist(), batch["source"])):
+        with open_archive(source) as stream:
+            for record in warc_format.read_records(stream, max_record_bytes):
                 rows.append((path, *record))
                 size += len(record[3] or b"") + 1024
                 if size >= SHARD_BYTES:
@@ -54,16 +69,10 @@ def _decode(max_record_bytes: int, files: Iterator[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch(list(zip(*rows)), _FRAMES)
 
 
-def decode_archives(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """One row per record of the archives in a table of ``path`` and ``content``.
-
-    A row has the ``file``, the frame's ``offset`` and ``length``, the main headers as columns, all
-    ``headers`` by lower-case name, and the ``payload``. A frame that is cut off or corrupt, or whose
-    version, headers, length or digests are wrong, gives a row with only its place and an ``error``,
-    and costs no other record. Null or empty content has no records, a repeated file gives its records
-    again, and other columns are ignored. Records leave the task in small batches as they are decoded.
-    """
-    frames = files.select("path", "content").mapInArrow(partial(_decode, max_record_bytes), from_arrow_schema(_FRAMES))
+def _records(files: DataFrame, source: str, open_archive: Callable, max_record_bytes: int) -> DataFrame:
+    """The records of the streams that ``open_archive`` makes of the column ``source``."""
+    sources = in_small_batches(files.select("path", F.col(source).alias("source")))
+    frames = sources.mapInArrow(partial(_decode, open_archive, max_record_bytes), from_arrow_schema(_FRAMES))
     headers = F.col("headers")
     return frames.select(
         "file",
@@ -81,13 +90,38 @@ def decode_archives(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES)
     )
 
 
-def read_archives(spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """``decode_archives`` of the ``.warc.zst`` files under ``path``.
+def decode_archives(files: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """One row per record of the archives in a table of ``path`` and ``content``.
 
-    Files are spread over tasks. A task holds a compressed file whole, which Spark limits to 2 GB.
+    A row has the ``file``, the frame's ``offset`` and ``length``, the main headers as columns, all
+    ``headers`` by lower-case name, and the ``payload``. A frame that is cut off or corrupt, or whose
+    version, headers, length or digests are wrong, gives a row with only its place and an ``error``,
+    and costs no other record. Null or empty content has no records, a repeated file gives its records
+    again, and other columns are ignored. Records leave the task in small batches as they are decoded.
+    """
+    return _records(files, "content", _open_content, max_record_bytes)
+
+
+def read_archives(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES, max_whole_bytes: int = MAX_WHOLE_BYTES
+) -> DataFrame:
+    """``decode_archives`` of the ``.warc.zst`` files under ``path``, which are spread over tasks.
+
+    Spark hands a task each file of up to ``max_whole_bytes``. A task streams a larger one itself, so
+    its size does not matter. Where only Spark can open the storage, those are handed over too, with a
+    warning, which Spark limits to 2 GB a file. The records are the same either way.
     """
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
-    return decode_archives(reader.load(path), max_record_bytes)
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    small, large = files.where(F.col("length") <= max_whole_bytes), files.where(F.col("length") > max_whole_bytes)
+    if large.isEmpty():
+        return decode_archives(files, max_record_bytes)
+    try:
+        storage, _ = storage_for_tasks(spark, path)
+    except (ValueError, OSError) as reason:
+        log.warning("large archives are read whole: %s", reason)
+        return decode_archives(files, max_record_bytes)
+    streamed = _records(large, "path", partial(_open_file, storage), max_record_bytes)
+    return decode_archives(small, max_record_bytes).union(streamed)
 
 
 def page_index(records: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from typing import BinaryIO
 
 import zstandard
 
@@ -28,6 +29,8 @@ REQUIRED_BY_TYPE = {
     "revisit": ("warc-target-uri", "warc-profile"),
 }
 BLANK_LINE = b"\r\n\r\n"
+# How much of a file is fetched at a time.
+READ_BYTES = 8 << 20
 
 _DATE = re.compile(r"[0-9]{4}(-[0-9]{2}(-[0-9]{2}(T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?Z)?)?)?")
 _LENGTH = re.compile("[0-9]{1,18}")
@@ -56,27 +59,57 @@ def dictionary_frame(dictionary: zstandard.ZstdCompressionDict) -> bytes:
     return DICTIONARY_MAGIC + struct.pack("<I", len(content)) + content
 
 
-def _frame_end(data: memoryview, at: int) -> int:
-    """Where the frame at this offset ends, found from its block headers without decoding it."""
-    magic = bytes(data[at : at + 4])
-    if magic in SKIPPABLE_MAGICS:
-        end = at + 8 + int.from_bytes(data[at + 4 : at + 8], "little")
-    elif magic == FRAME_MAGIC:
-        end, is_last = at + zstandard.frame_header_size(bytes(data[at : at + 5]).ljust(5, b"\0")), False
-        while not is_last and end <= len(data):
-            block = int.from_bytes(data[end : end + 3], "little")
+class _Unread:
+    """The bytes of a stream from ``offset`` on, fetched only as far as they are looked at."""
+
+    def __init__(self, stream: BinaryIO):
+        self._stream, self._held, self.offset = stream, bytearray(), 0
+
+    def has(self, length: int) -> bool:
+        """Whether at least so many bytes are left."""
+        while len(self._held) < length and (more := self._stream.read(READ_BYTES)):
+            self._held += more
+        return len(self._held) >= length
+
+    def peek(self, length: int, start: int = 0) -> bytes:
+        """So many bytes, or fewer where the stream ends, from ``start`` bytes ahead."""
+        self.has(start + length)
+        return bytes(memoryview(self._held)[start : start + length])
+
+    def skip(self, length: int) -> None:
+        """Let go of bytes that have been looked at."""
+        del self._held[:length]
+        self.offset += length
+
+    def skip_to(self, marker: bytes) -> None:
+        """Move on to the next ``marker``, or to the end."""
+        while (found := self._held.find(marker)) < 0 and self.has((searched := len(self._held)) + 1):
+            self.skip(max(searched - len(marker), 0))
+        self.skip(found if found >= 0 else len(self._held))
+
+
+def _frame_length(unread: _Unread, max_bytes: int) -> int:
+    """The length of the next frame, found from its block headers without decoding it."""
+    head = unread.peek(8).ljust(8, b"\0")
+    if head[:4] in SKIPPABLE_MAGICS:
+        length = 8 + int.from_bytes(head[4:], "little")
+    elif head[:4] == FRAME_MAGIC:
+        length, has_checksum, is_last = zstandard.frame_header_size(head), head[4] & 4, False
+        while not is_last and length <= max_bytes and unread.has(length):
+            block = int.from_bytes(unread.peek(3, start=length), "little")
             is_last, is_one_byte_repeated = block & 1, block >> 1 & 3 == 1
-            end += 3 + (1 if is_one_byte_repeated else block >> 3)
-        has_checksum = end <= len(data) and data[at + 4] & 4
-        end += 4 if has_checksum else 0
+            length += 3 + (1 if is_one_byte_repeated else block >> 3)
+        length += 4 if has_checksum else 0
     else:
         raise Invalid("not_a_frame")
-    if end > len(data):
+    if length > max_bytes:
+        raise Invalid("record_too_large")
+    if not unread.has(length):
         raise Invalid("truncated_frame")
-    return end
+    return length
 
 
-def _decoded(decoder: zstandard.ZstdDecompressor, frame: memoryview, max_bytes: int) -> bytes:
+def _decoded(decoder: zstandard.ZstdDecompressor, frame: bytes, max_bytes: int) -> bytes:
     pieces, size = [], 0
     try:
         for piece in decoder.read_to_iter(frame):
@@ -89,11 +122,11 @@ def _decoded(decoder: zstandard.ZstdDecompressor, frame: memoryview, max_bytes:
     return b"".join(pieces)
 
 
-def _decoder_with(content: memoryview, max_bytes: int) -> zstandard.ZstdDecompressor:
-    if bytes(content[:4]) == FRAME_MAGIC:
+def _decoder_with(content: bytes, max_bytes: int) -> zstandard.ZstdDecompressor:
+    if content.startswith(FRAME_MAGIC):
         content = _decoded(zstandard.ZstdDecompressor(), content, max_bytes)
     try:
-        return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(content)))
+        return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
     except zstandard.ZstdError as error:
         raise Invalid("corrupt_dictionary") from error
 
@@ -135,24 +168,25 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, payload
 
 
-def read_records(data: memoryview, max_bytes: int) -> Iterator[tuple[int, int, dict | None, bytes | None, str | None]]:
-    """The offset, length, headers, payload and error of each record of a file.
+def read_records(stream: BinaryIO, max_bytes: int) -> Iterator[tuple[int, int, dict | None, bytes | None, str | None]]:
+    """The offset, length, headers, payload and error of each record of a file, holding one frame at a time.
 
     Bytes that cannot be decoded are one error, and reading goes on at the next frame after them.
     """
-    decoder, next_frame, at = zstandard.ZstdDecompressor(), re.compile(re.escape(FRAME_MAGIC)), 0
-    while at < len(data):
-        magic, record = bytes(data[at : at + 4]), None
+    decoder, unread = zstandard.ZstdDecompressor(), _Unread(stream)
+    while unread.has(1):
+        offset, record = unread.offset, None
         try:
-            end = _frame_end(data, at)
-            if magic == FRAME_MAGIC:
-                record = _decoded(decoder, data[at:end], max_bytes)
-                yield at, end - at, *parse_record(record), None
-            elif magic == DICTIONARY_MAGIC and at == 0:
-                decoder = _decoder_with(data[8:end], max_bytes)
+            frame = unread.peek(_frame_length(unread, max_bytes))
+            if frame.startswith(FRAME_MAGIC):
+                record = _decoded(decoder, frame, max_bytes)
+            elif frame.startswith(DICTIONARY_MAGIC) and offset == 0:
+                decoder = _decoder_with(frame[8:], max_bytes)
+            unread.skip(len(frame))
+            if record is not None:
+                yield offset, len(frame), *parse_record(record), None
         except Invalid as reason:
             if record is None:
-                found = next_frame.search(data, at + 1)
-                end = found.start() if found else len(data)
-            yield at, end - at, None, None, str(reason)
-        at = end
+                unread.skip(1)
+                unread.skip_to(FRAME_MAGIC)
+            yield offset, unread.offset - offset, None, None, str(reason)

@@ -4,12 +4,13 @@ import base64
 import hashlib
 import io
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pytest
 import zstandard
 
-from hindscore.llm import queries, warc_format
+from hindscore.llm import queries, warc, warc_format
 from hindscore.llm.warc import decode_archives, page_index, read_archives, write_archives
 from tests.llm.corpus import frame, odd_texts, prose, table_rows, with_clashes
 from tests.support import tuples
@@ -24,7 +25,7 @@ GOOD = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD)
 
 
 def errors(archive: bytes, max_bytes: int = 10**6) -> list:
-    return [record[-1] for record in warc_format.read_records(memoryview(archive), max_bytes)]
+    return [record[-1] for record in warc_format.read_records(io.BytesIO(archive), max_bytes)]
 
 
 def expected_index(rows, min_revisit_bytes=0):
@@ -58,7 +59,9 @@ def test_a_bad_record_is_named_and_costs_no_other(old, new, reason):
     assert errors(GOOD + zstandard.compress(RECORD.replace(old, new)) + GOOD) == [None, reason, None]
 
 
-def test_reading_goes_on_after_damaged_frames():
+@pytest.mark.parametrize("read_bytes", [1, 3, 100, warc_format.READ_BYTES])
+def test_reading_goes_on_after_damaged_frames(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc_format, "READ_BYTES", read_bytes)
     flipped = GOOD[:-1] + bytes([GOOD[-1] ^ 1])
     archive = b"junk" + GOOD + flipped + warc_format.EMPTY_FRAME + GOOD
     assert errors(archive) == ["not_a_frame", None, "corrupt_frame", None]
@@ -68,6 +71,37 @@ def test_reading_goes_on_after_damaged_frames():
         assert errors(GOOD[:size] + GOOD + GOOD)[1:] == [None, None]
 
 
+def test_memory_does_not_grow_with_the_file_or_with_its_damage(monkeypatch):
+    monkeypatch.setattr(warc_format, "READ_BYTES", 10_000)
+    endless_frame = warc_format.SKIPPABLE_MAGICS[1] + b"\xff" * 4
+    archive = GOOD * 500 + endless_frame + bytes(20 * 10**6) + GOOD
+    tracemalloc.start()
+    found = errors(archive)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == [None] * 500 + ["record_too_large", None]
+    assert peak_bytes < 10**6
+
+
+def test_streamed_and_whole_files_give_the_same_records(spark, tmp_path, monkeypatch, caplog):
+    folder = tmp_path / "odd name é%20#"
+    folder.mkdir()
+    for name, content in {"empty": b"", "small": GOOD, "large": GOOD + b"junk" + GOOD * 50 + GOOD[:9]}.items():
+        (folder / f"{name}.warc.zst").write_bytes(content)
+
+    def records(**options):
+        return tuples(read_archives(spark, str(tmp_path), **options), "file", "offset", "length", "payload", "error")
+
+    def refuse(*_):
+        raise ValueError("an unknown scheme")
+
+    whole = records()
+    assert len(whole) == 54 and records(max_whole_bytes=len(GOOD)) == whole
+    assert "read whole" not in caplog.text
+    monkeypatch.setattr(warc, "storage_for_tasks", refuse)
+    assert records(max_whole_bytes=len(GOOD)) == whole and "read whole" in caplog.text
+
+
 @pytest.mark.parametrize("pack", [bytes, zstandard.compress])
 def test_the_dictionary_is_loaded_plain_or_compressed(pack):
     rng = random.Random(0)
@@ -75,7 +109,7 @@ def test_the_dictionary_is_loaded_plain_or_compressed(pack):
     encoder = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
     content, frames = pack(dictionary.as_bytes()), encoder.compress(RECORD) * 2
     archive = b"\x5d\x2a\x4d\x18" + len(content).to_bytes(4, "little") + content + frames
-    first, second = warc_format.read_records(memoryview(archive), 10**6)
+    first, second = warc_format.read_records(io.BytesIO(archive), 10**6)
     assert first[0] == 8 + len(content) and second[0] + second[1] == len(archive)
     assert first[2]["note"] == "folded line" and first[3:] == second[3:] == (b"hello", None)
     assert errors(frames) == ["corrupt_frame"] * 2
