@@ -5,6 +5,7 @@
 3. A region of the forest that still holds several classes may hide further links. Rather than try
    all its pairs, an exact prefix filter finds the few pairs of different classes that could still
    reach the threshold, and those are confirmed too. So no region, however crowded, loses a link.
+   Where many classes have even their rarest shingles in common, an exact bitmap filter follows.
 """
 
 from functools import partial
@@ -15,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hindscore.llm import lsh_forest
+from hindscore.llm import bitmap_filter, lsh_forest
 from hindscore.llm.joins import broadcast_if_few
 from hindscore.llm.shards import named, with_computed
 from hindscore.llm.words import Words, offsets_of, run_starts, window_hashes
@@ -25,6 +26,8 @@ from hindscore.session import materialized
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
+# A posting is joined to at most this many others. Where its shingle has more, all go through the bitmap filter.
+MAX_JOINED = 16
 
 _POSTING = ["id", "class", "size", "room"]
 
@@ -114,13 +117,20 @@ def _pairs_with_centres(postings: DataFrame, percent: int) -> DataFrame:
     return _viable_pairs(_in_mixed(postings, "shingle", centre), percent)
 
 
-def _remaining_pairs(postings: DataFrame, percent: int) -> DataFrame:
+def _remaining_pairs(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Every viable pair that is left. Postings of a shingle's largest class never meet each other."""
     summaries = [F.mode("class", True).alias("largest"), F.min("size").alias("least_size")]
     hopeful = _enough(F.col("room"), F.col("size"), F.col("least_size"), percent)
     postings = materialized(_in_mixed(postings, "shingle", *summaries).where(hopeful))
     outside = postings.where("class != largest").select("shingle", F.struct(*_POSTING).alias("other"))
-    return _viable_pairs(postings.join(outside, "shingle").where("class = largest OR class < other.class"), percent)
+    crowded = materialized(outside.groupBy("shingle").count().where(F.col("count") > MAX_JOINED).select("shingle"))
+    met = postings.join(outside.join(crowded, "shingle", "left_anti"), "shingle")
+    pairs = _viable_pairs(met.where("class = largest OR class < other.class"), percent)
+    if crowded.isEmpty():
+        return pairs
+    crowds = materialized(postings.join(broadcast_if_few(crowded), "shingle"))
+    involved = _only(sets, materialized(crowds.select("id").distinct()))
+    return pairs.union(bitmap_filter.close_pairs(crowds, involved, percent)).distinct()
 
 
 def _classes(texts: DataFrame, distinct: DataFrame, width: int, percent: int) -> DataFrame:
@@ -136,9 +146,8 @@ def _classes(texts: DataFrame, distinct: DataFrame, width: int, percent: int) ->
     regions = found.select("id", "region").join(classes, "id")
     doubtful = materialized(_in_mixed(regions, "region").select("id", "class").distinct())
     postings = materialized(_postings(sets.join(broadcast_if_few(doubtful), "id"), percent))
-    for propose in (_pairs_with_centres, _remaining_pairs):
-        classes = _merged(classes, propose(postings.join(classes, "id"), percent), sets, percent)
-    return classes
+    classes = _merged(classes, _pairs_with_centres(postings.join(classes, "id"), percent), sets, percent)
+    return _merged(classes, _remaining_pairs(postings.join(classes, "id"), sets, percent), sets, percent)
 
 
 def near_duplicate_classes(

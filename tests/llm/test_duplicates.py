@@ -1,10 +1,11 @@
 """Near-duplicate classes and repeated passages, against brute force."""
 
 import random
+from itertools import combinations
 
 import pytest
 
-from hindscore.llm import queries, repeats
+from hindscore.llm import bitmap_filter, queries, repeats
 from hindscore.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from hindscore.llm.repeats import remove_repeats
 from tests.llm import brute_force
@@ -29,6 +30,37 @@ def test_classes_match_all_pairs_among_crowds_chains_and_odd_texts(spark):
     assert found == brute_force.duplicate_classes(rows)
 
 
+def test_a_crowd_just_under_the_threshold_keeps_its_few_links(spark, monkeypatch):
+    monkeypatch.setattr(bitmap_filter, "TILE_SETS", 100)
+    rng = random.Random(0)
+    base = prose(rng, 170)
+    rows = [(n, edited(rng, base, 4)) for n in range(400)]
+    expected = brute_force.duplicate_classes(rows)
+    assert 50 < sum(kept for *_, kept in expected) < 380
+    assert tuples(near_duplicate_classes(frame(spark, rows))) == expected
+
+
+def test_bitmaps_rule_out_most_pairs_of_a_crowd_and_no_similar_one(spark, monkeypatch):
+    monkeypatch.setattr(bitmap_filter, "TILE_SETS", 70)
+    rng = random.Random(0)
+    shingles = [rng.getrandbits(64) - 2**63 for _ in range(330)]
+    # Sizes lie on both sides of 256, where bitmaps double. The first two sets are exactly at the threshold.
+    sets = [set(shingles[:320]), set(shingles[:240])]
+    sets += [set(rng.sample(shingles, rng.randrange(240, 275))) for _ in range(200)]
+    classes = [min(n, 150) for n in range(len(sets))]
+    postings = [(0, n, classes[n], len(own), 150) for n, own in enumerate(sets)]
+    found = bitmap_filter.close_pairs(
+        spark.createDataFrame(postings, "shingle long, id long, class long, size int, largest long"),
+        spark.createDataFrame(list(enumerate(map(list, sets))), "id long, shingles array<long>"),
+        75,
+    )
+    pairs = [tuple(sorted(pair)) for pair in tuples(found, "left", "right")]
+    apart = {(a, b) for a, b in combinations(range(len(sets)), 2) if classes[a] != classes[b]}
+    similar = {(a, b) for a, b in apart if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])}
+    assert (0, 1) in similar and similar <= set(pairs) <= apart
+    assert len(set(pairs)) == len(pairs) < len(apart) / 20
+
+
 def test_the_sample_corpus_gets_the_classes_of_all_pairs(spark, sample):
     expected = brute_force.duplicate_classes(table_rows(sample, "documents", "doc_id", "text"))
     assert tuples(queries.duplicate_classes(spark, sample)) == expected
