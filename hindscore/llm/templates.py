@@ -7,10 +7,11 @@ adverts and comments vary too, so they are told apart by their links, by their m
 many small records rather than one large one.
 """
 
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import cache, cached_property
-from operator import itemgetter
+
+import numpy as np
 
 from hindscore.llm.dom import Block, Page, Shape
 
@@ -21,14 +22,15 @@ MIN_TEMPLATE_SHARE, MIN_TEMPLATE_PAGES = 0.8, 3
 MAX_LINK_SHARE = 0.7
 # What prose counts for the elements around it, from the innermost outwards, and how much more under the title.
 CREDIT, TITLE_BONUS = (1.0, 0.5, 0.25), 4
-# Longer lists of children are matched stretch by stretch, which keeps the work linear.
-MATCH_STRETCH = 32
 
 # Furniture of these names may hold a heading or a teaser, but never the page's article.
 NEVER_FRAMES = {"nav", "aside", "header", "masthead", "banner", "footer", "comments", "related"}
 # These elements are part of an article, and never all of it.
 NEVER_ARTICLES = {"#text", "h1", "hgroup", "ul", "ol", "dl"}
 
+# How many nodes match, for each pair of forms whose roots have the same label.
+Sizes = dict[tuple[int, int], int]
+
 
 class Node:
     """A node of a page's tree or of a wrapper, with what the pages aligned to it have shown."""
@@ -55,20 +57,63 @@ class Node:
         return sum(len(text) * count for text, count in self.texts.items() if count >= MIN_TEMPLATE_PAGES)
 
 
-def _match_children(rows: list[Node], columns: list[Node], size_of: Callable[[Node, Node], int]) -> tuple[int, tuple]:
-    """The greatest total size of an order-keeping matching between two lists, and its pairs of places."""
-    total, places = 0, []
-    for first in range(0, min(len(rows), len(columns)), MATCH_STRETCH):
-        stretch = columns[first : first + MATCH_STRETCH]
-        best = [(0, ())] * (len(stretch) + 1)
-        for row, ours in enumerate(rows[first : first + MATCH_STRETCH], first):
-            above, best = best, [(0, ())]
-            for at, theirs in enumerate(stretch):
-                paired = above[at][0] + size_of(ours, theirs), (*above[at][1], (row, first + at))
-                best.append(max(best[at], above[at + 1], paired, key=itemgetter(0)))
-        total += best[-1][0]
-        places += best[-1][1]
-    return total, tuple(places)
+def _first_choices(rows: list[int], columns: list[int], sizes: Sizes) -> list[tuple[int, int]] | None:
+    """Give each row the next of its best partners, if the order allows that for all. No matching is greater."""
+    best = Counter()
+    for (ours, _), size in sizes.items():
+        best[ours] = max(best[ours], size)
+    places, ahead = [], enumerate(columns)
+    for row, ours in enumerate(rows):
+        if best[ours]:
+            column = next((at for at, theirs in ahead if sizes.get((ours, theirs)) == best[ours]), None)
+            if column is None:
+                return None
+            places.append((row, column))
+    return places
+
+
+def _heaviest(rows: list[int], columns: list[int], sizes: Sizes) -> list[tuple[int, int]]:
+    """The places of the greatest matching, by dynamic programming in linear space (Hirschberg, 1975)."""
+    ours, theirs = ({form: at for at, form in enumerate(set(forms), 1)} for forms in zip(*sizes))
+    kinds = np.array([theirs.get(form, 0) for form in columns])
+    partners = defaultdict(dict)
+    for (one, other), size in sizes.items():
+        # One more node outweighs all places together, so places only break ties.
+        partners[one][theirs[other]] = size * (len(rows) + len(columns)) * min(len(rows), len(columns))
+
+    def gains(row: int, among: np.ndarray) -> np.ndarray:
+        weights = np.zeros(len(theirs) + 1, np.int64)
+        weights[list(partners[rows[row]])] = list(partners[rows[row]].values())
+        return weights[kinds[among]] - among - row
+
+    def totals(some: list[int], among: np.ndarray) -> np.ndarray:
+        best = np.zeros(len(among) + 1, np.int64)
+        for row in some:
+            best[1:] = np.maximum.accumulate(np.maximum(best[1:], best[:-1] + gains(row, among)))
+        return best
+
+    def places(some: list[int], among: np.ndarray) -> list[tuple[int, int]]:
+        if not len(among):
+            return []
+        if len(some) == 1:
+            found = gains(some[0], among)
+            return [(some[0], int(among[found.argmax()]))] if found.max() > 0 else []
+        upper, lower = some[: len(some) // 2], some[len(some) // 2 :]
+        cut = (totals(upper, among) + totals(lower[::-1], among[::-1])[::-1]).argmax()
+        return places(upper, among[:cut]) + places(lower, among[cut:])
+
+    return places([row for row, form in enumerate(rows) if form in ours], np.flatnonzero(kinds))
+
+
+def _match_children(rows: list[int], columns: list[int], sizes: Sizes) -> tuple[int, list[tuple[int, int]]]:
+    """The greatest total size of an order-keeping matching between two whole lists of forms, and its places.
+
+    Of equal matchings the earliest is taken. Lists of which one fits into the other need a single pass.
+    """
+    if (places := _first_choices(rows, columns, sizes)) is None:
+        turned = _first_choices(columns, rows, {(theirs, ours): size for (ours, theirs), size in sizes.items()})
+        places = [(row, column) for column, row in turned] if turned else _heaviest(rows, columns, sizes)
+    return sum(sizes[rows[row], columns[column]] for row, column in places), places
 
 
 def match_trees(ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
@@ -83,10 +128,17 @@ def match_trees(ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
         return forms.setdefault((node.label, *map(form, node.children)), len(forms))
 
     def size(one: Node, other: Node) -> int:
-        if one.label != other.label:
-            return 0
         if (key := (form(one), form(other))) not in matchings:
-            matchings[key] = _match_children(one.children, other.children, size)
+            rows, columns = list(map(form, one.children)), list(map(form, other.children))
+            by_label = defaultdict(dict)
+            for column, child in zip(columns, other.children):
+                by_label[child.label][column] = child
+            sizes = {
+                (row, column): size(child, partner)
+                for row, child in dict(zip(rows, one.children)).items()
+                for column, partner in by_label[child.label].items()
+            }
+            matchings[key] = _match_children(rows, columns, sizes)
         return 1 + matchings[key][0]
 
     def pairs(one: Node, other: Node) -> Iterator[tuple[Node, Node]]:
@@ -94,7 +146,7 @@ def match_trees(ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
         for row, column in matchings[form(one), form(other)][1]:
             yield from pairs(one.children[row], other.children[column])
 
-    return list(pairs(ours, theirs)) if size(ours, theirs) else []
+    return list(pairs(ours, theirs)) if ours.label == theirs.label and size(ours, theirs) else []
 
 
 def _align(wrapper: Node, shape: Shape) -> list[Node]:
