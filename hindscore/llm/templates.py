@@ -5,15 +5,21 @@ no partner are grafted on (Zhai and Liu, 2005). Text that is constant at a node
 whose text varies are slots, and the slot in which the host's prose gathers is the article. Menus,
 adverts and comments vary too, so they are told apart by their links, by their markup, and by being
 many small records rather than one large one.
+
+Every judgement rests on sums over all pages of the host, so the pages can be counted in any grouping.
 """
 
+import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from functools import cache, cached_property
+from collections.abc import Iterable, Iterator, Mapping
+from functools import cache
+from statistics import fmean
+from typing import NamedTuple
 
 import numpy as np
+from xxhash import xxh3_64_intdigest
 
-from hindscore.llm.dom import Block, Page, Shape
+from hindscore.llm.dom import Page, Shape
 
 # Text is template if this share of the different pages that fill its node have it, and so many at least.
 # One constant line among varying ones may be chance, so it needs twice the pages.
@@ -33,28 +39,53 @@ Sizes = dict[tuple[int, int], int]
 
 
 class Node:
-    """A node of a page's tree or of a wrapper, with what the pages aligned to it have shown."""
+    """A node of a page's tree or of a wrapper."""
 
     def __init__(self, label: str):
         self.label, self.children = label, []
-        self.n_pages, self.texts, self.chars, self.link_chars = 0, Counter(), 0, 0
-        self.n_instances, self.prose = 0, 0.0
+
+
+class Line(NamedTuple):
+    """A block without its words: its place among the page's blocks, its node, and its text's digest and size."""
+
+    at: int
+    node: int
+    text: int
+    chars: int
+    link_chars: int
+
+
+class Slot(NamedTuple):
+    """What a host's different pages show at one node of its wrapper.
+
+    ``constant_chars`` is how much of the text recurs on other pages. ``texts`` counts the pages that
+    have each text, and may leave out those too rare to be template.
+    """
+
+    n_pages: int
+    chars: int
+    link_chars: int
+    constant_chars: int
+    texts: Mapping[int, int]
 
     def is_menu(self) -> bool:
         """Whether the text here is mostly links."""
         return self.link_chars > MAX_LINK_SHARE * self.chars
 
-    def is_template(self, text: str) -> bool:
+    def is_template(self, text: int) -> bool:
         """Whether this text is constant here, over the pages that fill this node."""
-        count = self.texts[text]
+        count = self.texts.get(text, 0)
         if count < max(MIN_TEMPLATE_PAGES, MIN_TEMPLATE_SHARE * self.n_pages):
             return False
         return count >= 2 * MIN_TEMPLATE_PAGES or self.chars <= 2 * self.constant_chars
 
-    @cached_property
-    def constant_chars(self) -> int:
-        """How much of the text here recurs on other pages. It is asked for only after all pages are counted."""
-        return sum(len(text) * count for text, count in self.texts.items() if count >= MIN_TEMPLATE_PAGES)
+
+UNFILLED = Slot(0, 0, 0, 0, {})
+
+
+def digest(value: object) -> int:
+    """A signed 64-bit hash of a text, a shape or any other JSON value."""
+    return xxh3_64_intdigest(json.dumps(value).encode()) - (1 << 63)
 
 
 def _first_choices(rows: list[int], columns: list[int], sizes: Sizes) -> list[tuple[int, int]] | None:
@@ -119,19 +150,27 @@ def _match_children(rows: list[int], columns: list[int], sizes: Sizes) -> tuple[
 def match_trees(ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
     """The most pairs of equally labelled nodes that keep ancestry and order: simple tree matching.
 
-    Subtrees of the same form, such as the rows of a table, are compared only once.
+    Subtrees of the same form, such as the rows of a table, are compared only once. Those under a label
+    that ``ours`` lacks can have no partner, and are not visited.
     """
-    forms, matchings = {}, {}
+    forms, matchings, nodes = {}, {}, [ours]
+    for node in nodes:
+        nodes += node.children
+    labels = {node.label for node in nodes}
+
+    @cache
+    def children(node: Node) -> list[Node]:
+        return [child for child in node.children if child.label in labels]
 
     @cache
     def form(node: Node) -> int:
-        return forms.setdefault((node.label, *map(form, node.children)), len(forms))
+        return forms.setdefault((node.label, *map(form, children(node))), len(forms))
 
     def size(one: Node, other: Node) -> int:
         if (key := (form(one), form(other))) not in matchings:
-            rows, columns = list(map(form, one.children)), list(map(form, other.children))
+            rows, columns = list(map(form, one.children)), list(map(form, children(other)))
             by_label = defaultdict(dict)
-            for column, child in zip(columns, other.children):
+            for column, child in zip(columns, children(other)):
                 by_label[child.label][column] = child
             sizes = {
                 (row, column): size(child, partner)
@@ -144,37 +183,61 @@ def match_trees(ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
     def pairs(one: Node, other: Node) -> Iterator[tuple[Node, Node]]:
         yield one, other
         for row, column in matchings[form(one), form(other)][1]:
-            yield from pairs(one.children[row], other.children[column])
+            yield from pairs(one.children[row], children(other)[column])
 
     return list(pairs(ours, theirs)) if ours.label == theirs.label and size(ours, theirs) else []
 
 
-def _align(wrapper: Node, shape: Shape) -> list[Node]:
-    """The wrapper's node for each node of a page. Those that it lacks are grafted on in their place."""
+def _nodes(shape: Shape) -> list[Node]:
+    """A shape's nodes, linked into a tree."""
     nodes = [Node(label) for _, label, _ in shape]
     for node, (parent, _, _) in zip(nodes[1:], shape[1:]):
         nodes[parent].children.append(node)
-    partners = dict(match_trees(nodes[0], wrapper))
-    for node, partner in partners.items():
-        grafts, last = {None: []}, None
-        for child in node.children:
-            if child in partners:
-                last = partners[child]
-            else:
-                grafts.setdefault(last, []).append(child)
-        partner.children = grafts[None] + [new for old in partner.children for new in (old, *grafts.get(old, ()))]
-    return [partners.get(node, node) for node in nodes]
+    return nodes
+
+
+def merged(shapes: Iterable[Shape]) -> Shape:
+    """One tree that holds all the shapes. Each is aligned in turn, and its lone nodes are grafted on in their place."""
+    wrapper = Node("#root")
+    for shape in shapes:
+        partners = dict(match_trees(_nodes(shape)[0], wrapper))
+        for node, partner in partners.items():
+            grafts, last, at = {}, None, 0
+            for child in node.children:
+                if child in partners:
+                    last = partners[child]
+                else:
+                    grafts.setdefault(last, []).append(child)
+            for last, new in grafts.items():
+                at = partner.children.index(last, at) + 1 if last else 0
+                partner.children[at:at] = new
+    entries, waiting = [], [(-1, wrapper)]
+    while waiting:
+        parent, node = waiting.pop()
+        waiting += [(len(entries), child) for child in reversed(node.children)]
+        entries.append((parent, node.label, False))
+    return tuple(entries)
+
+
+def aligned(wrapper: Shape, shapes: Iterable[Shape]) -> Iterator[list[int] | None]:
+    """For each shape, the wrapper's node for each of its nodes, or None if the wrapper does not hold all of it."""
+    theirs = _nodes(wrapper)
+    numbers = {node: number for number, node in enumerate(theirs)}
+    for ours in map(_nodes, shapes):
+        partners = dict(match_trees(ours[0], theirs[0]))
+        yield [numbers[partners[node]] for node in ours] if len(partners) == len(ours) else None
 
 
 class Layout:
-    """A page's tree as aligned to a wrapper. Pages of the same shape share one.
+    """What a page's markup says of its nodes. Pages of the same shape share one.
 
     Lists are by node number. A node's ``lineage`` is itself and its ancestors, and it ``repeats`` if a
     sibling has its label.
     """
 
-    def __init__(self, wrapper: Node, shape: Shape):
-        self.slots = _align(wrapper, shape)
+    def __init__(self, shape: Shape):
+        self.key = digest(shape)
+        self.labels = [label for _, label, _ in shape]
         self.tags = [label.partition(" ")[0] for _, label, _ in shape]
         twins = Counter(shape)
         self.repeats = [twins[entry] > 1 for entry in shape]
@@ -193,85 +256,118 @@ class Layout:
         """The elements around the whole article, which are not furniture even if their class says "sidebar"."""
         for wanted in ("main", "h1", "article"):
             for around in (self.lineage[node] for node, tag in enumerate(self.tags) if tag == wanted):
-                if all(NEVER_FRAMES.isdisjoint(self.slots[node].label.split()) for node in around):
+                if all(NEVER_FRAMES.isdisjoint(self.labels[node].split()) for node in around):
                     return set(around)
         return set()
 
-    def is_title(self, block: Block) -> bool:
-        """Whether a block is a top-level heading."""
-        return self.tags[self.lineage[block.node][1]] == "h1"
-
-
-def _varying_blocks(pages: list[Page], layouts: list[Layout]) -> Iterator[list[Block]]:
-    """Each page's blocks that are not furniture, template or menu."""
-    bodies, seen = [], set()
-    for page, layout in zip(pages, layouts):
-        body = [block for block in page.blocks if not layout.is_furniture[block.node]]
-        bodies.append([(layout.slots[block.node], block) for block in body])
-        # Copies of one article would make it look like template, so they count once.
-        marked = [block for block in body if layout.article[block.node] is not None]
-        if (content := tuple(block.text for block in marked or body)) in seen:
-            continue
-        seen.add(content)
-        for (slot, text), link_chars in {(slot, block.text): block.link_chars for slot, block in bodies[-1]}.items():
-            slot.texts[text] += 1
-            slot.chars += len(text)
-            slot.link_chars += link_chars
-        for slot in {slot for slot, _ in bodies[-1]}:
-            slot.n_pages += 1
-    for body, layout in zip(bodies, layouts):
-        varying = ((slot, block) for slot, block in body if not slot.is_template(block.text))
-        yield [block for slot, block in varying if not slot.is_menu() or layout.is_title(block)]
-
-
-def _credit_prose(body: list[Block], layout: Layout) -> list[int]:
-    """Add a page's prose to the slots of the elements around it, and return those elements.
+    def is_title(self, line: Line) -> bool:
+        """Whether a line is a top-level heading."""
+        return self.tags[self.lineage[line.node][1]] == "h1"
+
+
+def outline(page: Page, layout: Layout) -> list[Line]:
+    """A line for each of a page's blocks that is not furniture."""
+    return [
+        Line(at, block.node, digest(block.text), len(block.text), block.link_chars)
+        for at, block in enumerate(page.blocks)
+        if not layout.is_furniture[block.node]
+    ]
+
+
+def identity(lines: list[Line], layout: Layout) -> tuple[int, int]:
+    """A digest that copies of one article share, and the page's rank among them.
+
+    Copies would make the article look like template, so only the one of the least rank is counted.
+    """
+    marked = [line for line in lines if layout.article[line.node] is not None]
+    return digest([line.text for line in marked or lines]), digest([layout.key, lines])
+
+
+def tallies(lines: list[Line], slots: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
+    """What a page adds to the counts, as (slot, text, pages, chars, link chars). It is one page to each slot."""
+    filled = set()
+    for (slot, text), line in {(slots[line.node], line.text): line for line in lines}.items():
+        yield slot, text, int(slot not in filled), line.chars, line.link_chars
+        filled.add(slot)
+
+
+def varying(lines: list[Line], layout: Layout, counts: Mapping[int, Slot]) -> list[Line]:
+    """The lines that are not template or menu, by the host's counts for each of the page's nodes."""
+    body = ((counts.get(line.node, UNFILLED), line) for line in lines)
+    kept = ((slot, line) for slot, line in body if not slot.is_template(line.text))
+    return [line for slot, line in kept if not slot.is_menu() or layout.is_title(line)]
+
+
+def credited_prose(body: list[Line], layout: Layout) -> dict[int, float]:
+    """How much of a page's prose counts for each of the elements around it.
 
     Records, such as comments, repeat and have several blocks each. They keep their prose to themselves.
     An element that repeats with one block is merely a paragraph.
     """
-    n_blocks = Counter(node for block in body for node in layout.lineage[block.node])
+    n_blocks = Counter(node for line in body for node in layout.lineage[line.node])
     prose, titled, after_title = Counter(), set(), False
-    for block in body:
-        around = [node for node in layout.lineage[block.node] if layout.tags[node] not in NEVER_ARTICLES]
+    for line in body:
+        around = [node for node in layout.lineage[line.node] if layout.tags[node] not in NEVER_ARTICLES]
         if layout.repeats[around[0]] and n_blocks[around[0]] == 1:
             del around[0]
-        if after_title or layout.is_title(block):
+        if after_title or layout.is_title(line):
             titled.add(around[0])
-        after_title = layout.is_title(block)
+        after_title = layout.is_title(line)
         for share, node in zip(CREDIT, around):
-            prose[node] += share * (len(block.text) - block.link_chars)
+            prose[node] += share * (line.chars - line.link_chars)
             if layout.repeats[node]:
                 break
-    for node, amount in prose.items():
-        layout.slots[node].n_instances += 1
-        layout.slots[node].prose += amount * (TITLE_BONUS if node in titled else 1)
-    return list(prose)
+    return {node: amount * (TITLE_BONUS if node in titled else 1) for node, amount in prose.items()}
 
 
-def _article(body: list[Block], layout: Layout, candidates: list[int]) -> str:
+def article(page: Page, body: list[Line], layout: Layout, mean_prose: Mapping[int, float]) -> str:
     """The text of the element with the most prose per instance on this host, and the title above it."""
 
     def worth(node: int) -> tuple:
         is_marked = any(layout.tags[at] in ("article", "main") for at in layout.lineage[node])
-        return layout.slots[node].prose / layout.slots[node].n_instances * (TITLE_BONUS if is_marked else 1), -node
+        return mean_prose[node] * (TITLE_BONUS if is_marked else 1), -node
 
-    main = max(candidates, key=worth, default=0)
+    main = max(credited_prose(body, layout), key=worth, default=0)
     if layout.article[main] is not None:
         main = layout.article[main]
-    elif layout.repeats[main] and layout.slots[main].label not in ("div", "td", "tr", "table"):
+    elif layout.repeats[main] and layout.labels[main] not in ("div", "td", "tr", "table"):
         main = layout.lineage[main][1]
-    titles = [block.node for block in body if layout.is_title(block)]
+    titles = [line.node for line in body if layout.is_title(line)]
     has_title = any(main in layout.lineage[node] for node in titles)
     title = None if has_title else max((node for node in titles if node < main), default=None)
-    return " ".join(block.text for block in body if block.node == title or main in layout.lineage[block.node])
+    kept = (line for line in body if line.node == title or main in layout.lineage[line.node])
+    return " ".join(page.blocks[line.at].text for line in kept)
+
+
+def _summed(rows: list[list[int]]) -> Slot:
+    """A slot's counts from all its tallies."""
+    texts, pages, chars, link_chars = zip(*rows)
+    counts = Counter(texts)
+    constant_chars = sum(size for text, size in zip(texts, chars) if counts[text] >= MIN_TEMPLATE_PAGES)
+    return Slot(sum(pages), sum(chars), sum(link_chars), constant_chars, counts)
 
 
 def main_texts(pages: list[Page]) -> list[str]:
-    """The article of each of a host's pages, by the wrapper that all of them induce."""
-    wrapper = Node("#root")
-    by_shape = {shape: Layout(wrapper, shape) for shape in dict.fromkeys(page.shape for page in pages)}
-    layouts = [by_shape[page.shape] for page in pages]
-    bodies = list(_varying_blocks(pages, layouts))
-    candidates = list(map(_credit_prose, bodies, layouts))
-    return list(map(_article, bodies, layouts, candidates))
+    """The article of each of a host's pages, by the wrapper that all of them induce, in one process."""
+    by_shape = {shape: Layout(shape) for shape in sorted({page.shape for page in pages}, key=digest)}
+    slots = dict(zip(by_shape.values(), aligned(merged(by_shape), by_shape)))
+
+    def by_node(by_slot: dict, layout: Layout) -> dict:
+        return {node: by_slot[slot] for node, slot in enumerate(slots[layout]) if slot in by_slot}
+
+    outlines = [(outline(page, by_shape[page.shape]), by_shape[page.shape]) for page in pages]
+    copies, tallied, credited = defaultdict(dict), defaultdict(list), defaultdict(list)
+    for lines, layout in outlines:
+        content, rank = identity(lines, layout)
+        copies[content][rank] = lines, slots[layout]
+    for ranked in copies.values():
+        for slot, *tally in tallies(*ranked[min(ranked)]):
+            tallied[slot].append(tally)
+    counts = {slot: _summed(rows) for slot, rows in tallied.items()}
+
+    bodies = [(varying(lines, layout, by_node(counts, layout)), layout) for lines, layout in outlines]
+    for body, layout in bodies:
+        for node, amount in credited_prose(body, layout).items():
+            credited[slots[layout][node]].append(amount)
+    means = {slot: fmean(amounts) for slot, amounts in credited.items()}
+    return [article(page, body, layout, by_node(means, layout)) for page, (body, layout) in zip(pages, bodies)]
