@@ -6,6 +6,7 @@ Parsing never fails and takes linear time, whatever is unclosed or misnested.
 
 import html
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -31,8 +32,6 @@ FURNITURE_WORDS = set(
     "notice cookie cookies consent alert banner popup modal newsletter subscribe signup login search "
     "ad ads advert adverts advertisement advertising promo sponsor sponsored comment comments reply replies".split()
 )
-# Deeper elements give their text to their ancestor at this depth.
-MAX_DEPTH = 64
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)""",
@@ -95,7 +94,13 @@ def _tokens(source: str) -> Iterator[tuple[str, str, str, str]]:
 def parse(source: str | None) -> Page:
     """The block tree of a page, with character references decoded and white space collapsed."""
     nodes, blocks, open_tags, open_nodes = [(-1, "#root", False)], [], [""], [0]
-    pieces, link_chars, in_link = [], 0, False
+    pieces, link_chars, in_link, n_open = [], 0, False, defaultdict(int)
+
+    def close_innermost() -> str:
+        n_open[open_tags[-1]] -= 1
+        del open_nodes[-1]
+        return open_tags.pop()
+
     for text, closing, tag, attributes in _tokens(source or ""):
         if text:
             pieces.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
@@ -114,14 +119,14 @@ def parse(source: str | None) -> Page:
         pieces, link_chars = [], 0
 
         if closing:
-            if tag in open_tags:
-                depth = len(open_tags) - open_tags[::-1].index(tag) - 1
-                del open_tags[depth:], open_nodes[depth:]
+            if n_open[tag]:
+                while close_innermost() != tag:
+                    pass
                 in_link = in_link and tag in PROSE
             continue
         while open_tags[-1] in ("p", "h1") or open_tags[-1] in IMPLIED_ENDS.get(tag, ()):
-            del open_tags[-1], open_nodes[-1]
-        if tag == "hr" or len(open_tags) >= MAX_DEPTH:
+            close_innermost()
+        if tag == "hr":
             continue
         words, hidden = _names(attributes) if attributes else ([], False)
         is_furniture = hidden or tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(words)
@@ -129,6 +134,7 @@ def parse(source: str | None) -> Page:
         if is_furniture or tag not in PROSE:
             nodes.append((node, " ".join([tag, *words]), is_furniture))
             node = len(nodes) - 1
+        n_open[tag] += 1
         open_tags.append(tag)
         open_nodes.append(node)
     return Page(tuple(nodes), blocks)

@@ -10,9 +10,9 @@ Every judgement rests on sums over all pages of the host, so the pages can be co
 """
 
 import json
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from functools import cache
 from statistics import fmean
 from typing import NamedTuple
 
@@ -147,45 +147,51 @@ def _match_children(rows: list[int], columns: list[int], sizes: Sizes) -> tuple[
     return sum(sizes[rows[row], columns[column]] for row, column in places), places
 
 
+def _match_forms(forms: list[tuple], roots: tuple[int, int]) -> dict[tuple[int, int], tuple]:
+    """Match the children of two forms, and of all pairs below them. A form is a label and its children's forms."""
+    matchings, waiting = {}, [(roots, None)]
+    while waiting:
+        pair, inner = waiting.pop()
+        if pair in matchings:
+            continue
+        (_, *rows), (_, *columns) = forms[pair[0]], forms[pair[1]]
+        if inner is None:
+            by_label = defaultdict(list)
+            for column in set(columns):
+                by_label[forms[column][0]].append(column)
+            inner = [(row, column) for row in set(rows) for column in by_label[forms[row][0]]]
+            waiting += [(pair, inner), *((below, None) for below in inner)]
+        else:
+            matchings[pair] = _match_children(rows, columns, {below: 1 + matchings[below][0] for below in inner})
+    return matchings
+
+
 def match_trees(ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
     """The most pairs of equally labelled nodes that keep ancestry and order: simple tree matching.
 
     Subtrees of the same form, such as the rows of a table, are compared only once. Those under a label
     that ``ours`` lacks can have no partner, and are not visited.
     """
-    forms, matchings, nodes = {}, {}, [ours]
+    if ours.label != theirs.label:
+        return []
+    nodes = [ours]
     for node in nodes:
         nodes += node.children
-    labels = {node.label for node in nodes}
-
-    @cache
-    def children(node: Node) -> list[Node]:
-        return [child for child in node.children if child.label in labels]
-
-    @cache
-    def form(node: Node) -> int:
-        return forms.setdefault((node.label, *map(form, children(node))), len(forms))
-
-    def size(one: Node, other: Node) -> int:
-        if (key := (form(one), form(other))) not in matchings:
-            rows, columns = list(map(form, one.children)), list(map(form, children(other)))
-            by_label = defaultdict(dict)
-            for column, child in zip(columns, children(other)):
-                by_label[child.label][column] = child
-            sizes = {
-                (row, column): size(child, partner)
-                for row, child in dict(zip(rows, one.children)).items()
-                for column, partner in by_label[child.label].items()
-            }
-            matchings[key] = _match_children(rows, columns, sizes)
-        return 1 + matchings[key][0]
-
-    def pairs(one: Node, other: Node) -> Iterator[tuple[Node, Node]]:
-        yield one, other
-        for row, column in matchings[form(one), form(other)][1]:
-            yield from pairs(one.children[row], children(other)[column])
-
-    return list(pairs(ours, theirs)) if ours.label == theirs.label and size(ours, theirs) else []
+    labels, nodes, children = {node.label for node in nodes}, [ours, theirs], {}
+    for node in nodes:
+        children[node] = [child for child in node.children if child.label in labels]
+        nodes += children[node]
+    forms, form = {}, {}
+    for node in reversed(nodes):
+        form[node] = forms.setdefault((node.label, *map(form.get, children[node])), len(forms))
+
+    matchings, pairs, waiting = _match_forms(list(forms), (form[ours], form[theirs])), [], [(ours, theirs)]
+    while waiting:
+        one, other = waiting.pop()
+        pairs.append((one, other))
+        _, places = matchings[form[one], form[other]]
+        waiting += [(children[one][row], children[other][column]) for row, column in reversed(places)]
+    return pairs
 
 
 def _nodes(shape: Shape) -> list[Node]:
@@ -231,8 +237,8 @@ def aligned(wrapper: Shape, shapes: Iterable[Shape]) -> Iterator[list[int] | Non
 class Layout:
     """What a page's markup says of its nodes. Pages of the same shape share one.
 
-    Lists are by node number. A node's ``lineage`` is itself and its ancestors, and it ``repeats`` if a
-    sibling has its label.
+    Lists are by node number. A node's ``inside`` is itself and its descendants, and it ``repeats`` if a
+    sibling has its label. ``around`` it are the innermost elements that its prose can count for.
     """
 
     def __init__(self, shape: Shape):
@@ -241,9 +247,15 @@ class Layout:
         self.tags = [label.partition(" ")[0] for _, label, _ in shape]
         twins = Counter(shape)
         self.repeats = [twins[entry] > 1 for entry in shape]
-        self.lineage = [(0,)]
-        for node, (parent, _, _) in enumerate(shape[1:], 1):
-            self.lineage.append((node, *self.lineage[parent]))
+        self.parents, ends = [parent for parent, _, _ in shape], list(range(1, len(shape) + 1))
+        for node in range(len(shape) - 1, 0, -1):
+            ends[self.parents[node]] = max(ends[self.parents[node]], ends[node])
+        self.inside = [range(node, end) for node, end in enumerate(ends)]
+        self.around, self.is_marked = [(0,)], [False]
+        for node, parent in enumerate(self.parents[1:], 1):
+            outer = self.around[parent]
+            self.around.append(outer if self.tags[node] in NEVER_ARTICLES else (node, *outer[: len(CREDIT)]))
+            self.is_marked.append(self.is_marked[parent] or self.tags[node] in ("article", "main"))
 
         frames, self.is_furniture, self.article = self._frames(), [False], [None]
         for node, (parent, _, marked) in enumerate(shape[1:], 1):
@@ -254,15 +266,18 @@ class Layout:
 
     def _frames(self) -> set[int]:
         """The elements around the whole article, which are not furniture even if their class says "sidebar"."""
+        may_frame = [True]
+        for parent, label in zip(self.parents[1:], self.labels[1:]):
+            may_frame.append(may_frame[parent] and NEVER_FRAMES.isdisjoint(label.split()))
         for wanted in ("main", "h1", "article"):
-            for around in (self.lineage[node] for node, tag in enumerate(self.tags) if tag == wanted):
-                if all(NEVER_FRAMES.isdisjoint(self.labels[node].split()) for node in around):
-                    return set(around)
+            for node, tag in enumerate(self.tags):
+                if tag == wanted and may_frame[node]:
+                    return {frame for frame, inside in enumerate(self.inside) if node in inside}
         return set()
 
     def is_title(self, line: Line) -> bool:
         """Whether a line is a top-level heading."""
-        return self.tags[self.lineage[line.node][1]] == "h1"
+        return self.tags[self.parents[line.node]] == "h1"
 
 
 def outline(page: Page, layout: Layout) -> list[Line]:
@@ -304,12 +319,13 @@ def credited_prose(body: list[Line], layout: Layout) -> dict[int, float]:
     Records, such as comments, repeat and have several blocks each. They keep their prose to themselves.
     An element that repeats with one block is merely a paragraph.
     """
-    n_blocks = Counter(node for line in body for node in layout.lineage[line.node])
+    filled = [line.node for line in body]
     prose, titled, after_title = Counter(), set(), False
     for line in body:
-        around = [node for node in layout.lineage[line.node] if layout.tags[node] not in NEVER_ARTICLES]
-        if layout.repeats[around[0]] and n_blocks[around[0]] == 1:
-            del around[0]
+        around = layout.around[line.node]
+        inside = layout.inside[around[0]]
+        if layout.repeats[around[0]] and bisect_left(filled, inside.stop) - bisect_left(filled, inside.start) == 1:
+            around = around[1:]
         if after_title or layout.is_title(line):
             titled.add(around[0])
         after_title = layout.is_title(line)
@@ -324,18 +340,17 @@ def article(page: Page, body: list[Line], layout: Layout, mean_prose: Mapping[in
     """The text of the element with the most prose per instance on this host, and the title above it."""
 
     def worth(node: int) -> tuple:
-        is_marked = any(layout.tags[at] in ("article", "main") for at in layout.lineage[node])
-        return mean_prose[node] * (TITLE_BONUS if is_marked else 1), -node
+        return mean_prose[node] * (TITLE_BONUS if layout.is_marked[node] else 1), -node
 
     main = max(credited_prose(body, layout), key=worth, default=0)
     if layout.article[main] is not None:
         main = layout.article[main]
     elif layout.repeats[main] and layout.labels[main] not in ("div", "td", "tr", "table"):
-        main = layout.lineage[main][1]
+        main = layout.parents[main]
     titles = [line.node for line in body if layout.is_title(line)]
-    has_title = any(main in layout.lineage[node] for node in titles)
+    has_title = any(node in layout.inside[main] for node in titles)
     title = None if has_title else max((node for node in titles if node < main), default=None)
-    kept = (line for line in body if line.node == title or main in layout.lineage[line.node])
+    kept = (line for line in body if line.node == title or line.node in layout.inside[main])
     return " ".join(page.blocks[line.at].text for line in kept)
 
 
