@@ -1,7 +1,7 @@
 """The text operators with their production settings, over a folder of Parquet tables.
 
 ``documents`` has the corpus, ``labels`` quality labels for some of it, ``benchmark`` the test items
-to keep out of it, and ``pages`` raw web pages.
+to keep out of it, ``pages`` raw web pages, and ``embeddings`` labelled vectors.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,12 +16,15 @@ from hindscore.llm import (
     repeats,
     site_quality,
     warc,
+    whitening,
     wrappers,
 )
 from hindscore.session import apply_defaults, scratch_folder
 
 # The mix: sources weigh this in turn, it is so many times the corpus, and no source repeats more often.
 WEIGHT_CYCLE, MIX_VOLUME, MAX_EPOCHS = (3, 1, 2), 1.5, 2
+# The integer that stands for zero in a quantised embedding.
+ZERO_POINT = 1_000_000
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -103,3 +106,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{scratch_folder(spark, 'archives')}/pages"
     warc.write_archives(read(spark, folder, "pages"), path)
     return warc.page_index(warc.read_archives(spark, path))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable embedding's whitened coordinates, one per row, with figures on the fit.
+
+    A ``deviation`` that outgrows 64 bits is null here; ``whitening.whiten`` gives it to 38 digits.
+    """
+    embeddings = read(spark, folder, "embeddings").select("vec_id", "embedding")
+    fit = whitening.fit_whitening(embeddings, offset=ZERO_POINT)
+    coordinates = F.posexplode("whitened").alias("index", "coordinate")
+    return whitening.whiten(embeddings, fit.model).select("vec_id", "deviation", coordinates).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(fit.model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        F.col("coordinate").alias("whitened"),
+        F.get(F.lit(fit.model.explained).cast("array<double>"), "index").alias("explained"),
+        F.lit(fit.identity_error).alias("identity_error"),
+    )
