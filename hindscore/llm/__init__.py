@@ -2,8 +2,8 @@
 
 Reading: ``warc`` and ``wrappers``. Judging: ``quality_rules`` and ``site_quality``. Removing:
 ``near_duplicates``, ``repeats``, ``decontamination`` and ``pii``. Assembling: ``mixing`` and
-``tool_calls``. ``queries`` applies them to a folder of tables. Nothing else in the library
-imports this package.
+``tool_calls``. Comparing: ``fingerprints``, and for embeddings ``whitening`` and ``hard_negatives``.
+``queries`` applies them to a folder of tables. Nothing else in the library imports this package.
 """
 
 import sys
