@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from hindscore.functions.times import date_range
 
-MAX_LISTED_VALUES = 50
+MAX_LISTED_VALUES = 256
 
 
 def _quoted(names: Iterable[str]) -> list[str]:

@@ -40,6 +40,12 @@ def newest_snapshots(history: DataFrame) -> DataFrame:
     return history.groupBy("location_name").agg(F.max("snapshot_ts_utc").alias("snapshot_ts_utc"))
 
 
+def last_snapshots_by_date(history: DataFrame) -> DataFrame:
+    """Each location's greatest snapshot time of every UTC date."""
+    by_date = history.groupBy("location_name", utc_date("snapshot_ts_utc").alias("snapshot_date"))
+    return by_date.agg(F.max("snapshot_ts_utc").alias("snapshot_ts_utc"))
+
+
 def latest_rows(history: DataFrame, thin_first: bool = True) -> DataFrame:
     """All rows of each location's newest snapshot. Older snapshots fill none of its gaps.
 
@@ -54,8 +60,13 @@ def latest_rows(history: DataFrame, thin_first: bool = True) -> DataFrame:
 
 
 def latest_forecast(history: DataFrame) -> DataFrame:
-    """Each location's newest snapshot as a table for people, with the wind rounded."""
-    return latest_rows(history).select(
+    """Each location's newest snapshot as a ``forecast_table``."""
+    return forecast_table(latest_rows(history))
+
+
+def forecast_table(history: DataFrame) -> DataFrame:
+    """History rows as a table for people, with the wind rounded."""
+    return history.select(
         *SNAPSHOT_KEY,
         "valid_ts_utc",
         "hour_offset",

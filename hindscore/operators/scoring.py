@@ -1,9 +1,10 @@
 """Match forecasts with observed truth, and reduce the errors to daily scores."""
 
+import math
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hindscore.config import (
@@ -20,8 +21,11 @@ from hindscore.operators.frames import lookup
 from hindscore.operators.truth import known_truth
 from hindscore.operators.vendor import vendor_forecasts
 from hindscore.schemas import SCORE_DETAIL, SCORE_KEY, ZONE_HOUR
+from hindscore.sources.buckets import BUCKET_COLUMN, Scope, in_lanes, lanes_per_date
 
 ALL = "ALL"
+# An hour has some hundred forecasts, so this many copies of its truth still add little to their shuffle.
+MAX_SALTS = 16
 
 
 def snapshot_dates_for(dates: Collection[date]) -> set[date]:
@@ -30,6 +34,15 @@ def snapshot_dates_for(dates: Collection[date]) -> set[date]:
     return {day + timedelta(days=offset) for day in dates for offset in offsets}
 
 
+def snapshot_scope_for(scope: Scope) -> Scope:
+    """The part of the history that scoring ``scope`` reads. A zone has the same bucket in every store."""
+    needed = {}
+    for day, buckets in scope.items():
+        for taken in snapshot_dates_for([day]):
+            needed[taken] = needed.get(taken, 0) | buckets
+    return needed
+
+
 def capture_dates_for(dates: Collection[date]) -> set[date]:
     """The vendor capture dates that scoring ``dates`` reads."""
     return {day - timedelta(days=ahead) for day in dates for ahead in range(VENDOR_DAYS_AHEAD + 1)}
@@ -92,14 +105,19 @@ def scorable_truth(truth: DataFrame, zones: DataFrame) -> DataFrame:
     return in_zones(known_truth(truth), zones)
 
 
+def _with_bucket(forecasts: DataFrame, edges: Sequence[float]) -> DataFrame:
+    timed = forecasts.withColumn("leadtime_h", hours_between("snapshot_ts_utc", "valid_ts_utc"))
+    return timed.withColumn("bucket", leadtime_bucket("leadtime_h", tuple(edges)))
+
+
 def with_lead(forecasts: DataFrame, edges: Sequence[float] = BUCKET_EDGES) -> DataFrame:
     """Add ``asos_date``, the UTC date predicted, and the unrounded ``leadtime_h`` with its ``bucket``."""
-    return forecasts.withColumns(
-        {
-            "asos_date": utc_date("valid_ts_utc"),
-            "leadtime_h": hours_between("snapshot_ts_utc", "valid_ts_utc"),
-        }
-    ).withColumn("bucket", leadtime_bucket("leadtime_h", tuple(edges)))
+    return _with_bucket(forecasts.withColumn("asos_date", utc_date("valid_ts_utc")), edges)
+
+
+def _with_errors(matched: DataFrame, keep: Sequence[str]) -> DataFrame:
+    error = F.col("forecast_tmpf") - F.col("tmpf_observed")
+    return matched.withColumns({"error": error, "abs_error": F.abs(error)}).select(*SCORE_DETAIL.names, *keep)
 
 
 def forecast_errors(
@@ -109,12 +127,23 @@ def forecast_errors(
 
     The hour in the join key spreads a busy zone over many partitions.
     """
-    error = F.col("forecast_tmpf") - F.col("tmpf_observed")
-    return (
-        with_lead(forecasts.join(truth, ZONE_HOUR), edges)
-        .withColumns({"error": error, "abs_error": F.abs(error)})
-        .select(*SCORE_DETAIL.names, *keep)
-    )
+    return _with_errors(with_lead(forecasts.join(truth, ZONE_HOUR), edges), keep)
+
+
+def errors_in_lanes(forecasts: DataFrame, truth: DataFrame, edges: Sequence[float], n_dates: int) -> DataFrame:
+    """``forecast_errors`` of about ``n_dates`` dates, laid out so that a store writes them as they are.
+
+    A join would shuffle and sort the forecasts, and the write would do both again to the wider pairs. Here
+    forecasts and truth share one shuffle and one sort, and each forecast takes the temperature that lies beside
+    it. Where a date has more lanes than hours, hours are salted too, so that a busy zone still fills many.
+    """
+    n_salts = min(math.ceil(lanes_per_date(truth.sparkSession, n_dates) / 24), MAX_SALTS)
+    dealt = forecasts.selectExpr("*", f"pmod(hash(snapshot_ts_utc), {n_salts}) AS salt")
+    copied = truth.selectExpr(*ZONE_HOUR, "tmpf_observed", f"explode(sequence(0, {n_salts - 1})) AS salt")
+    both = dealt.unionByName(copied, allowMissingColumns=True).withColumn("asos_date", utc_date("valid_ts_utc"))
+    laned, group = in_lanes(both, "asos_date", [*ZONE_HOUR, "salt"], n_dates)
+    matched = laned.withColumn("tmpf_observed", F.max("tmpf_observed").over(Window.partitionBy(*group)))
+    return _with_errors(_with_bucket(matched.dropna(subset=["forecast_tmpf", "tmpf_observed"]), edges), [BUCKET_COLUMN])
 
 
 def bucketed(pairs: DataFrame) -> DataFrame:

@@ -75,16 +75,17 @@ def _with_header(files: DataFrame) -> DataFrame:
 
 
 def _typed(lines: DataFrame, *keep: str, **more: Column) -> DataFrame:
-    """Type the five text fields. A filter on the source code runs before anything else is parsed."""
-    others = lines.drop("c_weather_source").columns
+    """Type the five text fields. Filters on the source code and the region run before anything else is parsed."""
+    for name in ("c_weather_source", "c_region"):
+        lines = select_once(lines, *(other for other in lines.columns if other != name), **{name: whole_number(name)})
     return select_once(
-        select_once(lines, *others, c_weather_source=whole_number("c_weather_source")),
+        lines,
         *keep,
         "c_weather_source",
+        "c_region",
         d_temp=vendor_date("d_temp"),
         h_temp=whole_number("h_temp"),
         q_temp=number("q_temp"),
-        c_region=whole_number("c_region"),
         **more,
     ).select(*keep, *more, *LINE_FIELDS)
 
@@ -111,6 +112,11 @@ def file_lines(files: DataFrame, *keep: str) -> DataFrame:
     return _typed(lines, *ids)
 
 
+def file_regions(files: DataFrame) -> DataFrame:
+    """Each captured file's feed and date, once for every region that it has a line of."""
+    return file_lines(files).select(*CAPTURE_KEY, "c_region").dropna().distinct()
+
+
 def typed_lines(split_lines: DataFrame) -> DataFrame:
     """Type a table whose lines are already split into fields. Only morning files get a ``capture_date``."""
     return _typed(split_lines, "feed_id", capture_date=morning_capture_date("file_name"))

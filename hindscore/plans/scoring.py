@@ -1,6 +1,7 @@
 """Jobs that score stored forecasts against stored truth.
 
-Any number of dates is scored in one plan, and gives the same rows as scoring them one by one.
+Any number of dates is scored in one plan, and gives the same rows as scoring them one by one. The
+forecasts are shuffled once, which both matches them with truth and lays their pairs out for the write.
 """
 
 import logging
@@ -15,13 +16,14 @@ from hindscore.functions.times import yesterday
 from hindscore.operators import mail, scoring
 from hindscore.operators.frames import distinct_dates, few_values, narrowed
 from hindscore.operators.reports import mae_pivot
-from hindscore.operators.truth import known_truth
 from hindscore.operators.vendor import vendor_forecasts
 from hindscore.operators.vendor_csv import file_lines
+from hindscore.operators.zones import region_owners
 from hindscore.plans.vendor import validate_captures
 from hindscore.schemas import CAPTURE_KEY, SCORE_KEY
-from hindscore.session import materialized
-from hindscore.sources.buckets import Scope
+from hindscore.session import concurrently, materialized
+from hindscore.sources.buckets import ALL_BUCKETS, Scope, all_of, buckets_of, in_buckets
+from hindscore.sources.store import Written
 from hindscore.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -33,7 +35,7 @@ MISSING_TRUTH = "missing_truth"
 
 @dataclass(frozen=True)
 class Scored:
-    """The dates that had pairs, their stored ``error_groups``, and how many pairs and scores there were."""
+    """The dates that had pairs, their ``error_groups``, and how many pairs and scores there were."""
 
     dates: list[date]
     groups: DataFrame
@@ -79,20 +81,25 @@ def _stored_pairs(
         vendor_lines = vendor_lines.unionByName(more_vendor_lines)
     history = warehouse.history.read(scoring.snapshot_dates_for(dates))
     truth = scoring.scorable_truth(warehouse.truth.read(dates), zones)
-    return scoring.forecast_errors(scoring.all_forecasts(history, vendor_lines, zones, dates), truth, edges)
+    return scoring.errors_in_lanes(scoring.all_forecasts(history, vendor_lines, zones, dates), truth, edges, len(dates))
 
 
-def _store_scores(pairs: DataFrame, warehouse: Warehouse) -> Scored:
-    """Scores are aggregated once, from the detail as written, so the large join runs only once too."""
-    detail = warehouse.detail.replace_dates(pairs)
-    groups, seen = scoring.error_groups(detail.rows), Observation()
+def _upsert_scores(warehouse: Warehouse, detail: Written, scope: Scope) -> int:
+    """Aggregate scores from the detail as written, so the large match runs only once, and give their number."""
     if not detail.dates:
-        return Scored([], groups)
-    counts = F.sum("n").alias("detail_rows"), F.count("bucket").alias("bucket_rows")
-    scored = Scored(detail.dates, materialized(groups.observe(seen, *counts)), **seen.get)
-    warehouse.scores.upsert(scored.scores, detail.dates)
-    log.info("scored %d dates: %d pairs, %d scores", len(scored.dates), scored.detail_rows, scored.bucket_rows)
-    return scored
+        return 0
+    scope, seen = {day: scope.get(day, ALL_BUCKETS) for day in detail.dates}, Observation()
+    merged = warehouse.scores.merged(scoring.daily_bucket_scores(detail.rows), scope)
+    written = warehouse.scores.replace_scope(merged.observe(seen, F.count_if("is_new").alias("n")), scope)
+    return seen.get["n"] if written.dates else 0
+
+
+def _store_scores(pairs: DataFrame, warehouse: Warehouse) -> Scored:
+    seen = Observation()
+    detail = warehouse.detail.replace_dates(pairs.observe(seen, F.count("*").alias("n")))
+    n_pairs, n_scores = seen.get["n"] if detail.dates else 0, _upsert_scores(warehouse, detail, {})
+    log.info("scored %d dates: %d pairs, %d scores", len(detail.dates), n_pairs, n_scores)
+    return Scored(detail.dates, scoring.error_groups(detail.rows), n_pairs, n_scores)
 
 
 def score_dates(warehouse: Warehouse, zones: DataFrame, dates: Collection[date]) -> Scored:
@@ -100,22 +107,29 @@ def score_dates(warehouse: Warehouse, zones: DataFrame, dates: Collection[date])
     return _store_scores(_stored_pairs(warehouse, zones, dates, warehouse.bucket_edges), warehouse)
 
 
-def score_zone_days(warehouse: Warehouse, zones: DataFrame, touched: DataFrame, scope: Scope) -> None:
-    """Score again each ``zone`` and ``asos_date`` of ``touched``, whose buckets are ``scope``.
+def forecasts_in_scope(warehouse: Warehouse, zones: DataFrame, scope: Scope) -> DataFrame:
+    """Both sources' forecasts for a scope, at a cost that follows its share of the buckets.
 
-    Only those buckets of the detail and the scores are written. If the zones are few, their names
-    reach the scan of the history, whose files are sorted by them.
+    Only the scope's buckets of the history are read, and only the vendor files that have its zones' regions.
+    An adopted history has no buckets to skip by until it is compacted, so it is also given the zones' names.
     """
-    zone_day, names = ["asos_date", "zone"], few_values(touched, "zone")
-    touched = touched.select(*zone_day).distinct()
-    history = narrowed(warehouse.history.read(scoring.snapshot_dates_for(scope)), "location_name", names)
-    forecasts = scoring.all_forecasts(history, warehouse.vendor_lines(scoring.capture_dates_for(scope)), zones, scope)
-    touched = scoring.in_zones(touched, zones)
-    truth = known_truth(warehouse.truth.read(scope).join(touched, zone_day, "left_semi"))
-    pairs = scoring.forecast_errors(forecasts, truth, warehouse.bucket_edges)
-    untouched = warehouse.detail.read(scope).join(touched, zone_day, "left_anti")
-    detail = warehouse.detail.replace_scope(untouched.unionByName(pairs), scope)
-    warehouse.scores.upsert(scoring.daily_bucket_scores(detail.rows), {day: scope[day] for day in detail.dates})
+    is_touched = in_buckets("zone", all_of(scope))
+    names, regions = concurrently(
+        warehouse.spark,
+        lambda: few_values(zones.where(is_touched), "zone"),
+        lambda: buckets_of(region_owners(zones).where(is_touched), "c_region"),
+    )
+    history = narrowed(warehouse.history.read(scoring.snapshot_scope_for(scope)), "location_name", names)
+    vendor_lines = warehouse.vendor_lines(scoring.capture_dates_for(scope), regions)
+    return scoring.all_forecasts(history, vendor_lines, zones, scope)
+
+
+def score_scope(warehouse: Warehouse, zones: DataFrame, scope: Scope) -> None:
+    """Score some buckets of zones on some dates as ``score_dates`` would. No other bucket is read or written."""
+    truth = scoring.scorable_truth(warehouse.truth.read(scope), zones)
+    forecasts = forecasts_in_scope(warehouse, zones, scope)
+    pairs = scoring.errors_in_lanes(forecasts, truth, warehouse.bucket_edges, len(scope))
+    _upsert_scores(warehouse, warehouse.detail.replace_scope(pairs, scope), scope)
 
 
 def score_day(warehouse: Warehouse, zones: DataFrame, day: date | str | None = None) -> DayResult:

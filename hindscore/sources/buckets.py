@@ -1,22 +1,26 @@
 """Hash buckets of a key, by which a change names the part of a date that it touches.
 
 A set of buckets is an integer with one bit for each, so it has the same small size however many
-keys there are. Buckets are a column and not a folder, so they add no files.
+keys there are. Buckets are a column and not a folder, so they add no files. Files are sorted by that
+column, so a scan for some buckets skips the row groups and pages of all others.
 """
 
 import math
 import struct
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 N_BUCKETS = 1024
 ALL_BUCKETS = (1 << N_BUCKETS) - 1
 BUCKET_COLUMN = "_bucket"
+LANE_COLUMN = "_lane"
+# Lanes reach tasks by a hash, so it takes several a task to even out the load.
+LANES_PER_TASK = 4
 
 # The buckets of each of some dates.
 Scope = Mapping[date, int]
@@ -26,6 +30,11 @@ def _bucket(key: str) -> str:
     return f"int(pmod(xxhash64(`{key}`), {N_BUCKETS}))"
 
 
+def all_of(scope: Scope) -> int:
+    """The buckets that a scope has on any date."""
+    return reduce(or_, scope.values(), 0)
+
+
 def _literal(value: Mapping | int | date | str) -> str:
     if isinstance(value, Mapping):
         return f"map({', '.join(f'{_literal(key)}, {_literal(inner)}' for key, inner in value.items())})"
@@ -35,8 +44,8 @@ def _literal(value: Mapping | int | date | str) -> str:
     return f"DATE '{value}'" if isinstance(value, date) else f"'{value}'"
 
 
-def in_buckets(key: str, sets: Mapping, *chosen_by: str) -> Column:
-    """Whether a row's bucket is in the set that its columns choose from nested ``sets``; null if they choose none."""
+def in_buckets(key: str, sets: Mapping | int, *chosen_by: str) -> Column:
+    """Whether a row's bucket is in a set, or in that which its columns choose from nested ``sets``; null if none."""
     chosen = _literal(sets)
     for column in chosen_by:
         chosen = f"try_element_at({chosen}, `{column}`)"
@@ -50,11 +59,16 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
 
 def stored_among(scope: Scope) -> Column:
     """A filter on the stored bucket, by which a scan skips the files and row groups that a scope cannot need."""
-    wanted = reduce(or_, scope.values())
+    wanted = all_of(scope)
     listed = ", ".join(str(bucket) for bucket in range(N_BUCKETS) if wanted >> bucket & 1)
     return F.expr("true" if wanted == ALL_BUCKETS else f"{BUCKET_COLUMN} IS NULL OR {BUCKET_COLUMN} IN ({listed})")
 
 
+def buckets_of(rows: DataFrame, key: str) -> int:
+    """The buckets that ``rows`` have."""
+    return sum(1 << bucket for (bucket,) in rows.selectExpr(_bucket(key)).distinct().collect())
+
+
 def scope_of(rows: DataFrame, day: Column | str, key: str) -> Scope:
     """The buckets that ``rows`` have on each date. The calendar bounds this, however many rows there are."""
     places = rows.select(day, F.expr(_bucket(key))).toDF("day", "bucket").where(F.isnotnull("day"))
@@ -70,4 +84,22 @@ def rebalanced(rows: DataFrame, period: str, key: str) -> DataFrame:
     merges small lanes and splits large ones.
     """
     n_lanes = math.ceil(rows.sparkSession.sparkContext.defaultParallelism / 4)
-    return rows.selectExpr("*", f"{_bucket(key)} % {n_lanes} AS _lane").hint("rebalance", period, "_lane").drop("_lane")
+    laned = rows.selectExpr("*", f"{_bucket(key)} * {n_lanes} DIV {N_BUCKETS} AS {LANE_COLUMN}")
+    return laned.hint("rebalance", period, LANE_COLUMN).drop(LANE_COLUMN)
+
+
+def lanes_per_date(spark: SparkSession, n_dates: int) -> int:
+    """Into how many lanes ``in_lanes`` deals each of so many dates."""
+    return math.ceil(LANES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")) / max(n_dates, 1))
+
+
+def in_lanes(rows: DataFrame, day: str, key: Sequence[str], n_dates: int) -> tuple[DataFrame, list[str]]:
+    """Shuffle rows once for two ends: work on the rows of each date and ``key``, and then a store's write.
+
+    Returns the rows, and the columns by which a window or an aggregate finds each key's rows without another
+    shuffle. Those are in the order of a store's files, so a window's sort is the write's too. A lane is chosen by
+    the whole key, which spreads a busy zone, and the more dates there are, the fewer lanes and files each has.
+    """
+    lane = f"pmod(hash({', '.join(key)}), {lanes_per_date(rows.sparkSession, n_dates)}) AS {LANE_COLUMN}"
+    laned = with_bucket(rows, key[0]).selectExpr("*", lane).repartition(day, LANE_COLUMN)
+    return laned, [day, BUCKET_COLUMN, *key, LANE_COLUMN]

@@ -163,7 +163,11 @@ class Versions:
                 present = middle
             else:
                 absent = middle
-        return present, self._folder.read_json(self._name(present)) if present else {}
+        return present, self.read(present)
+
+    def read(self, number: int) -> dict:
+        """The content of a version. That of number 0 is empty."""
+        return self._folder.read_json(self._name(number)) if number else {}
 
     def last_published(self) -> datetime | None:
         """When the newest version appeared, if there is one."""

@@ -78,3 +78,11 @@ LIVE_LAYOUTS = {
     "live/early_forecasts": _by_zone_hour(snapshot_ts_utc=INSTANT, forecast_tmpf=DOUBLE, source=TEXT),
     "live/truth_seen": _by_zone_hour(tmpf_observed=DOUBLE),
 }
+
+# What is derived from other stores, so that a job can skip most of them.
+SUMMARY_LAYOUTS = {
+    "summaries/last_snapshots": _by_snapshot(_SNAPSHOT),
+    "summaries/capture_regions": Layout(
+        columns(feed_id=LONG, capture_date=DATE, c_region=LONG), "capture_date", ("feed_id", "c_region")
+    ),
+}

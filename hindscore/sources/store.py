@@ -17,7 +17,8 @@ from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hindscore.functions.times import among_dates, on_dates, utc_date
@@ -29,6 +30,7 @@ from hindscore.sources.buckets import (
     BUCKET_COLUMN,
     Scope,
     in_buckets,
+    in_lanes,
     rebalanced,
     scope_of,
     stored_among,
@@ -39,15 +41,21 @@ from hindscore.sources.folder import Folder, Versions
 # A date with more folders has its smaller half merged, so that streams do not slow every later read.
 MAX_FOLDERS_PER_DATE = 16
 ADOPTED = "adopted"
+# A scan skips whole row groups and pages, so their sizes are the least that it reads for a bucket.
+PARQUET_OPTIONS = {
+    "parquet.block.size": 32 << 20,
+    "parquet.block.row.count.limit": 1 << 20,
+    "parquet.page.row.count.limit": 2048,
+}
 
 
 @dataclass(frozen=True)
 class Layout:
     """How a store arranges its rows.
 
-    ``key`` is the sort order of the files and what an upsert matches within a date. Its first column
-    gives a row's bucket. ``dated_by`` names the instant whose UTC date fills ``date_column``; without
-    it, rows bring their own date.
+    ``key`` is what an upsert matches within a date. Its first column gives a row's bucket, and files
+    are sorted by bucket and key. ``dated_by`` names the instant whose UTC date fills ``date_column``;
+    without it, rows bring their own date.
     """
 
     schema: StructType
@@ -88,7 +96,7 @@ class Written:
 
 
 @dataclass
-class _Version:
+class Version:
     """The writes that make up each date, how much of them and of the adopted table counts, and stream progress."""
 
     writes: dict[str, list[str]] = field(default_factory=dict)
@@ -119,7 +127,8 @@ class DatedStore:
     """A table at ``path``.
 
     ``adopted`` is an existing table that the store starts as. It is read in place and never
-    changed; what the store replaces hides its rows.
+    changed; what the store replaces hides its rows. A write shuffles its rows, unless they come from
+    ``in_lanes`` and still have their bucket column.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout, adopted: DataFrame | None = None):
@@ -139,7 +148,9 @@ class DatedStore:
             rows = self._scan(places, version, scope)
         elif places:
             rows = self._scan(places, version, scope).unionByName(rows)
-        return rows.where(in_buckets(self.layout.key[0], scope, self.layout.date_column)) if scope else rows
+        if not scope or all(buckets == ALL_BUCKETS for buckets in scope.values()):
+            return rows
+        return rows.where(in_buckets(self.layout.key[0], scope, self.layout.date_column))
 
     def dates(self, among: Collection[date] | None = None) -> list[date]:
         """The dates that hold data, of all or ``among`` the given ones."""
@@ -170,7 +181,7 @@ class DatedStore:
     def replace_dates(self, rows: DataFrame, *, also_clear: Collection[date] = (), cluster: bool = False) -> Written:
         """Replace each date that ``rows`` has, and those of ``also_clear`` even if it has none.
 
-        ``cluster`` gives every file its own range of keys, at the cost of a sampling pass.
+        ``cluster`` gives every file its own range of buckets, at the cost of a sampling pass.
         """
         return self._change(rows, dict.fromkeys(also_clear, ALL_BUCKETS), whole_dates=True, cluster=cluster)
 
@@ -181,7 +192,7 @@ class DatedStore:
     def replace_all(self, rows: DataFrame) -> Written:
         """Make ``rows`` the store's whole content."""
         number, previous = self._current()
-        version = _Version(replaced_all=True, batches=previous.batches, checkpoints=previous.checkpoints)
+        version = Version(replaced_all=True, batches=previous.batches, checkpoints=previous.checkpoints)
         name, dates = self._write(rows)
         for day in dates:
             version.show(day.isoformat(), name, ALL_BUCKETS)
@@ -198,11 +209,18 @@ class DatedStore:
         if within is None:
             with cached(rows):
                 return self.upsert(rows, self.scope_of(rows))
-        survivors = self.read(within).join(rows, [self.layout.date_column, *self.layout.key], "left_anti")
         scope = within if isinstance(within, Mapping) else dict.fromkeys(within, ALL_BUCKETS)
-        self.replace_scope(survivors.unionByName(rows.where(self.layout.on(within))), scope)
+        self.replace_scope(self.merged(rows, scope), scope)
         return sorted(within)
 
+    def merged(self, rows: DataFrame, scope: Scope) -> DataFrame:
+        """What a scope holds after an upsert of conforming ``rows``, in lanes, with ``is_new`` marking those."""
+        layout, is_new = self.layout, F.col("is_new")
+        old, new = self.read(scope), rows.where(layout.on(scope))
+        both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+        laned, group = in_lanes(both, layout.date_column, layout.key, len(scope))
+        return laned.withColumn("stays", is_new == F.max(is_new).over(Window.partitionBy(*group))).where("stays")
+
     def drop_hidden_rows(self) -> list[date]:
         """Rewrite the dates of which only some buckets were replaced, so that their old folders fall out of use."""
         dates = [date.fromisoformat(day) for day in self._current()[1].visible]
@@ -222,9 +240,9 @@ class DatedStore:
         """The rows of all the store's own files, in use or not."""
         return self._scan(self.folders_on_disk().values())
 
-    def _current(self) -> tuple[int, _Version]:
+    def _current(self) -> tuple[int, Version]:
         number, content = self.versions.latest()
-        return number, _Version(**content)
+        return number, Version(**content)
 
     def _change(
         self, rows: DataFrame, scope: Scope, batch: Batch | None = None, whole_dates=False, cluster=False
@@ -250,7 +268,7 @@ class DatedStore:
             self._merge_small_folders(number + 1, version)
         return Written(dates, self._scan((day.isoformat(), name) for day in dates))
 
-    def _merge_small_folders(self, number: int, version: _Version) -> None:
+    def _merge_small_folders(self, number: int, version: Version) -> None:
         def weight(place: tuple[str, str]) -> int:
             return sum(file.n_bytes for file in self.folder.files(self._name_of(*place)))
 
@@ -270,9 +288,13 @@ class DatedStore:
     def _write(self, rows: DataFrame, cluster: bool = False) -> tuple[str, list[date]]:
         """Write a new folder, and give its name and dates."""
         day, write = self.layout.date_column, self.folder.claim("write=")
-        order, rows = [day, *self.layout.key], with_bucket(self.layout.conform(rows), self.layout.key[0])
-        spread = rows.repartitionByRange(*order) if cluster else rebalanced(rows, day, self.layout.key[0])
-        writer = spread.sortWithinPartitions(*order).write.options(**UNMARKED)
+        order = [day, BUCKET_COLUMN, *self.layout.key]
+        if BUCKET_COLUMN in rows.columns:
+            spread = rows.select(*self.layout.schema.names, BUCKET_COLUMN)
+        else:
+            rows = with_bucket(self.layout.conform(rows), self.layout.key[0])
+            spread = rows.repartitionByRange(*order) if cluster else rebalanced(rows, day, self.layout.key[0])
+        writer = spread.sortWithinPartitions(*order).write.options(**UNMARKED, **PARQUET_OPTIONS)
         writer.partitionBy(day).parquet(f"{self.folder.path}/{write}")
         children = (child.partition("=")[2] for child in self.folder.subfolders(write))
         return write.removeprefix("write="), [date.fromisoformat(child) for child in children if child]
@@ -281,7 +303,7 @@ class DatedStore:
         return f"write={name}/{self.layout.date_column}={day}"
 
     def _scan(
-        self, places: Iterable[tuple[str, str]], version: _Version | None = None, scope: Scope | None = None
+        self, places: Iterable[tuple[str, str]], version: Version | None = None, scope: Scope | None = None
     ) -> DataFrame:
         """The rows of some dates' writes, less those that ``version`` hides or that ``scope`` has on no date."""
         places, layout = list(places), self.layout
@@ -301,7 +323,7 @@ class DatedStore:
         shown = in_buckets(self.layout.key[0], partial, self.layout.date_column, *chosen_by)
         return rows.where(~shown.eqNullSafe(False))
 
-    def _adopted_rows(self, version: _Version, dates: Collection[date] | None) -> DataFrame | None:
+    def _adopted_rows(self, version: Version, dates: Collection[date] | None) -> DataFrame | None:
         if self._adopted is None or version.replaced_all:
             return None
         hidden = {date.fromisoformat(day) for day in version.replaced_dates}

@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from hindscore import schemas
 from hindscore.config import BUCKET_EDGES
 from hindscore.operators.frames import empty_frame
-from hindscore.operators.vendor_csv import captured_on, file_lines, morning_captures, morning_lines
+from hindscore.operators.history import last_snapshots_by_date
+from hindscore.operators.vendor_csv import captured_on, file_lines, file_regions, morning_captures, morning_lines
 from hindscore.schemas import CAPTURE_KEY
 from hindscore.session import apply_defaults, scratch_folder
+from hindscore.sources.buckets import ALL_BUCKETS, Scope, in_buckets
 from hindscore.sources.folder import Folder, Versions
-from hindscore.sources.layouts import LAYOUTS, LIVE_LAYOUTS
+from hindscore.sources.layouts import LAYOUTS, LIVE_LAYOUTS, SUMMARY_LAYOUTS
 from hindscore.sources.store import DatedStore
+from hindscore.sources.summaries import Summary
 from hindscore.sources.tables import Tables, read_table
 
-STORES = LAYOUTS | LIVE_LAYOUTS
+STORES = LAYOUTS | LIVE_LAYOUTS | SUMMARY_LAYOUTS
 
 ADOPTABLE = ("forecast_hourly", "observed_hourly", "daily_scores", "vendor_raw")
 ADOPTION_FILE = "adopted.json"
@@ -31,7 +34,7 @@ class Warehouse:
         folder = Folder(spark, root)
         self.root = folder.path
         self._settings = Versions(spark, f"{self.root}/_settings")
-        self._adopted_paths = folder.read_json(ADOPTION_FILE) if folder.exists(ADOPTION_FILE) else {}
+        self.adopted_paths = folder.read_json(ADOPTION_FILE) if folder.exists(ADOPTION_FILE) else {}
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, adopt: Mapping[str, str]) -> "Warehouse":
@@ -88,6 +91,16 @@ class Warehouse:
         """The vendor's morning files, byte for byte."""
         return self.store("vendor_captures")
 
+    @cached_property
+    def last_snapshots(self) -> Summary:
+        """Each location's last snapshot of every date, which tells where in the history its newest one lies."""
+        return Summary(self.history, self.store("summaries/last_snapshots"), last_snapshots_by_date)
+
+    @cached_property
+    def capture_regions(self) -> Summary:
+        """The regions of every vendor file, which tell the files that a zone's forecasts are in."""
+        return Summary(self.captures, self.store("summaries/capture_regions"), file_regions)
+
     @property
     def bucket_edges(self) -> list[float]:
         """The lead-time buckets that all scoring here uses, so that no job mixes two sets of labels."""
@@ -98,21 +111,33 @@ class Warehouse:
         number, settings = self._settings.latest()
         self._settings.publish(number, settings | {"bucket_edges": list(edges)})
 
-    def vendor_lines(self, dates: Collection[date] | None = None) -> DataFrame:
-        """The typed lines of the morning captures. A stored file hides the adopted lines of its name."""
-        adopted = morning_lines(self._split_lines(dates))
+    def vendor_lines(self, dates: Collection[date] | None = None, regions: int = ALL_BUCKETS) -> DataFrame:
+        """The typed lines of the morning captures. A stored file hides the adopted lines of its name.
+
+        With only some buckets of ``regions``, stored files that are known to have none of them are not read.
+        """
+        is_whole = regions == ALL_BUCKETS
         if not self.captures.dates(dates):
-            return adopted
-        files = self.captures.read(dates)
-        return adopted.join(files, CAPTURE_KEY, "left_anti").unionByName(file_lines(files))
+            lines = morning_lines(self._split_lines(dates))
+        else:
+            lines = file_lines(self.captures.read(dates if is_whole else self._captures_with(regions, dates)))
+            if "vendor_raw" in self.adopted_paths:
+                adopted = morning_lines(self._split_lines(dates))
+                lines = adopted.join(self.captures.read(dates), CAPTURE_KEY, "left_anti").unionByName(lines)
+        return lines if is_whole else lines.where(in_buckets("c_region", regions))
 
     def captured_days(self, dates: Collection[date] | None = None) -> DataFrame:
         """The feeds and dates that have a morning capture, stored or adopted."""
         stored = self.captures.read(dates).select(*CAPTURE_KEY)
         return morning_captures(self._split_lines(dates)).unionByName(stored).distinct()
 
+    def _captures_with(self, regions: int, dates: Collection[date] | None) -> Scope:
+        known, unknown = self.capture_regions.split(dates)
+        found = self.captures.scope_of(known.where(in_buckets("c_region", regions)))
+        return {day: found.get(day, 0) | unknown.get(day, 0) for day in {*found, *unknown}}
+
     def _adopted(self, name: str) -> DataFrame | None:
-        path = self._adopted_paths.get(name)
+        path = self.adopted_paths.get(name)
         return read_table(self.spark, name, path) if path else None
 
     def _split_lines(self, dates: Collection[date] | None) -> DataFrame:

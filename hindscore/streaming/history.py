@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hindscore.functions.times import utc_date
 from hindscore.operators import health, spread_state
-from hindscore.operators.frames import few_values, narrowed
 from hindscore.operators.history import newest_snapshots, snapshots
 from hindscore.schemas import SNAPSHOT_KEY
 from hindscore.session import cached
-from hindscore.sources.buckets import scope_of
+from hindscore.sources.buckets import buckets_of, scope_of
 from hindscore.sources.store import Batch
 from hindscore.sources.warehouse import Warehouse
 from hindscore.streaming.runner import start
@@ -21,7 +20,7 @@ def stream_latest_forecast(history: DataFrame, warehouse: Warehouse, every: str
     current = warehouse.store("live/latest_forecast")
 
     def apply(rows: DataFrame, _: Batch) -> None:
-        stored = narrowed(current.read(), "location_name", few_values(rows, "location_name"))
+        stored = current.read(dict.fromkeys(current.dates(), buckets_of(rows, "location_name")))
         held = newest_snapshots(stored).withColumnRenamed("snapshot_ts_utc", "held")
         is_current = F.isnull("held") | (F.col("snapshot_ts_utc") >= F.col("held"))
         with cached(newest_snapshots(rows).join(held, "location_name", "left").where(is_current)) as winners:

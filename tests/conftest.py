@@ -3,6 +3,7 @@
 from itertools import count
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hindscore.session import build_session
 from hindscore.sources.folder import Folder
@@ -64,6 +65,19 @@ def stop_at_commit(monkeypatch):
     return arm
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of everything that is written as Parquet from now on, by its path."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def recorded(writer, path):
+        plans[path] = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.fixture(scope="session")
 def awkward(tmp_path_factory):
     """A folder of small made-up tables that is full of edge cases."""

@@ -84,3 +84,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         same = pc.or_(pc.fill_null(pa.array(same, pa.bool_()), False), pc.and_(found.is_null(), wanted.is_null()))
         index = pc.index(same, False).as_py()
         assert index < 0, f"{name}: {actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
+
+
+def rows_scanned(rows: DataFrame, table: str) -> int:
+    """Run a frame, and count the rows that it reads from the files of a table, before any filter drops them."""
+
+    def scans(node) -> list:
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return scans(node.plan() if name.endswith("QueryStage") else node.executedPlan())
+        if name.startswith("Scan parquet"):
+            return [node] if table in node.relation().location().rootPaths().toString() else []
+        children = node.children()
+        return [scan for index in range(children.size()) for scan in scans(children.apply(index))]
+
+    rows.toArrow()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans(plan))
