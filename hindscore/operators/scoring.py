@@ -130,20 +130,26 @@ def forecast_errors(
     return _with_errors(with_lead(forecasts.join(truth, ZONE_HOUR), edges), keep)
 
 
-def errors_in_lanes(forecasts: DataFrame, truth: DataFrame, edges: Sequence[float], n_dates: int) -> DataFrame:
-    """``forecast_errors`` of about ``n_dates`` dates, laid out so that a store writes them as they are.
+def errors_in_lanes(
+    forecasts: DataFrame, truth: DataFrame, edges: Sequence[float], n_dates: int, kept: DataFrame | None = None
+) -> DataFrame:
+    """``forecast_errors`` of about ``n_dates`` dates, and any ``kept`` pairs, laid out as a store writes them.
 
     A join would shuffle and sort the forecasts, and the write would do both again to the wider pairs. Here
     forecasts and truth share one shuffle and one sort, and each forecast takes the temperature that lies beside
     it. Where a date has more lanes than hours, hours are salted too, so that a busy zone still fills many.
     """
     n_salts = min(math.ceil(lanes_per_date(truth.sparkSession, n_dates) / 24), MAX_SALTS)
-    dealt = forecasts.selectExpr("*", f"pmod(hash(snapshot_ts_utc), {n_salts}) AS salt")
-    copied = truth.selectExpr(*ZONE_HOUR, "tmpf_observed", f"explode(sequence(0, {n_salts - 1})) AS salt")
+    waiting = forecasts.selectExpr("*", "double(NULL) AS tmpf_observed")
+    if kept is not None:
+        waiting = waiting.unionByName(kept.select(*waiting.columns))
+    dealt = waiting.selectExpr("*", f"pmod(hash(snapshot_ts_utc), {n_salts}) AS salt")
+    copied = truth.selectExpr(*ZONE_HOUR, "tmpf_observed AS truth", f"explode(sequence(0, {n_salts - 1})) AS salt")
     both = dealt.unionByName(copied, allowMissingColumns=True).withColumn("asos_date", utc_date("valid_ts_utc"))
     laned, group = in_lanes(both, "asos_date", [*ZONE_HOUR, "salt"], n_dates)
-    matched = laned.withColumn("tmpf_observed", F.max("tmpf_observed").over(Window.partitionBy(*group)))
-    return _with_errors(_with_bucket(matched.dropna(subset=["forecast_tmpf", "tmpf_observed"]), edges), [BUCKET_COLUMN])
+    observed = F.coalesce("tmpf_observed", F.max("truth").over(Window.partitionBy(*group)))
+    matched = laned.withColumn("tmpf_observed", observed).dropna(subset=["forecast_tmpf", "tmpf_observed"])
+    return _with_errors(_with_bucket(matched, edges), [BUCKET_COLUMN])
 
 
 def bucketed(pairs: DataFrame) -> DataFrame:

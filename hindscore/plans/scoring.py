@@ -16,13 +16,14 @@ from hindscore.functions.times import yesterday
 from hindscore.operators import mail, scoring
 from hindscore.operators.frames import distinct_dates, few_values, narrowed
 from hindscore.operators.reports import mae_pivot
+from hindscore.operators.truth import known_truth
 from hindscore.operators.vendor import vendor_forecasts
 from hindscore.operators.vendor_csv import file_lines
 from hindscore.operators.zones import region_owners
 from hindscore.plans.vendor import validate_captures
 from hindscore.schemas import CAPTURE_KEY, SCORE_KEY
 from hindscore.session import concurrently, materialized
-from hindscore.sources.buckets import ALL_BUCKETS, Scope, all_of, buckets_of, in_buckets
+from hindscore.sources.buckets import ALL_BUCKETS, Scope
 from hindscore.sources.store import Written
 from hindscore.sources.warehouse import Warehouse
 
@@ -107,28 +108,33 @@ def score_dates(warehouse: Warehouse, zones: DataFrame, dates: Collection[date])
     return _store_scores(_stored_pairs(warehouse, zones, dates, warehouse.bucket_edges), warehouse)
 
 
-def forecasts_in_scope(warehouse: Warehouse, zones: DataFrame, scope: Scope) -> DataFrame:
-    """Both sources' forecasts for a scope, at a cost that follows its share of the buckets.
+def touched_forecasts(warehouse: Warehouse, zones: DataFrame, touched: DataFrame, scope: Scope) -> DataFrame:
+    """Both sources' forecasts for at least each ``zone`` of ``touched``, whose dates and buckets are ``scope``.
 
-    Only the scope's buckets of the history are read, and only the vendor files that have its zones' regions.
-    An adopted history has no buckets to skip by until it is compacted, so it is also given the zones' names.
+    Only those buckets of the history are read, and only the vendor files that have those zones' regions.
+    While the zones are few, their names reach the scan too, which also serves an adopted history.
     """
-    is_touched = in_buckets("zone", all_of(scope))
-    names, regions = concurrently(
+    regions = region_owners(zones).join(touched, "zone", "left_semi")
+    names, vendor_lines = concurrently(
         warehouse.spark,
-        lambda: few_values(zones.where(is_touched), "zone"),
-        lambda: buckets_of(region_owners(zones).where(is_touched), "c_region"),
+        lambda: few_values(touched, "zone"),
+        lambda: warehouse.vendor_lines(scoring.capture_dates_for(scope), regions),
     )
     history = narrowed(warehouse.history.read(scoring.snapshot_scope_for(scope)), "location_name", names)
-    vendor_lines = warehouse.vendor_lines(scoring.capture_dates_for(scope), regions)
     return scoring.all_forecasts(history, vendor_lines, zones, scope)
 
 
-def score_scope(warehouse: Warehouse, zones: DataFrame, scope: Scope) -> None:
-    """Score some buckets of zones on some dates as ``score_dates`` would. No other bucket is read or written."""
-    truth = scoring.scorable_truth(warehouse.truth.read(scope), zones)
-    forecasts = forecasts_in_scope(warehouse, zones, scope)
-    pairs = scoring.errors_in_lanes(forecasts, truth, warehouse.bucket_edges, len(scope))
+def score_zone_days(warehouse: Warehouse, zones: DataFrame, touched: DataFrame, scope: Scope) -> None:
+    """Score again each ``zone`` and ``asos_date`` of ``touched``, whose buckets are ``scope``.
+
+    No other bucket of any store is read or written, so the cost follows the batch and not the warehouse.
+    """
+    zone_day = ["asos_date", "zone"]
+    forecasts = touched_forecasts(warehouse, zones, touched.select("zone").distinct(), scope)
+    touched = scoring.in_zones(touched.select(*zone_day).distinct(), zones)
+    truth = known_truth(warehouse.truth.read(scope).join(touched, zone_day, "left_semi"))
+    untouched = warehouse.detail.read(scope).join(touched, zone_day, "left_anti")
+    pairs = scoring.errors_in_lanes(forecasts, truth, warehouse.bucket_edges, len(scope), untouched)
     _upsert_scores(warehouse, warehouse.detail.replace_scope(pairs, scope), scope)
 
 

@@ -7,6 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -36,7 +37,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _at(self, name: str = ""):
@@ -47,6 +49,11 @@ class Folder:
         """The folder's absolute, percent-encoded URI."""
         return self._fs.makeQualified(self._at()).toUri().toString()
 
+    def holds(self, other: "Folder") -> bool:
+        """Whether another folder is this one or lies within it."""
+        outer, inner = urlsplit(self.uri), urlsplit(other.uri)
+        return outer[:2] == inner[:2] and f"{inner.path}/".startswith(f"{outer.path.rstrip('/')}/")
+
     def exists(self, name: str = "") -> bool:
         """Whether the folder, or ``name`` within it, exists."""
         return self._fs.exists(self._at(name))
@@ -65,6 +72,21 @@ class Folder:
         """Whether anything within the folder fits a glob pattern."""
         return bool(self._fs.globStatus(self._at(pattern)))
 
+    def is_empty(self) -> bool:
+        """Whether the folder is absent or holds nothing at all."""
+        return not self.exists() or not self._fs.listStatusIterator(self._at()).hasNext()
+
+    def size(self) -> int:
+        """The bytes of all files at or under this path, which may be a glob pattern."""
+        matches = self._fs.globStatus(self._at()) or ()
+        return sum(self._fs.getContentSummary(match.getPath()).getLength() for match in matches)
+
+    def copy_to(self, name: str, other: "Folder") -> None:
+        """Copy a subfolder of small files, if there is one, to the same name in another folder."""
+        if self.exists(name):
+            files, delete_source = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil"), False
+            files.copy(self._fs, self._at(name), other._fs, other._at(name), delete_source, self._fs.getConf())
+
     def modified(self, name: str) -> datetime:
         """When a file was last written."""
         return datetime.fromtimestamp(self._fs.getFileStatus(self._at(name)).getModificationTime() / 1000, UTC)

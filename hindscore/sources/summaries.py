@@ -71,4 +71,5 @@ class Summary:
         before, after = Version(**self.source.versions.read(covered or 0)), Version(**content)
         if covered is None or before.replaced_all != after.replaced_all:
             return number, dict.fromkeys([*self.source.dates(dates), *self.store.dates(dates)], ALL_BUCKETS)
-        return number, {day: buckets for day, buckets in changes(before, after).items() if dates is None or day in dates}
+        changed = changes(before, after)
+        return number, changed if dates is None else {day: changed[day] for day in dates if day in changed}

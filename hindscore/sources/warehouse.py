@@ -13,7 +13,7 @@ from hindscore.operators.history import last_snapshots_by_date
 from hindscore.operators.vendor_csv import captured_on, file_lines, file_regions, morning_captures, morning_lines
 from hindscore.schemas import CAPTURE_KEY
 from hindscore.session import apply_defaults, scratch_folder
-from hindscore.sources.buckets import ALL_BUCKETS, Scope, in_buckets
+from hindscore.sources.buckets import Scope, buckets_of, in_buckets
 from hindscore.sources.folder import Folder, Versions
 from hindscore.sources.layouts import LAYOUTS, LIVE_LAYOUTS, SUMMARY_LAYOUTS
 from hindscore.sources.store import DatedStore
@@ -24,10 +24,16 @@ STORES = LAYOUTS | LIVE_LAYOUTS | SUMMARY_LAYOUTS
 
 ADOPTABLE = ("forecast_hourly", "observed_hourly", "daily_scores", "vendor_raw")
 ADOPTION_FILE = "adopted.json"
+STREAMS_FOLDER = "_streams"
+# A copy of a warehouse begins with the first of these files and ends with the second.
+COPY_BEGUN_FILE, COPY_DONE_FILE = "copy_begun.json", "copy_done.json"
 
 
 class Warehouse:
-    """The stores under ``root``. Each is created by its first write and is empty until then."""
+    """The stores under ``root``. Each is created by its first write and is empty until then.
+
+    A copy that was never finished is refused with a ``ValueError``.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = apply_defaults(spark)
@@ -35,6 +41,10 @@ class Warehouse:
         self.root = folder.path
         self._settings = Versions(spark, f"{self.root}/_settings")
         self.adopted_paths = folder.read_json(ADOPTION_FILE) if folder.exists(ADOPTION_FILE) else {}
+        if folder.exists(COPY_BEGUN_FILE):
+            if not folder.exists(COPY_DONE_FILE):
+                raise ValueError(f"{root} is an unfinished copy; publish again to a new location")
+            self.adopted_paths = {name: f"{self.root}/{name}" for name in folder.read_json(COPY_DONE_FILE)["tables"]}
 
     @classmethod
     def create(cls, spark: SparkSession, root: str, adopt: Mapping[str, str]) -> "Warehouse":
@@ -101,6 +111,11 @@ class Warehouse:
         """The regions of every vendor file, which tell the files that a zone's forecasts are in."""
         return Summary(self.captures, self.store("summaries/capture_regions"), file_regions)
 
+    @property
+    def summaries(self) -> list[Summary]:
+        """All that is derived from other stores only to save reading them."""
+        return [self.last_snapshots, self.capture_regions]
+
     @property
     def bucket_edges(self) -> list[float]:
         """The lead-time buckets that all scoring here uses, so that no job mixes two sets of labels."""
@@ -111,29 +126,29 @@ class Warehouse:
         number, settings = self._settings.latest()
         self._settings.publish(number, settings | {"bucket_edges": list(edges)})
 
-    def vendor_lines(self, dates: Collection[date] | None = None, regions: int = ALL_BUCKETS) -> DataFrame:
+    def vendor_lines(self, dates: Collection[date] | None = None, regions: DataFrame | None = None) -> DataFrame:
         """The typed lines of the morning captures. A stored file hides the adopted lines of its name.
 
-        With only some buckets of ``regions``, stored files that are known to have none of them are not read.
+        Given ``regions``, most lines of any other ``c_region`` are left out before they are parsed, and the
+        stored files that are known to hold none of them are skipped.
         """
-        is_whole = regions == ALL_BUCKETS
         if not self.captures.dates(dates):
             lines = morning_lines(self._split_lines(dates))
         else:
-            lines = file_lines(self.captures.read(dates if is_whole else self._captures_with(regions, dates)))
+            lines = file_lines(self.captures.read(dates if regions is None else self._captures_with(regions, dates)))
             if "vendor_raw" in self.adopted_paths:
                 adopted = morning_lines(self._split_lines(dates))
                 lines = adopted.join(self.captures.read(dates), CAPTURE_KEY, "left_anti").unionByName(lines)
-        return lines if is_whole else lines.where(in_buckets("c_region", regions))
+        return lines if regions is None else lines.where(in_buckets("c_region", buckets_of(regions, "c_region")))
 
     def captured_days(self, dates: Collection[date] | None = None) -> DataFrame:
         """The feeds and dates that have a morning capture, stored or adopted."""
         stored = self.captures.read(dates).select(*CAPTURE_KEY)
         return morning_captures(self._split_lines(dates)).unionByName(stored).distinct()
 
-    def _captures_with(self, regions: int, dates: Collection[date] | None) -> Scope:
+    def _captures_with(self, regions: DataFrame, dates: Collection[date] | None) -> Scope:
         known, unknown = self.capture_regions.split(dates)
-        found = self.captures.scope_of(known.where(in_buckets("c_region", regions)))
+        found = self.captures.scope_of(known.join(regions, "c_region", "left_semi"))
         return {day: found.get(day, 0) | unknown.get(day, 0) for day in {*found, *unknown}}
 
     def _adopted(self, name: str) -> DataFrame | None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from hindscore.plans.ingest import ingest_forecasts
-from hindscore.plans.scoring import score_scope
+from hindscore.plans.scoring import score_zone_days
 from hindscore.plans.vendor import capture_vendor_files
 from hindscore.sources.store import Batch
 from hindscore.sources.warehouse import Warehouse
@@ -26,16 +26,16 @@ def stream_vendor_capture(sightings: DataFrame, warehouse: Warehouse, every: str
 def stream_incremental_scores(
     truth: DataFrame, zones: DataFrame, warehouse: Warehouse, every: str | None = None
 ) -> StreamingQuery:
-    """Store arriving truth, and score again the buckets of zones that it touches on each date.
+    """Store arriving truth, and score again the zones and dates that it touches.
 
     Each is scored from all its stored truth. Scoring the batch alone would replace complete
-    scores with partial ones. Of every store, a batch reads and writes only those buckets.
+    scores with partial ones. Of every store, a batch reads and writes only its own buckets.
     """
 
     def apply(rows: DataFrame, _: Batch) -> None:
         scope = warehouse.truth.scope_of(rows)
         if scope:
             warehouse.truth.upsert(rows, scope)
-            score_scope(warehouse, zones, scope)
+            score_zone_days(warehouse, zones, warehouse.truth.layout.conform(rows), scope)
 
     return start(truth, warehouse, "scores", apply, every)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hindscore.sources.folder import Folder
 from hindscore.sources.store import Batch, DatedStore
-from hindscore.sources.warehouse import Warehouse
+from hindscore.sources.warehouse import STREAMS_FOLDER, Warehouse
 
 
 def start(
@@ -25,7 +25,7 @@ def start(
     ``counting`` are the stores in which a repeated row would count twice. If they were filled under
     another checkpoint, the stream fails before it changes anything.
     """
-    checkpoint = Folder(warehouse.spark, f"{warehouse.root}/_streams/{name}")
+    checkpoint = Folder(warehouse.spark, f"{warehouse.root}/{STREAMS_FOLDER}/{name}")
 
     def run(batch_rows: DataFrame, number: int) -> None:
         batch = Batch(name, number, checkpoint.read_json("metadata")["id"])

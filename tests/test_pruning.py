@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hindscore.config import BUCKET_EDGES
 from hindscore.operators import scoring
 from hindscore.operators.zones import active_zones
-from hindscore.plans.scoring import forecasts_in_scope, score_dates
+from hindscore.plans.scoring import score_dates, touched_forecasts
 from hindscore.sources import store
 from hindscore.sources.tables import Tables, stream_table
 from hindscore.sources.warehouse import Warehouse
@@ -62,13 +62,20 @@ def truth_of(numbers):
     return [make.observed(f"Z{number}", f"{DAY} 18:00", 48.0) for number in numbers]
 
 
-def test_a_batch_reads_its_share_of_the_history_and_the_vendor_files(spark, warehouse, zones, snapshots, small_pages):
+def forecasts_for(warehouse, zones, n_touched):
+    batch = frame(warehouse.spark, "observed_hourly", truth_of(range(1, n_touched + 1)))
+    return touched_forecasts(warehouse, zones, batch, warehouse.truth.scope_of(batch))
+
+
+def test_a_batch_reads_its_share_of_the_history_and_the_vendor_files_by_buckets_alone(
+    spark, warehouse, zones, snapshots, small_pages, monkeypatch
+):
+    monkeypatch.setattr("hindscore.plans.scoring.few_values", lambda *_: None)
     warehouse.history.append(snapshots)
     warehouse.captures.append(captures(spark, {-n: [n] for n in range(1, N_ZONES + 1)}))
     warehouse.capture_regions.refresh()
-    for n_touched, history_share, vendor_share in [(1, 0.005, 0.05), (51, 0.1, 0.5), (200, 0.3, 1)]:
-        scope = warehouse.truth.scope_of(frame(spark, "observed_hourly", truth_of(range(1, n_touched + 1))))
-        forecasts = forecasts_in_scope(warehouse, zones, scope)
+    for n_touched, history_share, vendor_share in [(1, 0.005, 0.01), (51, 0.1, 0.3)]:
+        forecasts = forecasts_for(warehouse, zones, n_touched)
         assert rows_scanned(forecasts, "forecast_hourly") <= history_share * N_ZONES * N_SNAPSHOTS
         assert rows_scanned(forecasts.where("source = 'vendor'"), "vendor_captures") <= vendor_share * N_ZONES
         counts = dict(forecasts.groupBy("zone").count().collect())
@@ -98,8 +105,7 @@ def test_batches_of_any_size_end_with_the_stores_of_the_daily_job(spark, zones,
 def test_an_adopted_history_that_is_sorted_by_location_is_skipped_by_name(spark, zones, snapshots, tmp_path):
     pq.write_table(snapshots.toArrow().sort_by("location_name"), tmp_path / "old.parquet", row_group_size=N_SNAPSHOTS)
     warehouse = Warehouse.create(spark, str(tmp_path / "new"), {"forecast_hourly": str(tmp_path / "old.parquet")})
-    scope = warehouse.truth.scope_of(frame(spark, "observed_hourly", truth_of(range(1, 52))))
-    assert rows_scanned(forecasts_in_scope(warehouse, zones, scope), "old.parquet") < 0.1 * N_ZONES * N_SNAPSHOTS
+    assert rows_scanned(forecasts_for(warehouse, zones, 51), "old.parquet") < 0.1 * N_ZONES * N_SNAPSHOTS
 
 
 def test_a_batch_of_snapshots_reads_only_its_buckets_of_the_current_forecasts(
