@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from hindscore import schemas
 from hindscore.config import HTTP_OK
-from hindscore.functions.times import iso_date, utc_wall_clock
-from hindscore.operators.frames import empty_frame
+from hindscore.functions.times import among_dates, iso_date, utc_date, utc_wall_clock
+from hindscore.operators.frames import count_by, empty_frame
 from hindscore.operators.ordering import with_position
 from hindscore.operators.vendor_csv import morning_capture_date
+from hindscore.session import cached
 from hindscore.sources.folder import Folder
-from hindscore.sources.task_files import storage_for_tasks
+from hindscore.sources.manifest import ENTRIES, Manifest
+from hindscore.sources.task_files import storage_for_tasks, tasks_can_open
 
 # A percent-encoded name is continued in a subfolder before it outgrows a file system's limit.
 NAME_PIECE_LENGTH = 200
@@ -63,33 +65,53 @@ def land_documents(documents: DataFrame, folder: str) -> int:
 
     Paths are ``location=<percent-encoded name>/date=<UTC date>/snapshot_<HHmmss>Z.xml``. Executors
     write the files and move each into place when it is complete, so a retried task does no harm.
+    Then the files are recorded in the manifest; for a date that is new to it, with all that lie there.
     """
     storage, base = storage_for_tasks(documents.sparkSession, folder)
 
     def save(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for parent, name, content in zip(*batch.to_pydict().values()):
-                storage.create_dir(f"{base}/{parent}")
-                draft = f"{base}/{parent}/.{uuid.uuid4().hex}"
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                parent = base + path.rpartition("/")[0]
+                storage.create_dir(parent)
+                draft = f"{parent}/.{uuid.uuid4().hex}"
                 with storage.open_output_stream(draft) as stream:
-                    stream.write(content)
-                storage.move(draft, f"{base}/{parent}/{name}")
-            yield pa.record_batch({"saved": [batch.num_rows]})
+                    stream.write(content.as_buffer())
+                storage.move(draft, base + path)
+            yield batch.drop_columns("content")
 
     name = F.regexp_replace(
         F.url_encode("location_name"), f"(.{{{NAME_PIECE_LENGTH}}})(?=.)", "$1" + NAME_CONTINUATION
     )
     clock = utc_wall_clock("snapshot_ts_utc").cast("string")
+    day, time = F.substring(clock, 1, 10), F.replace(F.substring(clock, 12, 8), F.lit(":"))
     files = (
         documents.where((F.col("http_status") == HTTP_OK) & (F.col("xml") != ""))
         .dropDuplicates(schemas.SNAPSHOT_KEY)
         .select(
-            F.format_string("location=%s/date=%s", name, F.substring(clock, 1, 10)).alias("parent"),
-            F.format_string("snapshot_%sZ.xml", F.replace(F.substring(clock, 12, 8), F.lit(":"))).alias("name"),
+            F.format_string("/location=%s/date=%s/snapshot_%sZ.xml", name, day, time).alias("path"),
+            F.octet_length("xml").cast("long").alias("n_bytes"),
+            utc_date("snapshot_ts_utc").alias("date"),
             F.col("xml").cast("binary").alias("content"),
         )
     )
-    return files.mapInArrow(save, "saved long").agg(F.sum("saved")).first()[0] or 0
+    manifest = Manifest(documents.sparkSession, folder)
+    with cached(files.mapInArrow(save, ENTRIES)) as saved:
+        counts, recorded = count_by(saved, "date"), manifest.dates()
+        entries = saved.where(among_dates("date", recorded))
+        if new_dates := counts.keys() - recorded:
+            entries = entries.unionByName(manifest.listing(new_dates))
+        manifest.record(entries)
+    return sum(counts.values())
+
+
+def record_documents(spark: SparkSession, folder: str, dates: Collection[date] | None = None) -> None:
+    """Have executors list the documents of all or some dates, and record them in the manifest.
+
+    This is for files that another program has landed. Run it again whenever that adds to a recorded date.
+    """
+    manifest = Manifest(spark, folder)
+    manifest.record(manifest.listing(dates))
 
 
 def _date_folders(spark: SparkSession, folder: str, dates: Collection[date]) -> list[str]:
@@ -101,33 +123,41 @@ def _date_folders(spark: SparkSession, folder: str, dates: Collection[date]) ->
     return [f"{root.path}/{pattern}" for pattern in patterns if root.has_match(pattern)]
 
 
+def _as_documents(files: DataFrame) -> DataFrame:
+    def group(index: int) -> Column:
+        return F.regexp_extract("path", DOCUMENT_PATH, index)
+
+    taken = F.format_string("%sT%s:%s:%sZ", *(group(index) for index in range(2, 6)))
+    return files.select(
+        F.try_url_decode(F.replace(group(1), F.lit(NAME_CONTINUATION))).alias("location_name"),
+        taken.try_cast("timestamp").alias("snapshot_ts_utc"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("content").cast("string").alias("xml"),
+    ).dropna(subset=schemas.SNAPSHOT_KEY)
+
+
 def read_documents(
     spark: SparkSession, folder: str, dates: Collection[date] | None = None, as_stream: bool = False
 ) -> DataFrame:
     """The XML files laid out as by ``land_documents``, as a table or a stream of forecast documents.
 
-    For a table, ``dates`` names the snapshot dates wanted. The files of other dates are not even listed.
+    For a table, ``dates`` names the snapshot dates wanted. Their files are taken from the manifest, and executors
+    list the folders for dates that it lacks, or if none are named. Only on storage that tasks cannot open, and for
+    a stream, does Spark's own reader list them from the driver; ``stream_recorded_documents`` avoids the latter.
     """
     if dates is not None and as_stream:
         raise ValueError("a stream of documents follows all dates")
+    if not as_stream and tasks_can_open(spark, folder):
+        return _as_documents(Manifest(spark, folder).files(dates))
     paths = folder if dates is None else _date_folders(spark, folder, dates)
     if not paths:
         return empty_frame(spark, schemas.FORECAST_DOCUMENTS)
+    return _as_documents(_whole_files(spark, paths, "*.xml", as_stream))
 
-    def group(index: int) -> Column:
-        return F.regexp_extract("path", DOCUMENT_PATH, index)
 
-    taken = F.format_string("%sT%s:%s:%sZ", *(group(index) for index in range(2, 6)))
-    return (
-        _whole_files(spark, paths, "*.xml", as_stream)
-        .select(
-            F.try_url_decode(F.replace(group(1), F.lit(NAME_CONTINUATION))).alias("location_name"),
-            taken.try_cast("timestamp").alias("snapshot_ts_utc"),
-            F.lit(HTTP_OK).alias("http_status"),
-            F.col("content").cast("string").alias("xml"),
-        )
-        .dropna(subset=schemas.SNAPSHOT_KEY)
-    )
+def stream_recorded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the documents that are recorded in a landing folder's manifest, which is all that it lists."""
+    return _as_documents(Manifest(spark, folder).arriving_files())
 
 
 def read_station_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,10 +18,19 @@ S3_SETTINGS = {
 }
 
 
+def _scheme(spark: SparkSession, folder: str) -> str:
+    default = spark._jsparkSession.sessionState().newHadoopConf().get("fs.defaultFS")
+    return urlsplit(folder).scheme or urlsplit(default).scheme
+
+
+def tasks_can_open(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder lies on storage that ``storage_for_tasks`` knows."""
+    return _scheme(spark, folder) in ("file", "hdfs", "s3a")
+
+
 def storage_for_tasks(spark: SparkSession, folder: str) -> tuple[FileSystem, str]:
     """The folder as tasks can open files in it, with Spark's own settings. Other schemes are a ``ValueError``."""
-    hadoop = spark._jsparkSession.sessionState().newHadoopConf()
-    scheme = urlsplit(folder).scheme or urlsplit(hadoop.get("fs.defaultFS")).scheme
+    hadoop, scheme = spark._jsparkSession.sessionState().newHadoopConf(), _scheme(spark, folder)
     if scheme in ("file", "hdfs"):
         return FileSystem.from_uri(Folder(spark, folder).uri)
     if scheme != "s3a":

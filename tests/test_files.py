@@ -9,13 +9,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hindscore.operators.zone_reports import SERIES, report_index, report_records, summaries, zone_reports
 from hindscore.operators.zones import zone_statuses
 from hindscore.plans import exports
 from hindscore.plans.views import run_sql
 from hindscore.queries import history, reports
-from hindscore.sources import landed, task_files
+from hindscore.sources import landed, packed, task_files
 from hindscore.sources.folder import current_build
 from hindscore.sources.tables import Tables
 from tests import builders as make
@@ -70,15 +71,44 @@ def test_documents_come_back_exactly_whatever_their_name(spark, tmp_path):
     assert_same_rows(landed.read_documents(spark, folder), frame(spark, "forecast_documents", rows))
 
 
-def test_only_the_wanted_dates_of_landed_documents_are_listed(spark, tmp_path):
+@pytest.mark.parametrize("found_by", ["manifest", "executors", "driver"])
+def test_only_the_wanted_dates_of_landed_documents_are_listed(spark, tmp_path, monkeypatch, found_by):
     rows = [make.document(name, f"2024-11-0{day} 06:00", "<a/>") for name in ("a,{b}", "é" * 300) for day in (3, 4, 5)]
     landed.land_documents(frame(spark, "forecast_documents", rows), str(tmp_path))
+    if found_by == "executors":
+        monkeypatch.setattr("hindscore.sources.manifest.MANIFEST", "absent")
+    monkeypatch.setattr(landed, "tasks_can_open", lambda *_: found_by != "driver")
     found = landed.read_documents(spark, str(tmp_path), [date(2024, 11, 3), date(2024, 11, 5), date(2024, 11, 9)])
-    assert len(found.inputFiles()) == 4
+    assert sum(uri.endswith(".xml") for uri in found.inputFiles()) == (4 if found_by == "driver" else 0)
     assert_same_rows(found, frame(spark, "forecast_documents", [rows[index] for index in (0, 2, 3, 5)]))
     assert landed.read_documents(spark, str(tmp_path), [date(2024, 11, 9)]).isEmpty()
 
 
+def test_a_recorded_date_is_read_from_its_manifest_alone(spark, tmp_path, monkeypatch):
+    def land(*names):
+        rows = [make.document(name, "2024-11-03 06:00", "<a/>") for name in names]
+        landed.land_documents(frame(spark, "forecast_documents", rows), str(tmp_path))
+
+    def names(dates=(date(2024, 11, 3),)):
+        return [name for (name,) in tuples(landed.read_documents(spark, str(tmp_path), dates), "location_name")]
+
+    monkeypatch.delattr("hindscore.sources.folder.Folder.has_match")
+    put(tmp_path / "location=before/date=2024-11-03/snapshot_010000Z.xml", b"<a/>")
+    land("one", "two")
+    land("two", "three")
+    put(tmp_path / "location=after/date=2024-11-03/snapshot_010000Z.xml", b"<a/>")
+    assert names() == ["before", "one", "three", "two"]
+    assert names(None) == ["after", "before", "one", "three", "two"]
+    landed.record_documents(spark, str(tmp_path))
+    assert names() == names(None)
+
+
+def test_a_pass_over_the_keys_of_landed_documents_opens_no_file(spark, tmp_path, capsys):
+    landed.land_documents(frame(spark, "forecast_documents", [make.document("A", "2024-11-03", "<a/>")]), str(tmp_path))
+    landed.read_documents(spark, str(tmp_path), [date(2024, 11, 3)]).drop("xml").explain()
+    assert "Python" not in capsys.readouterr().out
+
+
 def test_landing_uses_sparks_storage_settings_or_fails_before_any_task(spark, settings, monkeypatch):
     def refuse(**options):
         raise ConnectionError(sorted(options.items()))
@@ -137,7 +167,7 @@ def test_a_history_folder_matches_columns_by_name_and_skips_other_tables(spark,
 @pytest.mark.parametrize("part_size", [2, 40, 10_000])
 def test_reports_hold_every_record_in_order(spark, awkward, tmp_path, part_size):
     tables = Tables(spark, awkward)
-    build = exports.export_zone_reports(tables.history, tables.scores, str(tmp_path), "absent", part_size)
+    build = exports.export_zone_reports(tables.history, tables.scores, str(tmp_path), "absent", part_size, 3)
     parts = defaultdict(list)
     for document in json_lines(f"{build}/reports"):
         parts[document["zone"]].append(document)
@@ -159,11 +189,11 @@ def test_reports_hold_every_record_in_order(spark, awkward, tmp_path, part_size)
     assert index[0]["built_at_utc"].endswith("Z")
 
 
-def test_a_report_is_fetched_whole_by_its_exact_name_from_its_own_files(spark, tmp_path):
+def test_a_report_is_fetched_whole_by_its_exact_name(spark, tmp_path):
     names = ["A", "a", "", "../é *?[x]={y}"]
     rows = [make.forecast(name, f"2024-01-0{day}", "2024-01-09", day) for name in names for day in range(1, 6)]
     history_rows, no_scores = frame(spark, "forecast_hourly", rows), frame(spark, "daily_scores", [])
-    exports.export_zone_reports(history_rows, no_scores, str(tmp_path), records_per_part=2)
+    exports.export_zone_reports(history_rows, no_scores, str(tmp_path), records_per_part=2, zones_per_page=3)
     for name in names[1:]:
         fetched = exports.fetch_zone_reports(spark, str(tmp_path), [name, "absent", name])
         parts = fetched.parts.orderBy("part").collect()
@@ -173,11 +203,61 @@ def test_a_report_is_fetched_whole_by_its_exact_name_from_its_own_files(spark, t
     assert report_records(exports.fetch_zone_reports(spark, str(tmp_path), ["absent"]).parts).isEmpty()
 
 
+def export_of(spark, n_zones, output, **sizes):
+    rows = [make.forecast("", f"2024-01-0{day}", "2024-01-09", day) for day in range(1, 4)]
+    numbered = frame(spark, "forecast_hourly", rows).withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(n_zones))))
+    history_rows = numbered.withColumn("location_name", F.format_string("Z%03d", "n")).drop("n")
+    return Path(exports.export_zone_reports(history_rows, frame(spark, "daily_scores", []), str(output), **sizes))
+
+
+def test_more_zones_add_no_folders_and_a_lookup_reads_only_its_own_bytes(spark, tmp_path):
+    few, many = (export_of(spark, n, tmp_path / str(n), records_per_part=2, zones_per_page=7) for n in (30, 300))
+    for build in (few, many):
+        assert {path.name for path in build.rglob("*") if path.is_dir()} == {"reports", "index", "directory"}
+        assert len(list(build.glob("reports/part-*"))) <= 8
+
+    own = [entry.ranges for entry in exports.read_report_index(spark, str(many)).collect() if entry.zone == "Z123"][0]
+    pages = map(json.loads, b"".join(path.read_bytes() for path in many.glob("directory/part-*")).splitlines())
+    page = [one["range"] for one in pages if one["first_zone"] <= "Z123" <= one["last_zone"]]
+    # Every other byte of the reports and the index is deliberately destroyed.
+    for name, ranges in (("reports", own), ("index", page)):
+        for path in many.glob(f"{name}/part-*"):
+            content, damaged = path.read_bytes(), bytearray(b"#" * path.stat().st_size)
+            for start, length in ((one["offset"], one["length"]) for one in ranges if one["file"] == path.name):
+                damaged[start : start + length] = content[start : start + length]
+            path.write_bytes(damaged)
+    parts = exports.fetch_zone_reports(spark, str(many.parent), ["Z123"]).parts.orderBy("part").collect()
+    assert [part.zone for part in parts] == ["Z123"] * 2
+    assert [record.temp_f for part in parts for record in part.spaghetti] == [1, 2, 3]
+
+
+@pytest.mark.parametrize("tasks_seek", [True, False])
+def test_packed_ranges_cover_each_keys_lines_exactly(spark, tmp_path, settings, monkeypatch, tasks_seek):
+    settings({"spark.sql.files.maxPartitionBytes": "2k"})
+    monkeypatch.setattr(packed, "READ_BYTES", 101)
+    monkeypatch.setattr(packed, "tasks_can_open", lambda *_: tasks_seek)
+    names = ["", "a,", 'a","part":1}', "line\nbreak\r\u2028", "𝒵\\", "é" * 300]
+    rows = [(name, part, "😀" * 40 * part) for part in range(5, 0, -1) for name in names]
+    documents = spark.createDataFrame(rows, "name string, part int, text string").repartition(2)
+    ranges = packed.write_packed(documents, str(tmp_path / "packed"), ["name"], "part")
+    found = []
+    for name, (file, offset, length) in ranges.collect():
+        lines = (tmp_path / "packed" / file).read_bytes()[offset : offset + length].removesuffix(b"\n").split(b"\n")
+        own = [tuple(json.loads(line).values()) for line in lines]
+        assert own == sorted(own) and {row[0] for row in own} == {name}
+        found += own
+    assert sorted(found) == sorted(rows)
+    read = packed.read_ranges(ranges, str(tmp_path / "packed")).collect()
+    assert sorted(tuple(json.loads(line).values()) for (line,) in read) == sorted(rows)
+    assert packed.read_ranges(ranges.limit(0), str(tmp_path / "packed")).isEmpty()
+
+
 def test_the_reports_scan_the_history_three_times_besides_its_two_summaries(spark, awkward, capsys):
     tables = Tables(spark, awkward)
     by_snapshot, by_hour = summaries(tables.history)
     zone_reports(tables.history, by_snapshot, by_hour, tables.scores).explain("formatted")
-    report_index(by_snapshot, None).explain("formatted")
+    ranges = by_snapshot.selectExpr("location_name AS zone", "n_rows AS range")
+    report_index(ranges, by_snapshot, None).explain("formatted")
     assert capsys.readouterr().out.count("forecast_hourly.parquet") == 3
 
 

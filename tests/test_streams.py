@@ -21,6 +21,7 @@ from hindscore.queries.scoring import DAILY_BUCKET_SCORES_SQL, FORECAST_ERRORS_S
 from hindscore.queries.truth import LIVE_TRUTH_SQL
 from hindscore.queries.vendor import KEPT_FILES_SQL
 from hindscore.schemas import ZONE_HOUR
+from hindscore.sources import landed
 from hindscore.sources.tables import Tables, stream_table
 from hindscore.sources.warehouse import Warehouse
 from hindscore.streaming import alarms, errors, feeds, history, truth
@@ -82,6 +83,15 @@ def test_forecast_ingest(tables, warehouse, shuffled, run_with_stops):
     assert tuples(warehouse.store("quarantine/documents").read(), "reason") == rejected
 
 
+def test_ingest_follows_the_manifest_of_landed_documents(tables, warehouse, tmp_path):
+    documents, folder = tables.read("forecast_documents"), str(tmp_path / "landed")
+    for arrived in (documents.where("length(xml) % 2 = 0"), documents):
+        landed.land_documents(arrived, folder)
+        arriving = landed.stream_recorded_documents(tables.spark, folder)
+        feeds.stream_forecast_ingest(arriving, tables.zones, warehouse).awaitTermination()
+    assert_same_rows(warehouse.history.read(), brute_force.ingested_rows(tables.folder, only_new=False))
+
+
 def test_vendor_capture(tables, warehouse, shuffled, run_with_stops):
     sightings = shuffled("vendor_files")
     run_with_stops(lambda: feeds.stream_vendor_capture(sightings, warehouse), 4)
