@@ -79,3 +79,10 @@ def drop_hidden_rows(warehouse: Warehouse) -> None:
     for name in STORES:
         if dates := warehouse.store(name).drop_hidden_rows():
             log.info("rewrote %d dates of %s", len(dates), name)
+
+
+def refresh_summaries(warehouse: Warehouse) -> None:
+    """Summarise what has changed in the history and the captures, so that later jobs can skip the rest."""
+    for summary in warehouse.summaries:
+        if dates := summary.refresh():
+            log.info("summarised %d dates of %s", len(dates), summary.source.folder.path)

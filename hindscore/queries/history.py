@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hindscore.operators import history, revisions
-from hindscore.plans import maintenance
+from hindscore.plans import latest, maintenance
 from hindscore.sources.tables import Tables
 from hindscore.sources.warehouse import Warehouse
 
@@ -41,6 +41,15 @@ def latest_forecast_table(spark: SparkSession, folder: str) -> DataFrame:
     return latest_forecast(spark, folder).orderBy("location_name", "valid_ts_utc")
 
 
+def latest_stored_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """``latest_forecast`` from a stored and summarised history, of which only the newest snapshots' dates are read."""
+    tables = Tables(spark, folder)
+    warehouse = Warehouse.temporary(tables)
+    warehouse.history.append(tables.history)
+    maintenance.refresh_summaries(warehouse)
+    return history.forecast_table(latest.newest_rows(warehouse))
+
+
 LATEST_FORECAST_SQL = f"""
 SELECT location_name, snapshot_ts_utc, valid_ts_utc, hour_offset, temp_f, precip_prob_pct, cloud_cover_pct,
        round(wind_speed_mph, 1) AS wind_mph, wind_dir_deg
