@@ -1,20 +1,22 @@
 """How the predictions of one hour change from snapshot to snapshot.
 
-The sets built here cover one location and hour, so they hold at most the snapshots of one forecast
-horizon, however long the history is and however often a row is repeated.
+Spreads and counts need only a few numbers per location and hour. Versions and revisions hold an hour's
+predictions, which are at most those of one forecast horizon, however long the history is and however
+often a row is repeated.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hindscore.functions.times import at_hour, hours_between, utc_date
+from hindscore.functions.times import HOUR_S, at_hour, hours_between, plus_hours, utc_date
 from hindscore.operators.frames import lookup
-from hindscore.schemas import LOCATION_HOUR
+from hindscore.schemas import LOCATION_HOUR, SNAPSHOT_KEY
 
 # The measure behind each spread.
 SPREADS = {"temp_spread": "temp_f", "precip_spread": "precip_prob_pct", "wind_spread": "wind_speed_mph"}
 
 CURVE_BIN_H = 6
+HOURS_PER_BITMAP = 64
 
 # The UTC hour at which the next day's schedule is committed.
 COMMIT_HOUR = 14
@@ -61,19 +63,36 @@ def drift_from(history: DataFrame, by_hour: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def hour_summaries(history: DataFrame) -> DataFrame:
-    """Per location and hour: the spread of its predictions, its snapshots and rows, and its newest temperature.
+def snapshots_per_hour(history: DataFrame) -> DataFrame:
+    """The exact number of distinct snapshots, ``n_snaps``, that cover each location and hour.
 
-    Snapshots are counted as a set, which shuffles one row per hour. A distinct count would shuffle
-    every row of the history twice.
+    Snapshots come at any second, but the hours of one snapshot are dense. So each row sets its hour's bit in a
+    bitmap of its snapshot, where copies vanish. Some 168 rows are shuffled as four words, whose bits are then
+    counted by hour. A time off the whole hour just starts a bitmap of its own.
     """
-    return history.groupBy(*LOCATION_HOUR).agg(
+    bit = F.pmod(F.floor(F.unix_seconds("valid_ts_utc") / HOUR_S), F.lit(HOURS_PER_BITMAP)).cast("int")
+    counts = ", ".join(f"sum(shiftright(hours, {place}) & 1)" for place in range(HOURS_PER_BITMAP))
+    return (
+        history.select(*SNAPSHOT_KEY, bit.alias("bit"), plus_hours("valid_ts_utc", -bit).alias("start"))
+        .groupBy(*SNAPSHOT_KEY, "start")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("hours"))
+        .groupBy("location_name", "start")
+        .agg(F.expr(f"array({counts})").alias("counts"))
+        .select("location_name", "start", F.posexplode("counts").alias("bit", "n_snaps"))
+        .where("n_snaps > 0")
+        .select("location_name", plus_hours("start", F.col("bit")).alias("valid_ts_utc"), "n_snaps")
+    )
+
+
+def hour_summaries(history: DataFrame) -> DataFrame:
+    """Per location and hour: the spread of its predictions, its snapshots and rows, and its newest temperature."""
+    figures = history.groupBy(*LOCATION_HOUR).agg(
         *_ranges(),
         F.stddev_samp("temp_f").alias("temp_std"),
-        F.size(F.collect_set("snapshot_ts_utc")).cast("bigint").alias("n_snaps"),
         F.count("*").alias("n_rows"),
         F.max_by("temp_f", "snapshot_ts_utc").alias("latest_temp_f"),
     )
+    return figures.join(snapshots_per_hour(history), LOCATION_HOUR)
 
 
 def forecast_stability(history: DataFrame) -> DataFrame:
