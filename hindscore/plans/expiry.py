@@ -2,7 +2,7 @@
 
 The library deletes only what the running application wrote itself, which covers a long-lived stream
 or a job that rewrites its own stores. Folders from earlier runs are reported as ``expirable``, for
-the storage's own retention tools to remove.
+the storage's own retention tools to remove, and ``plans.publish`` makes a copy that is without them.
 """
 
 import logging
@@ -37,7 +37,7 @@ def _unlisted(warehouse: Warehouse, exports: Sequence[str], cutoff: datetime) ->
     for path in exports:
         parent, versions = Folder(warehouse.spark, path), Versions(warehouse.spark, path)
         published = versions.last_published()
-        listed = {version["build"] for version in versions.current_since(cutoff)}
+        listed = {build for version in versions.current_since(cutoff) for build in version.values()}
         for child in sorted(set(parent.unique_subfolders("build=")) - listed):
             yield parent.path, None, parent, child, published
 
@@ -46,8 +46,9 @@ def expire(warehouse: Warehouse, retention: timedelta, dry_run: bool = False, ex
     """Remove the data folders, and the old builds under ``exports``, that have been out of use for ``retention``.
 
     The retention should be longer than any reader runs. Adopted tables and foreign files are never
-    touched, nor is a write that may still be under way. No version changes, so a stop loses nothing and
-    a rerun finishes. Returns each such folder with its size and ``outcome``; a dry run removes none.
+    touched, nor is a write that may still be under way. No version changes, so a stop loses nothing. A rerun
+    in the same application finishes the work; one in a new application reports the rest as ``expirable``.
+    Returns each such folder with its size and ``outcome``; a dry run removes none.
     """
     if retention < timedelta(0):
         raise ValueError("the retention period must not be negative")

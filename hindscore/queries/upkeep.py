@@ -1,4 +1,4 @@
-"""What keeping the stores up to date leaves behind, and releasing it."""
+"""What keeping the stores up to date leaves behind, and releasing it or copying the stores without it."""
 
 from datetime import timedelta
 from functools import partial, reduce
@@ -6,17 +6,33 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hindscore.operators.frames import empty_frame
 from hindscore.operators.scoring import daily_bucket_scores
-from hindscore.plans import expiry, maintenance
+from hindscore.plans import expiry, maintenance, publish
 from hindscore.plans.truth import build_truth
-from hindscore.queries.scoring import DAILY_SCORES_UPSERT_SQL
+from hindscore.queries.scoring import DAILY_SCORES_UPSERT_SQL, FORECAST_ERRORS_SQL
 from hindscore.queries.truth import TRUTH_REPLACE_DATES_SQL
-from hindscore.queries.zones import RETIRE_ZONES_SQL
-from hindscore.session import concurrently
+from hindscore.queries.zones import ACTIVE_ZONES_SQL, RETIRE_ZONES_SQL
+from hindscore.session import concurrently, scratch_folder
 from hindscore.sources.tables import Tables
 from hindscore.sources.warehouse import Warehouse
 
 SHORT_NAMES = {"forecast_hourly": "history", "observed_hourly": "truth", "daily_scores": "scores"}
+# The column by which each store of a copy is described.
+MAIN_VALUES = {"history": "temp_f", "truth": "tmpf_observed", "scores": "mae", "detail": "abs_error"}
+
+
+def _updated_warehouse(tables: Tables) -> Warehouse:
+    """The stored history, truth and scores after retiring zones, refreshing truth and upserting fresh scores."""
+    warehouse = Warehouse.temporary(tables)
+    concurrently(tables.spark, *(partial(warehouse.store(name).append, tables.read(name)) for name in SHORT_NAMES))
+    concurrently(
+        tables.spark,
+        lambda: maintenance.retire_zones(warehouse, tables.zones),
+        lambda: build_truth(tables.read("station_files"), tables.zones, warehouse),
+        lambda: warehouse.scores.upsert(daily_bucket_scores(tables.pairs())),
+    )
+    return warehouse
 
 
 def expire_replaced_data(spark: SparkSession, folder: str, retention: timedelta = timedelta(0)) -> DataFrame:
@@ -25,15 +41,8 @@ def expire_replaced_data(spark: SparkSession, folder: str, retention: timedelta
     Returns each store and date's rows at the start, in use now and left on disk, and the bytes released.
     """
     tables = Tables(spark, folder)
-    warehouse = Warehouse.temporary(tables)
+    warehouse = _updated_warehouse(tables)
     stores = {name: warehouse.store(name) for name in SHORT_NAMES}
-    concurrently(spark, *(partial(store.append, tables.read(name)) for name, store in stores.items()))
-    concurrently(
-        spark,
-        lambda: maintenance.retire_zones(warehouse, tables.zones),
-        lambda: build_truth(tables.read("station_files"), tables.zones, warehouse),
-        lambda: warehouse.scores.upsert(daily_bucket_scores(tables.pairs())),
-    )
     maintenance.drop_hidden_rows(warehouse)
     removed = expiry.expire(warehouse, retention).where(F.col("outcome") == expiry.REMOVED)
 
@@ -66,3 +75,39 @@ SELECT store, data_date, sum(rows_before)::BIGINT AS rows_before, sum(rows_after
 FROM counts
 GROUP BY store, data_date
 """
+
+
+def publish_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and update history, truth, scores and detail, and copy what is current to a new warehouse.
+
+    Returns each store, zone and date's rows and mean value, from all the copy's files read as plain Parquet.
+    """
+    tables, location = Tables(spark, folder), scratch_folder(spark, "copy")
+    source = _updated_warehouse(tables)
+    source.detail.append(tables.pairs())
+    publish.publish_warehouse(Warehouse(spark, source.root), location)
+    copy = Warehouse(spark, location)
+
+    def describe(name: str, value: str) -> DataFrame:
+        store = getattr(copy, name)
+        layout, reader = store.layout, spark.read.schema(store.layout.schema)
+        rows = reader.parquet(store.folder.path) if store.folder.exists() else empty_frame(spark, layout.schema)
+        zone_days = rows.groupBy(F.lit(name), layout.key[0], layout.date_column)
+        figures = zone_days.agg(F.count("*"), F.count(value), F.avg(value))
+        return figures.toDF("store", "zone", "data_date", "n_rows", "n_values", "mean_value")
+
+    return reduce(DataFrame.union, map(describe, MAIN_VALUES, MAIN_VALUES.values()))
+
+
+PUBLISH_WAREHOUSE_SQL = f"""
+WITH current AS (
+    SELECT 'history' AS store, location_name AS zone, snapshot_ts_utc::DATE AS data_date, temp_f AS value
+    FROM forecast_hourly WHERE location_name IN (SELECT zone FROM ({ACTIVE_ZONES_SQL}))
+    UNION ALL SELECT 'truth', zone, asos_date, tmpf_observed FROM ({TRUTH_REPLACE_DATES_SQL})
+    UNION ALL SELECT 'scores', zone, asos_date, mae FROM ({DAILY_SCORES_UPSERT_SQL})
+    UNION ALL SELECT 'detail', zone, asos_date, abs_error FROM ({FORECAST_ERRORS_SQL})
+)
+SELECT store, zone, data_date, count(*) AS n_rows, count(value) AS n_values, avg(value) AS mean_value
+FROM current
+GROUP BY ALL
+"""

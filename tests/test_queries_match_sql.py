@@ -5,18 +5,31 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from hindscore.queries import audits, diagnostics, health, history, models, reports, scoring, truth, vendor, zones
+from hindscore.queries import (
+    audits,
+    diagnostics,
+    health,
+    history,
+    models,
+    reports,
+    scoring,
+    truth,
+    upkeep,
+    vendor,
+    zones,
+)
 from tests.support import answer, assert_same_rows
 
 NAMED_ALIKE = [
     (query, getattr(module, f"{name.upper()}_SQL"))
-    for module in (zones, truth, vendor, scoring, history, reports, health, audits, diagnostics, models)
+    for module in (zones, truth, vendor, scoring, history, reports, health, audits, diagnostics, models, upkeep)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and hasattr(module, f"{name.upper()}_SQL")
 ]
 
 NAMED_OTHERWISE = [
     (history.latest_forecast_table, history.LATEST_FORECAST_SQL),
+    (history.latest_stored_forecast, history.LATEST_FORECAST_SQL),
     (history.snapshot_sink, history.SNAPSHOT_CATALOG_SQL),
     (reports.sql_views, reports.VIEW_SIZES_SQL),
 ]
