@@ -1,4 +1,4 @@
-"""The vendor's feed: capturing its files, recovering them from mail, and reading their lines."""
+"""The vendor's feed: capturing its files, recovering them from mail, reading their lines, and replacing it."""
 
 from datetime import date
 
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from hindscore.functions import units
 from hindscore.operators import captures, mail, vendor, vendor_csv
 from hindscore.plans import vendor as vendor_jobs
+from hindscore.plans.replacement import write_replacement_feed
 from hindscore.queries.text_sql import dates_sql, number_sql, vendor_date_sql, whole_number_sql
 from hindscore.queries.zones import REGION_OWNERS_SQL
 from hindscore.schemas import CAPTURE_KEY
+from hindscore.session import scratch_folder
 from hindscore.sources.tables import Tables
 from hindscore.sources.warehouse import Warehouse
 
@@ -330,3 +332,28 @@ def vendor_normalize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 VENDOR_NORMALIZE_SQL = vendor_forecasts_sql(MORNING_LINES_SQL)
+
+
+def public_replacement_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the public forecast as daily files in the vendor's format, and return their rows."""
+    tables = Tables(spark, folder)
+    return write_replacement_feed(tables.history, tables.zones, scratch_folder(spark, "feed")).rows
+
+
+PUBLIC_REPLACEMENT_FEED_SQL = f"""
+WITH cutoffs AS (
+    SELECT DISTINCT snapshot_ts_utc::DATE AS capture_date, capture_date::TIMESTAMPTZ + INTERVAL 14 HOUR AS cutoff
+    FROM forecast_hourly
+), known AS (
+    SELECT DISTINCT ON (capture_date, zone, valid_ts_utc) *,
+           timezone('America/New_York', valid_ts_utc) - INTERVAL 1 HOUR AS hour_start
+    FROM forecast_hourly
+    JOIN ({REGION_OWNERS_SQL}) ON zone = location_name
+    JOIN cutoffs ON cutoff BETWEEN snapshot_ts_utc AND valid_ts_utc
+    WHERE temp_f IS NOT NULL AND valid_ts_utc = date_trunc('hour', valid_ts_utc)
+    ORDER BY snapshot_ts_utc DESC
+)
+SELECT capture_date, zone, valid_ts_utc, snapshot_ts_utc, c_region, hour_start::DATE AS d_temp,
+       hour(hour_start) + 1 AS h_temp, (temp_f - 32) * 5 / 9 AS q_temp
+FROM known
+"""
