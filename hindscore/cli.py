@@ -24,9 +24,13 @@ from hindscore.operators.mail import EXPORT_MAIL, MailFilter
 from hindscore.operators.truth import origins_by_date
 from hindscore.operators.zones import active_zones, single_location
 from hindscore.plans import backfill, cycle, expiry, exports, ingest, maintenance, scoring, truth, vendor, views
+from hindscore.plans.latest import newest_rows
+from hindscore.plans.publish import publish_warehouse
+from hindscore.plans.replacement import feed_folders, write_replacement_feed
 from hindscore.session import build_session, cached
 from hindscore.sources import landed
 from hindscore.sources.folder import current_build
+from hindscore.sources.manifest import MANIFEST
 from hindscore.sources.tables import read_table, stream_table
 from hindscore.sources.warehouse import Warehouse
 from hindscore.streaming import alarms
@@ -61,7 +65,7 @@ STREAMS = {
 # Each report's store, and the operator that it applies to that store's rows.
 REPORTS = {
     "snapshots": ("forecast_hourly", history.snapshot_catalog),
-    "latest": ("forecast_hourly", history.latest_forecast),
+    "latest": ("forecast_hourly", history.forecast_table),
     "locations": ("forecast_hourly", history.zone_metadata),
     "stability": ("forecast_hourly", revisions.stability_curve),
     "scores": ("daily_scores", reports.latest_scores),
@@ -160,6 +164,9 @@ class Commands:
         return read_table(self._spark, table, path)
 
     def _follow(self, table: str, path: str) -> DataFrame:
+        landing_folder, _, name = path.rstrip("/").rpartition("/")
+        if table == "forecast_documents" and name == MANIFEST:
+            return landed.stream_recorded_documents(self._spark, landing_folder)
         if table == "forecast_documents" and not _is_table(path):
             return landed.read_documents(self._spark, path, as_stream=True)
         return stream_table(self._spark, table, path)
@@ -223,6 +230,10 @@ class Commands:
         self._summarise(result)
         return result.failed > 0
 
+    def record(self, documents: str, dates: Sequence[date] | None) -> None:
+        """Record landed documents in their folder's manifest, so that reading those dates lists nothing."""
+        landed.record_documents(self._spark, documents, dates)
+
     def truth(self, station_files: str, zones: str, dates: Sequence[date] | None) -> bool:
         """Build hourly truth from the station archive's files."""
         files = self._read("station_files", station_files)
@@ -273,6 +284,7 @@ class Commands:
         lines, feeds = self._zone_lines(zones), [self._read(table, path) for table, path in paths.items()]
         bad_zone_lines = ingest.report_bad_zone_lines(lines)
         result = cycle.run_cycle(self._warehouse, active_zones(lines), *feeds)
+        maintenance.refresh_summaries(self._warehouse)
         print("scored:", *result.scored_dates)
         return result.failed or bad_zone_lines > 0
 
@@ -296,6 +308,15 @@ class Commands:
         maintenance.drop_hidden_rows(self._warehouse)
         self._deliver(maintenance.compact_history(self._warehouse, dates), output)
 
+    def refresh(self) -> None:
+        """Update the summaries by which the latest forecast and the score stream skip most of the stores."""
+        maintenance.refresh_summaries(self._warehouse)
+
+    def publish(self, output: str) -> None:
+        """Copy the current data to a new, self-contained warehouse, without replaced or retired rows."""
+        for copied in publish_warehouse(self._warehouse, output):
+            print(f"{copied.store}: {copied.n_rows} rows, {copied.source_bytes} bytes before, {copied.copy_bytes} now")
+
     def unused(self, retention_hours: float, export_folders: Sequence[str], output: str | None = None) -> None:
         """List the folders that nothing has read for some time, with their size, for a retention policy to remove."""
         retention = timedelta(hours=retention_hours)
@@ -311,6 +332,15 @@ class Commands:
         exports.export_weekly_report(self._warehouse.scores.read(), output)
         print(current_build(self._spark, output))
 
+    def replacement_feed(self, zones: str, output: str, dates: Sequence[date] | None) -> bool:
+        """Write the public forecast as daily files in the vendor's format, and list the zones that they lack."""
+        result = write_replacement_feed(self._warehouse.history.read(), self._active(zones), output, dates)
+        for day, folder in feed_folders(self._spark, output).items():
+            if dates is None or day in dates:
+                print(folder)
+        self._deliver(result.unserved, None)
+        return bool(result.unserved_counts)
+
     def fetch(self, export: str, names: Sequence[str]) -> bool:
         """Print zones' whole reports from a dashboard export, one line of JSON for each part."""
         fetched = exports.fetch_zone_reports(self._spark, export, names)
@@ -322,7 +352,8 @@ class Commands:
     def show(self, report: str, bucket: str | None, output: str | None = None) -> None:
         """Print a report on the stores."""
         store, operator = REPORTS[report]
-        rows, edges = self._warehouse.store(store).read(), self._warehouse.bucket_edges
+        rows = newest_rows(self._warehouse) if report == "latest" else self._warehouse.store(store).read()
+        edges = self._warehouse.bucket_edges
         if operator is reports.source_head_to_head:
             operator = partial(operator, bucket=chosen_bucket(edges, bucket))
         elif bucket and "bucket" not in rows.columns:
@@ -409,8 +440,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("hindscore").setLevel(logging.INFO)
     method = options.pop("method")
-    commands = Commands(build_session(), options.pop("warehouse"), options.pop("max_rows"))
     try:
+        commands = Commands(build_session(), options.pop("warehouse"), options.pop("max_rows"))
         return 1 if method(commands, **options) else 0
     except ValueError as problem:
         print(f"hindscore: {problem}", file=sys.stderr)

@@ -53,6 +53,14 @@ def test_landed_files_become_scores(run, tmp_path):
     assert run("cycle", *feeds, "--station-files", tmp_path / "stations", *zones) == (1, "scored:2024-11-03\n")
     assert run("ingest", *feeds[:2], *zones, "--dates", "2024-11-04")[0] == 0
 
+    assert run("record", *feeds[:2])[0] == run("refresh")[0] == 0
+    assert (tmp_path / "documents/manifest/date=2024-11-03").is_dir()
+    code, output = run("replacement-feed", *zones, "--output", tmp_path / "feed")
+    assert code == 1 and "|2024-11-03|A|1|" in output
+    code, output = run("publish", "--output", tmp_path / "copy")
+    assert code == 0 and "daily_scores:2rows" in output
+    assert run("publish", "--output", tmp_path / "copy")[0] == 2
+
 
 def test_every_report_runs_on_adopted_tables(run, awkward):
     names = ("forecast_hourly", "observed_hourly", "daily_scores")
