@@ -8,6 +8,7 @@ import html
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 # HTML elements by what they mean for the text.
@@ -15,6 +16,7 @@ PROSE = set("p h2 h3 h4 h5 h6 pre blockquote li dt dd figure figcaption caption
 CONTAINERS = set("main article section div h1 ul ol dl table tr td th center details summary fieldset hgroup".split())
 FURNITURE = set("nav header footer aside form menu dialog".split())
 UNREAD = set("script style title noscript template textarea select button svg iframe object canvas".split())
+INLINE = set("a span ins small b i u em strong font label sup sub".split())
 # A start tag ends these elements if one of them is the innermost open one.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -26,12 +28,24 @@ IMPLIED_ENDS = {
 }
 
 # Words of a class, id or role that mark an element as something other than the article.
-FURNITURE_WORDS = set(
+ADVERT_WORDS = set("ad ads adsbygoogle advert adverts advertisement advertising promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS | set(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar header masthead footer contentinfo "
     "sidebar side complementary widget related recommended share sharing social "
     "notice cookie cookies consent alert banner popup modal newsletter subscribe signup login search "
-    "ad ads advert adverts advertisement advertising promo sponsor sponsored comment comments reply replies".split()
+    "comment comments reply replies".split()
 )
+# Words for a place or a kind of box. With one of these, as in "ad-slot", a furniture word keeps its meaning.
+PLACE_WORDS = set(
+    "site page main top bottom left right primary secondary inner outer inline global mobile desktop js is "
+    "bar box block area section slot unit panel wrap wrapper container list item items thread form body text content "
+    "link links button buttons icons tools post posts article articles entry stories user reader".split()
+)
+# The names of these elements tend to repeat their subject, as in <section id="side-effects">.
+NAMED_FOR_SUBJECT = set("main article section h1 h2 h3 h4 h5 h6".split())
+
+# What its markup says of an element: nothing, that it is furniture, or that it might be.
+PLAIN, MARKED, SUSPECT = range(3)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)""",
@@ -42,8 +56,8 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _END_OF = {tag: re.compile(rf"</{tag}\s*>", re.IGNORECASE) for tag in UNREAD}
 
-# Each node's parent, its label, and whether its markup calls it furniture.
-Shape = tuple[tuple[int, str, bool], ...]
+# Each node's parent, its label, and what its markup says of it.
+Shape = tuple[tuple[int, str, int], ...]
 
 
 class Block(NamedTuple):
@@ -65,12 +79,29 @@ class Page(NamedTuple):
     blocks: list[Block]
 
 
-def _names(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _names(attributes: str) -> tuple[list[list[str]], bool]:
+    """The words of each of an element's classes, id and role, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    words = _NAME_WORD.findall(" ".join(values.get(name, "") for name in ("class", "id", "role")))
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     hidden = "hidden" in values or values.get("aria-hidden") == "true"
-    return [word.lower() for word in words], hidden or "display:none" in values.get("style", "").replace(" ", "")
+    words = [[word.lower() for word in _NAME_WORD.findall(name)] for name in names]
+    return words, hidden or "display:none" in values.get("style", "").replace(" ", "")
+
+
+def _means(name: list[str], wanted: set[str]) -> bool:
+    """Whether a name has a wanted word, and none that could give it another sense, as "work" does to "related"."""
+    return not wanted.isdisjoint(name) and all(word in FURNITURE_WORDS or word in PLACE_WORDS for word in name)
+
+
+def _mark(tag: str, names: list[list[str]]) -> int:
+    if any(_means(name, FURNITURE_WORDS) for name in names):
+        return MARKED
+    return PLAIN if tag in NAMED_FOR_SUBJECT or FURNITURE_WORDS.isdisjoint(chain(*names)) else SUSPECT
+
+
+def _is_unwanted_inline(attributes: str) -> bool:
+    names, hidden = _names(attributes) if attributes and not attributes.endswith("/") else ([], False)
+    return hidden or any(_means(name, ADVERT_WORDS) for name in names)
 
 
 def _tokens(source: str) -> Iterator[tuple[str, str, str, str]]:
@@ -93,18 +124,26 @@ def _tokens(source: str) -> Iterator[tuple[str, str, str, str]]:
 
 def parse(source: str | None) -> Page:
     """The block tree of a page, with character references decoded and white space collapsed."""
-    nodes, blocks, open_tags, open_nodes = [(-1, "#root", False)], [], [""], [0]
+    nodes, blocks, open_tags, open_nodes = [(-1, "#root", PLAIN)], [], [""], [0]
     pieces, link_chars, in_link, n_open = [], 0, False, defaultdict(int)
+    # An open inline advert or hidden element, and any of the same tag within it, each with the depth of its block.
+    muted = []
 
     def close_innermost() -> str:
+        if muted and muted[0][1] == len(open_tags):
+            muted.clear()
         n_open[open_tags[-1]] -= 1
         del open_nodes[-1]
         return open_tags.pop()
 
     for text, closing, tag, attributes in _tokens(source or ""):
-        if text:
+        if text and not muted:
             pieces.append(html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text)
             link_chars += len(text) * in_link
+        if muted and tag == muted[0][0] and closing:
+            muted.pop()
+        elif tag == muted[0][0] if muted else tag in INLINE and _is_unwanted_inline(attributes):
+            muted.append((tag, len(open_tags)))
         if tag == "a":
             in_link = not closing and "href" in attributes.lower()
         elif tag == "br":
@@ -113,8 +152,8 @@ def parse(source: str | None) -> Page:
             continue
 
         if block := " ".join("".join(pieces).split()):
-            if nodes[-1] != (open_nodes[-1], "#text", False):
-                nodes.append((open_nodes[-1], "#text", False))
+            if nodes[-1] != (open_nodes[-1], "#text", PLAIN):
+                nodes.append((open_nodes[-1], "#text", PLAIN))
             blocks.append(Block(len(nodes) - 1, block, min(link_chars, len(block))))
         pieces, link_chars = [], 0
 
@@ -128,11 +167,10 @@ def parse(source: str | None) -> Page:
             close_innermost()
         if tag == "hr":
             continue
-        words, hidden = _names(attributes) if attributes else ([], False)
-        is_furniture = hidden or tag in FURNITURE or not FURNITURE_WORDS.isdisjoint(words)
-        node = open_nodes[-1]
-        if is_furniture or tag not in PROSE:
-            nodes.append((node, " ".join([tag, *words]), is_furniture))
+        names, hidden = _names(attributes) if attributes else ([], False)
+        node, mark = open_nodes[-1], MARKED if hidden or tag in FURNITURE else _mark(tag, names)
+        if mark or tag not in PROSE:
+            nodes.append((node, " ".join([tag, *chain(*names)]), mark))
             node = len(nodes) - 1
         n_open[tag] += 1
         open_tags.append(tag)

@@ -4,7 +4,8 @@ The pages' trees are aligned into one tree by simple tree matching (Yang, 1991),
 no partner are grafted on (Zhai and Liu, 2005). Text that is constant at a node is template. Nodes
 whose text varies are slots, and the slot in which the host's prose gathers is the article. Menus,
 adverts and comments vary too, so they are told apart by their links, by their markup, and by being
-many small records rather than one large one.
+many small records rather than one large one. A name that only might mean furniture yields to the
+host's evidence, and an article is never template merely because the host has copies of it.
 
 Every judgement rests on sums over all pages of the host, so the pages can be counted in any grouping.
 """
@@ -19,11 +20,12 @@ from typing import NamedTuple
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from hindscore.llm.dom import Page, Shape
+from hindscore.llm.dom import MARKED, PLAIN, SUSPECT, Page, Shape
 
 # Text is template if this share of the different pages that fill its node have it, and so many at least.
-# One constant line among varying ones may be chance, so it needs twice the pages.
 MIN_TEMPLATE_SHARE, MIN_TEMPLATE_PAGES = 0.8, 3
+# With fewer characters outside links, a block is a date, a counter or a label rather than a sentence.
+MIN_SENTENCE_CHARS = 40
 # A slot with a greater share of its text in links is a menu.
 MAX_LINK_SHARE = 0.7
 # What prose counts for the elements around it, from the innermost outwards, and how much more under the title.
@@ -54,18 +56,20 @@ class Line(NamedTuple):
     chars: int
     link_chars: int
 
+    def is_sentence(self) -> bool:
+        """Whether the block is long enough to be prose."""
+        return self.chars - self.link_chars >= MIN_SENTENCE_CHARS
+
 
 class Slot(NamedTuple):
     """What a host's different pages show at one node of its wrapper.
 
-    ``constant_chars`` is how much of the text recurs on other pages. ``texts`` counts the pages that
-    have each text, and may leave out those too rare to be template.
+    ``texts`` counts the pages that have each text, and may leave out those too rare to be template.
     """
 
     n_pages: int
     chars: int
     link_chars: int
-    constant_chars: int
     texts: Mapping[int, int]
 
     def is_menu(self) -> bool:
@@ -74,13 +78,14 @@ class Slot(NamedTuple):
 
     def is_template(self, text: int) -> bool:
         """Whether this text is constant here, over the pages that fill this node."""
-        count = self.texts.get(text, 0)
-        if count < max(MIN_TEMPLATE_PAGES, MIN_TEMPLATE_SHARE * self.n_pages):
-            return False
-        return count >= 2 * MIN_TEMPLATE_PAGES or self.chars <= 2 * self.constant_chars
+        return self.texts.get(text, 0) >= max(MIN_TEMPLATE_PAGES, MIN_TEMPLATE_SHARE * self.n_pages)
+
+    def holds_prose(self) -> bool:
+        """Whether the pages have at least a sentence here, on average."""
+        return self.chars - self.link_chars >= MIN_SENTENCE_CHARS * self.n_pages
 
 
-UNFILLED = Slot(0, 0, 0, 0, {})
+UNFILLED = Slot(0, 0, 0, {})
 
 
 def digest(value: object) -> int:
@@ -221,17 +226,28 @@ def merged(shapes: Iterable[Shape]) -> Shape:
     while waiting:
         parent, node = waiting.pop()
         waiting += [(len(entries), child) for child in reversed(node.children)]
-        entries.append((parent, node.label, False))
+        entries.append((parent, node.label, PLAIN))
     return tuple(entries)
 
 
 def aligned(wrapper: Shape, shapes: Iterable[Shape]) -> Iterator[list[int] | None]:
-    """For each shape, the wrapper's node for each of its nodes, or None if the wrapper does not hold all of it."""
+    """For each shape, the wrapper's slot of each of its nodes and then their pools; None if it does not all fit.
+
+    Like siblings are paired from the front, so a notice after a varying number of paragraphs lands in many
+    slots. The texts of such siblings therefore share a *pool*, a negative slot in which they are counted too.
+    """
     theirs = _nodes(wrapper)
     numbers = {node: number for number, node in enumerate(theirs)}
+    pools, alike = dict(numbers), defaultdict(list)
+    for node, (parent, label, _) in zip(theirs, wrapper):
+        if label == "#text":
+            alike[wrapper[parent]].append(node)
+    for texts in alike.values():
+        pools.update(dict.fromkeys(texts if len(texts) > 1 else [], -numbers[texts[0]]))
     for ours in map(_nodes, shapes):
         partners = dict(match_trees(ours[0], theirs[0]))
-        yield [numbers[partners[node]] for node in ours] if len(partners) == len(ours) else None
+        fits = len(partners) == len(ours)
+        yield [slots[partners[node]] for slots in (numbers, pools) for node in ours] if fits else None
 
 
 class Layout:
@@ -257,10 +273,12 @@ class Layout:
             self.around.append(outer if self.tags[node] in NEVER_ARTICLES else (node, *outer[: len(CREDIT)]))
             self.is_marked.append(self.is_marked[parent] or self.tags[node] in ("article", "main"))
 
-        frames, self.is_furniture, self.article = self._frames(), [False], [None]
-        for node, (parent, _, marked) in enumerate(shape[1:], 1):
+        frames, self.is_furniture, self.is_suspect, self.article = self._frames(), [False], [False], [None]
+        for node, (parent, _, mark) in enumerate(shape[1:], 1):
+            mark = PLAIN if node in frames else mark
+            self.is_suspect.append(self.is_suspect[parent] if self.tags[node] == "#text" else mark == SUSPECT)
             is_title = self.tags[node] == "h1" and self.article[parent] is not None
-            self.is_furniture.append(not is_title and (self.is_furniture[parent] or marked and node not in frames))
+            self.is_furniture.append(not is_title and (self.is_furniture[parent] or mark == MARKED))
             is_article = self.tags[node] == "article" and not self.is_furniture[node]
             self.article.append(node if is_article else self.article[parent])
 
@@ -269,11 +287,13 @@ class Layout:
         may_frame = [True]
         for parent, label in zip(self.parents[1:], self.labels[1:]):
             may_frame.append(may_frame[parent] and NEVER_FRAMES.isdisjoint(label.split()))
-        for wanted in ("main", "h1", "article"):
-            for node, tag in enumerate(self.tags):
-                if tag == wanted and may_frame[node]:
-                    return {frame for frame, inside in enumerate(self.inside) if node in inside}
-        return set()
+
+        def first(tag: str, within: int) -> int | None:
+            return next((node for node in self.inside[within] if self.tags[node] == tag and may_frame[node]), None)
+
+        main = first("main", 0) or 0
+        core = first("h1", main) or first("article", main) or main
+        return {frame for frame, inside in enumerate(self.inside) if core in inside}
 
     def is_title(self, line: Line) -> bool:
         """Whether a line is a top-level heading."""
@@ -292,29 +312,74 @@ def outline(page: Page, layout: Layout) -> list[Line]:
 def identity(lines: list[Line], layout: Layout) -> tuple[int, int]:
     """A digest that copies of one article share, and the page's rank among them.
 
-    Copies would make the article look like template, so only the one of the least rank is counted.
+    Copies would make the article look like template, so only the one of the least rank is counted. Pages
+    with the same sentences are copies, whatever dates and labels stand between them.
     """
-    marked = [line for line in lines if layout.article[line.node] is not None]
-    return digest([line.text for line in marked or lines]), digest([layout.key, lines])
+    marked = [line for line in lines if layout.article[line.node] is not None] or lines
+    sentences = [line for line in marked if line.is_sentence()] or marked
+    return digest([line.text for line in sentences]), digest([layout.key, lines])
 
 
 def tallies(lines: list[Line], slots: list[int]) -> Iterator[tuple[int, int, int, int, int]]:
     """What a page adds to the counts, as (slot, text, pages, chars, link chars). It is one page to each slot."""
+    places = ((slots[line.node + shift], line) for line in lines for shift in (0, len(slots) // 2))
     filled = set()
-    for (slot, text), line in {(slots[line.node], line.text): line for line in lines}.items():
+    for (slot, text), line in {(slot, line.text): line for slot, line in places}.items():
         yield slot, text, int(slot not in filled), line.chars, line.link_chars
         filled.add(slot)
 
 
+def _copied_article(readable: list[Line], own: list[Line], layout: Layout) -> range:
+    """The nodes of the likely article if ``own``, the lines that are not constant, miss most of it; else none.
+
+    The page is then one of several edited copies, unless it has a title and a sentence of its own.
+    """
+    (whole, titled), (worth, _) = _credit(readable, layout), _credit(own, layout)
+    worth |= {node: amount for node, amount in whole.items() if node in titled or not own}
+    worth |= {node: amount * TITLE_BONUS for node, amount in whole.items() if layout.is_marked[node]}
+    main = max(worth, key=lambda node: (worth[node], -node))
+    inside = layout.inside[layout.article[main] or main]
+    left, everything = ([line for line in lines if line.node in inside] for lines in (own, readable))
+    has_sentence = any(line.is_sentence() and not layout.is_title(line) for line in left)
+    lost_most = 2 * sum(line.chars for line in left) < sum(line.chars for line in everything)
+    return inside if lost_most and not (has_sentence and any(map(layout.is_title, own))) else range(0)
+
+
 def varying(lines: list[Line], layout: Layout, counts: Mapping[int, Slot]) -> list[Line]:
-    """The lines that are not template or menu, by the host's counts for each of the page's nodes."""
-    body = ((counts.get(line.node, UNFILLED), line) for line in lines)
-    kept = ((slot, line) for slot, line in body if not slot.is_template(line.text))
-    return [line for slot, line in kept if not slot.is_menu() or layout.is_title(line)]
+    """The lines that are not template or menu, by the host's counts for each of the page's nodes and pools.
+
+    An element whose name is suspect stays if the host shows prose there. Constant paragraphs stay if they lie
+    between varying ones of the same node, or in an article of which the host has edited copies.
+    """
+
+    def is_readable(line: Line) -> bool:
+        slot = counts.get(line.node, UNFILLED)
+        return layout.is_title(line) or not slot.is_menu() and (slot.holds_prose() or not layout.is_suspect[line.node])
+
+    def is_constant(line: Line) -> bool:
+        return any(counts.get(line.node + shift, UNFILLED).is_template(line.text) for shift in (0, len(layout.tags)))
+
+    readable = list(filter(is_readable, lines))
+    own = [line for line in readable if not is_constant(line)]
+    if len(own) == len(readable):
+        return own
+    first, last = ({line.node: line.at for line in ordered} for ordered in (reversed(own), own))
+    copied = _copied_article(readable, own, layout)
+
+    def stays(line: Line) -> bool:
+        is_copied = line.node in copied or layout.is_title(line) and line.node < copied.start
+        return is_copied or line.node in first and first[line.node] <= line.at <= last[line.node]
+
+    return list(filter(stays, readable))
 
 
 def credited_prose(body: list[Line], layout: Layout) -> dict[int, float]:
-    """How much of a page's prose counts for each of the elements around it.
+    """How much of a page's prose counts for each of the elements around it."""
+    return _credit(body, layout)[0]
+
+
+def _credit(body: list[Line], layout: Layout) -> tuple[dict[int, float], set[int]]:
+    """``credited_prose``, and the elements that hold or directly follow a title.
 
     Records, such as comments, repeat and have several blocks each. They keep their prose to themselves.
     An element that repeats with one block is merely a paragraph.
@@ -333,7 +398,7 @@ def credited_prose(body: list[Line], layout: Layout) -> dict[int, float]:
             prose[node] += share * (line.chars - line.link_chars)
             if layout.repeats[node]:
                 break
-    return {node: amount * (TITLE_BONUS if node in titled else 1) for node, amount in prose.items()}
+    return {node: amount * (TITLE_BONUS if node in titled else 1) for node, amount in prose.items()}, titled
 
 
 def article(page: Page, body: list[Line], layout: Layout, mean_prose: Mapping[int, float]) -> str:
@@ -357,9 +422,7 @@ def article(page: Page, body: list[Line], layout: Layout, mean_prose: Mapping[in
 def _summed(rows: list[list[int]]) -> Slot:
     """A slot's counts from all its tallies."""
     texts, pages, chars, link_chars = zip(*rows)
-    counts = Counter(texts)
-    constant_chars = sum(size for text, size in zip(texts, chars) if counts[text] >= MIN_TEMPLATE_PAGES)
-    return Slot(sum(pages), sum(chars), sum(link_chars), constant_chars, counts)
+    return Slot(sum(pages), sum(chars), sum(link_chars), Counter(texts))
 
 
 def main_texts(pages: list[Page]) -> list[str]:

@@ -149,9 +149,8 @@ def _slot_counts(outlines: DataFrame, layouts: DataFrame) -> DataFrame:
     tallies = _streamed(pages, "host long, slot int, text long, n_pages int, chars int, link_chars int", tally)
     sums = [F.sum(name).alias(name) for name in ("n_pages", "chars", "link_chars")]
     texts = materialized(tallies.groupBy(*_SLOT, "text").agg(F.count("*").alias("count"), *sums))
-    recurs = F.col("count") >= MIN_TEMPLATE_PAGES
-    slots = texts.groupBy(*_SLOT).agg(*sums, F.sum(F.when(recurs, F.col("chars")).otherwise(0)).alias("constant_chars"))
-    recurring = texts.where(recurs).select(*_SLOT, "text", "count").join(slots, _SLOT)
+    slots = texts.groupBy(*_SLOT).agg(*sums)
+    recurring = texts.where(F.col("count") >= MIN_TEMPLATE_PAGES).select(*_SLOT, "text", "count").join(slots, _SLOT)
     # Most pages of the slot have each of these texts, so there are about as few of them as one page holds.
     frequent = recurring.where(F.col("count") >= MIN_TEMPLATE_SHARE * F.col("n_pages")).groupBy(*_SLOT)
     constants = frequent.agg(F.map_from_entries(F.collect_list(F.struct("text", "count"))).alias("texts"))
