@@ -1,4 +1,11 @@
-"""Canonical JSON, and validation against JSON Schema, as built-in expressions over Spark's variant type."""
+"""Canonical JSON, and validation against JSON Schema, as built-in expressions over Spark's variant type.
+
+Expressions cannot recurse, so validation goes level by level through *nodes*, each a value with a part of
+the schema. A node below ``anyOf``, ``oneOf`` or ``not`` belongs to a *branch* of that choice, and its errors
+count only there. Choices are settled afterwards, from the innermost outwards.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,6 +13,22 @@ from pyspark.sql import functions as F
 # The JSON type of a value, by the name of its type as a variant. Any other is a number.
 KINDS = {"OBJECT": "object", "ARRAY": "array", "STRING": "string", "BOOLEAN": "boolean", "VOID": "null"}
 
+# The keywords of JSON Schema that are checked, and those that only describe and so ask for no check.
+CHECKED = (
+    "type enum const required properties additionalProperties minProperties maxProperties items minItems maxItems "
+    "uniqueItems minimum maximum exclusiveMinimum exclusiveMaximum minLength maxLength pattern "
+    "$ref allOf anyOf oneOf not"
+).split()
+ANNOTATIONS = (
+    "$schema $id $comment $defs definitions title description default examples deprecated readOnly writeOnly format"
+).split()
+# Older drafts give these keywords another meaning, with a value of this type.
+OLD_FORMS = {"items": "ARRAY", "exclusiveMinimum": "BOOLEAN", "exclusiveMaximum": "BOOLEAN"}
+
+UNSUPPORTED = "unsupported_keyword"
+# Spark's parser refuses deeper values.
+MAX_NESTING = 1000
+
 
 def parsed(text: Column) -> Column:
     """Text as a variant, or null unless it is exactly one JSON value without repeated keys.
@@ -25,81 +48,195 @@ def parsed(text: Column) -> Column:
 
 def prepared(text: Column) -> Column:
     """A schema's text in the form that ``schema_errors`` takes, or null if it is not JSON."""
-    # A schema cannot reach deeper than it has objects.
-    root, depth = parsed(text), F.regexp_count(text, F.lit(r"\{"))
-    return F.when(root.isNotNull(), F.struct(root.alias("root"), depth.alias("depth")))
+    # Without following a reference, a schema cannot reach deeper than it has objects.
+    root, depth, refers = parsed(text), F.regexp_count(text, F.lit(r"\{")), F.to_json(parsed(text)).contains('"$ref"')
+    return F.when(root.isNotNull(), _struct(root=root, depth=depth, refers=refers))
 
 
-def _keyword(node: Column, name: str, kind: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{name}", kind)
+def _struct(**fields: Column) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    kinds = F.create_map(*(F.lit(part) for entry in KINDS.items() for part in entry))
-    kind = F.coalesce(F.try_element_at(kinds, F.substring_index(F.schema_of_variant(value), "<", 1)), F.lit("number"))
-    return F.struct(path.alias("path"), value.alias("value"), kind.alias("kind"), schema.alias("schema"))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed only once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _joined(*lists: Column) -> Column:
+    return F.concat(*(F.coalesce(items, F.array()) for items in lists))
+
+
+def _members(value: Column) -> Column:
+    return value.try_cast("map<string,variant>")
+
+
+def _keyword(node: Column, name: str, kind: str | None = None) -> Column:
+    found = F.try_element_at(node["keywords"], F.lit(name))
+    return found.try_cast(kind) if kind else found
+
+
+def _node(path: Column, value: Column, schema: Column, branch: Column, followed: Column | None = None) -> Column:
+    """``followed`` are the references taken since the value last changed, so that a circle of them is noticed."""
+    followed = F.array().cast("array<string>") if followed is None else followed
+    return _struct(path=path, value=value, schema=schema, keywords=_members(schema), branch=branch, followed=followed)
+
+
+def _referred(node: Column, root: Column) -> Column:
+    """The part of the schema that a node's ``$ref`` points to; null if it leads outside, nowhere or in a circle."""
+    pointer = _keyword(node, "$ref", "string")
+
+    def step(part: Column, written: Column) -> Column:
+        name = F.regexp_replace(F.regexp_replace(written, "~1", "/"), "~0", "~")
+        item = F.get(part.try_cast("array<variant>"), name.try_cast("int"))
+        return F.coalesce(F.try_element_at(_members(part), name), item)
 
+    is_new = pointer.rlike("^#(/|$)") & ~F.array_contains(node["followed"], pointer)
+    return F.when(is_new, F.aggregate(F.regexp_extract_all(pointer, F.lit("/([^/]*)")), root, step))
 
-def _or_empty(items: Column) -> Column:
-    return F.coalesce(items, F.array())
 
+def _choices(node: Column, name: Column) -> Column:
+    """A node's choices, each with its own ``name`` and the schemas of its ``options``."""
+    negated = _keyword(node, "not")
+    options = {word: _keyword(node, word, "array<variant>") for word in ("anyOf", "oneOf")}
+    options["not"] = F.when(negated.isNotNull(), F.array(negated))
+    origin = {"path": node["path"], "branch": node["branch"]}
+    listed = (
+        _struct(name=F.concat(name, F.lit(word)), keyword=F.lit(word), options=schemas, **origin)
+        for word, schemas in options.items()
+    )
+    return F.filter(F.array(*listed), lambda choice: choice["options"].isNotNull())
 
-def _children(node: Column) -> Column:
-    """The members or items of a value that the schema says something about."""
-    properties = _keyword(node, "properties", "map<string,variant>")
-    other = _keyword(node, "additionalProperties", "variant")
 
-    def member(entry: Column) -> Column:
-        path = F.concat_ws(".", node["path"], entry["key"])
-        return _node(path, entry["value"], F.coalesce(F.try_element_at(properties, entry["key"]), other))
+def _children(node: Column, name: Column, root: Column) -> Column:
+    """The members and items of a value that the schema speaks of, and the further schemas for the value itself."""
+    path, value, branch = node["path"], node["value"], node["branch"]
 
-    def item(value: Column, index: Column) -> Column:
-        return _node(F.format_string("%s[%d]", node["path"], index), value, _keyword(node, "items", "variant"))
+    def members(properties: Column) -> Column:
+        def member(entry: Column) -> Column:
+            schema = F.coalesce(F.try_element_at(properties, entry["key"]), _keyword(node, "additionalProperties"))
+            return _node(F.concat_ws(".", path, entry["key"]), entry["value"], schema, branch)
 
-    members = F.transform(F.map_entries(node["value"].try_cast("map<string,variant>")), member)
-    items = F.transform(node["value"].try_cast("array<variant>"), item)
-    return F.filter(F.concat(_or_empty(members), _or_empty(items)), lambda child: child["schema"].isNotNull())
+        return F.transform(F.map_entries(_members(value)), member)
 
+    def item(inner: Column, index: Column) -> Column:
+        return _node(F.format_string("%s[%d]", path, index), inner, _keyword(node, "items"), branch)
 
-def _own_errors(node: Column) -> Column:
-    """What is wrong with a value itself, leaving its children aside."""
-    value, kind, text = node["value"], node["kind"], F.to_json(node["value"])
+    def branches(choice: Column) -> Column:
+        def option(schema: Column, index: Column) -> Column:
+            return _node(path, value, schema, _struct(choice=choice["name"], option=index), node["followed"])
+
+        return F.transform(choice["options"], option)
+
+    demanded, pointer = _keyword(node, "allOf", "array<variant>"), _keyword(node, "$ref", "string")
+    referred = _node(path, value, _referred(node, root), branch, F.concat(node["followed"], F.array(pointer)))
+    children = _joined(
+        _let(_members(_keyword(node, "properties")), members),
+        F.transform(value.try_cast("array<variant>"), item),
+        F.transform(demanded, lambda schema: _node(path, value, schema, branch, node["followed"])),
+        F.when(pointer.isNotNull(), F.array(referred)),
+        F.flatten(F.transform(_choices(node, name), branches)),
+    )
+    return F.filter(children, lambda child: child["schema"].isNotNull())
+
+
+def _usable_pattern(node: Column) -> Column:
+    """A node's pattern, unless it is no regular expression, which would fail the whole job."""
+    pattern = _keyword(node, "pattern", "string")
+    return F.when(pattern.isNotNull(), F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern))
+
+
+def _violations(node: Column, kind: Column) -> Column:
+    """What is wrong with a value of some JSON type itself, leaving its children aside."""
+    value, text = node["value"], F.to_json(node["value"])
     number = F.when(kind == "number", value.try_cast("double"))
-    length = F.when(kind == "string", F.length(value.try_cast("string")))
-    n_items = F.array_size(value.try_cast("array<variant>"))
+    string = F.when(kind == "string", value.try_cast("string"))
+    items, present = value.try_cast("array<variant>"), F.map_keys(_members(value))
     types = F.coalesce(_keyword(node, "type", "array<string>"), F.split(_keyword(node, "type", "string"), ","))
     is_integer = F.array_contains(types, "integer") & (number % 1).eqNullSafe(0)
+    n_different = F.array_size(F.array_distinct(F.transform(items, lambda one: F.to_json(one))))
     broken = {
         "unexpected": ~node["schema"].try_cast("boolean"),
         "type": ~(F.array_contains(types, kind) | is_integer),
         "enum": ~F.exists(_keyword(node, "enum", "array<variant>"), lambda allowed: F.to_json(allowed) == text),
-        "minimum": number < _keyword(node, "minimum", "double"),
-        "maximum": number > _keyword(node, "maximum", "double"),
-        "minLength": length < _keyword(node, "minLength", "long"),
-        "maxLength": length > _keyword(node, "maxLength", "long"),
-        "minItems": n_items < _keyword(node, "minItems", "long"),
-        "maxItems": n_items > _keyword(node, "maxItems", "long"),
+        "const": F.to_json(_keyword(node, "const")) != text,
+        "pattern": ~F.regexp_like(string, _usable_pattern(node)),
+        "uniqueItems": F.when(_keyword(node, "uniqueItems", "boolean"), n_different < F.array_size(items)),
+        "minimum": _keyword(node, "minimum", "double") > number,
+        "maximum": _keyword(node, "maximum", "double") < number,
+        "exclusiveMinimum": _keyword(node, "exclusiveMinimum", "double") >= number,
+        "exclusiveMaximum": _keyword(node, "exclusiveMaximum", "double") <= number,
     }
+    sizes = {"Length": F.length(string), "Items": F.array_size(items), "Properties": F.array_size(present)}
+    for name, size in sizes.items():
+        broken[f"min{name}"] = _keyword(node, f"min{name}", "long") > size
+        broken[f"max{name}"] = _keyword(node, f"max{name}", "long") < size
     found = F.array(*(F.when(holds, F.concat(F.lit(f"{name}:"), node["path"])) for name, holds in broken.items()))
-    present = F.map_keys(value.try_cast("map<string,variant>"))
     absent = F.array_except(_keyword(node, "required", "array<string>"), present)
     missing = F.transform(absent, lambda name: F.format_string("required:%s.%s", node["path"], name))
-    return F.concat(F.filter(found, lambda error: error.isNotNull()), _or_empty(missing))
+    return _joined(F.filter(found, lambda error: error.isNotNull()), missing)
 
 
-def schema_errors(value: Column, schema: Column) -> Column:
-    """Where a variant breaks a ``prepared`` schema, as sorted ``keyword:path`` strings, at any depth of nesting.
+def _errors(node: Column, root: Column, top: Column) -> Column:
+    """A node's violations in its own branch, and at the ``top`` each keyword that cannot be checked."""
+
+    def is_unsupported(name: Column, given: Column) -> Column:
+        unknown = F.when(name == "$ref", _referred(node, root).isNull())
+        unknown = unknown.when(name == "pattern", _usable_pattern(node).isNull())
+        for word, old_type in OLD_FORMS.items():
+            unknown = unknown.when(name == word, F.schema_of_variant(given).startswith(old_type))
+        return unknown.otherwise(~name.isin(*CHECKED, *ANNOTATIONS) & ~name.startswith("x-"))
+
+    kinds = F.create_map(*(F.lit(part) for entry in KINDS.items() for part in entry))
+    kind = F.try_element_at(kinds, F.substring_index(F.schema_of_variant(node["value"]), "<", 1))
+    violations = _let(F.coalesce(kind, F.lit("number")), lambda known: _violations(node, known))
+    unsupported = F.map_keys(F.map_filter(node["keywords"], is_unsupported))
+    return _joined(
+        F.transform(violations, lambda text: _struct(text=text, branch=node["branch"])),
+        F.transform(unsupported, lambda name: _struct(text=F.concat(F.lit(f"{UNSUPPORTED}:"), name), branch=top)),
+    )
 
-    The keywords checked are type, enum, required, properties, additionalProperties, items, minimum,
-    maximum, minLength, maxLength, minItems and maxItems. Others are ignored, as JSON Schema prescribes.
-    """
 
-    def state(level: Column, errors: Column) -> Column:
-        return F.struct(level.alias("level"), errors.alias("errors"))
+def _settle(errors: Column, choice: Column) -> Column:
+    """Add an error to a choice's own branch if the wrong number of its options are without any."""
+    failed = F.array_distinct(F.filter(errors["branch"], lambda branch: branch["choice"] == choice["name"])["option"])
+    n_met, keyword = F.size(choice["options"]) - F.size(failed), choice["keyword"]
+    is_broken = F.when(keyword == "anyOf", n_met == 0).when(keyword == "oneOf", n_met != 1).otherwise(n_met > 0)
+    error = _struct(text=F.concat_ws(":", keyword, choice["path"]), branch=choice["branch"])
+    return F.when(is_broken, F.concat(errors, F.array(error))).otherwise(errors)
 
-    def descend(done: Column, _: Column) -> Column:
-        errors = F.concat(done["errors"], F.flatten(F.transform(done["level"], _own_errors)))
-        return state(F.flatten(F.transform(done["level"], _children)), errors)
 
-    start = state(F.array(_node(F.lit("$"), value, schema["root"])), F.array().cast("array<string>"))
-    return F.sort_array(F.aggregate(F.sequence(F.lit(0), schema["depth"]), start, descend)["errors"])
+def schema_errors(value: Column, schema: Column) -> Column:
+    """Where a variant breaks a ``prepared`` schema, as sorted ``keyword:path`` strings, at any depth of nesting.
+
+    The keywords of ``CHECKED`` are checked, with patterns read as Java's and references within the schema,
+    recursive ones too. ``ANNOTATIONS`` and extensions named ``x-...`` ask for nothing. Any other keyword that
+    applies to the value, a pattern that does not compile, and a reference that cannot be followed give
+    ``unsupported_keyword:<keyword>``, so that no value passes a constraint that was not checked.
+    """
+    root, top = schema["root"], _struct(choice=F.lit(""), option=F.lit(0))
+    branch = "branch struct<choice string, option int>"
+    choice = f"name string, keyword string, options array<variant>, path string, {branch}"
+    start = _struct(
+        level=F.array(_node(F.lit("$"), value, root, top)),
+        errors=F.array().cast(f"array<struct<text string, {branch}>>"),
+        choices=F.array().cast(f"array<struct<{choice}>>"),
+    )
+
+    def descend(done: Column, depth: Column) -> Column:
+        def gathered(find: Callable[[Column, Column], Column]) -> Column:
+            return F.flatten(F.transform(done["level"], lambda node, at: find(node, F.concat_ws(".", depth, at))))
+
+        deeper = _struct(
+            level=gathered(lambda node, name: _children(node, name, root)),
+            errors=F.concat(done["errors"], gathered(lambda node, _: _errors(node, root, top))),
+            choices=F.concat(gathered(_choices), done["choices"]),
+        )
+        return F.when(F.size(done["level"]) > 0, deeper).otherwise(done)
+
+    def finish(done: Column) -> Column:
+        settled = F.aggregate(done["choices"], done["errors"], _settle)
+        return F.sort_array(F.array_distinct(F.filter(settled, lambda error: error["branch"] == top)["text"]))
+
+    nesting = F.least(F.regexp_count(F.to_json(value), F.lit(r"[\[{]")), F.lit(MAX_NESTING))
+    n_levels = schema["depth"] * F.when(schema["refers"], nesting + 1).otherwise(1)
+    return F.aggregate(F.sequence(F.lit(0), n_levels), start, descend, finish)

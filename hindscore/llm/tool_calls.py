@@ -9,6 +9,7 @@ One that answers a call names it in ``tool_call_id``. Either column may be absen
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hindscore.functions.reuse import built_once
 from hindscore.llm.joins import broadcast_if_few
 from hindscore.llm.json_schema import parsed, prepared, schema_errors
 from hindscore.operators.frames import lookup, select_once
@@ -19,6 +20,7 @@ TURNS_PER_PART = 256
 
 # What places an event in its conversation: its message, then its step within that.
 _PLACE = ["turn", "message", "step"]
+_NEVER = (1 << 31) - 1
 
 
 def _messages(messages: DataFrame) -> DataFrame:
@@ -35,24 +37,30 @@ def _link(call_id: Column | str) -> Column:
     return F.when(F.isnotnull(call_id), F.to_json(F.array(F.col("conv_id").cast("string"), call_id))).alias("link")
 
 
-def _in_dependency_order(calls: Column) -> Column:
-    """A message's calls as ``ordered`` by Kahn's algorithm, and those left ``waiting`` on a cycle.
+def _waits_for(ids: Column, call: Column) -> Column:
+    """The places, among a message's ``ids``, of the calls that one of its calls depends on."""
+    places = F.sequence(F.lit(0), F.size(ids) - 1)
+    needed = F.filter(places, lambda at: F.array_contains(call["depends_on"], ids[at]))
+    return F.when(F.size(call["depends_on"]) > 0, needed).otherwise(F.array())
 
-    Each pass moves the calls that wait for no other call of the message, in the order they were written.
-    """
 
-    def state(ordered: Column, waiting: Column, moving: Column) -> Column:
-        return F.struct(ordered.alias("ordered"), waiting.alias("waiting"), moving.alias("moving"))
+def _in_dependency_order(waits: Column) -> Column:
+    """A message's calls in the order of Kahn's algorithm, each as its ``round`` and its place ``at``.
+
+    Each round takes the calls that wait for no other any more, in the order they were written. Those left on
+    a cycle come last. A round looks at each call and dependency once, so a chain of n calls takes n * n steps.
+    """
 
-    def advance(done: Column, _: Column) -> Column:
-        def waits(call: Column) -> Column:
-            return F.coalesce(F.arrays_overlap(call["depends_on"], done["waiting"]["id"]), F.lit(False))
+    def advance(rounds: Column, number: Column) -> Column:
+        def after(own: Column, at: Column) -> Column:
+            is_ready = (own == _NEVER) & F.forall(waits[at], lambda other: rounds[other] < _NEVER)
+            return F.when(is_ready, number).otherwise(own)
 
-        ready = F.filter(done["waiting"], lambda call: ~waits(call))
-        moved = state(F.concat(done["ordered"], ready), F.filter(done["waiting"], waits), F.size(ready) > 0)
-        return F.when(done["moving"], moved).otherwise(done)
+        is_moving = (number == 0) | F.array_contains(rounds, number - 1)
+        return F.when(is_moving, F.transform(rounds, after)).otherwise(rounds)
 
-    return F.aggregate(calls, state(F.array().cast(CALLS), calls, F.lit(True)), advance)
+    rounds = F.aggregate(F.sequence(F.lit(0), F.size(waits) - 1), F.array_repeat(F.lit(_NEVER), F.size(waits)), advance)
+    return F.sort_array(F.transform(rounds, lambda own, at: F.struct(own.alias("round"), at.alias("at"))))
 
 
 def _calls(messages: DataFrame) -> DataFrame:
@@ -62,20 +70,25 @@ def _calls(messages: DataFrame) -> DataFrame:
     """
     origin = ["conv_id", "turn", "message"]
     calling = select_once(messages, *origin, calls=F.array_compact("tool_calls")).where(F.size("calls") > 0)
-    ordered = select_once(calling, *origin, ids=F.array_compact("calls.id"), calls=_in_dependency_order(F.col("calls")))
-    listed = ordered.select(
-        *origin,
-        "ids",
-        F.size("calls.ordered").alias("n_ordered"),
-        F.posexplode(F.concat("calls.ordered", "calls.waiting")).alias("rank", "call"),
-    )
+    calls, ids = F.col("calls"), F.col("ids")
+    calling = select_once(calling, *origin, "calls", ids=calls["id"])
+    calling = select_once(calling, *calling.columns, waits=F.transform(calls, lambda call: _waits_for(ids, call)))
+
+    def placed(entry: Column) -> Column:
+        call = calls[entry["at"]]
+        met_here = F.transform(F.col("waits")[entry["at"]], lambda at: ids[at])
+        awaits = F.array_except(call["depends_on"], met_here).alias("awaits")
+        return F.struct((entry["round"] == _NEVER).alias("in_cycle"), awaits, call.alias("call"))
+
+    ordered = select_once(calling, *origin, ordered=F.transform(_in_dependency_order(F.col("waits")), placed))
+    listed = ordered.select(*origin, F.posexplode_outer("ordered").alias("rank", "entry"))
     return listed.select(
         *origin,
         (2 * F.col("rank") + 1).alias("step"),
-        (F.col("rank") >= F.col("n_ordered")).alias("in_cycle"),
-        F.array_except("call.depends_on", "ids").alias("awaits"),
-        "call.*",
-        _link("call.id"),
+        "entry.in_cycle",
+        "entry.awaits",
+        "entry.call.*",
+        _link("entry.call.id"),
     )
 
 
@@ -102,6 +115,11 @@ def _with_dependencies_met(calls: DataFrame, links: DataFrame) -> DataFrame:
     return calls.select("*", own).join(counts, "own", "left").fillna({"n_met": 0})
 
 
+@built_once
+def _argument_errors() -> Column:
+    return schema_errors(F.col("value"), F.col("schema"))
+
+
 def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFrame:
     # A call has nothing to learn from a sound link. While faults are few, calls are not shuffled to meet them.
     faulty = materialized(links.where("n_calls > 1 OR answered IS NULL"))
@@ -123,7 +141,7 @@ def _call_events(calls: DataFrame, links: DataFrame, tools: DataFrame) -> DataFr
     return _event(
         calls,
         "call",
-        F.when(checkable, F.concat(errors, schema_errors(F.col("value"), F.col("schema")))).otherwise(errors),
+        F.when(checkable, F.concat(errors, _argument_errors())).otherwise(errors),
         role=F.lit("tool_call"),
         id=F.col("id"),
         name=F.col("name"),

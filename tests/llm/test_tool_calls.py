@@ -2,12 +2,14 @@
 
 import json
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from hindscore.llm.json_schema import parsed, prepared, schema_errors
 from hindscore.llm.tool_calls import CALLS, format_conversations
+from tests.llm import plain_tool_calls
 from tests.llm.corpus import frame, with_clashes
 from tests.support import tuples
 
@@ -70,6 +72,59 @@ def test_arguments_are_checked_against_their_schema_at_any_depth(spark):
     assert tuples(frame(spark, list(enumerate(cases))).select("doc_id", errors)) == list(enumerate(cases.values()))
 
 
+def errors_of(spark, cases):
+    rows = [(at, json.dumps(schema), json.dumps(value)) for at, (schema, value) in enumerate(cases)]
+    errors = schema_errors(parsed(F.col("value")), prepared(F.col("schema")))
+    checked = spark.createDataFrame(rows, "at int, schema string, value string").withColumn("errors", errors)
+    return [found for _, found in tuples(checked, "at", "errors")]
+
+
+def test_a_constraint_that_cannot_be_checked_is_flagged_even_within_an_option_that_is_met(spark):
+    cases = {
+        "multipleOf": {"anyOf": [True, {"multipleOf": 2}]},
+        "patternProperties": {"patternProperties": {}, "title": "t", "x-note": 1, "format": "date"},
+        "pattern": {"pattern": "(unclosed"},
+        "items": {"items": [{}]},
+        "exclusiveMinimum": {"exclusiveMinimum": True},
+    }
+    references = [{"$ref": "#/nowhere"}, {"$ref": "other.json"}, {"anyOf": [{"$ref": "#"}, {"$ref": "#"}]}]
+    found = errors_of(spark, [(schema, "text") for schema in [*cases.values(), *references]])
+    assert found == [[f"unsupported_keyword:{name}"] for name in [*cases, *["$ref"] * 3]]
+
+
+def test_random_schemas_with_choices_and_recursion_agree_with_a_recursive_validator(spark):
+    rng = random.Random(0)
+    cases = [(plain_tool_calls.random_schema(rng), plain_tool_calls.random_value(rng)) for _ in range(3000)]
+    chain = {"anyOf": [{"const": 1}, {"type": "array", "items": {"$ref": "#"}}]}
+    cases += [(chain, json.loads("[" * 40 + end + "]" * 40)) for end in "12"]
+    expected = [plain_tool_calls.violations(schema, value, schema) for schema, value in cases]
+    assert errors_of(spark, cases) == expected
+    assert len({error.partition(":")[0] for errors in expected for error in errors}) == 20
+
+
+def test_random_traces_are_formatted_as_plain_python_formats_them(spark, tools):
+    rng, rows, ids = random.Random(1), [], [*"abcdefgh", None]
+    names, arguments = ["weather", "any", "nope"], [None, "{", '{"city": "Oslo"}', '{"days": 9, "unit": "K"}']
+    for conv_id in range(150):
+        for turn in rng.sample(range(40), rng.randrange(1, 12)):
+            calls = [
+                (rng.choice(ids), rng.choice(names), rng.choice(arguments), rng.sample(ids[:-1], n))
+                for n in rng.choices([0, 0, 1, 2], k=rng.randrange(5))
+            ]
+            rows.append(rng.choice([calling(conv_id, turn, *calls), result(conv_id, turn, rng.choice(ids))]))
+    for conv_id, (events,) in events_by_conversation(spark, tools, rows + rows[::3]).items():
+        messages = sorted(row[1:] for row in rows if row[0] == conv_id)
+        assert events == plain_tool_calls.formatted(messages, {"weather": SCHEMA, "any": {}})
+
+
+def test_a_chain_of_two_thousand_calls_is_ordered_in_seconds(spark, tools):
+    chain = [call(f"c{n}", f"c{n + 1}") for n in range(1999)] + [call("c1999")]
+    start = time.monotonic()
+    (events,) = events_by_conversation(spark, tools, [calling(1, 1, *chain)])[1]
+    assert [event["id"] for event in events[1:]] == [one[0] for one in reversed(chain)]
+    assert time.monotonic() - start < 90
+
+
 def test_only_one_whole_json_value_parses(spark):
     texts = ['{"b": 1.50, "a": ["\\u00e9"]}', '{"a": 1} more', "1, 2", '{"a": 1, "a": 2}', "{", "", None]
     texts += ['{"a": 1}]', "[1]] more", '{"a": 1}, 0]', '"open']
