@@ -5,9 +5,11 @@ After Lafferty, McCallum and Pereira (2001). Label 0 is taken to come before eve
 
 import numpy as np
 
-from hindscore.llm.words import offsets_of, ranges
+from hindscore.llm.words import offsets_of, ranges, run_starts
 
 SEQUENCES_PER_BATCH = 4096
+# Decoding takes a Python step per token of a batch's longest sequence, so longer ones are cut where that is exact.
+PIECE_TOKENS = 256
 
 
 def _by_step(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[slice]]:
@@ -23,8 +25,22 @@ def _by_step(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, list[
     return tokens, list(map(slice, bounds, bounds[1:]))
 
 
+def _cut_at_certain_tokens(emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The lengths of pieces that decode exactly as their sequences do.
+
+    Where label 0 leads every other by more than any transitions in and out could make up, the best path has it.
+    As label 0 comes before every sequence, the next token may then start one.
+    """
+    bounds, is_long = offsets_of(lengths), lengths > PIECE_TOKENS
+    gains = (transitions - transitions[:, :1]).max(axis=0) + (transitions - transitions[0]).max(axis=1).clip(0)
+    tokens = ranges(bounds[:-1][is_long], lengths[is_long])
+    certain = tokens[(emissions[tokens, 1:] + gains[1:] < emissions[tokens, :1]).all(axis=1)]
+    return np.diff(np.union1d(bounds, certain[run_starts(certain // PIECE_TOKENS)] + 1))
+
+
 def viterbi(emissions: np.ndarray, transitions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The best label of each token. ``emissions`` has a row per token, one sequence after the other."""
+    lengths = _cut_at_certain_tokens(emissions, transitions, lengths)
     labels, starts, by_length = np.zeros(len(emissions), np.int64), offsets_of(lengths), np.argsort(lengths)
     for first in range(0, len(lengths), SEQUENCES_PER_BATCH):
         batch = by_length[first : first + SEQUENCES_PER_BATCH]

@@ -1,6 +1,6 @@
 """A small labelled table to train the personal-data tagger on, for users who have none of their own.
 
-Every name, address and number in it is made up from the formats below.
+Every name, address, number and secret in it is made up from the formats below.
 """
 
 import random
@@ -9,7 +9,8 @@ import string
 
 import pyarrow as pa
 
-# In a format, 9 is a digit, H a hexadecimal digit, W a word and C a capitalised word.
+# In a format, 9 is a digit, H and G a small and a capital hexadecimal digit, Z any letter or digit,
+# W a word and C a capitalised word.
 FORMATS = {
     "email": [
         "W@W.com", "W.W@W.org", "W.99@W9.W.net", "C.C@W.W.com", "W_W9@W-W.de", "W [at] W [dot] org", "W(at)W.com",
@@ -24,24 +25,27 @@ FORMATS = {
         "+99 99 9999 9999", "+99999999999", "09 99 99 99 99",
     ],
     "name": ["C C", "C C", "C", "C C-C"],
+    "secret": ["H" * 40, "H" * 40, "G" * 40, "H" * 32, "H" * 64, "Z" * 32, "Z" * 44, "W_" + "Z" * 36],
 }
 
-# What may stand before each kind. A name has no shape of its own, so it always has a cue.
+# What may stand before each kind. Names and secrets have no shape of their own, so they always have a cue.
 LEADS = {
     "email": ["", "", "email:", "write to"],
     "ip": ["", "", "IP", "host"],
     "card": ["", "", "card", "Visa"],
     "phone": ["", "", "", "Tel.", "phone:", "call", "fax", "mobile"],
     "name": ["Mr.", "Mrs.", "Ms", "Dr.", "Prof.", "Dear", "Herr", "Frau", "Mme", "Sr.", "Sra.", "Name:", "Signed,"],
+    "secret": ['token = "', 'TOKEN = "', "token:", 'api_key = "', 'secret = "', "secret:", "password:", "Bearer"],
 }
 
 # Things that look somewhat like personal data and are not.
 HARMLESS = [
     "9", "99", "999", "1999", "in 2099", "year 1999", "1999-2099", "2099-09-19", "19/09/2099", "19:59", "19:59:59",
     "9.9", "Version 9.9", "version 9.9.9", "build 99999", "$99.99", "99%", "9,999,999", "total 99 999", "page 999",
-    "order 99999999", "invoice 999-9999", "ISBN 999-9-99-999999-9", "9999999999999", 'token = "' + "H" * 40 + '"',
+    "order 99999999", "invoice 999-9999", "ISBN 999-9-99-999999-9", "9999999999999", "commit " + "H" * 40,
     "H" * 32, "H" * 7, "W.com", "https://W.org/W/999", "@W", "at W", "at the W", "W dot W", "C C", "C C C", "C. C. C",
     "the C C", "W | W | W", "the name of W", "call W", "9 99 9", "1999, 1999, 2099",
+    "H" * 40, "a token of W", "token W", "the secret W", "password W", 'W = "W"', 'token = "W"',
 ]
 
 FILLERS = "the of and to in is for with on was at by from der und die le les que el".split()
@@ -58,10 +62,12 @@ def _filled(rng: random.Random, form: str) -> str:
     makers = {
         "9": lambda: rng.choice(string.digits),
         "H": lambda: rng.choice("0123456789abcdef"),
+        "G": lambda: rng.choice("0123456789ABCDEF"),
+        "Z": lambda: rng.choice(string.ascii_letters + string.digits),
         "W": lambda: _word(rng),
         "C": lambda: _word(rng).capitalize(),
     }
-    return re.sub("[9HWC]", lambda match: makers[match[0]](), form)
+    return re.sub("[9HGZWC]", lambda match: makers[match[0]](), form)
 
 
 def _with_check_digit(number: str) -> str:
@@ -77,19 +83,20 @@ def _prose(rng: random.Random) -> str:
     return "".join(f"{case(word)}{rng.choice(ENDINGS)} " for case, word in zip(cases, words))
 
 
-def labelled_examples(n_lines: int = 700, seed: int = 0) -> pa.Table:
+def labelled_examples(n_lines: int = 900, seed: int = 0) -> pa.Table:
     """Lines of ``text`` with the ``spans`` of their personal data. The same arguments give the same table."""
     rng, rows = random.Random(seed), []
     for _ in range(n_lines):
         text, spans = _prose(rng), []
         for kind in rng.choices([*FORMATS, *[None] * len(FORMATS)], k=3):
-            if kind:
-                text += f"{rng.choice(LEADS[kind])} ".lstrip()
+            lead = rng.choice(LEADS[kind]) if kind else ""
+            quote = '"' * lead.endswith('"')
+            text += lead if quote else f"{lead} ".lstrip()
             value = _filled(rng, rng.choice(FORMATS[kind] if kind else HARMLESS))
             if kind == "card":
                 value = _with_check_digit(value)
             if kind:
                 spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
-            text += f"{value}{rng.choice(ENDINGS)} {_prose(rng)}"
+            text += f"{value}{quote}{rng.choice(ENDINGS)} {_prose(rng)}"
         rows.append({"text": text.rstrip(), "spans": spans})
     return pa.Table.from_pylist(rows, pa.schema([("text", pa.string()), ("spans", pa.list_(SPAN))]))

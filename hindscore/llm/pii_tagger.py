@@ -20,8 +20,8 @@ from hindscore.llm.words import Words, binary_array, offsets_of, run_starts, tex
 # Words that announce personal data, or that announce a harmless number.
 CUES = tuple(
     "mr mrs ms dr prof dear herr frau mme sr sra name signed "
-    "phone tel call fax mobile at dot card visa ip host "
-    "order invoice isbn version build token year page total".split()
+    "phone tel call fax mobile at dot card visa ip host token api_key secret password bearer "
+    "order invoice isbn version build commit year page total".split()
 )
 NEIGHBOURS = (-2, -1, 0, 1, 2)
 

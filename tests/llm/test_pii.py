@@ -1,15 +1,17 @@
-"""Personal data. Every name, address and number here is made up for the test."""
+"""Personal data. Every name, address, number and secret here is made up for the test."""
 
 import random
+import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from hindscore.llm import crf, pii, queries
+from hindscore.llm import crf, pii, pii_tagger, queries
 from hindscore.llm.pii_examples import labelled_examples
 from tests.llm import brute_force
-from tests.llm.corpus import frame, odd_texts, table_rows, with_clashes
+from tests.llm.corpus import frame, odd_texts, prose, table_rows, with_clashes
 from tests.support import tuples
 
 LENGTHS = np.array([3, 1, 4, 2])
@@ -42,6 +44,24 @@ def test_viterbi_finds_the_best_of_all_paths(seed, monkeypatch):
     assert crf.viterbi(emissions, transitions, LENGTHS).tolist() == best
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_cutting_long_sequences_changes_no_label(seed, monkeypatch):
+    rng = np.random.default_rng(seed)
+    emissions, transitions, lengths = 3 * rng.normal(size=(3000, 4)), rng.normal(size=(4, 4)), np.array([1, 2000, 999])
+    monkeypatch.setattr(crf, "PIECE_TOKENS", 3000)
+    whole = crf.viterbi(emissions, transitions, lengths)
+    monkeypatch.setattr(crf, "PIECE_TOKENS", 2)
+    assert crf.viterbi(emissions, transitions, lengths).tolist() == whole.tolist()
+
+
+def test_a_text_of_one_long_line_is_decoded_in_few_steps(tagger, monkeypatch):
+    longest, by_step = [], crf._by_step
+    monkeypatch.setattr(crf, "_by_step", lambda *given: longest.append(given[1].max()) or by_step(*given))
+    text = f"{prose(random.Random(0), 100_000)} Dear Jo Bloggs, and so on"
+    assert [text[start:end] for *_, start, end in pii_tagger.tag(tagger, pa.array([text]))] == ["Jo Bloggs,"]
+    assert max(longest) <= 2 * crf.PIECE_TOKENS
+
+
 def test_gradients_are_the_slopes_of_the_likelihood():
     rng = np.random.default_rng(0)
     emissions, transitions, labels = rng.normal(size=(10, 3)), rng.normal(size=(3, 3)), rng.integers(3, size=10)
@@ -82,6 +102,27 @@ def test_the_tagger_finds_held_out_spans_that_patterns_miss(spark, tagger):
     assert len(found & truth) >= 0.93 * max(len(truth), len(found))
 
 
+def test_sentences_written_by_hand_lose_their_personal_data_and_nothing_else(spark, tagger):
+    digits = "0f1e2d3c4b5a69788796a5b4c3d2e1f001234567"
+    cases = {
+        f'Set token = "{digits}" before the first run.': 'Set token = "[SECRET]" before the first run.',
+        f"Send Authorization: Bearer {digits[:36]} with it": "Send Authorization: Bearer [SECRET] with it",
+        "Please ask Dr. Ada Quill about the results.": "Please ask Dr. [NAME] about the results.",
+        "Our desk (phone: 555-010-0142) opens early.": "Our desk (phone: [PHONE]) opens early.",
+        "It came from 2001:db8::7f3a:12 last night.": "It came from [IP] last night.",
+    }
+    harmless = [f"This was fixed in commit {digits} last week.", "Keep it secret as a token of trust, by 2031-04-09."]
+    cases |= dict(zip(harmless, harmless))
+    redacted = pii.redact(frame(spark, list(enumerate(cases))), tagger)
+    assert tuples(redacted, "doc_id", "text") == list(enumerate(cases.values()))
+
+
+def test_no_secret_of_the_sample_corpus_survives_redaction(spark, tagger, sample):
+    documents, secret = spark.read.parquet(f"{sample}/documents.parquet"), re.compile("(?i)[0-9a-f]{40}")
+    assert any(secret.search(text) for (text,) in tuples(documents, "text"))
+    assert not any(secret.search(text) for (text,) in tuples(pii.redact(documents, tagger), "text"))
+
+
 def test_numbers_that_fail_their_check_are_left_alone(spark, tagger):
     texts = ["card 4111111111111112 and host 300.10.1.25", "10.1.2.35 4111111111111111"]
     assert spans_of(spark, tagger, texts) == [[], [("ip", 0, 9), ("card", 10, 26)]]
