@@ -18,7 +18,9 @@ from hindscore.session import build_session, materialized
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
-    """Bring ``n_chars`` up to date after texts have changed."""
+    """Bring ``n_chars``, if the table has it, up to date after texts have changed."""
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
@@ -47,7 +49,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind. Every row stays, with its nulls and empty texts."""
+    """Replace personal data and secrets by the name of their kind. Every row stays, with nulls and empty texts."""
     return _remeasured(pii.redact(docs, pii.default_tagger()))
 
 
