@@ -82,19 +82,22 @@ def _firsts_and_repeats(rule: _Rule, keys: np.ndarray, ids: np.ndarray, places:
 
 
 def _questions(rule: _Rule, shard: int, buckets: np.ndarray, keys: np.ndarray, ids: np.ndarray, offsets: np.ndarray):
-    """One row per bucket with a shard's distinct hashes. The repeats within the shard ride on the first."""
+    """One row per bucket with a shard's distinct hashes, and one with the repeats within the shard.
+
+    Those need no comparing, so they travel under a negative bucket that only this shard uses.
+    """
     firsts, repeats = _firsts_and_repeats(rule, keys, ids, offsets)
     firsts = np.sort(buckets[firsts].astype(np.int64) << 32 | firsts) & 0xFFFFFFFF
-    bounds = np.append(np.flatnonzero(run_starts(buckets[firsts])), len(firsts))
-    settled = np.sort(offsets[repeats]).astype(np.uint32)
+    starts = np.flatnonzero(run_starts(buckets[firsts]))
+    bounds, settled = np.append(starts, [len(firsts)] * 2), np.sort(offsets[repeats]).astype(np.uint32)
     return pa.table(
         {
-            "bucket": buckets[firsts[bounds[:-1]]].astype(np.int64),
-            "shard": np.full(len(bounds) - 1, shard),
+            "bucket": np.append(buckets[firsts[starts]].astype(np.int64), ~shard),
+            "shard": np.full(len(starts) + 1, shard),
             "keys": _pieces(keys[firsts].astype(rule.key_type), bounds),
             "ids": _pieces(ids[firsts], bounds),
             "offsets": _pieces(offsets[firsts].astype(np.uint32), bounds),
-            "settled": _pieces(settled, (bounds > 0) * len(settled)),
+            "settled": _pieces(settled, np.append(np.zeros_like(bounds[1:]), len(settled))),
         }
     )
 

@@ -1,11 +1,14 @@
 """Near-duplicate classes and repeated passages, against brute force."""
 
 import random
-from itertools import combinations
+import statistics
+from itertools import combinations, groupby, pairwise
+from os.path import commonprefix
 
 import pytest
+from pyspark.sql import functions as F
 
-from hindscore.llm import bitmap_filter, queries, repeats
+from hindscore.llm import bitmap_filter, lsh_forest, queries, repeats
 from hindscore.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from hindscore.llm.repeats import remove_repeats
 from tests.llm import brute_force
@@ -79,6 +82,34 @@ def test_empty_tables_have_no_duplicates(spark):
     assert drop_near_duplicates(frame(spark, [])).count() == remove_repeats(frame(spark, [])).count() == 0
 
 
+def test_forest_neighbours_share_the_longest_prefix_down_to_their_regions_depth(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    rng = random.Random(0)
+    regions = [region for region, size in enumerate([1, 2, 4, 5, 9, 20, 45, 300]) for _ in range(size)]
+    keys = sorted((region, bytes(rng.choices([0, 7], k=4)), doc_id) for doc_id, region in enumerate(regions))
+    expected, depths = [], set()
+    for region, members in ((region, list(members)) for region, members in groupby(keys, lambda key: key[0])):
+        leaves = [len({tail[:n] for _, tail, _ in members}) for n in range(4)]
+        needed = next((n for n, count in enumerate(leaves) if len(members) <= lsh_forest.LEAF_SIZE * count), 4)
+        depths.add(needed)
+        for at, ((_, _, before), (_, tail, doc_id)) in enumerate(pairwise(members), 1):
+            longest = max(len(commonprefix([tail, other])) for _, other, _ in members[:at])
+            expected += [(doc_id, region, before, lsh_forest.MIN_DEPTH + longest)] * (longest >= needed)
+    rows = [(doc_id, [(region, int.from_bytes(tail))]) for region, tail, doc_id in keys]
+    found = lsh_forest.neighbours(spark.createDataFrame(rows, f"id long, keys {lsh_forest.KEYS}"))
+    assert tuples(found.dropna()) == sorted(expected) and depths == set(range(5))
+
+
+def test_texts_that_repeat_themselves_make_no_hot_bucket(spark, monkeypatch):
+    rng, exchanges, answers = random.Random(0), [], repeats._answers
+    monkeypatch.setattr(repeats, "_answers", lambda asked, rule: exchanges.append(asked) or answers(asked, rule))
+    remove_repeats(frame(spark, [(n, f"{prose(rng, 30)} " * 8) for n in range(2500)]), shard_bytes=100_000)
+    size = F.sum(F.length("keys") + F.length("ids") + F.length("offsets") + F.length("settled"))
+    for questions in exchanges:
+        sizes = dict(questions.groupBy("bucket").agg(size).collect())
+        assert max(sizes.values()) <= 2 * statistics.median(sizes[bucket] for bucket in sizes if bucket >= 0)
+
+
 @pytest.mark.parametrize("period", repeats.COVERS)
 def test_every_shift_is_a_difference_of_the_cover(period):
     cover = repeats.COVERS[period]
