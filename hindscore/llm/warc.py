@@ -204,7 +204,8 @@ def write_archives(
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest integer
     id is a response and the others are revisits of it. Only digests are grouped to find them.
 
-    Null HTML is an empty payload, and HTML of any length is written whole. A null URL is written as
+    Null HTML is an empty payload, and HTML of any length is written whole, though ``read_archives``
+    refuses a record of more than ``MAX_RECORD_BYTES``. A null URL is written as
     ``about:blank``. Pages with a null id are always responses, and repeated rows are each written.
     Other columns are ignored, and no rows give no records.
     """
