@@ -55,7 +55,7 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
 def stored_among(scope: Scope) -> Column:
     """A filter on the stored bucket, by which a scan skips the files and row groups that a scope cannot need."""
     wanted = reduce(or_, scope.values())
-    listed = ", ".join(str(bucket) for bucket in range(N_BUCKETS) if wanted >> bucket & 1)
+    listed = ", ".join(str(bucket) for bucket in range(N_BUCKETS) if wanted >> bucket & 1) or "NULL"
     return F.expr("true" if wanted == ALL_BUCKETS else f"{BUCKET_COLUMN} IS NULL OR {BUCKET_COLUMN} IN ({listed})")
 
 

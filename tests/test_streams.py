@@ -152,7 +152,7 @@ def test_latest_forecast(tables, warehouse, shuffled, run_with_stops):
 
 
 def test_a_newer_snapshot_replaces_all_hours_and_an_older_one_none(warehouse, arrive):
-    for taken, hours in (("2024-01-02", (1, 2)), ("2024-01-03", (2,)), ("2024-01-01", (1, 3))):
+    for taken, hours in (("2024-01-02", (1, 2)), ("2024-01-03", (2,)), ("2024-01-04", ()), ("2024-01-01", (1, 3))):
         rows = [make.forecast("A", taken, f"2024-01-05 0{hour}:00", hour) for hour in hours]
         stream = arrive("forecast_hourly", arrow_table("forecast_hourly", rows))
         history.stream_latest_forecast(stream, warehouse).awaitTermination()
