@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hindscore.sources.folder import Folder
 
+# Only a list of up to so many values, such as buckets, lets a scan skip the pages between them.
+MAX_PUSHED_VALUES = 256
+
 # Settings that the jobs are tuned for. Each applies only where the user has not set it.
 DEFAULTS = {
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_VALUES),
     # Unlike INT96, microsecond timestamps carry statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Only a list of up to so many values, such as buckets, lets a scan skip the pages between them.
-    "spark.sql.parquet.pushdown.inFilterThreshold": "256",
     # Split the partitions of a hot join key even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Merge a busy station's sessions before the shuffle.

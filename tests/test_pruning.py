@@ -82,6 +82,15 @@ def test_a_batch_reads_its_share_of_the_history_and_the_vendor_files_by_buckets_
         assert {counts[f"Z{n}"] for n in range(1, n_touched + 1)} == {N_SNAPSHOTS + 1}
 
 
+def test_a_batch_of_hundreds_of_buckets_still_skips_pages(spark, warehouse, zones, snapshots, small_pages):
+    warehouse.history.append(snapshots)
+    for n_touched, share in [(350, 0.5), (1000, 0.9)]:
+        forecasts = forecasts_for(warehouse, zones, n_touched)
+        assert rows_scanned(forecasts, "forecast_hourly") <= share * N_ZONES * N_SNAPSHOTS
+        counts = dict(forecasts.groupBy("zone").count().collect())
+        assert {counts[f"Z{n}"] for n in range(1, n_touched + 1)} == {N_SNAPSHOTS}
+
+
 def test_batches_of_any_size_end_with_the_stores_of_the_daily_job(spark, zones, snapshots, small_pages, tmp_path):
     streamed, daily = (Warehouse(spark, str(tmp_path / name)) for name in ("streamed", "daily"))
     for warehouse in (streamed, daily):
