@@ -7,20 +7,20 @@ under a third of all positions. Only anchors that occur twice are extended to th
 around them, and only those windows are compared to find which copy comes first.
 
 Texts are shuffled once, into shards. A shard settles its own repeats first and sends each distinct
-hash once, so a passage that is everywhere costs one entry per shard. No pair of copies is formed.
+hash once, and ``repeated_hashes`` merges those in groups of a bounded size, even for a passage that is
+everywhere. No pair of copies is formed.
 """
 
 import math
-from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hindscore.llm.repeated_hashes import LAST_ID, MAX_FAN_OUT, ROWS, Hashes, Levels, Rule, repeated_offsets
 from hindscore.llm.shards import SHARD_BYTES, as_text, named
-from hindscore.llm.words import Words, binary_array, covered, run_starts, scrambled, text_bytes, window_hashes
+from hindscore.llm.words import Words, covered, scrambled, window_hashes
 
 WIDTH = 20
 # Perfect difference covers, by period.
@@ -35,25 +35,10 @@ COVERS = {
 }
 # Shorter anchors would often repeat by chance.
 MIN_ANCHOR_WORDS = 8
-SHARDS_PER_BUCKET = 4
-# A bucket sheds its repeats whenever this many new entries have come in.
-MERGE_ENTRIES = 1 << 20
 
-_QUESTIONS = "bucket long, shard long, keys binary, ids binary, offsets binary, settled binary"
-_ANSWERS = "shard long, offsets binary"
 _RESULT = "id long, n_words long, n_removed long, text string"
-_LAST = np.iinfo(np.int64).max
-
-
-class _Rule(NamedTuple):
-    """How hashes are compared within a bucket, and whether the first of equal ones is a repeat too."""
-
-    key_type: type
-    spare_first: bool
-
-
 # Anchors that collide only cause needless extension, so their keys can be short.
-_ANCHORS, _WINDOWS = _Rule(np.uint32, spare_first=False), _Rule(np.uint64, spare_first=True)
+_ANCHORS, _WINDOWS = Rule(np.uint32, spare_first=False), Rule(np.uint64, spare_first=True)
 
 
 def period_for(width: int) -> int:
@@ -61,81 +46,6 @@ def period_for(width: int) -> int:
     return max(period for period in COVERS if period == 1 or width - period + 1 >= MIN_ANCHOR_WORDS)
 
 
-def _values(pieces: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    pieces = pieces.combine_chunks() if isinstance(pieces, pa.ChunkedArray) else pieces
-    return np.frombuffer(text_bytes(pieces)[0], dtype)
-
-
-def _pieces(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return binary_array(values, bounds * values.itemsize).cast(pa.binary())
-
-
-def _firsts_and_repeats(rule: _Rule, keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple:
-    """The entries that come first for their key, by id and then by place, and those that are repeats."""
-    order = np.argsort(keys)
-    starts = np.flatnonzero(run_starts(keys[order]))
-    sizes = np.diff(starts, append=len(order))
-    is_first = np.ones(len(order), bool)
-    for column in (ids[order], places[order]):
-        is_first &= column == np.repeat(np.minimum.reduceat(np.where(is_first, column, _LAST), starts), sizes)
-    return order[is_first], order[~is_first if rule.spare_first else np.repeat(sizes > 1, sizes)]
-
-
-def _questions(rule: _Rule, shard: int, buckets: np.ndarray, keys: np.ndarray, ids: np.ndarray, offsets: np.ndarray):
-    """One row per bucket with a shard's distinct hashes, and one with the repeats within the shard.
-
-    Those need no comparing, so they travel under a negative bucket that only this shard uses.
-    """
-    firsts, repeats = _firsts_and_repeats(rule, keys, ids, offsets)
-    firsts = np.sort(buckets[firsts].astype(np.int64) << 32 | firsts) & 0xFFFFFFFF
-    starts = np.flatnonzero(run_starts(buckets[firsts]))
-    bounds, settled = np.append(starts, [len(firsts)] * 2), np.sort(offsets[repeats]).astype(np.uint32)
-    return pa.table(
-        {
-            "bucket": np.append(buckets[firsts[starts]].astype(np.int64), ~shard),
-            "shard": np.full(len(starts) + 1, shard),
-            "keys": _pieces(keys[firsts].astype(rule.key_type), bounds),
-            "ids": _pieces(ids[firsts], bounds),
-            "offsets": _pieces(offsets[firsts].astype(np.uint32), bounds),
-            "settled": _pieces(settled, np.append(np.zeros_like(bounds[1:]), len(settled))),
-        }
-    )
-
-
-def _answers(questions: DataFrame, rule: _Rule) -> DataFrame:
-    """The offsets in each shard that are repeats. A bucket streams, holding one entry per distinct hash."""
-
-    def places_of(batch: pa.RecordBatch, column: str) -> np.ndarray:
-        data, bounds = text_bytes(batch[column])
-        return np.repeat(batch["shard"].to_numpy() << 32, np.diff(bounds) // 4) | np.frombuffer(data, np.uint32)
-
-    def by_shard(places: np.ndarray) -> pa.RecordBatch:
-        places = np.sort(places)
-        starts = np.flatnonzero(run_starts(places >> 32))
-        offsets = _pieces(places.astype(np.uint32), np.append(starts, len(places)))
-        return pa.record_batch({"shard": places[starts] >> 32, "offsets": offsets})
-
-    def merge(held: list) -> pa.RecordBatch:
-        keys, ids, places = map(np.concatenate, zip(*held))
-        firsts, repeats = _firsts_and_repeats(rule, keys, ids, places)
-        held[:] = [(keys[firsts], ids[firsts], places[firsts])]
-        return by_shard(places[repeats])
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_new = [], 0
-        for batch in batches:
-            if n_new >= MERGE_ENTRIES:
-                yield merge(held)
-                n_new = 0
-            places = places_of(batch, "offsets")
-            held.append((_values(batch["keys"], rule.key_type), _values(batch["ids"], np.int64), places))
-            n_new += len(places)
-            yield by_shard(places_of(batch, "settled"))
-        yield merge(held)
-
-    return questions.groupBy("bucket").applyInArrow(answer, _ANSWERS)
-
-
 def _read_shard(rows: pa.Table) -> tuple[pa.Table, Words]:
     """A shard in corpus order, which every pass over it must see alike."""
     rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
@@ -148,6 +58,7 @@ def remove_repeats(
     shard_bytes: int = SHARD_BYTES,
     id_col: str = "doc_id",
     text_col: str = "text",
+    max_fan_out: int = MAX_FAN_OUT,
 ) -> DataFrame:
     """Give each row its integer id, ``n_words``, ``n_removed``, and its text without the removed words.
 
@@ -166,33 +77,34 @@ def remove_repeats(
     texts = documents.select(named(id_col).cast("long").alias("id"), as_text(text_col).alias("text"))
     total_bytes = texts.agg(F.sum(F.zeroifnull(F.octet_length("text")) + 16)).first()[0] or 1
     n_shards = math.ceil(total_bytes / shard_bytes)
-    n_buckets, period = math.ceil(n_shards / SHARDS_PER_BUCKET), period_for(width)
+    levels, period = Levels.of(documents.sparkSession, n_shards, max_fan_out), period_for(width)
     anchor_width, in_cover = width - period + 1, np.isin(np.arange(period), COVERS[period])
 
     def hash_anchors(key: tuple, rows: pa.Table) -> pa.Table:
         _, words = _read_shard(rows)
         at = np.flatnonzero(in_cover[words.position % period] & (words.remaining >= anchor_width))
-        hashes = window_hashes(words.hashes, anchor_width)[at]
-        return _questions(_ANCHORS, key[0].as_py(), (hashes >> 32) % n_buckets, hashes, np.zeros_like(at), at)
+        hashes, shard = window_hashes(words.hashes, anchor_width)[at], np.full_like(at, key[0].as_py())
+        return levels.offered(_ANCHORS, Hashes((hashes >> 32) % levels.n_buckets, hashes, np.zeros_like(at), shard, at))
 
     def extend(key: tuple, rows: pa.Table, shared: pa.Table) -> pa.Table:
         rows, words = _read_shard(rows)
-        anchors = _values(shared["offsets"], np.uint32).astype(np.int64)
+        anchors = repeated_offsets(shared)
         reached = covered(anchors - np.minimum(words.position[anchors], period - 1), anchors + 1, len(words))
         at = np.flatnonzero(reached & (words.remaining >= width))
         keys, others = (window_hashes(lane, width)[at] for lane in (words.hashes, scrambled(words.hashes)))
-        ids = rows["id"].fill_null(_LAST).to_numpy()[words.text_of[at]]
-        return _questions(_WINDOWS, key[0].as_py(), others % n_buckets, keys, ids, at)
+        ids, shard = rows["id"].fill_null(LAST_ID).to_numpy()[words.text_of[at]], np.full_like(at, key[0].as_py())
+        return levels.offered(_WINDOWS, Hashes(others % levels.n_buckets, keys, ids, shard, at))
 
     def cut(rows: pa.Table, later: pa.Table) -> pa.Table:
         rows, words = _read_shard(rows)
-        starts = _values(later["offsets"], np.uint32).astype(np.int64)
+        starts = repeated_offsets(later)
         removed = covered(starts, starts + width, len(words))
         counts = {"n_words": words.counts, "n_removed": words.total(removed)}
         return pa.table({"id": rows["id"], **counts, "text": words.without(removed)})
 
-    shards = texts.withColumn("shard", F.pmod(F.xxhash64("id", "text"), F.lit(n_shards))).groupBy("shard")
-    shared = _answers(shards.applyInArrow(hash_anchors, _QUESTIONS), _ANCHORS)
-    later = _answers(shards.cogroup(shared.groupBy("shard")).applyInArrow(extend, _QUESTIONS), _WINDOWS)
-    result = shards.cogroup(later.groupBy("shard")).applyInArrow(cut, _RESULT)
+    shard_of = F.pmod(F.xxhash64("id", "text"), F.lit(n_shards)).cast("int")
+    shards = levels.grouped(texts.withColumn("shard", shard_of), "shard")
+    shared = levels.repeats(shards.applyInArrow(hash_anchors, ROWS), _ANCHORS)
+    later = levels.repeats(shards.cogroup(shared).applyInArrow(extend, ROWS), _WINDOWS)
+    result = shards.cogroup(later).applyInArrow(cut, _RESULT)
     return result.toDF(id_col, "n_words", "n_removed", text_col)

@@ -8,7 +8,7 @@ from os.path import commonprefix
 import pytest
 from pyspark.sql import functions as F
 
-from hindscore.llm import bitmap_filter, lsh_forest, queries, repeats
+from hindscore.llm import bitmap_filter, lsh_forest, queries, repeated_hashes, repeats
 from hindscore.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from hindscore.llm.repeats import remove_repeats
 from tests.llm import brute_force
@@ -101,13 +101,15 @@ def test_forest_neighbours_share_the_longest_prefix_down_to_their_regions_depth(
 
 
 def test_texts_that_repeat_themselves_make_no_hot_bucket(spark, monkeypatch):
-    rng, exchanges, answers = random.Random(0), [], repeats._answers
-    monkeypatch.setattr(repeats, "_answers", lambda asked, rule: exchanges.append(asked) or answers(asked, rule))
+    rng, dealt, frame_type = random.Random(0), [], type(spark.range(0))
+    deal = frame_type.repartitionById
+    monkeypatch.setattr(frame_type, "repartitionById", lambda rows, *how: dealt.append(rows) or deal(rows, *how))
     remove_repeats(frame(spark, [(n, f"{prose(rng, 30)} " * 8) for n in range(2500)]), shard_bytes=100_000)
-    size = F.sum(F.length("keys") + F.length("ids") + F.length("offsets") + F.length("settled"))
-    for questions in exchanges:
-        sizes = dict(questions.groupBy("bucket").agg(size).collect())
-        assert max(sizes.values()) <= 2 * statistics.median(sizes[bucket] for bucket in sizes if bucket >= 0)
+    size = F.sum(sum(map(F.length, repeated_hashes.Hashes._fields)))
+    anchors, windows = (rows for rows in dealt if "keys" in rows.columns)
+    for offers in (anchors, windows):
+        cells = offers.groupBy("cell").agg(size.alias("size"), F.max("level").alias("level")).collect()
+        assert max(cell.size for cell in cells) <= 2 * statistics.median(cell.size for cell in cells if cell.level)
 
 
 @pytest.mark.parametrize("period", repeats.COVERS)
@@ -120,9 +122,12 @@ def normalized(result):
     return [(*counts, " ".join(brute_force.words(text))) for *counts, text in tuples(result)]
 
 
-@pytest.mark.parametrize("width, shard_bytes", [(20, 8_000), (20, 10**8), (3, 50_000), (50, 50_000)])
-def test_repeats_are_found_at_every_shift(spark, settings, monkeypatch, width, shard_bytes):
-    monkeypatch.setattr(repeats, "MERGE_ENTRIES", 500)
+@pytest.mark.parametrize(
+    "width, shard_bytes, fan_out",
+    [(20, 8_000, 4096), (20, 10**8, 4096), (3, 50_000, 4096), (50, 50_000, 4096), (20, 8_000, 3)],
+)
+def test_repeats_are_found_at_every_shift(spark, settings, monkeypatch, width, shard_bytes, fan_out):
+    monkeypatch.setattr(repeated_hashes, "MERGE_ENTRIES", 500)
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     rng, texts = random.Random(0), odd_texts()
     for shift in range(32):
@@ -134,7 +139,7 @@ def test_repeats_are_found_at_every_shift(spark, settings, monkeypatch, width, s
     texts += [prose(rng, 3000, 2), everywhere + everywhere]
     rng.shuffle(texts)
     rows = list(enumerate(texts, -5))
-    found = remove_repeats(with_clashes(frame(spark, rows)), width, shard_bytes)
+    found = remove_repeats(with_clashes(frame(spark, rows)), width, shard_bytes, max_fan_out=fan_out)
     assert normalized(found) == brute_force.without_repeats(rows, width)
 
 
@@ -152,3 +157,4 @@ def test_the_sample_corpus_loses_exactly_its_repeats_and_is_shuffled_once(spark,
     assert sorted(map(tuple, found.collect())) == expected
     final_plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
     assert final_plan.count("FileScan") == 1
+    assert (final_plan.count("- Exchange "), final_plan.count("- ReusedExchange ")) == (5, 2)
