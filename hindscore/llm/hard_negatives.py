@@ -6,9 +6,10 @@ by the anchor and sorts by the whole key, so an anchor's pairs stream past best
 window of scores, and a negative is emitted for each open window. No anchor's pairs are ever held.
 
 Anchors meet all rows in *tiles* of a bounded block of each, so nothing is broadcast or collected, and a
-hot label or a crowd of copies is spread like any other rows. Every pair is scored, but a tile sends on
-only those that it cannot rule out. To know which, a first pass finds the positives. The second keeps
-the tile's first few negatives in each positive's window, as later ones cannot be among the first of all.
+hot label is spread like any other rows. The search is exact, but a tile sends on only the pairs that it
+cannot rule out. To know which, a first pass finds the positives. The second keeps the tile's first few
+negatives in each positive's window, as later ones cannot be among the first of all. For the same reason a
+tile scores only the first few of equal rows, so a crowd of copies costs it little.
 """
 
 import math
@@ -40,7 +41,6 @@ KEYS_PER_PARTITION = 1_000_000
 RESULT = "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long"
 _PAIRS = "anchor long, score long, id long"
 _KEY, _BIAS = ">QQQ", 1 << 63
-_LOWEST = np.iinfo(np.int64).min
 
 
 @dataclass(frozen=True)
@@ -121,24 +121,43 @@ class _Block(NamedTuple):
         return _Block(*(column[rows] for column in self))
 
 
+def _first_copies(ids: np.ndarray, labels: np.ndarray, matrix: np.ndarray, limit: int) -> np.ndarray:
+    """The indexes of the ``limit`` smallest ids of each label and vector."""
+    rows = np.column_stack([labels, matrix])
+    kinds = np.unique_inverse(rows.view(f"V{rows[0].nbytes}").ravel()).inverse_indices
+    order = np.lexsort((ids, kinds))
+    return order[_firsts(kinds[order], np.ones(len(order), bool), limit)]
+
+
 def _blocks(sides: tuple[pa.Table, pa.Table], n_dimensions: int, mining: Mining) -> Iterator[_Block]:
-    """A tile's anchors and rows. Vectors are doubles, which multiply fastest, wherever that is exact."""
+    """A tile's anchors, and its rows less the copies that can be nobody's positive or negative.
+
+    Vectors have the type that multiplies fastest among those in which every score of the tile is exact.
+    """
     matrices = [as_matrix(side["x"], n_dimensions) for side in sides]
     bound = math.prod(np.linalg.norm(matrix, axis=1).max() for matrix in matrices)
     if bound >= 2.0**62:
         raise OverflowError("inner products may not fit 64 bits; choose a smaller scale")
-    known = pc.unique(sides[0]["label"])
-    for side, matrix in zip(sides, matrices):
-        labels = pc.index_in(side["label"], known).fill_null(-1).to_numpy()
-        tops = as_matrix(side["tops"], mining.n_positives, np.iinfo(np.int64).max)
-        vectors = matrix.astype(np.float64) if bound < 2.0**52 else matrix
-        yield _Block(side["id"].to_numpy(), labels, vectors, np.minimum.accumulate(tops, axis=1)).part(labels.argsort())
+    exact_type = np.float32 if bound < 2.0**23 else np.float64 if bound < 2.0**52 else np.int64
+    # One of the copies may be the anchor itself.
+    known, n_copies = pc.unique(sides[0]["label"]), max(mining.n_positives + 1, mining.n_negatives)
+    for side, matrix, are_anchors in zip(sides, matrices, (True, False)):
+        ids, labels = side["id"].to_numpy(), pc.index_in(side["label"], known).fill_null(-1).to_numpy()
+        tops = np.minimum.accumulate(as_matrix(side["tops"], mining.n_positives, np.iinfo(np.int64).max), axis=1)
+        needed = np.arange(len(ids)) if are_anchors else _first_copies(ids, labels, matrix, n_copies)
+        yield _Block(ids, labels, matrix.astype(exact_type), tops).part(needed[labels[needed].argsort()])
+
+
+def _nth_best(scores: np.ndarray, counted: np.ndarray, n: int) -> np.ndarray:
+    """Each anchor's n-th best ``counted`` score, or if it has fewer, a value that no score is below."""
+    floor = scores.min(initial=0)
+    return floor if scores.shape[1] < n else np.partition(np.where(counted, scores, floor), -n, axis=1)[:, [-n]]
 
 
 def _in_order(anchors: _Block, rows: _Block, scores: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The wanted pairs in the order of their keys: the anchor's index, and columns of anchor, score and id."""
-    anchor, row = np.nonzero(wanted)
-    pairs = np.stack([anchors.ids[anchor], scores[wanted], rows.ids[row]])
+    anchor, row = np.unravel_index(np.flatnonzero(wanted), wanted.shape)
+    pairs = np.stack([anchors.ids[anchor], scores[anchor, row].astype(np.int64), rows.ids[row]])
     return anchor, pairs[:, np.lexsort((pairs[2], -pairs[1], anchor))]
 
 
@@ -150,20 +169,19 @@ def _firsts(anchor: np.ndarray, marked: np.ndarray, limit: int) -> np.ndarray:
 
 def _first_positives(anchors: _Block, rows: _Block, mining: Mining) -> np.ndarray:
     rows = rows.part(slice(*np.searchsorted(rows.labels, [anchors.labels[0], anchors.labels[-1] + 1])))
-    scores = (anchors.vectors @ rows.vectors.T).astype(np.int64)
-    wanted = (anchors.labels[:, None] == rows.labels) & (anchors.ids[:, None] != rows.ids)
-    if len(rows.ids) > mining.n_positives:
-        last = -mining.n_positives
-        wanted &= scores >= np.partition(np.where(wanted, scores, _LOWEST), last, axis=1)[:, [last]]
-    anchor, pairs = _in_order(anchors, rows, scores, wanted)
+    scores = anchors.vectors @ rows.vectors.T
+    alike = (anchors.labels[:, None] == rows.labels) & (anchors.ids[:, None] != rows.ids)
+    anchor, pairs = _in_order(anchors, rows, scores, alike & (scores >= _nth_best(scores, alike, mining.n_positives)))
     return pairs[:, _firsts(anchor, np.ones(len(anchor), bool), mining.n_positives)]
 
 
 def _first_negatives(anchors: _Block, rows: _Block, mining: Mining) -> np.ndarray:
-    scores = (anchors.vectors @ rows.vectors.T).astype(np.int64)
+    """Enough negatives under the top of every window rule out all that score less, which are never sorted."""
+    scores, differs = anchors.vectors @ rows.vectors.T, anchors.labels[:, None] != rows.labels
     lowest, highest = mining.window(anchors.tops)
-    in_reach = (scores >= lowest.min(axis=1, keepdims=True)) & (scores <= highest.max(axis=1, keepdims=True))
-    anchor, pairs = _in_order(anchors, rows, scores, in_reach & (anchors.labels[:, None] != rows.labels))
+    tops, bottom = highest.astype(scores.dtype), lowest[:, -1:].astype(scores.dtype)
+    floor = np.maximum(bottom, _nth_best(scores, differs & (scores <= tops[:, -1:]), mining.n_negatives))
+    anchor, pairs = _in_order(anchors, rows, scores, differs & (scores >= floor) & (scores <= tops[:, :1]))
     kept = np.zeros(len(anchor), bool)
     for low, high in zip(lowest.T, highest.T):
         kept |= _firsts(anchor, (low[anchor] <= pairs[1]) & (pairs[1] <= high[anchor]), mining.n_negatives)

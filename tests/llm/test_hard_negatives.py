@@ -10,6 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from hindscore.llm import hard_negatives
 from hindscore.llm.hard_negatives import Mining, emit_negatives, mine_hard_negatives, pack, unpack
 from tests.llm.corpus import frame, table_rows, with_clashes
 from tests.support import tuples
@@ -85,6 +86,33 @@ def test_any_tiling_equals_brute_force_with_ties_a_hot_label_and_a_crowd_of_copi
     assert len(expected) > 200 and mined(spark, rows, 3, mining, block_bytes=block_bytes) == expected
 
 
+def narrow_cone(n_rows: int) -> list[tuple]:
+    """Rows that all score within a few percent of each other, of which a third are copies."""
+    rng = random.Random(0)
+    return [(n, n % 4, [1 + rng.random() / 8 if n % 3 else 1.125 for _ in range(8)]) for n in range(n_rows)]
+
+
+def test_a_narrow_cone_with_copies_equals_brute_force(spark):
+    assert mined(spark, narrow_cone(900), 25) == brute_force(narrow_cone(900), 25) != []
+
+
+def test_a_tile_sorts_few_pairs_however_many_lie_in_a_window(monkeypatch):
+    n_sorted, in_order = [], hard_negatives._in_order
+    monkeypatch.setattr(hard_negatives, "_in_order", lambda *given: n_sorted.append(given[3].sum()) or in_order(*given))
+    ids, labels, vectors = zip(*narrow_cone(3000))
+    integers = [[int(256 * entry) for entry in vector] for vector in vectors]
+    rows = pa.table({"id": ids, "label": labels, "x": integers, "tops": [[288 * sum(x)] for x in integers]})
+    for choose in (hard_negatives._first_positives, hard_negatives._first_negatives):
+        assert choose(*hard_negatives._blocks((rows[:10], rows), 8, Mining()), Mining()).shape == (3, 50)
+    assert max(n_sorted) <= 200
+
+
+@pytest.mark.parametrize("size", [2040, 2050, 4100])
+def test_scores_on_both_sides_of_the_precision_of_floats_are_exact(spark, size):
+    rows = [(at, at % 2, [(size + a) / 256, (size - b) / 256]) for at, (a, b) in enumerate(product(range(4), repeat=2))]
+    assert mined(spark, rows, 5) == brute_force(rows, 5)
+
+
 def test_scores_beyond_the_precision_of_doubles_are_exact_and_overflow_is_refused(spark):
     steps = enumerate(product(range(4), repeat=2))
     rows = [(at, at % 2, [(2**29 + a) / 256, (2**29 - b) / 256]) for at, (a, b) in steps]
