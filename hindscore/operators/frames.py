@@ -2,14 +2,17 @@
 
 from collections.abc import Iterable, Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hindscore.functions.times import date_range
+from hindscore.session import MAX_PUSHED_VALUES
 
-MAX_LISTED_VALUES = 256
+# A scan compares every listed value with each row group, so a much longer list would cost what it saves.
+MAX_LISTED_VALUES = 4096
 
 
 def _quoted(names: Iterable[str]) -> list[str]:
@@ -39,9 +42,25 @@ def few_values(rows: DataFrame, column: str, limit: int = MAX_LISTED_VALUES) ->
     return values if len(values) <= limit else None
 
 
+def _literal(value: int | str) -> str:
+    """A value as SQL. Text is given by its bytes, which no quote and no setting of the parser can change."""
+    return f"string(X'{value.encode().hex()}')" if isinstance(value, str) else f"{value:d}"
+
+
+def listed(column: str, values: Iterable[int | str | None]) -> Column:
+    """Whether a column has one of some integers or texts, as a filter that skips the pages between them.
+
+    Of a long list, Parquet compares only the least and greatest value with a page. So the values are given as
+    several lists that are each short enough to be compared value by value. Null matches nothing.
+    """
+    literals = map(_literal, sorted(value for value in values if value is not None))
+    lists = (f"`{column}` IN ({', '.join(some)})" for some in batched(literals, MAX_PUSHED_VALUES))
+    return F.expr(" OR ".join(lists) or "false")
+
+
 def narrowed(rows: DataFrame, column: str, values: list | None) -> DataFrame:
     """Let a scan skip what a later join on ``few_values`` would drop anyway. Without a list, all rows stay."""
-    return rows if values is None else rows.where(F.col(column).isin(values))
+    return rows if values is None else rows.where(listed(column, values))
 
 
 def select_once(rows: DataFrame, *keep: str, **computed: Column) -> DataFrame:

@@ -112,7 +112,8 @@ def touched_forecasts(warehouse: Warehouse, zones: DataFrame, touched: DataFrame
     """Both sources' forecasts for at least each ``zone`` of ``touched``, whose dates and buckets are ``scope``.
 
     Only those buckets of the history are read, and only the vendor files that have those zones' regions.
-    While the zones are few, their names reach the scan too, which also serves an adopted history.
+    The names of up to some thousand zones reach the scan too. They skip the other zones of those buckets,
+    and also serve an adopted history, which has no buckets.
     """
     regions = region_owners(zones).join(touched, "zone", "left_semi")
     names, vendor_lines = concurrently(

@@ -10,13 +10,12 @@ import struct
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import reduce
-from itertools import batched
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hindscore.session import MAX_PUSHED_VALUES
+from hindscore.operators.frames import listed
 
 N_BUCKETS = 1024
 ALL_BUCKETS = (1 << N_BUCKETS) - 1
@@ -56,16 +55,12 @@ def with_bucket(rows: DataFrame, key: str) -> DataFrame:
 
 
 def stored_among(scope: Scope) -> Column:
-    """A filter on the stored bucket, by which a scan skips the files, row groups and pages that a scope cannot need.
-
-    Of a long list, Parquet compares only the least and greatest value with a page. So the buckets are given as
-    several lists that are each short enough to be compared value by value.
-    """
+    """A filter on the stored bucket, by which a scan skips the row groups and pages that a scope cannot need."""
     wanted = reduce(or_, scope.values())
     if wanted == ALL_BUCKETS:
         return F.lit(True)
-    lists = batched((str(bucket) for bucket in range(N_BUCKETS) if wanted >> bucket & 1), MAX_PUSHED_VALUES)
-    return F.expr(f"{BUCKET_COLUMN} IS NULL" + "".join(f" OR {BUCKET_COLUMN} IN ({', '.join(one)})" for one in lists))
+    buckets = (bucket for bucket in range(N_BUCKETS) if wanted >> bucket & 1)
+    return F.isnull(BUCKET_COLUMN) | listed(BUCKET_COLUMN, buckets)
 
 
 def buckets_of(rows: DataFrame, key: str) -> int:

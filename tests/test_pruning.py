@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hindscore.config import BUCKET_EDGES
 from hindscore.operators import scoring
+from hindscore.operators.frames import few_values, narrowed
 from hindscore.operators.zones import active_zones
 from hindscore.plans.scoring import score_dates, touched_forecasts
 from hindscore.sources import store
@@ -117,6 +118,30 @@ def test_an_adopted_history_that_is_sorted_by_location_is_skipped_by_name(spark,
     assert rows_scanned(forecasts_for(warehouse, zones, 51), "old.parquet") < 0.1 * N_ZONES * N_SNAPSHOTS
 
 
+def test_a_batch_of_many_hundred_zones_is_still_skipped_by_name(spark, zones, snapshots, tmp_path):
+    pq.write_table(snapshots.toArrow().sort_by("location_name"), tmp_path / "old.parquet", row_group_size=N_SNAPSHOTS)
+    warehouse = Warehouse.create(spark, str(tmp_path / "new"), {"forecast_hourly": str(tmp_path / "old.parquet")})
+    for n_touched in (257, 900):
+        forecasts = forecasts_for(warehouse, zones, n_touched)
+        assert rows_scanned(forecasts, "old.parquet") == forecasts.count() == n_touched * N_SNAPSHOTS
+
+
+def test_names_skip_pages_where_a_batch_touches_nearly_every_bucket(spark, warehouse, small_pages):
+    row = frame(spark, "forecast_hourly", [make.forecast("", f"{DAY} 01:00", f"{DAY} 18:00", 50.0)] * 8)
+    copies = row.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(60_000))))
+    warehouse.history.append(copies.withColumn("location_name", F.format_string("Z%d", "number")))
+    forecasts = forecasts_for(warehouse, active_zones(frame(spark, "zones", [])), 3000)
+    assert rows_scanned(forecasts, "forecast_hourly") < 0.15 * 60_000 * 8 and forecasts.count() == 3000 * 8
+
+
+def test_listed_names_match_exactly_whatever_their_characters(spark):
+    wanted = ["O'Hare", 'a"b', "back\\slash", "Zürich", " padded ", "", "${x}", "line\nbreak", "%", "\0"]
+    rows = spark.createDataFrame([(name,) for name in [*wanted, "padded", "zürich", "O", None]], "name string")
+    assert tuples(narrowed(rows, "name", [*wanted, None])) == sorted((name,) for name in wanted)
+    assert narrowed(rows, "name", []).isEmpty() and narrowed(rows, "name", [None]).isEmpty()
+    assert few_values(rows, "name", limit=13) is None and narrowed(rows, "name", None).count() == 14
+
+
 def test_a_batch_of_snapshots_reads_only_its_buckets_of_the_current_forecasts(
     spark, warehouse, snapshots, small_pages, tmp_path, monkeypatch
 ):
