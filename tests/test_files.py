@@ -261,6 +261,14 @@ def test_the_reports_scan_the_history_three_times_besides_its_two_summaries(spar
     assert capsys.readouterr().out.count("forecast_hourly.parquet") == 3
 
 
+def test_finished_reports_are_not_shuffled(spark, awkward, capsys):
+    tables = Tables(spark, awkward)
+    zone_reports(tables.history, *summaries(tables.history), tables.scores).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan.partition("collect_list")[0]
+    assert sum("partial_collect_list" in line for line in plan.splitlines()) == 1
+
+
 def test_an_empty_history_is_not_exported(warehouse, tmp_path):
     with pytest.raises(ValueError, match="empty"):
         exports.export_zone_reports(warehouse.history.read(), warehouse.scores.read(), str(tmp_path))
