@@ -12,12 +12,12 @@ That is the only shuffle. Only matrices of the dimension's size are summed, in a
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,7 @@ from hindscore.llm.bit_planes import moments
 from hindscore.llm.shards import in_small_batches, named
 from hindscore.llm.vectors import as_matrix, as_vector, is_usable, quantised
 from hindscore.session import materialized
+from hindscore.sources.folder import Versions
 
 N_COMPONENTS = 16
 SCALE = 64
@@ -170,3 +171,27 @@ def whiten(embeddings: DataFrame, model: Whitening, vector_col: str = "embedding
     usable = embeddings.where(is_usable(vector, model.scale, model.offset) & F.lit(model.n > 0))
     inputs = usable.select(*(named(field.name) for field in passed), quantised(vector, model.scale, model.offset))
     return in_small_batches(inputs.toDF(*(f"_{at}" for at in range(len(passed) + 1)))).mapInArrow(project, result)
+
+
+def save_whitening(spark: SparkSession, model: Whitening, path: str) -> int:
+    """Add a model to the folder ``path`` as JSON, whole or not at all, and give its version number.
+
+    Vectors can be compared only if one model whitened them all, so earlier versions stay as they are.
+    """
+    versions = Versions(spark, path)
+    number, _ = versions.latest()
+    versions.publish(number, {name: np.asarray(value).tolist() for name, value in asdict(model).items()})
+    return number + 1
+
+
+def load_whitening(spark: SparkSession, path: str, version: int | None = None) -> Whitening:
+    """A saved model to the last bit, by default the newest. A missing one is a ``FileNotFoundError``."""
+    versions = Versions(spark, path)
+    newest, _ = versions.latest()
+    number = newest if version is None else version
+    if not 1 <= number <= newest:
+        raise FileNotFoundError(f"{path} has {newest} saved models, and not the one asked for")
+    saved = versions.read(number)
+    sums, variances = np.array(saved["sums"], object), np.array(saved["variances"], np.float64)
+    axes = np.array(saved["axes"], np.float64).reshape(len(sums), len(variances))
+    return Whitening(**saved | {"sums": sums, "axes": axes, "variances": variances})

@@ -12,7 +12,7 @@ from hypothesis.extra.numpy import arrays
 
 from hindscore.llm import queries
 from hindscore.llm.bit_planes import bit_planes, moments
-from hindscore.llm.whitening import fit_whitening, whiten
+from hindscore.llm.whitening import fit_whitening, load_whitening, save_whitening, whiten
 from tests.llm.corpus import CLASHING, frame, table_rows, with_clashes
 
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
@@ -109,6 +109,23 @@ def test_only_directions_with_variance_are_components(spark, vectors, n_fitted,
     assert fit.model.n == n_fitted and fit.identity_error < 1e-12
 
 
+def test_saved_models_come_back_to_the_bit_and_earlier_versions_stay(spark, tmp_path):
+    rows, path = frame(spark, list(enumerate(cloud(400, 3, 1e15))), EMBEDDINGS), str(tmp_path)
+    with pytest.raises(FileNotFoundError):
+        load_whitening(spark, path)
+    fitted, unfitted = fit_whitening(rows, 2, offset=7).model, fit_whitening(rows.limit(0)).model
+    assert max(fitted.sums) > 2**64
+    assert [save_whitening(spark, model, path) for model in (fitted, unfitted)] == [1, 2]
+    first, newest = load_whitening(spark, path, 1), load_whitening(spark, path)
+    for loaded, model in [(first, fitted), (newest, unfitted)]:
+        assert all(np.array_equal(value, getattr(model, name)) for name, value in vars(loaded).items())
+    before, after = (sorted(whiten(rows, model).collect()) for model in (fitted, first))
+    assert [row.deviation for row in after] == [row.deviation for row in before]
+    np.testing.assert_allclose([row.whitened for row in after], [row.whitened for row in before], atol=1e-12)
+    with pytest.raises(FileNotFoundError):
+        load_whitening(spark, path, 3)
+
+
 def test_the_query_gives_sixteen_coordinates_of_every_sample_vector(spark, sample):
     ids, vectors = zip(*sorted(table_rows(sample, "embeddings", "vec_id", "embedding")))
     found = queries.whitened_embeddings(spark, sample).orderBy("vec_id", "component").toArrow()
