@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from hindscore.functions.times import date_range
 from hindscore.session import MAX_PUSHED_VALUES
 
-# A scan compares every listed value with each row group, so a much longer list would cost what it saves.
+# A scan compares every listed value with each row group, so a longer list would cost what it saves.
 MAX_LISTED_VALUES = 4096
 
 
