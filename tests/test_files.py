@@ -1,6 +1,7 @@
 """Landed files on the way in, and exports on the way out."""
 
 import csv
+import gzip
 import json
 import os
 from collections import defaultdict
@@ -39,8 +40,9 @@ def put(path: Path, content: bytes) -> Path:
     return path
 
 
-def json_lines(folder: str) -> list[dict]:
-    documents = [json.loads(line) for file in Path(folder).rglob("*.json") for line in file.read_bytes().splitlines()]
+def json_lines(folder: str, pattern: str = "*.json", unpack=bytes) -> list[dict]:
+    files = Path(folder).rglob(pattern)
+    documents = [json.loads(line) for file in files for line in unpack(file.read_bytes()).splitlines()]
     return sorted(documents, key=lambda document: document["part"])
 
 
@@ -169,7 +171,7 @@ def test_reports_hold_every_record_in_order(spark, awkward, tmp_path, part_size)
     tables = Tables(spark, awkward)
     build = exports.export_zone_reports(tables.history, tables.scores, str(tmp_path), "absent", part_size, 3)
     parts = defaultdict(list)
-    for document in json_lines(f"{build}/reports"):
+    for document in json_lines(f"{build}/reports", "*.json.gz", gzip.decompress):
         parts[document["zone"]].append(document)
         assert document["part"] == len(parts[document["zone"]])
         assert (document["meta"] is None) == (document["headline"] is None) == (document["part"] > 1)
@@ -252,6 +254,16 @@ def test_packed_ranges_cover_each_keys_lines_exactly(spark, tmp_path, settings,
     assert packed.read_ranges(ranges.limit(0), str(tmp_path / "packed")).isEmpty()
 
 
+def test_reports_take_a_fraction_of_their_text_on_disk(spark, tmp_path):
+    hours = [f"2024-01-{day} {hour:02}:00" for day in range(10, 14) for hour in range(24)]
+    rows = [make.forecast("A", f"2024-01-0{day}", hour, n % 30) for day in range(1, 9) for n, hour in enumerate(hours)]
+    stores = frame(spark, "forecast_hourly", rows), frame(spark, "daily_scores", [])
+    build = Path(exports.export_zone_reports(*stores, str(tmp_path)))
+    stored = b"".join(path.read_bytes() for path in build.glob("reports/part-*"))
+    assert len(stored) < 40 * len(rows)
+    assert len(json.loads(gzip.decompress(stored))["spaghetti"]) == len(rows)
+
+
 def test_the_reports_scan_the_history_three_times_besides_its_two_summaries(spark, awkward, capsys):
     tables = Tables(spark, awkward)
     by_snapshot, by_hour = summaries(tables.history)
