@@ -264,6 +264,26 @@ def test_reports_take_a_fraction_of_their_text_on_disk(spark, tmp_path):
     assert len(json.loads(gzip.decompress(stored))["spaghetti"]) == len(rows)
 
 
+@pytest.mark.parametrize("tasks_seek", [True, False])
+def test_compressed_ranges_unpack_alone_to_their_keys_lines(spark, tmp_path, settings, monkeypatch, tasks_seek):
+    settings({"spark.sql.files.maxPartitionBytes": "700"})
+    monkeypatch.setattr(packed, "READ_BYTES", 101)
+    monkeypatch.setattr(packed, "tasks_can_open", lambda *_: tasks_seek)
+    names = ["", "a\0.txt", 'a","part":1}', "line\nbreak\r\u2028", "𝒵\\", "é" * 300]
+    rows = [(name, part, "😀" * 40 * part) for part in range(5, 0, -1) for name in names]
+    documents = spark.createDataFrame(rows, "name string, part int, text string").repartition(2)
+    ranges = packed.write_compressed(documents, str(tmp_path / "packed"), ["name"], "part")
+    found = []
+    for name, (file, offset, length) in ranges.collect():
+        text = gzip.decompress((tmp_path / "packed" / file).read_bytes()[offset : offset + length])
+        own = [tuple(json.loads(line).values()) for line in text.removesuffix(b"\n").split(b"\n")]
+        assert own == sorted(own) and {row[0] for row in own} == {name}
+        found += own
+    assert sorted(found) == sorted(rows)
+    read = packed.read_ranges(ranges, str(tmp_path / "packed")).collect()
+    assert sorted(tuple(json.loads(line).values()) for (line,) in read) == sorted(rows)
+
+
 def test_the_reports_scan_the_history_three_times_besides_its_two_summaries(spark, awkward, capsys):
     tables = Tables(spark, awkward)
     by_snapshot, by_hour = summaries(tables.history)
