@@ -125,7 +125,10 @@ def running_bias(scores: DataFrame, weight: float = DAILY_WEIGHT) -> DataFrame:
 
 def decaying_bias_correction(pairs: DataFrame, weight: float = DAILY_WEIGHT) -> DataFrame:
     """Each daily score beside its MAE after subtracting the bias known before each snapshot's date."""
-    estimates = materialized(running_bias(daily_bucket_scores(pairs), weight))
+    dated = bucketed(pairs).withColumn("snapshot_date", utc_date("snapshot_ts_utc"))
+    # Stored, an error takes a few bytes, which is far less than matching it with its truth a second time.
+    errors = materialized(dated.select(*SCORE_KEY, "snapshot_date", "error"))
+    estimates = materialized(running_bias(daily_bucket_scores(errors.withColumn("abs_error", F.abs("error"))), weight))
     # The estimate before a date serves the snapshots taken since the previous scored date. Listing
     # those dates turns the as-of lookup into an equi-join.
     since = F.greatest(F.date_add("previous_date", 1), F.date_sub("asos_date", SNAPSHOT_DAYS_BEFORE))
@@ -135,9 +138,7 @@ def decaying_bias_correction(pairs: DataFrame, weight: float = DAILY_WEIGHT) ->
         "estimate_before",
     )
     corrected = (
-        bucketed(pairs)
-        .withColumn("snapshot_date", utc_date("snapshot_ts_utc"))
-        .join(corrections, [*SERIES_KEY, "snapshot_date"])
+        errors.join(corrections, [*SERIES_KEY, "snapshot_date"])
         .groupBy(*SCORE_KEY)
         .agg(F.avg(F.abs(F.col("error") - F.col("estimate_before"))).alias("corrected_mae"))
     )

@@ -1,8 +1,12 @@
 """The large tables are shuffled seldom, in an order that compresses, and are never held in hash tables."""
 
+import re
+
 import pytest
 
+from hindscore import session
 from hindscore.operators import frames
+from hindscore.queries import models
 from tests import builders as make
 from tests.support import assert_same_rows, frame
 
@@ -18,3 +22,31 @@ def test_a_lookup_by_date_gives_the_rows_of_a_join_by_hour(spark, how):
     forecasts = forecasts.selectExpr("location_name AS zone", "valid_ts_utc", "temp_f")
     expected = forecasts.join(truth, ["zone", "valid_ts_utc"], how)
     assert_same_rows(frames.lookup_hours(forecasts, truth, how=how).drop("asos_date"), expected)
+
+
+@pytest.fixture
+def plans_of(spark, awkward, settings, written_plans, capsys):
+    """The plans of a query and of all that it writes, as they are for tables too large to broadcast."""
+
+    def plans(query):
+        settings(dict.fromkeys(session.BROADCAST_LIMITS, "-1") | {"spark.sql.maxMetadataStringLength": "1000"})
+        query(spark, awkward).explain()
+        return "\n".join([*written_plans.values(), capsys.readouterr().out])
+
+    return plans
+
+
+MATCHING_QUERIES = [
+    models.decaying_bias_correction,
+]
+
+
+@pytest.mark.parametrize("query", MATCHING_QUERIES)
+def test_forecasts_travel_to_their_truth_by_date(plans_of, query):
+    *above_the_history, _ = plans_of(query).split("forecast_hourly.parquet")
+    keys = {re.sub(r"#\d+", "", re.findall(r"hashpartitioning\((.*), \d+\)", plan)[-1]) for plan in above_the_history}
+    assert keys == {"zone, asos_date"}
+
+
+def test_the_running_correction_matches_forecasts_once(plans_of):
+    assert plans_of(models.decaying_bias_correction).count("forecast_hourly.parquet") == 1
