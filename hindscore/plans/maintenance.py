@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hindscore.operators.frames import count_by, distinct_dates, lookup
+from hindscore.operators.frames import among, count_by, distinct_dates, lookup
 from hindscore.operators.history import snapshots
 from hindscore.operators.zones import as_locations, zone_statuses
 from hindscore.schemas import SNAPSHOT_KEY
@@ -44,7 +44,7 @@ def retire_zones(warehouse: Warehouse, zones: DataFrame) -> DataFrame:
     before = materialized(history.read().groupBy(*key).agg(F.count("*").alias("rows_before")))
     dates = distinct_dates(before.join(active, "location_name", "left_anti"), "snapshot_date")
     if dates:
-        remaining = lookup(history.read(dates), active, ["location_name"], "left_semi")
+        remaining = history.in_place(among(history.read(dates), active))
         history.replace_dates(remaining, also_clear=dates)
     log.info("retired locations were taken out of %d dates", len(dates))
     after = history.read().groupBy(*key).agg(F.count("*").alias("rows_after"))

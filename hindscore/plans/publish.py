@@ -42,7 +42,7 @@ def _copy_store(source: Warehouse, copy: Warehouse, name: str) -> tuple[DataFram
     old, new = source.store(name), copy.store(name)
     progress, rows = Version(**old.versions.latest()[1]), old.read()
     new.versions.publish(0, asdict(Version(batches=progress.batches, checkpoints=progress.checkpoints)))
-    return rows, new.append(rows).rows
+    return rows, new.append(new.in_place(rows)).rows
 
 
 def _copy_table(source: Warehouse, copy: Warehouse, name: str) -> tuple[DataFrame, DataFrame]:

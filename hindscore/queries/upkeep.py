@@ -25,7 +25,12 @@ MAIN_VALUES = {"history": "temp_f", "truth": "tmpf_observed", "scores": "mae", "
 def _updated_warehouse(tables: Tables) -> Warehouse:
     """The stored history, truth and scores after retiring zones, refreshing truth and upserting fresh scores."""
     warehouse = Warehouse.temporary(tables)
-    concurrently(tables.spark, *(partial(warehouse.store(name).append, tables.read(name)) for name in SHORT_NAMES))
+
+    def load(name: str) -> None:
+        store = warehouse.store(name)
+        store.append(store.in_place(tables.read(name)))
+
+    concurrently(tables.spark, *(partial(load, name) for name in SHORT_NAMES))
     concurrently(
         tables.spark,
         lambda: maintenance.retire_zones(warehouse, tables.zones),

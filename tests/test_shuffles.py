@@ -6,9 +6,10 @@ import pytest
 
 from hindscore import session
 from hindscore.operators import frames
-from hindscore.queries import models
+from hindscore.queries import models, upkeep
+from hindscore.sources import store
 from tests import builders as make
-from tests.support import assert_same_rows, frame
+from tests.support import answer, assert_same_rows, frame
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -50,3 +51,27 @@ def test_forecasts_travel_to_their_truth_by_date(plans_of, query):
 
 def test_the_running_correction_matches_forecasts_once(plans_of):
     assert plans_of(models.decaying_bias_correction).count("forecast_hourly.parquet") == 1
+
+
+def test_rows_that_lie_by_date_are_loaded_retired_and_copied_in_place(spark, awkward, written_plans, monkeypatch):
+    monkeypatch.setattr(store, "MIN_FILE_ROWS", 1)
+    assert_same_rows(upkeep.publish_warehouse(spark, awkward), answer(awkward, upkeep.PUBLISH_WAREHOUSE_SQL))
+    plans = [plan for path, plan in written_plans.items() if "/forecast_hourly/" in path or "hindscore-copy-" in path]
+    assert len(plans) == 6 and not any("Exchange" in plan.partition("FileScan")[0] for plan in plans)
+
+
+@pytest.mark.parametrize(("min_file", "max_task", "stays"), [(2, 4, True), (3, 4, False), (2, 3, False)])
+def test_rows_are_shuffled_if_files_would_be_small_or_tasks_large(warehouse, monkeypatch, min_file, max_task, stays):
+    monkeypatch.setattr(store, "MIN_FILE_ROWS", min_file)
+    monkeypatch.setattr(store, "MAX_TASK_ROWS", max_task)
+    rows = [make.forecast(name, f"2024-01-0{day}", "2024-01-09", 50.0) for name in "AB" for day in (1, 2)]
+    laid_out = warehouse.history.in_place(frame(warehouse.spark, "forecast_hourly", rows).coalesce(1))
+    assert ("_bucket" in laid_out.columns) == stays
+
+
+def test_names_too_many_to_broadcast_keep_the_same_rows(spark, monkeypatch):
+    rows = frame(spark, "zones", [{"line_no": n, "zone": name} for n, name in enumerate(["A", "A", "a", "B", None])])
+    wanted = rows.where("line_no IN (0, 1, 4)").select("zone")
+    for limit in (frames.MAX_BROADCAST_BYTES, 0):
+        monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
+        assert_same_rows(frames.among(rows, wanted), rows.where("line_no < 2"))
