@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from hindscore import session
+from hindscore.config import BUCKET_EDGES
 from hindscore.operators import frames
+from hindscore.operators.scoring import errors_in_lanes
 from hindscore.queries import models, upkeep
 from hindscore.sources import store
 from tests import builders as make
@@ -75,3 +78,12 @@ def test_names_too_many_to_broadcast_keep_the_same_rows(spark, monkeypatch):
     for limit in (frames.MAX_BROADCAST_BYTES, 0):
         monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", limit)
         assert_same_rows(frames.among(rows, wanted), rows.where("line_no < 2"))
+
+
+def test_lanes_keep_runs_of_a_snapshots_hours_together(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"})
+    hours = spark.range(24).selectExpr("'A' AS zone", "timestamp_seconds(id * 3600) AS valid_ts_utc")
+    values = {"snapshot_ts_utc": F.timestamp_seconds(F.lit(0)), "forecast_tmpf": F.lit(50.0), "source": F.lit("public")}
+    pairs = errors_in_lanes(hours.withColumns(values), hours.withColumn("tmpf_observed", F.lit(49.0)), BUCKET_EDGES, 1)
+    sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 24 and min(sizes) >= 6
