@@ -57,7 +57,7 @@ def compact_history(warehouse: Warehouse, dates: Collection[date] | None = None)
     Returns each date's rows before, and its rows, snapshots, locations and files as written.
     """
     before = warehouse.history.read(dates)
-    written = warehouse.history.replace_dates(before.distinct(), cluster=True)
+    written = warehouse.history.replace_dates(warehouse.history.compacted(before))
     log.info("compacted %d dates", len(written.dates))
     after = (
         written.rows.withColumn("file", F.input_file_name())

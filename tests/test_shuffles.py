@@ -9,7 +9,7 @@ from hindscore import session
 from hindscore.config import BUCKET_EDGES
 from hindscore.operators import frames
 from hindscore.operators.scoring import errors_in_lanes
-from hindscore.queries import models, upkeep
+from hindscore.queries import history, models, upkeep
 from hindscore.sources import store
 from tests import builders as make
 from tests.support import answer, assert_same_rows, frame
@@ -87,3 +87,9 @@ def test_lanes_keep_runs_of_a_snapshots_hours_together(spark, settings):
     pairs = errors_in_lanes(hours.withColumns(values), hours.withColumn("tmpf_observed", F.lit(49.0)), BUCKET_EDGES, 1)
     sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 24 and min(sizes) >= 6
+
+
+def test_compaction_shuffles_and_sorts_the_history_once(spark, awkward, written_plans):
+    history.history_compaction(spark, awkward)
+    (plan,) = written_plans.values()
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Aggregate")) == (1, 1, 0)
