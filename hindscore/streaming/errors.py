@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hindscore.config import BUCKET_EDGES
 from hindscore.operators import scoring
+from hindscore.operators.frames import among
 from hindscore.operators.truth import known_truth
 from hindscore.schemas import ZONE_HOUR
 from hindscore.session import cached
@@ -22,14 +24,16 @@ def stream_live_errors(
 
     A batch adds its forecasts joined to all truth so far, and its truth joined to the forecasts
     that came too early. Only forecasts of active zones wait, and only until they are paired. An
-    hour's first temperature is the one that counts, so no forecast is paired twice.
+    hour's first temperature is the one that counts, so no forecast is paired twice. Each write
+    takes one shuffle and one sort, which both match its forecasts and lay them out.
     """
     errors, early, seen = map(warehouse.store, ["live/errors", "live/early_forecasts", "live/truth_seen"])
     forecasts = scoring.bucketed(scoring.with_lead(scoring.public_forecasts(history))).select(*FORECAST)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        old_truth = known_truth(seen.read(seen.scope_of(rows)))
-        new_forecasts = rows.where(F.isnotnull("forecast_tmpf")).select(*FORECAST)
+        scope = seen.scope_of(rows)
+        old_truth = known_truth(seen.read(scope))
+        new_forecasts = among(rows.where(F.isnotnull("forecast_tmpf")).select(*FORECAST), zones.select("zone"))
         first_reports = (
             scoring.scorable_truth(rows, zones)
             .groupBy(*ZONE_HOUR)
@@ -39,12 +43,12 @@ def stream_live_errors(
         with cached(first_reports) as new_truth:
             all_truth, answered = old_truth.unionByName(new_truth), seen.scope_of(new_truth)
             answered = {day: answered[day] for day in early.dates(answered)}
-            waiting = early.read(answered)
-            pairs = scoring.forecast_errors(new_forecasts, all_truth)
-            unpaired = scoring.in_zones(new_forecasts.join(all_truth, ZONE_HOUR, "left_anti"), zones)
+            waiting = early.read(answered).select(*FORECAST)
+            pairs = scoring.errors_in_lanes(new_forecasts.unionByName(waiting), all_truth, BUCKET_EDGES, len(scope))
+            unpaired = scoring.unpaired_in_lanes(new_forecasts, all_truth, len(scope))
             # In this order, each step of a repeated batch reads what it read the first time.
-            errors.append(pairs.unionByName(scoring.forecast_errors(waiting, new_truth)), batch=batch)
-            early.replace_scope(waiting.join(new_truth, ZONE_HOUR, "left_anti"), answered)
+            errors.append(pairs, batch=batch)
+            early.replace_scope(scoring.unpaired_in_lanes(waiting, new_truth, len(answered)), answered)
             early.append(unpaired, batch=batch)
             seen.append(new_truth, batch=batch)
 

@@ -2,6 +2,7 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,8 +12,10 @@ from hindscore.operators import frames
 from hindscore.operators.scoring import errors_in_lanes
 from hindscore.queries import history, models, upkeep
 from hindscore.sources import store
+from hindscore.sources.tables import stream_table
+from hindscore.streaming import errors
 from tests import builders as make
-from tests.support import answer, assert_same_rows, frame
+from tests.support import answer, arrow_table, assert_same_rows, frame, tuples
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -93,3 +96,19 @@ def test_compaction_shuffles_and_sorts_the_history_once(spark, awkward, written_
     history.history_compaction(spark, awkward)
     (plan,) = written_plans.values()
     assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Aggregate")) == (1, 1, 0)
+
+
+def test_live_pairs_are_matched_by_the_shuffle_of_their_write(spark, warehouse, tmp_path, written_plans):
+    arrivals = {
+        "forecast_hourly": [make.forecast(name, "2024-01-01", f"2024-01-0{n}", 50.0) for name in "AB" for n in (2, 3)],
+        "observed_hourly": [make.observed(name, "2024-01-02", 48.0) for name in "AB"],
+    }
+    for name, rows in arrivals.items():
+        (tmp_path / name).mkdir()
+        pq.write_table(arrow_table(name, rows), tmp_path / name / "0.parquet")
+    streams = (stream_table(spark, name, str(tmp_path / name)) for name in arrivals)
+    errors.stream_live_errors(*streams, frame(spark, "zones", [make.zone(1, "A")]), warehouse).awaitTermination()
+    assert tuples(errors.current_errors(warehouse), "zone", "error") == [("A", 2.0)]
+    assert tuples(warehouse.store("live/early_forecasts").read(), "zone") == [("A",)]
+    plans = [plan for path, plan in written_plans.items() if "/truth_seen/" not in path]
+    assert len(plans) == 2 and not any("REBALANCE" in plan for plan in plans)
