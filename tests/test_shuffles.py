@@ -10,7 +10,7 @@ from hindscore import session
 from hindscore.config import BUCKET_EDGES
 from hindscore.operators import frames
 from hindscore.operators.scoring import errors_in_lanes
-from hindscore.queries import history, models, upkeep
+from hindscore.queries import history, models, scoring, upkeep
 from hindscore.sources import store
 from hindscore.sources.tables import stream_table
 from hindscore.streaming import errors
@@ -45,6 +45,7 @@ def plans_of(spark, awkward, settings, written_plans, capsys):
 
 MATCHING_QUERIES = [
     models.decaying_bias_correction,
+    scoring.scoring_run_summary,
 ]
 
 
