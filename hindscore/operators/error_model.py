@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hindscore.operators.calibration import held_out_rows, training_rows
-from hindscore.operators.frames import lookup
+from hindscore.operators.frames import lookup, without_copies
 from hindscore.operators.scoring import bucketed, forecast_errors, public_forecasts
 from hindscore.session import materialized
 
@@ -56,17 +56,15 @@ def _weighted(value: Column) -> Column:
 def model_pairs(history: DataFrame, truth: DataFrame) -> DataFrame:
     """The distinct scored public pairs, with the ``local_hour`` and ``lead_day`` that the model uses."""
     clock = ["valid_ts_local"]
-    return (
-        bucketed(forecast_errors(public_forecasts(history, keep=clock), truth, keep=clock))
-        .select(
-            *PAIR_KEY,
-            "forecast_tmpf",
-            "tmpf_observed",
-            F.hour("valid_ts_local").alias("local_hour"),
-            F.floor(F.col("leadtime_h") / 24).alias("lead_day"),
-        )
-        .distinct()
+    pairs = bucketed(forecast_errors(public_forecasts(history, keep=clock), truth, keep=clock)).select(
+        "asos_date",
+        *PAIR_KEY,
+        "forecast_tmpf",
+        "tmpf_observed",
+        F.hour("valid_ts_local").alias("local_hour"),
+        F.floor(F.col("leadtime_h") / 24).alias("lead_day"),
     )
+    return without_copies(pairs, ["asos_date", *PAIR_KEY])
 
 
 def _cells(pairs: DataFrame) -> DataFrame:
@@ -82,7 +80,7 @@ def _cells(pairs: DataFrame) -> DataFrame:
     trust = F.greatest(squared_distance / TRUSTED_DISTANCE_F**2, F.lit(1.0)) ** -1.5
     mean, mean_square = (_weighted(F.col(name)) / F.sum("hours") for name in ("mean", "mean_square"))
     return (
-        pairs.groupBy(*cell, "valid_ts_utc")
+        pairs.groupBy(*cell, "asos_date", "valid_ts_utc")
         .agg(F.avg(error).alias("mean"), F.avg(error * error).alias("mean_square"))
         .withColumn("hours", trust)
         .groupBy(*cell)

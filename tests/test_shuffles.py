@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from hindscore import session
 from hindscore.config import BUCKET_EDGES
-from hindscore.operators import frames
+from hindscore.operators import error_model, frames
 from hindscore.operators.scoring import errors_in_lanes
 from hindscore.queries import history, models, scoring, upkeep
 from hindscore.sources import store
-from hindscore.sources.tables import stream_table
+from hindscore.sources.tables import Tables, stream_table
 from hindscore.streaming import errors
 from tests import builders as make
 from tests.support import answer, arrow_table, assert_same_rows, frame, tuples
@@ -113,3 +113,12 @@ def test_live_pairs_are_matched_by_the_shuffle_of_their_write(spark, warehouse,
     assert tuples(warehouse.store("live/early_forecasts").read(), "zone") == [("A",)]
     plans = [plan for path, plan in written_plans.items() if "/truth_seen/" not in path]
     assert len(plans) == 2 and not any("REBALANCE" in plan for plan in plans)
+
+
+def test_the_error_model_drops_copies_without_holding_its_pairs(spark, awkward, capsys):
+    tables = Tables(spark, awkward)
+    pairs = error_model.model_pairs(tables.history.union(tables.history), tables.scorable_truth)
+    pairs.explain()
+    assert not re.search(r"Aggregate\(keys?=.*snapshot_ts_utc", capsys.readouterr().out)
+    expected = tables.pairs().where("source = 'public' AND bucket IS NOT NULL").select(*error_model.PAIR_KEY)
+    assert_same_rows(pairs.select(*error_model.PAIR_KEY), expected.distinct())
