@@ -46,6 +46,7 @@ def plans_of(spark, awkward, settings, written_plans, capsys):
 MATCHING_QUERIES = [
     models.decaying_bias_correction,
     scoring.scoring_run_summary,
+    models.learned_forecast_correction,
 ]
 
 
