@@ -10,7 +10,7 @@ from hindscore import session
 from hindscore.config import BUCKET_EDGES
 from hindscore.operators import error_model, frames
 from hindscore.operators.scoring import errors_in_lanes
-from hindscore.queries import history, models, scoring, upkeep
+from hindscore.queries import documents, history, models, scoring, upkeep
 from hindscore.sources import store
 from hindscore.sources.tables import Tables, stream_table
 from hindscore.streaming import errors
@@ -123,3 +123,13 @@ def test_the_error_model_drops_copies_without_holding_its_pairs(spark, awkward,
     assert not re.search(r"Aggregate\(keys?=.*snapshot_ts_utc", capsys.readouterr().out)
     expected = tables.pairs().where("source = 'public' AND bucket IS NOT NULL").select(*error_model.PAIR_KEY)
     assert_same_rows(pairs.select(*error_model.PAIR_KEY), expected.distinct())
+
+
+INGESTING_QUERIES = [documents.ingest_forecasts]
+
+
+@pytest.mark.parametrize("query", INGESTING_QUERIES)
+def test_documents_are_decoded_without_holding_their_hours(spark, awkward, written_plans, query):
+    query(spark, awkward)
+    (plan,) = (plan for path, plan in written_plans.items() if "/forecast_hourly/" in path)
+    assert not re.search(r"Aggregate\(keys?=.*valid_ts_utc", plan)
