@@ -133,3 +133,7 @@ def test_documents_are_decoded_without_holding_their_hours(spark, awkward, writt
     query(spark, awkward)
     (plan,) = (plan for path, plan in written_plans.items() if "/forecast_hourly/" in path)
     assert not re.search(r"Aggregate\(keys?=.*valid_ts_utc", plan)
+
+
+def test_the_latest_forecast_is_found_without_sorting_or_shuffling_the_history(plans_of):
+    assert not re.search("Exchange|Sort", plans_of(history.latest_forecast).partition("FileScan")[0])
