@@ -137,3 +137,13 @@ def test_documents_are_decoded_without_holding_their_hours(spark, awkward, writt
 
 def test_the_latest_forecast_is_found_without_sorting_or_shuffling_the_history(plans_of):
     assert not re.search("Exchange|Sort", plans_of(history.latest_forecast).partition("FileScan")[0])
+
+
+def test_hidden_rows_are_dropped_without_a_shuffle(spark, warehouse, written_plans, monkeypatch):
+    monkeypatch.setattr(store, "MIN_FILE_ROWS", 1)
+    for names, n in (("ABC", 1), ("A", 2)):
+        rows = [make.score("2024-01-01", name, "public", n, 1.0) for name in names]
+        warehouse.scores.upsert(frame(spark, "daily_scores", rows))
+    assert warehouse.scores.drop_hidden_rows()
+    assert "Exchange" not in list(written_plans.values())[-1]
+    assert tuples(warehouse.scores.read(), "zone", "n") == [("A", 2), ("B", 1), ("C", 1)]
