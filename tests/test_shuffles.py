@@ -127,7 +127,7 @@ def test_the_error_model_drops_copies_without_holding_its_pairs(spark, awkward,
     assert_same_rows(pairs.select(*error_model.PAIR_KEY), expected.distinct())
 
 
-INGESTING_QUERIES = [documents.ingest_forecasts]
+INGESTING_QUERIES = [documents.ingest_forecasts, documents.ingest_warnings]
 
 
 @pytest.mark.parametrize("query", INGESTING_QUERIES)
