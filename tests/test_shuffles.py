@@ -128,7 +128,7 @@ def test_the_error_model_drops_copies_without_holding_its_pairs(spark, awkward,
     assert_same_rows(pairs.select(*error_model.PAIR_KEY), expected.distinct())
 
 
-INGESTING_QUERIES = [documents.ingest_forecasts, documents.ingest_warnings]
+INGESTING_QUERIES = [documents.ingest_forecasts, documents.ingest_warnings, scoring.raw_feeds_to_scores]
 
 
 @pytest.mark.parametrize("query", INGESTING_QUERIES)
