@@ -50,6 +50,7 @@ MATCHING_QUERIES = [
     audits.stale_scores,
     scoring.daily_bucket_scores,
     scoring.forecast_errors,
+    scoring.daily_scores_upsert,
 ]
 
 
