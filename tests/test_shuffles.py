@@ -10,7 +10,7 @@ from hindscore import session
 from hindscore.config import BUCKET_EDGES
 from hindscore.operators import error_model, frames
 from hindscore.operators.scoring import errors_in_lanes
-from hindscore.queries import audits, documents, history, models, scoring, upkeep
+from hindscore.queries import audits, diagnostics, documents, history, models, scoring, upkeep
 from hindscore.sources import store
 from hindscore.sources.tables import Tables, stream_table
 from hindscore.streaming import errors
@@ -51,6 +51,7 @@ MATCHING_QUERIES = [
     scoring.daily_bucket_scores,
     scoring.forecast_errors,
     scoring.daily_scores_upsert,
+    diagnostics.error_quantiles_approx,
 ]
 
 
