@@ -52,6 +52,7 @@ MATCHING_QUERIES = [
     scoring.forecast_errors,
     scoring.daily_scores_upsert,
     diagnostics.error_quantiles_approx,
+    diagnostics.suspicious_mae_triage,
 ]
 
 
