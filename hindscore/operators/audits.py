@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hindscore.config import TIE_TOLERANCE
 from hindscore.functions.times import at_hour, minutes_between, utc_date
 from hindscore.operators import scoring, vendor
-from hindscore.operators.frames import lookup
+from hindscore.operators.frames import lookup, lookup_hours
 from hindscore.operators.vendor_csv import typed_lines
 from hindscore.operators.zones import region_owners
 from hindscore.schemas import SCORE_KEY, ZONE_HOUR
@@ -29,8 +29,7 @@ def unscored_forecasts(history: DataFrame, truth: DataFrame, zones: DataFrame) -
         .otherwise("scored")
     )
     counts = (
-        scoring.with_lead(history.withColumnRenamed("location_name", "zone"))
-        .join(hours, ZONE_HOUR, "left")
+        scoring.with_lead(lookup_hours(history.withColumnRenamed("location_name", "zone"), hours, how="left"))
         .groupBy("zone", outcome.alias("outcome"))
         .count()
     )

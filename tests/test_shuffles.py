@@ -53,6 +53,7 @@ MATCHING_QUERIES = [
     scoring.daily_scores_upsert,
     diagnostics.error_quantiles_approx,
     diagnostics.suspicious_mae_triage,
+    audits.unscored_forecasts,
 ]
 
 
