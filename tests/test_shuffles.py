@@ -72,7 +72,8 @@ def test_rows_that_lie_by_date_are_loaded_retired_and_copied_in_place(spark, awk
     monkeypatch.setattr(store, "MIN_FILE_ROWS", 1)
     assert_same_rows(upkeep.publish_warehouse(spark, awkward), answer(awkward, upkeep.PUBLISH_WAREHOUSE_SQL))
     plans = [plan for path, plan in written_plans.items() if "/forecast_hourly/" in path or "hindscore-copy-" in path]
-    assert len(plans) == 6 and not any("Exchange" in plan.partition("FileScan")[0] for plan in plans)
+    # The history is written twice, and the copy has four stores and the station files' quarantine.
+    assert len(plans) == 7 and not any("Exchange" in plan.partition("FileScan")[0] for plan in plans)
 
 
 @pytest.mark.parametrize(("min_file", "max_task", "stays"), [(2, 4, True), (3, 4, False), (2, 3, False)])
