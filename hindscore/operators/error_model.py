@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hindscore.operators.calibration import held_out_rows, training_rows
-from hindscore.operators.frames import lookup, without_copies
+from hindscore.operators.frames import lookup_in_place, without_copies
 from hindscore.operators.scoring import bucketed, forecast_errors, public_forecasts
 from hindscore.session import materialized
 
@@ -136,7 +136,7 @@ class ErrorModel:
         features = _zone_features()
         unlearned = dict.fromkeys(["local_hour_effect", "lead_day_effect", *features], 0.0)
         terms = (
-            lookup(forecasts, self.by_zone, ["zone"], "left")
+            lookup_in_place(forecasts, self.by_zone, ["zone"], "left")
             .join(F.broadcast(self.by_hour), "local_hour", "left")
             .join(F.broadcast(self.by_lead), "lead_day", "left")
             .fillna({**unlearned, "lead_variance": DEFAULT_SCATTER_F**2, "variance_ratio": 1.0})

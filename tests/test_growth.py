@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from hindscore import session
 from hindscore.operators import frames, revisions
 from hindscore.operators.zone_reports import summaries, zone_reports
+from hindscore.queries import models
 from tests import builders as make
 from tests.support import frame, tuples
 
@@ -58,3 +59,9 @@ def test_reports_shuffle_single_rows_only_of_hours_larger_than_a_part(spark, set
     assert max(n_rows for *_, n_rows in shuffles(reports)) < 5000
     sizes = tuples(reports.select("zone", "part", F.size("heatmap")))
     assert [size for *_, size in sizes] == [200] * 4 + [100] + [200] * 25
+
+
+def test_predictions_do_not_gather_a_zones_forecasts_in_one_task(spark, awkward, settings):
+    settings(NO_BROADCAST)
+    moved = shuffles(models.learned_forecast_correction(spark, awkward))
+    assert [keys for keys, columns, _ in moved if "forecast_tmpf" in columns] == [["zone", "asos_date"]]
