@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hindscore.config import TIE_TOLERANCE
-from hindscore.functions.times import at_hour, minutes_between, utc_date
+from hindscore.functions.times import among_dates, at_hour, minutes_between, utc_date
 from hindscore.operators import scoring, vendor
-from hindscore.operators.frames import lookup, lookup_hours
+from hindscore.operators.frames import distinct_dates, lookup, lookup_hours
 from hindscore.operators.vendor_csv import typed_lines
 from hindscore.operators.zones import region_owners
 from hindscore.schemas import SCORE_KEY, ZONE_HOUR
@@ -69,6 +69,8 @@ def stale_scores(stored: DataFrame, fresh: DataFrame, truth: DataFrame) -> DataF
     only rebuilding the store takes them out.
     """
     metrics = stored.drop(*SCORE_KEY).columns
+    has_truth = among_dates("asos_date", distinct_dates(truth, utc_date("valid_ts_utc")))
+    stored, fresh = stored.where(has_truth), fresh.where(has_truth)
     old, new = F.col("old"), F.col("new")
     gap = F.greatest(*(F.abs(old[name] - new[name]) for name in metrics))
     return (
@@ -83,7 +85,6 @@ def stale_scores(stored: DataFrame, fresh: DataFrame, truth: DataFrame) -> DataF
         )
         .withColumn("needs_scoring", F.col("n_changed") + F.col("n_missing") > 0)
         .withColumn("needs_rebuild", F.col("n_orphaned") > 0)
-        .join(truth.select(utc_date("valid_ts_utc").alias("asos_date")).distinct(), "asos_date", "left_semi")
     )
 
 

@@ -2,14 +2,16 @@
 
 import re
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from hindscore import session
 from hindscore.operators import frames, revisions
 from hindscore.operators.zone_reports import summaries, zone_reports
-from hindscore.queries import models
+from hindscore.queries import audits, models
 from tests import builders as make
-from tests.support import frame, tuples
+from tests.support import arrow_table, frame, tuples
 
 NO_BROADCAST = dict.fromkeys(session.BROADCAST_LIMITS, "-1")
 
@@ -65,3 +67,28 @@ def test_predictions_do_not_gather_a_zones_forecasts_in_one_task(spark, awkward,
     settings(NO_BROADCAST)
     moved = shuffles(models.learned_forecast_correction(spark, awkward))
     assert [keys for keys, columns, _ in moved if "forecast_tmpf" in columns] == [["zone", "asos_date"]]
+
+
+@pytest.fixture
+def one_observed_date(tmp_path):
+    """Tables with two forecasts and a stored score on each of five dates, of which only one has truth."""
+    days = [f"2024-01-0{day}" for day in range(2, 7)]
+    tables = {
+        "zones": [make.zone(1, "A")],
+        "forecast_hourly": [make.forecast("A", "2024-01-01", day, 50.0) for day in days * 2],
+        "observed_hourly": [make.observed("A", days[0], 48.0)],
+        "daily_scores": [make.score(day, "A", "public", 1, 1.0) for day in days],
+        "vendor_raw": [],
+    }
+    for name, rows in tables.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / f"{name}.parquet")
+    return str(tmp_path)
+
+
+def rows_moved(moved, column):
+    return [n_rows for _, columns, n_rows in moved if column in columns]
+
+
+def test_stale_scores_shuffle_only_dates_with_truth(spark, one_observed_date):
+    moved = shuffles(audits.stale_scores(spark, one_observed_date))
+    assert (rows_moved(moved, "forecast_tmpf"), rows_moved(moved, "old")) == ([2], [1])
