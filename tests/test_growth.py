@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hindscore import session
 from hindscore.operators import frames, revisions
 from hindscore.operators.zone_reports import summaries, zone_reports
-from hindscore.queries import audits, models
+from hindscore.queries import audits, models, scoring
 from tests import builders as make
 from tests.support import arrow_table, frame, tuples
 
@@ -92,3 +92,13 @@ def rows_moved(moved, column):
 def test_stale_scores_shuffle_only_dates_with_truth(spark, one_observed_date):
     moved = shuffles(audits.stale_scores(spark, one_observed_date))
     assert (rows_moved(moved, "forecast_tmpf"), rows_moved(moved, "old")) == ([2], [1])
+
+
+@pytest.fixture(params=["1g", "-1"])
+def any_size(request, settings):
+    """Plan first as for tables that are all small enough to broadcast, then as for tables of which none is."""
+    settings(dict.fromkeys(session.BROADCAST_LIMITS, request.param))
+
+
+def test_daily_scores_shuffle_only_forecasts_of_observed_dates(spark, one_observed_date, any_size):
+    assert rows_moved(shuffles(scoring.daily_bucket_scores(spark, one_observed_date)), "forecast_tmpf") == [2]
