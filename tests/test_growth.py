@@ -1,5 +1,6 @@
 """What a job shuffles follows its input, and what one task holds does not."""
 
+import math
 import re
 
 import pyarrow.parquet as pq
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from hindscore import session
 from hindscore.operators import frames, revisions
 from hindscore.operators.zone_reports import summaries, zone_reports
-from hindscore.queries import audits, models, scoring
+from hindscore.queries import audits, documents, models, scoring
+from hindscore.sources import buckets
 from tests import builders as make
 from tests.support import arrow_table, frame, tuples
 
@@ -102,3 +104,17 @@ def any_size(request, settings):
 
 def test_daily_scores_shuffle_only_forecasts_of_observed_dates(spark, one_observed_date, any_size):
     assert rows_moved(shuffles(scoring.daily_bucket_scores(spark, one_observed_date)), "forecast_tmpf") == [2]
+
+
+def tasks_and_rows(spark, written_plans, store):
+    """Over how many tasks a store's only write was dealt, and how many rows it wrote."""
+    ((path, plan),) = ((path, plan) for path, plan in written_plans.items() if f"/{store}/" in path)
+    return int(re.search(r"_lane#\d+L?, (\d+)\)", plan)[1]), spark.read.parquet(path).count()
+
+
+def test_more_decoded_rows_take_more_tasks(spark, awkward, settings, written_plans, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(buckets, "ROWS_PER_TASK", 10)
+    documents.ingest_warnings(spark, awkward)
+    n_tasks, n_rows = tasks_and_rows(spark, written_plans, "forecast_hourly")
+    assert n_tasks == math.ceil(n_rows / 10) > 1
