@@ -118,3 +118,9 @@ def test_more_decoded_rows_take_more_tasks(spark, awkward, settings, written_pla
     documents.ingest_warnings(spark, awkward)
     n_tasks, n_rows = tasks_and_rows(spark, written_plans, "forecast_hourly")
     assert n_tasks == math.ceil(n_rows / 10) > 1
+
+
+def test_pairs_shuffle_only_forecasts_of_observed_dates(spark, one_observed_date, any_size):
+    pairs = scoring.forecast_errors(spark, one_observed_date)
+    assert rows_moved(shuffles(pairs), "forecast_tmpf") == [2]
+    assert tuples(pairs, "error") == [(2.0,), (2.0,)]
