@@ -82,7 +82,10 @@ def _stored_pairs(
         vendor_lines = vendor_lines.unionByName(more_vendor_lines)
     history = warehouse.history.read(scoring.snapshot_dates_for(dates))
     truth = scoring.scorable_truth(warehouse.truth.read(dates), zones)
-    return scoring.errors_in_lanes(scoring.all_forecasts(history, vendor_lines, zones, dates), truth, edges, len(dates))
+    forecasts = scoring.all_forecasts(history, vendor_lines, zones, dates)
+    # The vendor adds only about two forecasts to an hour, and counting them would parse its files twice.
+    n_rows = scoring.public_forecasts(history, dates).count()
+    return scoring.errors_in_lanes(forecasts, truth, edges, len(dates), n_rows=n_rows)
 
 
 def _upsert_scores(warehouse: Warehouse, detail: Written, scope: Scope) -> int:

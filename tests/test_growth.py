@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from hindscore import session
 from hindscore.operators import frames, revisions
 from hindscore.operators.zone_reports import summaries, zone_reports
+from hindscore.plans.scoring import score_dates
 from hindscore.queries import audits, documents, models, scoring
 from hindscore.sources import buckets
+from hindscore.sources.tables import Tables
+from hindscore.sources.warehouse import Warehouse
 from tests import builders as make
 from tests.support import arrow_table, frame, tuples
 
@@ -124,3 +127,12 @@ def test_pairs_shuffle_only_forecasts_of_observed_dates(spark, one_observed_date
     pairs = scoring.forecast_errors(spark, one_observed_date)
     assert rows_moved(shuffles(pairs), "forecast_tmpf") == [2]
     assert tuples(pairs, "error") == [(2.0,), (2.0,)]
+
+
+def test_more_forecasts_to_score_take_more_tasks(spark, one_observed_date, settings, written_plans, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(buckets, "ROWS_PER_TASK", 1)
+    tables = Tables(spark, one_observed_date)
+    warehouse = Warehouse.temporary(tables, "forecast_hourly", "observed_hourly")
+    score_dates(warehouse, tables.zones, warehouse.truth.dates())
+    assert tasks_and_rows(spark, written_plans, "score_detail") == (2, 2)
