@@ -136,3 +136,10 @@ def test_more_forecasts_to_score_take_more_tasks(spark, one_observed_date, setti
     warehouse = Warehouse.temporary(tables, "forecast_hourly", "observed_hourly")
     score_dates(warehouse, tables.zones, warehouse.truth.dates())
     assert tasks_and_rows(spark, written_plans, "score_detail") == (2, 2)
+
+
+def test_an_upsert_matches_only_observed_dates_and_broadcasts_no_truth(spark, one_observed_date, written_plans):
+    stored = scoring.daily_scores_upsert(spark, one_observed_date)
+    plan = next(iter(written_plans.values()))
+    assert re.search(r"SortMergeJoin \[zone#\d+, asos_date", plan) and "2024-01-02" in plan
+    assert tuples(stored.where("change <> 'kept'"), "n", "mae") == [(2, 2.0)]
