@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from hindscore import session
 from hindscore.operators import frames, revisions
+from hindscore.operators.diagnostics import error_quantiles
 from hindscore.operators.zone_reports import summaries, zone_reports
 from hindscore.plans.scoring import score_dates
-from hindscore.queries import audits, documents, models, scoring
+from hindscore.queries import audits, diagnostics, documents, models, scoring
 from hindscore.sources import buckets
 from hindscore.sources.tables import Tables
 from hindscore.sources.warehouse import Warehouse
@@ -143,3 +144,13 @@ def test_an_upsert_matches_only_observed_dates_and_broadcasts_no_truth(spark, on
     plan = next(iter(written_plans.values()))
     assert re.search(r"SortMergeJoin \[zone#\d+, asos_date", plan) and "2024-01-02" in plan
     assert tuples(stored.where("change <> 'kept'"), "n", "mae") == [(2, 2.0)]
+
+
+def test_quantiles_shuffle_only_forecasts_of_observed_dates(spark, one_observed_date, any_size):
+    assert rows_moved(shuffles(diagnostics.error_quantiles_approx(spark, one_observed_date)), "forecast_tmpf") == [2]
+
+
+def test_quantiles_do_not_depend_on_how_the_pairs_are_laid_out(spark):
+    columns = "'A' AS zone", "'public' AS source", "'0-6h' AS bucket", "double(id * 7919 % 5003) AS abs_error"
+    whole, spread = (spark.range(5003, numPartitions=n).selectExpr(*columns) for n in (1, 7))
+    assert tuples(error_quantiles(spread)) == tuples(error_quantiles(whole))
