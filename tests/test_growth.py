@@ -17,7 +17,7 @@ from hindscore.sources import buckets
 from hindscore.sources.tables import Tables
 from hindscore.sources.warehouse import Warehouse
 from tests import builders as make
-from tests.support import arrow_table, frame, tuples
+from tests.support import answer, arrow_table, assert_same_rows, frame, tuples
 
 NO_BROADCAST = dict.fromkeys(session.BROADCAST_LIMITS, "-1")
 
@@ -154,3 +154,28 @@ def test_quantiles_do_not_depend_on_how_the_pairs_are_laid_out(spark):
     columns = "'A' AS zone", "'public' AS source", "'0-6h' AS bucket", "double(id * 7919 % 5003) AS abs_error"
     whole, spread = (spark.range(5003, numPartitions=n).selectExpr(*columns) for n in (1, 7))
     assert tuples(error_quantiles(spread)) == tuples(error_quantiles(whole))
+
+
+def join_by_date(rows):
+    """The method by which a frame joins on zone and date, and the side that it holds in memory, if any."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return re.search(r"(\w+Join) \[zone#\d+, asos_date#\d+\], \[.*?\], \w+(?:, (Build\w+))?", plan).groups()
+
+
+def test_daily_scores_do_not_sort_the_forecasts_of_large_partitions(spark, awkward, any_size, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_SORTED_HOURS", 0)
+    scores = scoring.daily_bucket_scores(spark, awkward)
+    assert join_by_date(scores) == ("ShuffledHashJoin", "BuildRight")
+    assert_same_rows(scores, answer(awkward, scoring.DAILY_BUCKET_SCORES_SQL))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_many_hours_are_hashed_while_they_fit_in_a_task(spark, settings, monkeypatch, how):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    key = "string(nullif(id % 500, 7)) AS zone", "timestamp_seconds(nullif(id DIV 1000, 3) * 3600) AS valid_ts_utc"
+    rows, hours = spark.range(40_000).selectExpr(*key, "id"), spark.range(30_000).selectExpr(*key, "id AS figure")
+    matched = frames.lookup_hours(rows, hours, how=how)
+    assert join_by_date(matched) == ("ShuffledHashJoin", "BuildRight")
+    assert_same_rows(matched.drop("asos_date"), rows.join(hours, ["zone", "valid_ts_utc"], how))
+    monkeypatch.setattr(frames, "MAX_HASHED_BYTES", 100_000)
+    assert join_by_date(frames.lookup_hours(rows, hours, how=how)) == ("SortMergeJoin", None)
