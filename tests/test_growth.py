@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from hindscore import session
 from hindscore.operators import frames, revisions
 from hindscore.operators.diagnostics import error_quantiles
+from hindscore.operators.scoring import forecast_errors
 from hindscore.operators.zone_reports import summaries, zone_reports
 from hindscore.plans.scoring import score_dates
 from hindscore.queries import audits, diagnostics, documents, models, scoring
@@ -179,3 +180,16 @@ def test_many_hours_are_hashed_while_they_fit_in_a_task(spark, settings, monkeyp
     assert_same_rows(matched.drop("asos_date"), rows.join(hours, ["zone", "valid_ts_utc"], how))
     monkeypatch.setattr(frames, "MAX_HASHED_BYTES", 100_000)
     assert join_by_date(frames.lookup_hours(rows, hours, how=how)) == ("SortMergeJoin", None)
+
+
+def test_pairs_of_a_crowded_hour_are_split_over_tasks_without_a_sort(spark, settings, monkeypatch):
+    sizes = "skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"
+    settings({f"spark.sql.adaptive.{name}": "4k" for name in sizes})
+    monkeypatch.setattr(frames, "MAX_SORTED_HOURS", 0)
+    key = "string(id DIV 20000) AS zone", "timestamp_seconds(id DIV 20000) AS valid_ts_utc"
+    values = "timestamp_seconds(-id) AS snapshot_ts_utc", "double(id) AS forecast_tmpf", "'public' AS source"
+    forecasts = spark.range(20_000, numPartitions=4).selectExpr(*key, *values)
+    pairs = forecast_errors(forecasts, spark.range(1).selectExpr(*key, "1D AS tmpf_observed"))
+    assert sorted(pairs.toArrow()["error"].to_pylist()) == list(range(-1, 19_999))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin(skew=true)" in plan and "Sort [" not in plan
