@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hindscore.config import BUCKET_EDGES
-from hindscore.functions.times import date_range
+from hindscore.functions.times import among_dates, date_range
 from hindscore.operators import scoring
 from hindscore.plans import backfill
 from hindscore.plans import scoring as scoring_jobs
@@ -243,10 +243,13 @@ def daily_scores_upsert(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     store = Warehouse.temporary(tables, "daily_scores").scores
     before, fresh = store.read(), materialized(scoring.daily_bucket_scores(tables.pairs()))
-    store.upsert(fresh)
+    # The store accumulates dates, and only those of the batch need a shuffle to tell what changed.
+    rescored = among_dates("asos_date", store.upsert(fresh))
+    after = store.read()
     change = F.when(~F.col("is_fresh"), "kept").when(F.col("was_stored"), "replaced").otherwise("inserted")
-    flagged = _flag(_flag(store.read(), fresh, "is_fresh"), before, "was_stored")
-    return flagged.select(*before.columns, change.alias("change"))
+    flagged = _flag(_flag(after.where(rescored), fresh, "is_fresh"), before.where(rescored), "was_stored")
+    untouched = after.where(~rescored.eqNullSafe(True)).withColumn("change", F.lit("kept"))
+    return flagged.select(*before.columns, change.alias("change")).unionByName(untouched)
 
 
 DAILY_SCORES_UPSERT_SQL = f"""

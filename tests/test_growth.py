@@ -193,3 +193,10 @@ def test_pairs_of_a_crowded_hour_are_split_over_tasks_without_a_sort(spark, sett
     assert sorted(pairs.toArrow()["error"].to_pylist()) == list(range(-1, 19_999))
     plan = pairs._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin(skew=true)" in plan and "Sort [" not in plan
+
+
+def test_an_upsert_shuffles_no_stored_score_of_another_date(spark, one_observed_date, settings):
+    settings(NO_BROADCAST)
+    stored = scoring.daily_scores_upsert(spark, one_observed_date)
+    assert max(n_rows for *_, n_rows in shuffles(stored)) == stored.where("asos_date = '2024-01-02'").count()
+    assert tuples(stored.where("asos_date > '2024-01-02'"), "n", "mae", "change") == [(1, 1.0, "kept")] * 4
